@@ -38,7 +38,10 @@ def preview(raw_events: DataFrame, n_rows: int = 500) -> DataFrame:
 
 def versions(events: DataFrame) -> DataFrame:
     """Each post's edit history. An event that changes a versioned field opens the next version."""
-    stretches = Stretches(events, "unique_id", event_order())
+    return Stretches.find(events, "unique_id", event_order()).apart(events, _versions)
+
+
+def _versions(events: DataFrame, stretches: Stretches) -> DataFrame:
     content, moment = F.struct(*VERSIONED_FIELDS), F.col("ingested_at")
     distinct = each_event_once(events, "unique_id", "ingested_at", *VERSIONED_FIELDS)
     compared = stretches.with_previous(distinct, previous=content)

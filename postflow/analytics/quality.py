@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.functions.fields import document_key, null_fields
+from postflow.functions.fields import any_null, document_key
 from postflow.functions.followers import exact_followers, expand_unit, legacy_followers, unit_suffix
 from postflow.functions.json_values import json_type, object_members
 from postflow.functions.periods import period_start
 from postflow.operators.cleaning import PLACEHOLDERS
 from postflow.operators.decoding import decode, is_usable, message_status
 from postflow.operators.events import each_event_once
+from postflow.operators.spreading import spread_if_small
 from postflow.schema import EVENT_FIELDS, EVENT_TYPES, RECORD_KEY
 
 MEDIA_TYPES = ("image", "video")
@@ -91,7 +92,8 @@ def schema_drift(records: DataFrame) -> DataFrame:
     expected_kind = F.when(name.isin(numbers), "number").when(name.isin(*EVENT_FIELDS), "string")
     members = F.explode(object_members(F.col("payload").cast("string"))).alias("field_name", "value")
     return (
-        records.select("ingested_at", members)
+        spread_if_small(records)
+        .select("ingested_at", members)
         .groupBy(name, json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("n_messages"),
@@ -107,7 +109,7 @@ def document_problems(documents: DataFrame) -> DataFrame:
     problem = (
         F.when(~is_usable(), message_status())
         .when(F.col("object_key") != document_key("unique_id"), "wrong_key")
-        .when(F.size(null_fields(EVENT_FIELDS)) > 0, "incomplete")
+        .when(any_null(EVENT_FIELDS), "incomplete")
     )
     size = F.octet_length("body").alias("body_bytes")
     return (

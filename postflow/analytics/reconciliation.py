@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.functions.fields import names_where, null_fields
+from postflow.functions.fields import any_null, names_where
 from postflow.functions.periods import period_start
 from postflow.operators.decoding import decode, is_usable
 from postflow.operators.ranking import latest_per_key
@@ -85,7 +85,7 @@ def undelivered_posts(source_rows: DataFrame, raw_events: DataFrame, records: Da
         .agg(
             F.count("*").alias("n_source_rows"),
             F.min("index").alias("first_index"),
-            F.some(F.size(null_fields(EVENT_FIELDS)) == 0).alias("sendable"),
+            F.some(~any_null(EVENT_FIELDS)).alias("sendable"),
         )
         .join(raw_events.select("unique_id").distinct(), "unique_id", "left_anti")
         .join(_messages_per_post(records, "payload", "n_records"), "unique_id", "left_anti")

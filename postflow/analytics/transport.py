@@ -12,6 +12,7 @@ from postflow.operators.events import each_event_once
 from postflow.operators.offsets import offset_of_partition, offset_ranges
 from postflow.operators.stretches import Stretches, event_order, running_max
 from postflow.schema import ENVELOPE, EVENT_FIELDS, RECORD_KEY
+from postflow.workspace import materialize
 
 LATENESS_BANDS = {
     "n_late": timedelta(0),
@@ -20,6 +21,9 @@ LATENESS_BANDS = {
     "n_over_1_day": timedelta(days=1),
 }
 
+# The kinds of mark on an offset, in the order in which they apply.
+_RUN_START, _RUN_END, _RETAINED_ONLY = range(3)
+
 
 def archive_lag(raw_events: DataFrame, records: DataFrame) -> DataFrame:
     """Per partition, how far the archive is behind the topic, to size the next drain."""
@@ -47,40 +51,69 @@ def archive_lag(raw_events: DataFrame, records: DataFrame) -> DataFrame:
 def offset_gaps(raw_events: DataFrame, records: DataFrame) -> DataFrame:
     """The ranges of offsets that the archive lacks, and how much of each the topic still holds.
 
-    Archived and retained offsets are walked together, so that each learns the archived offset
-    before it. Those that share one make up a gap, which takes the place of a range join.
+    The marks of a partition are walked in order, and each learns where the last archived run ended.
+    Those that follow the same end make up one gap, which takes the place of a range join.
     """
-    offset, archived = F.col("src_offset"), F.col("archived")
-    stored = raw_events.select(*ENVELOPE, F.lit(True).alias("archived"))
-    retained = records.select(*ENVELOPE, F.lit(False).alias("archived"))
-    sightings = stored.unionByName(retained)
-    stretches = Stretches(sightings, "src_partition", [offset])
-    offsets = sightings.groupBy(*RECORD_KEY).agg(F.max(F.when(archived, F.col("ingested_at"))).alias("at"))
-
-    in_archive = F.isnotnull("at")
-    mark = F.when(in_archive, F.struct(offset, "at"))
-    walked = stretches.with_running(
-        stretches.with_previous(offsets, previous=mark), lower=running_max(F.col("previous"))
+    offset, kind = F.col("src_offset"), F.col("kind")
+    marks = materialize(_offset_marks(raw_events, records), "offset-marks")
+    walked = Stretches.find(marks, "src_partition", [offset, kind]).with_running(
+        marks, before=running_max(F.when(kind == _RUN_END, offset))
     )
-    first_missing = F.col("lower.src_offset") + 1
-    return (
-        walked.where(F.isnotnull("lower") & (~in_archive | (offset > first_missing)))
-        .groupBy("src_partition", first_missing.alias("first_missing"))
+    gaps = materialize(
+        walked.groupBy("src_partition", "before")
         .agg(
-            F.max(offset - 1).alias("last_missing"),
-            F.max(offset - first_missing).alias("n_missing"),
-            F.max("lower.at").alias("before_at"),
-            F.max("at").alias("after_at"),
-            F.count_if(~in_archive).alias("n_recoverable"),
+            F.min(F.when(kind == _RUN_START, offset)).alias("after"),
+            F.count_if(kind == _RETAINED_ONLY).alias("n_recoverable"),
         )
-        .where(F.isnotnull("after_at"))
+        .where("after - 1 > before"),
+        "offset-gaps",
+    )
+    neighbours = gaps.selectExpr("src_partition", "explode(array(before, after)) AS src_offset")
+    times = raw_events.join(neighbours, list(RECORD_KEY), "left_semi").select(*ENVELOPE).distinct()
+    return (
+        gaps.join(times.toDF("before_at", "src_partition", "before"), ["src_partition", "before"])
+        .join(times.toDF("after_at", "src_partition", "after"), ["src_partition", "after"])
+        .selectExpr(
+            "src_partition",
+            "before + 1 AS first_missing",
+            "after - 1 AS last_missing",
+            "after - before - 1 AS n_missing",
+            "before_at",
+            "after_at",
+            "n_recoverable",
+        )
+    )
+
+
+def _offset_marks(raw_events: DataFrame, records: DataFrame) -> DataFrame:
+    """Where runs of archived offsets start and end, and the offsets that only the topic has.
+
+    Offsets are packed into words of 64 bits before the shuffle, which also absorbs rows stored
+    twice. A run that crosses into the next word counts as two runs without a gap between them.
+    """
+    word, bit = "shiftright(src_offset, 6) AS word", "shiftleft(1L, int(src_offset & 63))"
+    kinds = f"""stack(3,
+        {_RUN_START}, archived & ~shiftleft(archived, 1),
+        {_RUN_END}, archived & ~shiftrightunsigned(archived, 1),
+        {_RETAINED_ONLY}, retained & ~archived
+    ) AS (kind, bits)"""
+    return (
+        raw_events.selectExpr("src_partition", word, f"{bit} AS archived", "0L AS retained")
+        .union(records.selectExpr("src_partition", word, "0L", bit))
+        .groupBy("src_partition", "word")
+        .agg(F.bit_or("archived").alias("archived"), F.bit_or("retained").alias("retained"))
+        .selectExpr("src_partition", "word", kinds)
+        .where("bits != 0")
+        .selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        .where("getbit(bits, bit) = 1")
+        .selectExpr("src_partition", "word * 64 + bit AS src_offset", "kind")
     )
 
 
 def lateness(raw_events: DataFrame) -> DataFrame:
     """Per partition and month, how far events lagged behind the latest time seen before them."""
     micros = F.unix_micros("ingested_at")
-    by_offset = Stretches(raw_events, "src_partition", [F.col("src_offset")])
+    by_offset = Stretches.find(raw_events, "src_partition", [F.col("src_offset")])
     walked = by_offset.with_running(each_event_once(raw_events, "ingested_at"), newest=running_max(micros))
     late_by = F.col("newest") - micros
     bands = (
@@ -98,8 +131,14 @@ def lateness(raw_events: DataFrame) -> DataFrame:
 def repeat_deliveries(raw_events: DataFrame) -> DataFrame:
     """Each day's rows, split into new posts, unchanged and changed re-sends, and stored copies."""
     content = F.col("content")
-    events = raw_events.groupBy("unique_id", *ENVELOPE, fingerprint(EVENT_FIELDS).alias("content")).count()
-    compared = Stretches(raw_events, "unique_id", event_order()).with_previous(events, previous=content)
+
+    def with_previous_content(rows: DataFrame, stretches: Stretches) -> DataFrame:
+        events = rows.groupBy("unique_id", *ENVELOPE, content).count()
+        return stretches.with_previous(events, previous=content)
+
+    reduced = raw_events.withColumn("content", fingerprint(EVENT_FIELDS))
+    by_post = Stretches.find(raw_events, "unique_id", event_order())
+    compared = by_post.apart(reduced, with_previous_content)
     return compared.groupBy(utc_date("ingested_at").alias("ingest_date")).agg(
         F.sum("count").alias("n_rows"),
         F.sum(F.col("count") - 1).alias("n_stored_again"),

@@ -30,6 +30,11 @@ def null_fields(fields: Sequence[str]) -> Column:
     return names_where({field: F.isnull(field) for field in fields})
 
 
+def any_null(fields: Sequence[str]) -> Column:
+    """Whether at least one of the fields is null."""
+    return F.expr(" OR ".join(f"`{field}` IS NULL" for field in fields))
+
+
 def fingerprint(fields: Sequence[str]) -> Column:
     """The SHA-256 of the fields, to compare wide rows without shuffling or storing their text."""
     return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))

@@ -36,9 +36,9 @@ def recommend_profiles(posts: DataFrame, k: int = 5) -> DataFrame:
         .selectExpr("tag", "poster_name AS recommended_profile", "interest / sqrt(count) AS appeal")
     )
     match = F.struct((F.col("interest") * F.col("appeal")).alias("score"), F.col("tag").alias("shared_tag"))
+    by_tag = Salting(interests, ["tag"], ["poster_name"], counts.count)
     scored = (
-        Salting(interests, ["tag"], ["poster_name"], counts.count)
-        .join(interests, leaders)
+        by_tag.join(by_tag.partitioned(interests), leaders)
         .where("poster_name != recommended_profile")
         .groupBy("poster_name", "recommended_profile")
         .agg(F.max(match).alias("best"))

@@ -5,8 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postflow.functions.fields import null_fields
+from postflow.functions.fields import any_null, null_fields
 from postflow.functions.json_values import object_fields
+from postflow.operators.spreading import spread_if_small
 from postflow.schema import ENVELOPE, EVENT_FIELDS, EVENT_TYPES
 
 
@@ -17,7 +18,8 @@ def decode(messages: DataFrame, column: str, types: Mapping[str, str] = EVENT_TY
     No row is dropped. A field that is missing or of the wrong type is null and leaves the others
     intact; unknown keys are ignored.
     """
-    decoded = messages.withColumn("_decoded", object_fields(F.col(column).cast("string"), types))
+    text = F.col(column).cast("string")
+    decoded = spread_if_small(messages).withColumn("_decoded", object_fields(text, types))
     # Filters are not pushed through a generator. Without it, the optimizer would copy the parse
     # into every later condition on a field, and so parse each message several times.
     once = decoded.select(*messages.columns, F.explode(F.array("_decoded")).alias("_fields"))
@@ -48,10 +50,6 @@ def validate(messages: DataFrame, column: str) -> DataFrame:
     """
     malformed = F.col("malformed")
     failing = F.when(malformed, F.array()).otherwise(null_fields(EVENT_FIELDS))
-    reason = F.when(malformed, "malformed").when(F.size("failing_fields") > 0, "bad_fields")
-    return (
-        decode(messages, column)
-        .withColumn("failing_fields", failing)
-        .withColumn("reason", reason)
-        .drop("malformed")
-    )
+    reason = F.when(malformed, "malformed").when(any_null(EVENT_FIELDS), "bad_fields")
+    verdict = {"reason": reason, "failing_fields": failing}
+    return decode(messages, column).withColumns(verdict).drop("malformed")

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.literals import constant
-from postflow.session import shuffle_partitions
+from postflow.session import hot_key_rows, shuffle_partitions
 
-ROWS_PER_SALT = 50_000
 # Bounds what is collected and broadcast. Any other key holds under 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 10_000
 
@@ -34,10 +33,11 @@ class Salting:
         self._on = list(on)
         self._spread_by = list(spread_by)
         self._hot_keys = []
-        if n_facts is None or n_facts > ROWS_PER_SALT:
+        rows_per_salt = hot_key_rows(facts.sparkSession)
+        if n_facts is None or n_facts > rows_per_salt:
             hottest = (
                 facts.groupBy(F.xxhash64(*on).alias("_hot_key"))
-                .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_n_salts"))
+                .agg(F.ceil(F.count("*") / rows_per_salt).alias("_n_salts"))
                 .where("_n_salts > 1")
                 .orderBy(F.desc("_n_salts"))
             )

@@ -10,10 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postflow.operators.joins import salted_join
+from postflow.operators.joins import Salting, salted_join
 from postflow.operators.ranking import top_k
 from postflow.operators.stretches import Stretches, running_sum
-from postflow.session import shuffle_partitions
 from postflow.workspace import Step, materialize, materialize_counted
 
 # The share of the pairs right at the threshold that is found. More similar pairs fare better.
@@ -94,15 +93,14 @@ def _band_buckets(members: DataFrame, sets: DataFrame, banding: Banding) -> Data
         functions = range(band * banding.width, (band + 1) * banding.width)
         bands.append(f"xxhash64({', '.join(f'min(xxhash64(seeded ^ {n}))' for n in functions)})")
     rows_per_set = math.ceil(banding.bands / _BANDS_PER_ROW)
-    # Hashing is far more work than the input's size suggests, so it is spread over all tasks. The
-    # task that read a member is part of the key, which keeps a huge set divided.
-    spread = members.repartition(shuffle_partitions(members.sparkSession), "owner", F.spark_partition_id())
+    # Hashing is far more work than the input's size suggests, so it is given to all tasks.
+    by_owner = Salting(members, ["owner"], ["item"])
     return (
-        spread.selectExpr("owner", "item", f"explode(sequence(1, {rows_per_set})) AS part")
+        by_owner.join(by_owner.partitioned(members), sets)
+        .selectExpr("*", f"explode(sequence(1, {rows_per_set})) AS part")
         .withColumn("seeded", F.xxhash64("item", "part"))
-        .groupBy("owner", "part")
+        .groupBy("owner", "size", "part")
         .agg(F.expr(f"array({', '.join(bands)}) AS buckets"))
-        .join(sets, "owner")
         .select("owner", "size", F.explode("buckets").alias("bucket"))
     )
 
@@ -117,13 +115,13 @@ def _sharing_a_rare_item(in_crowds: DataFrame, members: DataFrame, threshold: fl
     involved = in_crowds.select("owner", "size").distinct()
     items = materialize(salted_join(members, involved, ["owner"], ["item"]), "crowded-items")
     counted = salted_join(items, items.groupBy("item").count(), ["item"], ["owner"])
-    rare_first = Stretches(counted, "owner", [F.col("count"), F.xxhash64("item")])
+    rare_first = Stretches.find(counted, "owner", [F.col("count"), F.xxhash64("item")])
     placed = rare_first.with_running(counted, place=running_sum(F.lit(1)))
 
     # If an item is the first that two sets share, they share at most the items from it on.
     remaining = F.col("size") - F.col("place") + 1
     leading = materialize(placed.where(_at_least(remaining, "size", threshold)), "leading-items")
-    larger = in_crowds.join(leading, "owner")
+    larger = in_crowds.join(leading, ["owner", "size"])
     smaller = larger.where(_at_least(remaining, 2 * F.col("size") - remaining, threshold))
     pairs = salted_join(
         larger.selectExpr("bucket", "item", "size AS size_b", "owner AS b"),

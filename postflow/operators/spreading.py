@@ -1,0 +1,20 @@
+"""Using every core on an input that is too small to be split, yet costly to parse."""
+
+from pyspark.sql import DataFrame
+
+# Below this size a shuffle costs more than it saves; above it, there are enough row groups.
+SPREAD_BYTES = range(4 << 20, 1 << 30)
+
+
+def spread_if_small(rows: DataFrame, size_of: DataFrame | None = None) -> DataFrame:
+    """Deal the rows of a small input out to all cores; a large input is never shuffled.
+
+    A Parquet row group is read by one task, and can hold a million messages. A stream has no size
+    and is left alone, unless ``size_of`` gives the same data as a batch.
+    """
+    measured = rows if size_of is None else size_of
+    if measured.isStreaming:
+        return rows
+    size = int(measured._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if size in SPREAD_BYTES else rows

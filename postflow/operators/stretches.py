@@ -1,20 +1,22 @@
 """Ordered windows (previous row, running totals) over keys that may be too large for one task."""
 
-from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from postflow.functions.literals import constant
 from postflow.schema import RECORD_KEY
-from postflow.session import shuffle_partitions
+from postflow.session import hot_key_rows, shuffle_partitions
 
-SAMPLES_PER_PARTITION = 16
-MAX_SAMPLES = 16_384
-# A key that is sampled this often holds about half a shuffle partition's share of the rows.
-HOT_KEY_SAMPLES = 8
+# Stretches are made short enough for each shuffle partition to get several, up to a limit that
+# bounds the sample, the cut points and what is broadcast.
+STRETCHES_PER_PARTITION = 4
+MAX_STRETCHES = 16_384
+# Cutting at every eighth sampled row, rather than at each, evens out the lengths.
+SAMPLES_PER_STRETCH = 8
 
 _STRETCH = "_stretch"
 
@@ -48,43 +50,67 @@ def event_order() -> list[Column]:
     return [F.unix_micros("ingested_at"), *map(F.col, RECORD_KEY)]
 
 
+@dataclass(frozen=True)
 class Stretches:
-    """Cuts the ordered rows of hot keys into stretches that separate tasks can process.
+    """The ordered rows of each key, with those of hot keys cut into stretches for separate tasks.
 
-    A window partitioned by key alone sends a whole key to one task. Here, a small sample of rows
-    shows which keys are hot, and their sampled rows become cut points. Windows are partitioned by
-    key and stretch, and what crosses a cut is handed over, so the results are exact wherever the
+    A window partitioned by key alone sends a whole key to one task. Here, windows are partitioned
+    by key and stretch, and what crosses a cut is handed over, so the results are exact wherever the
     cuts fall. Without a hot key there are no cuts, and the windows are ordinary ones.
 
-    ``order`` is a sequence of whole numbers that are never null. ``sample_from`` is read once, for
-    these columns only, and may be the input before its duplicates are removed.
+    ``order`` holds whole numbers. Neither they nor the key are ever null.
     """
 
-    def __init__(self, sample_from: DataFrame, key: str, order: Sequence[Column]):
-        self._key = key
-        self._order = list(order)
-        key_digest = (F.xxhash64(key), F.hash(key))
-        self._place = F.array(*(part.cast("bigint") for part in (*key_digest, *order)))
-
-        size = min(SAMPLES_PER_PARTITION * shuffle_partitions(sample_from.sparkSession), MAX_SAMPLES)
-        places = sample_from.select(self._place.alias("place"))
-        sample = [tuple(row.place) for row in places.orderBy(F.xxhash64("place")).head(size)]
-        samples_by_key = Counter(place[0] for place in sample)
-        self._hot_keys = {digest for digest, n in samples_by_key.items() if n >= HOT_KEY_SAMPLES}
-        cuts = sorted({place for place in sample if place[0] in self._hot_keys})
-        self.n_cuts = len(cuts)
-        self._cuts = constant(cuts, "array<array<bigint>>")
+    key: str
+    order: Sequence[Column]
+    cuts: Sequence[tuple[int, ...]] = ()
+
+    @classmethod
+    def find(cls, rows: DataFrame, key: str, order: Sequence[Column]) -> "Stretches":
+        """Choose cut points from a sample of bounded size, for which only key and order are read.
+
+        ``rows`` may be the input from before its duplicates are removed.
+        """
+        uncut, n_rows = cls(key, order), rows.count()
+        n_stretches = min(
+            n_rows // hot_key_rows(rows.sparkSession),
+            STRETCHES_PER_PARTITION * shuffle_partitions(rows.sparkSession),
+            MAX_STRETCHES,
+        )
+        if n_stretches < 2:
+            return uncut
+        size = n_stretches * SAMPLES_PER_STRETCH
+        places = rows.select(uncut._place().alias("place")).sample(min(size / n_rows, 1.0), seed=1)
+        sample = sorted(tuple(row.place) for row in places.collect())
+        cuts: set[tuple[int, ...]] = set()
+        for _, of_one_key in groupby(sample, key=lambda place: place[0]):
+            cuts.update(list(of_one_key)[SAMPLES_PER_STRETCH - 1 :: SAMPLES_PER_STRETCH])
+        return cls(key, order, sorted(cuts))
+
+    def apart(
+        self, rows: DataFrame, compute: Callable[[DataFrame, "Stretches"], DataFrame]
+    ) -> DataFrame:
+        """Run a computation per key on the hot keys and on the others, and unite the results.
+
+        The others are shuffled by key first. That one shuffle then serves all of the computation's
+        groupings and windows, while only the hot keys pay for one at each step.
+        """
+        uncut = replace(self, cuts=())
+        if not self.cuts:
+            return compute(rows.repartition(self.key), uncut)
+        others = compute(rows.where(~self._is_hot()).repartition(self.key), uncut)
+        return others.unionByName(compute(rows.where(self._is_hot()), self).drop(_STRETCH))
 
     def with_previous(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add each value as it was in the key's previous row; null in its first row.
 
-        ``order`` must be unique within a key, and every sampled row must be among ``rows``. A row
-        at a cut is sent to both stretches, so that the later one can see it.
+        ``order`` must be unique within a key, and ``rows`` must still hold every row that was
+        sampled. A row at a cut is sent to both stretches, so that the later one can see it.
         """
         previous = {name: F.lag(value).over(self._window()) for name, value in values.items()}
-        if not self.n_cuts:
+        if not self.cuts:
             return rows.withColumns(previous)
-        at_cut = F.get(self._cuts, F.col(_STRETCH)) == self._place
+        at_cut = F.get(self._cut_points(), F.col(_STRETCH)) == self._place()
         copies = F.when(at_cut, F.lit([0, 1])).otherwise(F.lit([0]))
         return (
             self._with_stretch(rows)
@@ -98,34 +124,46 @@ class Stretches:
     def with_running(self, rows: DataFrame, **totals: Running) -> DataFrame:
         """Add running aggregates over the key's rows up to and including each row.
 
-        What the earlier stretches add up to is broadcast, at one row per stretch of a hot key, of
-        which there are fewer than twice ``MAX_SAMPLES``.
+        What the earlier stretches add up to is broadcast, at no more than two rows per cut.
         """
         so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         within = {name: total.aggregate(total.value).over(so_far) for name, total in totals.items()}
-        if not self.n_cuts:
+        if not self.cuts:
             return rows.withColumns(within)
 
         rows = self._with_stretch(rows)
         carried = {f"_before_{name}": total for name, total in totals.items()}
-        earlier = Window.partitionBy(self._key).orderBy(_STRETCH)
-        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+        in_order = Window.partitionBy(self.key).orderBy(_STRETCH)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         before = (
-            rows.where(F.xxhash64(self._key).isin(self._hot_keys))
-            .groupBy(self._key, _STRETCH)
+            rows.where(self._is_hot())
+            .groupBy(self.key, _STRETCH)
             .agg(*(total.aggregate(total.value).alias(name) for name, total in carried.items()))
-            .withColumns({name: t.aggregate(F.col(name)).over(earlier) for name, t in carried.items()})
+            .withColumns(
+                {name: total.aggregate(F.col(name)).over(earlier) for name, total in carried.items()}
+            )
         )
         combined = {
             name: total.combine(F.col(f"_before_{name}"), within[name])
             for name, total in totals.items()
         }
-        joined = rows.join(F.broadcast(before), [self._key, _STRETCH], "left")
+        joined = rows.join(F.broadcast(before), [self.key, _STRETCH], "left")
         return joined.withColumns(combined).drop(*carried)
 
+    def _place(self) -> Column:
+        """A row's place in one order over all keys: a 96-bit digest of its key, then its order."""
+        parts = (F.xxhash64(self.key), F.hash(self.key), *self.order)
+        return F.array(*(part.cast("bigint") for part in parts))
+
+    def _cut_points(self) -> Column:
+        return constant(self.cuts, "array<array<bigint>>")
+
+    def _is_hot(self) -> Column:
+        return F.xxhash64(self.key).isin({cut[0] for cut in self.cuts})
+
     def _window(self) -> WindowSpec:
-        groups = [self._key, _STRETCH] if self.n_cuts else [self._key]
-        return Window.partitionBy(*groups).orderBy(*self._order)
+        groups = [self.key, _STRETCH] if self.cuts else [self.key]
+        return Window.partitionBy(*groups).orderBy(*self.order)
 
     def _with_stretch(self, rows: DataFrame) -> DataFrame:
         """Number each row by the cuts before it, found by binary search.
@@ -136,9 +174,11 @@ class Stretches:
             return rows
 
         def advance(passed: Column, step: Column) -> Column:
-            beyond = F.get(self._cuts, passed + step - 1) < F.col("_place")
+            beyond = F.get(self._cut_points(), passed + step - 1) < F.col("_place")
             return F.when(beyond, passed + step).otherwise(passed)
 
-        steps = [1 << bit for bit in reversed(range(self.n_cuts.bit_length()))]
+        steps = [1 << bit for bit in reversed(range(len(self.cuts).bit_length()))]
         search = F.aggregate(F.lit(steps), F.lit(0), advance)
-        return rows.withColumn("_place", self._place).withColumn(_STRETCH, search).drop("_place")
+        # The generator has the place computed once per row, and not once per step of the search.
+        placed = rows.withColumn("_place", F.explode(F.array(self._place())))
+        return placed.withColumn(_STRETCH, search).drop("_place")

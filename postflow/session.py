@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+HOT_KEY_SETTING = "spark.postflow.hotKeyRows"
+
 # No result depends on these settings; they only affect speed and how timestamps are printed.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -36,3 +38,8 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows beyond which a key's rows are divided among tasks."""
+    return int(spark.conf.get(HOT_KEY_SETTING, "50000"))

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from postflow import filesystem
 from postflow.operators.offsets import end_offsets, offset_of_partition
+from postflow.operators.spreading import spread_if_small
 from postflow.operators.stretches import Stretches, running_sum
 from postflow.schema import RECORD_SCHEMA
 from postflow.sources.tables import empty_frame
@@ -73,7 +74,7 @@ class ParquetTopic:
 
     def publish(self, messages: DataFrame) -> None:
         routed = messages.withColumn("src_partition", F.pmod("route", self.partitions).cast("int"))
-        in_order = Stretches(routed, "src_partition", [F.col("sequence")])
+        in_order = Stretches.find(routed, "src_partition", [F.col("sequence")])
         first_free = F.zeroifnull(offset_of_partition(end_offsets(self.read())))
         records = in_order.with_running(routed, number=running_sum(F.lit(1))).select(
             "ingested_at",
@@ -172,4 +173,7 @@ def stream_parquet(
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
     parent, slash, name = path.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_batch)
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    stream = reader.parquet(f"{parent}{slash}{{{name}}}")
+    if not filesystem.exists(spark, path):
+        return stream
+    return spread_if_small(stream, size_of=spark.read.schema(schema).parquet(path))

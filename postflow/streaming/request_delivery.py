@@ -43,7 +43,7 @@ def match_requests(seen: DataFrame, patience: timedelta) -> DataFrame:
     delay = F.when(mark == deadline, patience // timedelta(microseconds=1)).otherwise(0)
     timeline = seen.select("unique_id", "seen_at", "id", F.explode(marks).alias("mark"))
     backwards = [-(F.unix_micros("seen_at") + delay), mark, F.col("id")]
-    walked = Stretches(timeline, "unique_id", backwards).with_running(
+    walked = Stretches.find(timeline, "unique_id", backwards).with_running(
         timeline,
         n_later=running_sum((mark == record).cast("int")),
         next_record=running_min(F.when(mark == record, F.col("seen_at"))),
