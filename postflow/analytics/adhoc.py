@@ -12,7 +12,7 @@ def run_sql(
     tables: Mapping[str, DataFrame],
     parameters: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """Offer ``tables`` as temporary views and run a statement, whose ``:names`` take ``parameters``.
+    """Offer ``tables`` as temporary views and run a statement with named ``parameters``.
 
     Parameters are bound as values and never become part of the text. The tables may come from
     different stores, so one statement can join a database, documents and the topic.

@@ -69,7 +69,7 @@ def media_totals(posts: DataFrame) -> DataFrame:
 
 
 def monthly_trend(posts: DataFrame) -> DataFrame:
-    """Each category's posts, share, change and year-to-date total in every month, empty ones too."""
+    """Each category's posts, share, change and year-to-date total per month, empty ones too."""
     counts = (
         posts.where(F.isnotnull("category"))
         .groupBy("category", period_start("ingested_at", "month").alias("month_start"))
@@ -115,7 +115,8 @@ def spike_days(
     """
     day, n_events = F.col("ingest_date"), F.col("n_events")
     first_day_of_archive = events.select(utc_date(F.min("ingested_at"))).scalar()
-    before = Window.partitionBy("category").orderBy(F.unix_date(day)).rangeBetween(-baseline_days, -1)
+    by_day = Window.partitionBy("category").orderBy(F.unix_date(day))
+    before = by_day.rangeBetween(-baseline_days, -1)
     return (
         each_event_once(events.where(F.isnotnull("category")), "category", "ingested_at")
         .groupBy("category", utc_date("ingested_at").alias("ingest_date"))

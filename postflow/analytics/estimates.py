@@ -64,9 +64,10 @@ def frequent_tags(posts: DataFrame, share: float = 0.002, tolerance: float = 0.0
     tracked = math.ceil(3.5 / (tolerance / 2))
     # No more tags than this can truly have the lesser share.
     at_most = math.ceil(1 / (share - tolerance))
-    leaders = F.call_function("approx_top_k", F.col("tag"), F.lit(at_most), F.lit(max(tracked, at_most)))
+    leaders = F.expr(f"approx_top_k(tag, {at_most}, {max(tracked, at_most)})")
+    dated = posts.withColumn("period_start", period_start("ingested_at", "year"))
     return (
-        tag_uses(posts.withColumn("period_start", period_start("ingested_at", "year")), "period_start")
+        tag_uses(dated, "period_start")
         .groupBy("period_start")
         .agg(F.count("*").alias("n_uses"), leaders.alias("leaders"))
         .select("period_start", F.inline("leaders").alias("tag", "approx_posts"), "n_uses")

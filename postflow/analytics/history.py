@@ -84,5 +84,8 @@ def repaired_fields(events: DataFrame, fields: Sequence[str] = tuple(PLACEHOLDER
     order = F.struct(*ENVELOPE)
     values = [F.max_by(field, F.when(F.isnotnull(field), order)).alias(field) for field in fields]
     n_known = sum(F.isnotnull(field).cast("int") for field in fields)
-    repaired = events.groupBy("unique_id").agg(*values, F.max_by(n_known, order).alias("n_in_latest"))
-    return repaired.select("unique_id", *fields, (n_known - F.col("n_in_latest")).alias("n_repaired"))
+    return (
+        events.groupBy("unique_id")
+        .agg(*values, F.max_by(n_known, order).alias("n_in_latest"))
+        .select("unique_id", *fields, (n_known - F.col("n_in_latest")).alias("n_repaired"))
+    )

@@ -15,7 +15,11 @@ def download_retries(posts: DataFrame) -> DataFrame:
     return (
         posts.where(_has_image() & F.col("downloaded").isin(0, 1))
         .groupBy("image_src")
-        .agg(F.every(waiting).alias("missing"), F.count("*").alias("n_waiting"), earliest.alias("first"))
+        .agg(
+            F.every(waiting).alias("missing"),
+            F.count("*").alias("n_waiting"),
+            earliest.alias("first"),
+        )
         .where("missing")
         .select(
             "image_src",
@@ -75,13 +79,13 @@ def repost_links(events: DataFrame) -> DataFrame:
 def influence(events: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each profile's PageRank over the repost links, and the number of profiles that repost it."""
     ranks = page_rank(_profiles(events), repost_links(events), iterations, damping)
-    return ranks.selectExpr("node AS poster_name", "score", "n_incoming AS n_reposters")
+    return ranks.toDF("poster_name", "score", "n_reposters")
 
 
 def networks(events: DataFrame) -> DataFrame:
     """The profiles that shared images connect, directly or through others, named by the least."""
     components = connected_components(_profiles(events), repost_links(events))
-    return components.selectExpr("node AS poster_name", "component AS network", "size AS network_size")
+    return components.toDF("poster_name", "network", "network_size")
 
 
 def _has_image() -> Column:

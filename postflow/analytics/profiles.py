@@ -10,7 +10,7 @@ from postflow.operators.ranking import top_k
 
 
 def popularity_measures() -> list[Column]:
-    """The aggregates by which the batch path and the live path both judge a profile."""
+    """The aggregates by which the batch path and the live path both score a profile."""
     return [F.count("*").alias("n_events"), F.max("follower_count").alias("max_followers")]
 
 
@@ -58,8 +58,9 @@ def summary(events: DataFrame) -> DataFrame:
     )
     category, n_posts = F.col("category"), F.col("n_posts")
     most_posts = F.min(F.when(category.isNotNull(), F.struct(-n_posts, category)))
+    by_category = ["poster_name", "category"]
     posts = (
-        known.groupingSets([["poster_name"], ["poster_name", "category"]], "poster_name", "category")
+        known.groupingSets([["poster_name"], by_category], *by_category)
         .agg(F.count_distinct("unique_id").alias("n_posts"))
         .groupBy("poster_name")
         # The count over all categories is the greatest of a profile's counts.
@@ -78,7 +79,7 @@ def summary(events: DataFrame) -> DataFrame:
 
 
 def follower_growth(events: DataFrame) -> DataFrame:
-    """Each profile's last follower number of a month, against its nearest earlier month with one."""
+    """Each profile's last follower number of a month, against the last month that had one."""
     in_order = Window.partitionBy("poster_name").orderBy("month_start")
     before = F.lag("followers").over(in_order)
     gain = F.col("followers") - before

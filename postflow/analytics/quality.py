@@ -17,7 +17,7 @@ MEDIA_TYPES = ("image", "video")
 
 
 def follower_conversions(raw_events: DataFrame) -> DataFrame:
-    """Each follower count that occurs, by the legacy and the exact rule, and whether they differ."""
+    """Each distinct follower count by the legacy and the exact rule, and whether they differ."""
     text = F.col("follower_count")
     return (
         each_event_once(raw_events.where(text.isNotNull()), "follower_count")
@@ -36,7 +36,7 @@ def follower_conversions(raw_events: DataFrame) -> DataFrame:
 
 
 def missing_values(raw_events: DataFrame) -> DataFrame:
-    """Per month and field, how many events lost the field to a null, a placeholder or empty text."""
+    """Per month and field, how many events hold a null, a placeholder or empty text in it."""
     null, placeholder, empty, present = range(4)
     # Fields are reduced to their state before anything is shuffled.
     states = {
@@ -46,7 +46,8 @@ def missing_values(raw_events: DataFrame) -> DataFrame:
         .otherwise(present)
         for field, values in PLACEHOLDERS.items()
     }
-    reduced = raw_events.withColumns({"month_start": period_start("ingested_at", "month"), **states})
+    month = period_start("ingested_at", "month")
+    reduced = raw_events.withColumns({"month_start": month, **states})
     counted = {"n_null": null, "n_placeholder": placeholder, "n_empty": empty}
     return (
         each_event_once(reduced, "month_start", *states)
@@ -75,9 +76,9 @@ def rule_violations(raw_events: DataFrame) -> DataFrame:
         "index": F.col("index").between(-(2**31), 2**31 - 1),
         "follower_count": followers.isin(*PLACEHOLDERS["follower_count"]) | readable,
     }
-    offending = [F.when(~kept, F.col(name).cast("string")).alias(name) for name, kept in rules.items()]
+    offending = {name: F.when(~kept, F.col(name).cast("string")) for name, kept in rules.items()}
     return (
-        raw_events.select(*RECORD_KEY, "unique_id", *offending)
+        raw_events.withColumns(offending)
         .unpivot([*RECORD_KEY, "unique_id"], list(rules), "field_name", "bad_value")
         .where(F.isnotnull("bad_value"))
         .select(*RECORD_KEY, "field_name", "unique_id", "bad_value")
@@ -90,10 +91,10 @@ def schema_drift(records: DataFrame) -> DataFrame:
     name, kind = F.col("field_name"), F.col("json_type")
     numbers = [field for field, data_type in EVENT_TYPES.items() if data_type == "bigint"]
     expected_kind = F.when(name.isin(numbers), "number").when(name.isin(*EVENT_FIELDS), "string")
-    members = F.explode(object_members(F.col("payload").cast("string"))).alias("field_name", "value")
+    members = object_members(F.col("payload").cast("string"))
     return (
         spread_if_small(records)
-        .select("ingested_at", members)
+        .select("ingested_at", F.explode(members).alias("field_name", "value"))
         .groupBy(name, json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("n_messages"),

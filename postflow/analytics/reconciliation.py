@@ -54,7 +54,9 @@ def compare_views(posts: DataFrame, live_events: DataFrame) -> DataFrame:
     return paired.select("unique_id", status.alias("status"), *paired.columns[1:])
 
 
-def category_coverage(source_rows: DataFrame, documents: DataFrame, records: DataFrame) -> DataFrame:
+def category_coverage(
+    source_rows: DataFrame, documents: DataFrame, records: DataFrame
+) -> DataFrame:
     """Per source category, how many posts have reached the document store and the topic.
 
     The three inputs may come from any readers. Each is reduced to one row per post before the
@@ -77,7 +79,9 @@ def category_coverage(source_rows: DataFrame, documents: DataFrame, records: Dat
     )
 
 
-def undelivered_posts(source_rows: DataFrame, raw_events: DataFrame, records: DataFrame) -> DataFrame:
+def undelivered_posts(
+    source_rows: DataFrame, raw_events: DataFrame, records: DataFrame
+) -> DataFrame:
     """The source's posts that are in neither archive nor topic, and whether they can be sent."""
     return (
         source_rows.where(F.isnotnull("unique_id"))

@@ -29,14 +29,15 @@ def top_tags(posts: DataFrame, k: int = 10) -> DataFrame:
 
 
 def trending(posts: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` tags that gained the most posts over the month before, in every month but the first."""
+    """The ``k`` tags that gained the most posts over the month before, from the second month on."""
     month = F.col("month_start")
     dated = posts.select(
         period_start("ingested_at", "month").alias("month_start"),
         F.explode_outer(tags("tag_list")).alias("tag"),
     )
     # Posts without tags are counted under a null tag, because they too can open the first month.
-    counts = materialize(dated.groupBy(month, "tag").agg(F.count("*").alias("n_posts")), "tag-months")
+    by_month = dated.groupBy(month, "tag").agg(F.count("*").alias("n_posts"))
+    counts = materialize(by_month, "tag-months")
     in_order = Window.partitionBy("tag").orderBy(month)
     consecutive = F.lag(month).over(in_order) == F.add_months(month, -1)
     rising = (
@@ -75,5 +76,6 @@ def similar_profiles(posts: DataFrame, threshold: float = 0.5, min_tags: int = 5
 
 def _tag_sets(posts: DataFrame) -> DataFrame:
     """Each distinct set of tags once, weighted by its number of posts."""
-    sets = posts.groupBy(F.sort_array(tags("tag_list")).alias("items")).agg(F.count("*").alias("weight"))
+    items = F.sort_array(tags("tag_list")).alias("items")
+    sets = posts.groupBy(items).agg(F.count("*").alias("weight"))
     return materialize(sets, "tag-sets").where(F.size("items") > 0)

@@ -36,14 +36,13 @@ def archive_lag(raw_events: DataFrame, records: DataFrame) -> DataFrame:
     known = records.sparkSession.range(1).select(partitions.alias("src_partition"))
     return (
         records.unionByName(known, allowMissingColumns=True)
-        .withColumn("pending", pending)
         .groupBy("src_partition")
         .agg(
             archived_offset.alias("archived_offset"),
             F.max(offset).alias("topic_offset"),
-            F.count_if("pending").alias("n_pending"),
-            F.expr("zeroifnull(sum(octet_length(payload)) FILTER (WHERE pending)) AS pending_bytes"),
-            F.expr("min(ingested_at) FILTER (WHERE pending) AS oldest_pending_at"),
+            F.count_if(pending).alias("n_pending"),
+            F.zeroifnull(F.sum(F.when(pending, F.octet_length("payload")))).alias("pending_bytes"),
+            F.min(F.when(pending, F.col("ingested_at"))).alias("oldest_pending_at"),
         )
     )
 
@@ -114,7 +113,8 @@ def lateness(raw_events: DataFrame) -> DataFrame:
     """Per partition and month, how far events lagged behind the latest time seen before them."""
     micros = F.unix_micros("ingested_at")
     by_offset = Stretches.find(raw_events, "src_partition", [F.col("src_offset")])
-    walked = by_offset.with_running(each_event_once(raw_events, "ingested_at"), newest=running_max(micros))
+    events = each_event_once(raw_events, "ingested_at")
+    walked = by_offset.with_running(events, carry_from=raw_events, newest=running_max(micros))
     late_by = F.col("newest") - micros
     bands = (
         F.count_if(late_by > span // timedelta(microseconds=1)).alias(name)

@@ -3,9 +3,10 @@
 import json
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -32,32 +33,28 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def listed_files(scan: DataFrame) -> tuple[DataFrame, int]:
-    """The ``file_path`` of every file that Spark has listed for a scan, and their number."""
-    spark = scan.sparkSession
-    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    listing = DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark)
-    return listing.toDF("file_path"), paths.size()
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The small JSON value saved at ``path``."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as file:
+        return json.loads(file.readAllBytes())
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Save a small JSON value at a new path, where it appears whole or not at all."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}")
+    with closing(file_system.create(draft)) as file:
+        file.write(json.dumps(value).encode())
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise OSError(f"could not create {path}")
 
 
 def remember(spark: SparkSession, path: str, first_value: Callable[[], Any]) -> Any:
     """The small JSON value saved at ``path``; the first call saves ``first_value()`` there."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        content = json.dumps(first_value()).encode()
-        draft = location.suffix(f".{uuid.uuid4().hex}")
-        output = file_system.create(draft)
-        try:
-            output.write(content)
-        finally:
-            output.close()
-        file_system.rename(draft, location)
-    saved = file_system.open(location)
-    try:
-        return json.loads(saved.readAllBytes())
-    finally:
-        saved.close()
+    if not exists(spark, path):
+        write_json(spark, path, first_value())
+    return read_json(spark, path)
 
 
 class OwnFolders:

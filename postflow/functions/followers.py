@@ -18,8 +18,9 @@ def exact_followers(text: Column) -> Column:
     places = F.lit(0)
     for unit, zeros in UNIT_ZEROS.items():
         places = F.when(text.contains(unit), len(zeros)).otherwise(places)
-    whole = F.regexp_extract(text, "[0-9]+", 0)
-    fraction = F.regexp_extract(text, r"\.([0-9]+)", 1)
+    number = F.btrim(text, F.lit(" " + "".join(UNIT_ZEROS)))
+    whole = F.substring_index(number, ".", 1)
+    fraction = F.substr(number, F.length(whole) + 2)
     digits = F.concat(whole, F.rpad(fraction, places, "0"))
     return F.when(text.rlike(_COUNT), digits.try_cast("bigint"))
 

@@ -38,8 +38,8 @@ def object_members(text: Column) -> Column:
     """The top-level members of a JSON object, as a map from key to VARIANT.
 
     It is null unless the text is exactly one JSON object in UTF-8 in which no object repeats a key.
-    Spark's parser ignores whatever follows the first value, so it is given ``[<text>, <its hash>]``:
-    the text was one value and nothing more if the hash comes out as the second element.
+    Spark's parser ignores whatever follows the first value, so it is given ``[<text>, <hash>]``:
+    the text was one value and nothing more if its hash comes out as the second element.
     """
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))

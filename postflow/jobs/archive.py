@@ -1,5 +1,7 @@
 """Keeping the topic's events beyond its retention: as raw records, or as one document per post."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +21,12 @@ COMPACTED_SCHEMA = f"{RAW_EVENT_SCHEMA}, n_events bigint, first_ingested_at time
 def drain_records(topic: Topic, archive: str, progress: str, interval: str | None = None) -> None:
     """Store every pending record byte for byte, in folders by ``ingest_date``.
 
-    The first run starts at the earliest offset. Nothing is parsed or shuffled: records come roughly
-    in order of time, so a task writes to few folders.
+    The first run starts at the earliest offset. Nothing is parsed or regrouped: records come
+    roughly in order of time, so a task writes to few folders.
     """
-    records = topic.subscribe("earliest", progress).withColumn("ingest_date", utc_date("ingested_at"))
-    deliver_to_files(records, archive, progress, interval, partition_by=["ingest_date"])
+    records = topic.subscribe("earliest", progress)
+    dated = records.withColumn("ingest_date", utc_date("ingested_at"))
+    deliver_to_files(dated, archive, progress, interval, partition_by=["ingest_date"])
 
 
 def archived_records(spark: SparkSession, archive: str) -> DataFrame:
@@ -70,7 +73,7 @@ class DocumentStore:
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame):
         self._initial = initial
         schema = f"object_key string, body string, {ENVELOPE_SCHEMA}"
-        self._puts = SummaryTable(spark, path, schema, lambda puts: latest_per_key(puts, ["object_key"]))
+        self._puts = SummaryTable(spark, path, schema, partial(latest_per_key, keys=["object_key"]))
 
     def upsert_from(
         self, topic: Topic, progress: str, quarantine: str, interval: str | None = None
@@ -79,7 +82,7 @@ class DocumentStore:
 
         def put(events: DataFrame, label: str) -> None:
             key, body = document_key("unique_id"), F.col("payload").cast("string")
-            self._puts.add(events.select(key.alias("object_key"), body.alias("body"), *ENVELOPE), label)
+            self._puts.add(events.withColumns({"object_key": key, "body": body}), label)
             self._puts.compact()
 
         records = topic.subscribe("earliest", progress)
@@ -88,6 +91,7 @@ class DocumentStore:
     def read(self) -> DataFrame:
         """Every document, with the ``action`` that made it: inserted, replaced or kept."""
         puts = self._puts.read().selectExpr("object_key", "ingested_at AS modified_at", "body")
-        kept = self._initial.join(puts, "object_key", "left_anti").withColumn("action", F.lit("kept"))
+        kept = self._initial.join(puts, "object_key", "left_anti")
         former = self._initial.select("object_key", F.lit("replaced").alias("action"))
-        return kept.unionByName(puts.join(former, "object_key", "left").fillna({"action": "inserted"}))
+        changed = puts.join(former, "object_key", "left").fillna({"action": "inserted"})
+        return kept.withColumn("action", F.lit("kept")).unionByName(changed)

@@ -1,59 +1,91 @@
 """The cleaned event history in monthly folders, of which any range can be redone."""
 
+import uuid
+from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postflow import filesystem
 from postflow.functions.periods import midnight, period_start
 from postflow.operators.cleaning import clean
 from postflow.schema import CLEANED_COLUMNS, CLEANED_SCHEMA, ENVELOPE, ENVELOPE_SCHEMA
+from postflow.sources.tables import empty_frame
+
+HISTORY_SCHEMA = f"{CLEANED_SCHEMA}, {ENVELOPE_SCHEMA}, ingest_month date, run_id int"
 
 
 class CleanedHistory:
     """Every archived event once, cleaned, in a folder per ``ingest_month``.
 
-    Each row records the ``run_id`` that wrote it.
+    A run writes a new ``version`` folder within each of its months, and then records which version
+    of every month is current. All its months thus change at once, a failed run changes none, and no
+    stored file is touched. Each row carries the ``run_id`` that wrote it.
     """
 
     def __init__(self, spark: SparkSession, path: str, follower_rule: str = "exact"):
         self._spark = spark
-        self._path = path
+        self._path = filesystem.qualified(spark, path)
         self._follower_rule = follower_rule
 
     def read(self) -> DataFrame:
         """The history. A filter on ``ingest_month`` reads only those folders."""
-        schema = f"{CLEANED_SCHEMA}, {ENVELOPE_SCHEMA}, run_id int, ingest_month date"
-        history = self._spark.read.schema(schema).parquet(self._path)
+        folders = self._current_folders()
+        if not folders:
+            return empty_frame(self._spark, HISTORY_SCHEMA)
+        reader = self._spark.read.schema(f"{HISTORY_SCHEMA}, version string")
+        history = reader.option("basePath", self._path).parquet(*folders)
         return history.select(*CLEANED_COLUMNS, *ENVELOPE, "ingest_month", "run_id")
 
     def load(self, raw_events: DataFrame, run_id: int) -> None:
         """Write every month that occurs in ``raw_events``."""
-        self._write_months(self._rows(raw_events, run_id))
+        self._replace_months(raw_events, run_id)
 
     def backfill(self, raw_events: DataFrame, first: date, last: date, run_id: int) -> None:
-        """Replace the months from that of ``first`` to that of ``last``, and touch no other file."""
+        """Replace the months from that of ``first`` to that of ``last``, and no others."""
         if first > last:
             raise ValueError("the first month must not lie after the last")
         numbers = range(first.year * 12 + first.month - 1, last.year * 12 + last.month + 1)
         *months, end = (date(number // 12, number % 12 + 1, 1) for number in numbers)
         moment = F.col("ingested_at")
         in_range = raw_events.where((moment >= midnight(months[0])) & (moment < midnight(end)))
+        self._replace_months(in_range, run_id, {month.isoformat() for month in months})
 
-        rows = self._rows(in_range, run_id)
-        written = Observation()
-        self._write_months(rows.observe(written, F.collect_set("ingest_month").alias("months")))
-        for month in set(months) - set(written.get["months"]):
-            no_rows = rows.drop("ingest_month").limit(0)
-            no_rows.write.mode("overwrite").parquet(f"{self._path}/ingest_month={month}")
+    def hidden_paths(self) -> list[str]:
+        """The folders that new readers no longer use, for a retention job to clear between runs."""
+        stored = filesystem.glob(self._spark, self._folder("*", "*"))
+        return sorted(set(stored) - set(self._current_folders()))
 
-    def _rows(self, raw_events: DataFrame, run_id: int) -> DataFrame:
+    def _replace_months(
+        self, raw_events: DataFrame, run_id: int, even_if_empty: Collection[str] = ()
+    ) -> None:
+        version = uuid.uuid4().hex[:16]
+        stamps = {
+            "ingest_month": period_start("ingested_at", "month"),
+            "version": F.lit(version),
+            "run_id": F.lit(run_id),
+        }
         events = clean(raw_events, self._follower_rule).select(*CLEANED_COLUMNS, *ENVELOPE)
-        month = period_start("ingested_at", "month")
-        stamped = events.distinct().withColumns({"ingest_month": month, "run_id": F.lit(run_id)})
-        # Rebalancing gathers a month into few files, yet splits a large one among many tasks.
-        return stamped.hint("rebalance", "ingest_month")
-
-    def _write_months(self, rows: DataFrame) -> None:
-        writer = rows.write.partitionBy("ingest_month").option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self._path)
+        writer = events.distinct().withColumns(stamps).write.mode("append")
+        writer.partitionBy("ingest_month", "version").parquet(self._path)
+
+        versions = {m: v for m, v in self._versions().items() if m not in even_if_empty}
+        for folder in filesystem.glob(self._spark, self._folder("*", version)):
+            versions[folder.split("/")[-2].removeprefix("ingest_month=")] = version
+        record = f"{self._path}/_runs/{len(self._records()):08d}.json"
+        filesystem.write_json(self._spark, record, versions)
+
+    def _records(self) -> list[str]:
+        return filesystem.glob(self._spark, f"{self._path}/_runs/*.json")
+
+    def _versions(self) -> dict[str, str]:
+        """The current version of each month."""
+        records = self._records()
+        return filesystem.read_json(self._spark, max(records)) if records else {}
+
+    def _current_folders(self) -> list[str]:
+        return [self._folder(month, version) for month, version in self._versions().items()]
+
+    def _folder(self, month: str, version: str) -> str:
+        return f"{self._path}/ingest_month={month}/version={version}"

@@ -29,24 +29,26 @@ class BothPaths:
         batch_table: Table | None = None,
     ):
         self._spark = spark
-        self._folder = folder
+        self._rejected = f"{folder}/rejected"
+        self._live = live = f"{folder}/live"
+        self._batch = batch = f"{folder}/batch"
         self.topic = topic or ParquetTopic(spark, f"{folder}/topic")
-        self.live_table = live_table or ParquetTable(spark, f"{folder}/live/table", LIVE_SCHEMA)
-        self.batch_table = batch_table or ParquetTable(spark, f"{folder}/batch/table", SERVING_SCHEMA)
+        self.live_table = live_table or ParquetTable(spark, f"{live}/table", LIVE_SCHEMA)
+        self.batch_table = batch_table or ParquetTable(spark, f"{batch}/table", SERVING_SCHEMA)
 
     def ingest(self, requests: DataFrame) -> None:
         """Publish the valid requests and keep the rejected ones."""
-        ingest_requests(requests, self.topic, f"{self._folder}/rejected")
+        ingest_requests(requests, self.topic, self._rejected)
 
     def run_live_path(self) -> None:
         """Append the pending events to the live table."""
-        live = f"{self._folder}/live"
-        load_live_table(self.topic, "earliest", self.live_table, f"{live}/progress", f"{live}/unusable")
+        progress, quarantine = f"{self._live}/progress", f"{self._live}/unusable"
+        load_live_table(self.topic, "earliest", self.live_table, progress, quarantine)
 
     def run_batch_path(self) -> None:
         """Archive the pending records, then rebuild the batch table from the archive."""
-        archive = f"{self._folder}/batch/archive"
-        drain_records(self.topic, archive, f"{self._folder}/batch/progress")
+        archive = f"{self._batch}/archive"
+        drain_records(self.topic, archive, f"{self._batch}/progress")
         rebuild_serving(usable_events(archived_records(self._spark, archive)), self.batch_table)
 
     def compare_by_category(self) -> DataFrame:

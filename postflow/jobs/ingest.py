@@ -71,7 +71,7 @@ def publish_source_rows(
     The source is copied to the shared folder first. It is thus read once, and a retried task cannot
     see it in a later state.
     """
-    typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in EVENT_TYPES.items()))
+    typed = rows.select(*(F.col(name).cast(kind) for name, kind in EVENT_TYPES.items()))
     checked = materialize(typed, "source-rows").withColumn("null_fields", null_fields(EVENT_FIELDS))
     complete = F.size("null_fields") == 0
     rejected_rows(rows.sparkSession, quarantine).append(checked.where(~complete))

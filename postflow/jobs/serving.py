@@ -8,7 +8,7 @@ from postflow.operators.decoding import decode, is_usable, message_status
 from postflow.operators.events import current_posts
 from postflow.operators.ranking import latest_per_key
 from postflow.schema import DOCUMENT_SCHEMA, ENVELOPE, ENVELOPE_SCHEMA, SERVING_SCHEMA
-from postflow.sources.documents import read_document_files
+from postflow.sources.documents import read_documents
 from postflow.sources.tables import ParquetTable, Table, UpsertTable
 from postflow.workspace import cached
 
@@ -22,7 +22,7 @@ def load_document_folder(
     spark: SparkSession, folder: str, target: Table, quarantine: str, follower_rule: str = "exact"
 ) -> None:
     """The batch load: read a folder of JSON documents, clean them and replace the serving table."""
-    load_documents(read_document_files(spark, folder), target, quarantine, follower_rule)
+    load_documents(read_documents(spark, folder), target, quarantine, follower_rule)
 
 
 def load_documents(
@@ -61,7 +61,7 @@ class IncrementalServing:
         self._table.replace(current_posts(raw_events).withColumn("action", F.lit("kept")))
 
     def merge(self, events: DataFrame) -> None:
-        """Merge cleaned events. Only the rows that change are written, all at once or not at all."""
+        """Merge cleaned events. Only changed rows are written, all at once or not at all."""
         stored = self._table.read().select(
             "unique_id", F.struct(*ENVELOPE).alias("stored"), F.col("action").alias("last_action")
         )

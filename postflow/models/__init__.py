@@ -1 +1 @@
-"""Models that learn from the archive: to fill lost fields, group profiles, forecast and recommend."""
+"""Models that fill lost fields, group profiles, forecast and recommend, learnt from the archive."""

@@ -9,17 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.literals import constant
-from postflow.models.features import TOKENS, tag_tokens, token_hasher, word_tokens
+from postflow.models.features import (
+    TOKENS,
+    commonest_categories,
+    tag_tokens,
+    token_hasher,
+    word_tokens,
+)
 
-# The model has a weight per category and feature, so these two bound it at 64 MB.
-MAX_CATEGORIES = 128
-N_FEATURES = 1 << 16
+# The model has a weight per category and feature. So that it stays within 64 MB and yet knows every
+# category, the features become fewer where the categories are very many.
+MAX_WEIGHTS = 1 << 23
+MAX_FEATURES = 1 << 16
+MIN_FEATURES = 1 << 6
 
-
-def commonest_categories(posts: DataFrame, limit: int = MAX_CATEGORIES) -> list[str]:
-    """The categories with the most rows, the commonest first."""
-    counts = posts.where(F.isnotnull("category")).groupBy("category").count()
-    return [row.category for row in counts.orderBy(F.desc("count"), "category").head(limit)]
+PREDICTION = "predicted_category"
 
 
 @dataclass(frozen=True)
@@ -33,15 +37,18 @@ class CategoryClassifier:
 
     @classmethod
     def train(cls, posts: DataFrame) -> "CategoryClassifier | None":
-        """Learn the ``MAX_CATEGORIES`` commonest categories; None if no post has a category."""
-        categories = commonest_categories(posts)
+        """Learn from the posts that have a category; None if there is none."""
+        categories = commonest_categories(posts, MAX_WEIGHTS // MIN_FEATURES + 1)
         if not categories:
             return None
+        n_features = min(MAX_FEATURES, MAX_WEIGHTS // len(categories))
+        if n_features < MIN_FEATURES:
+            raise ValueError("the posts have too many categories for one model")
         label = F.array_position(constant(categories, "array<string>"), F.col("category")) - 1
-        labelled = _with_tokens(posts).withColumn("label", label).where("label >= 0")
-        hasher = token_hasher(N_FEATURES)
+        labelled = _with_tokens(posts.where(F.isnotnull("category"))).withColumn("label", label)
+        hasher = token_hasher(n_features)
         bayes = NaiveBayes(modelType="complement", probabilityCol="", rawPredictionCol="")
-        namer = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories)
+        namer = IndexToString(inputCol="prediction", outputCol=PREDICTION, labels=categories)
         return cls(PipelineModel([hasher, bayes.fit(hasher.transform(labelled)), namer]))
 
     @classmethod
@@ -55,7 +62,7 @@ class CategoryClassifier:
 
     def predict(self, posts: DataFrame) -> DataFrame:
         """Add ``predicted_category``, which depends on title, description and tag_list only."""
-        return self.model.transform(_with_tokens(posts)).select(*posts.columns, "predicted_category")
+        return self.model.transform(_with_tokens(posts)).select(*posts.columns, PREDICTION)
 
 
 def _with_tokens(posts: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """A post's content as a sparse vector of fixed size."""
 
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.fields import tags
@@ -9,6 +9,12 @@ from postflow.functions.fields import tags
 TOKENS = "tokens"
 
 
+def commonest_categories(rows: DataFrame, limit: int) -> list[str]:
+    """Up to ``limit`` categories, those with the most rows first."""
+    counts = rows.where(F.isnotnull("category")).groupBy("category").count()
+    return [row.category for row in counts.orderBy(F.desc("count"), "category").head(limit)]
+
+
 def word_tokens() -> Column:
     """The words of the whole title and description, in any script, in lower case."""
     text = F.lower(F.concat_ws(" ", "title", "description"))
@@ -17,7 +23,8 @@ def word_tokens() -> Column:
 
 def tag_tokens() -> Column:
     """The tags, marked so that they differ from words."""
-    return F.coalesce(F.transform(tags("tag_list"), lambda tag: F.concat(F.lit("#"), tag)), F.array())
+    marked = F.transform(tags("tag_list"), lambda tag: F.concat(F.lit("#"), tag))
+    return F.coalesce(marked, F.array())
 
 
 def value_tokens(*fields: str) -> Column:

@@ -46,4 +46,5 @@ class FollowerEstimator:
 
 
 def _with_tokens(posts: DataFrame) -> DataFrame:
-    return posts.withColumn(TOKENS, F.concat(tag_tokens(), value_tokens("category", "is_image_or_video")))
+    tokens = F.concat(tag_tokens(), value_tokens("category", "is_image_or_video"))
+    return posts.withColumn(TOKENS, tokens)

@@ -27,17 +27,7 @@ def forecast_volume(events: DataFrame, origin: date, weeks_ahead: int = 4) -> Da
     """
     if not 0 < weeks_ahead <= SEASON_WEEKS - SMOOTHING_WEEKS:
         raise ValueError(f"weeks_ahead must be from 1 to {SEASON_WEEKS - SMOOTHING_WEEKS}")
-    week = F.floor(F.date_diff(utc_date("ingested_at"), F.lit(origin)) / 7).alias("week")
-    series = (
-        each_event_once(events.where(F.isnotnull("category")), "category", "ingested_at")
-        .groupBy("category", week)
-        .count()
-        .groupBy("category")
-        .agg(F.min("week").alias("first"), F.expr("map_from_entries(collect_list((week, count))) AS n"))
-        .where("first < 0")
-        .selectExpr("*", f"explode(sequence(first, {weeks_ahead - 1})) AS week")
-        .selectExpr("category", "week", "week - first AS age", "zeroifnull(try_element_at(n, week)) AS n")
-    )
+    series = _weekly_series(events, origin, weeks_ahead)
     cases = materialize(_cases(series, weeks_ahead), "forecast-cases")
 
     fit = "try_divide(sum(swing * (n_events - level)), sum(swing * swing))"
@@ -50,6 +40,24 @@ def forecast_volume(events: DataFrame, origin: date, weeks_ahead: int = 4) -> Da
     )
 
 
+def _weekly_series(events: DataFrame, origin: date, weeks_ahead: int) -> DataFrame:
+    """Each category's events ``n`` in every ``week`` since its first, numbered from ``origin``."""
+    week = F.floor(F.date_diff(utc_date("ingested_at"), F.lit(origin)) / 7).alias("week")
+    # A map from week to count is bounded by the calendar. Looking weeks up in it fills the gaps.
+    by_week = F.map_from_entries(F.collect_list(F.struct("week", "count")))
+    return (
+        each_event_once(events.where(F.isnotnull("category")), "category", "ingested_at")
+        .groupBy("category", week)
+        .count()
+        .groupBy("category")
+        .agg(F.min("week").alias("first"), by_week.alias("counts"))
+        .where("first < 0")
+        .withColumn("week", F.explode(F.sequence("first", F.lit(weeks_ahead - 1))))
+        .withColumn("n", F.zeroifnull(F.try_element_at("counts", "week")))
+        .selectExpr("category", "week", "week - first AS age", "n")
+    )
+
+
 def _cases(series: DataFrame, weeks_ahead: int) -> DataFrame:
     """For every week as an origin and each week ``ahead`` of it: level, swing and what happened."""
     in_order = Window.partitionBy("category").orderBy("week")
@@ -60,7 +68,8 @@ def _cases(series: DataFrame, weeks_ahead: int) -> DataFrame:
     def outcome(ahead: int) -> Column:
         then = ahead - SEASON_WEEKS
         last_year = mean(then - SMOOTHING_WEEKS, then + SMOOTHING_WEEKS).alias("last_year")
-        return F.struct(F.lit(ahead).alias("ahead"), last_year, F.lead("n", ahead).over(in_order).alias("n_events"))
+        actual = F.lead("n", ahead).over(in_order).alias("n_events")
+        return F.struct(F.lit(ahead).alias("ahead"), last_year, actual)
 
     ratio = (F.col("last_year") + PRIOR_EVENTS) / (F.col("level_last_year") + PRIOR_EVENTS)
     has_last_year = F.col("age") > SEASON_WEEKS + LEVEL_WEEKS

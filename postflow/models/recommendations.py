@@ -35,7 +35,7 @@ def recommend_profiles(posts: DataFrame, k: int = 5) -> DataFrame:
         .join(interests.groupBy("tag").count(), "tag")
         .selectExpr("tag", "poster_name AS recommended_profile", "interest / sqrt(count) AS appeal")
     )
-    match = F.struct((F.col("interest") * F.col("appeal")).alias("score"), F.col("tag").alias("shared_tag"))
+    match = F.expr("struct(interest * appeal AS score, tag AS shared_tag)")
     by_tag = Salting(interests, ["tag"], ["poster_name"], counts.count)
     scored = (
         by_tag.join(by_tag.partitioned(interests), leaders)
@@ -44,4 +44,4 @@ def recommend_profiles(posts: DataFrame, k: int = 5) -> DataFrame:
         .agg(F.max(match).alias("best"))
     )
     ranked = top_k(scored, ["poster_name"], [F.desc("best.score"), "recommended_profile"], k)
-    return ranked.select("poster_name", "rank", "recommended_profile", "best.shared_tag", "best.score")
+    return ranked.select("poster_name", "rank", "recommended_profile", "best.*")

@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.literals import constant
-from postflow.models.classifier import commonest_categories
+from postflow.models.features import commonest_categories
 from postflow.operators.joins import salted_join
 from postflow.workspace import materialize, materialize_counted
 
+MAX_DIMENSIONS = 64
 PROFILES_PER_TASK = 10_000
 SEED = 1
 
 
 def segment_profiles(posts: DataFrame, n_segments: int = 8, min_posts: int = 3) -> DataFrame:
-    """Each profile's ``segment`` by k-means, and the ``squared_distance`` of its mix to the mean mix.
+    """Each profile's ``segment`` by k-means, with the ``squared_distance`` to its mean mix.
 
     A profile's mix is its share of posts in each category. The clustering gives the commonest
     categories a dimension each and all others one together; the distances count every category.
@@ -46,9 +47,10 @@ def segment_profiles(posts: DataFrame, n_segments: int = 8, min_posts: int = 3)
 
 
 def _cluster(counts: DataFrame, n_segments: int, min_posts: int) -> DataFrame:
-    categories = commonest_categories(counts)
+    categories = commonest_categories(counts, MAX_DIMENSIONS - 1)
     dimension = F.array_position(constant(categories, "array<string>"), F.col("category"))
-    mix = ", ".join(f"sum(if(dimension = {n}, count, 0)) / sum(count)" for n in range(len(categories) + 1))
+    dimensions = range(len(categories) + 1)
+    mix = ", ".join(f"sum(if(dimension = {n}, count, 0)) / sum(count)" for n in dimensions)
     mixes = materialize_counted(
         counts.withColumn("dimension", dimension)
         .groupBy("poster_name")

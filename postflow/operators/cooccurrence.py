@@ -11,7 +11,9 @@ from postflow.workspace import materialize
 LONG_BASKET = 256
 
 
-def frequent_pairs(baskets: DataFrame, min_weight: int, long_basket: int = LONG_BASKET) -> DataFrame:
+def frequent_pairs(
+    baskets: DataFrame, min_weight: int, long_basket: int = LONG_BASKET
+) -> DataFrame:
     """Every pair ``a < b`` whose baskets weigh at least ``min_weight`` together.
 
     ``baskets`` has one row per distinct array of ``items``, with its ``weight``; it is read several

@@ -14,7 +14,7 @@ from postflow.workspace import IterationState, Step, cached, materialize, materi
 def page_rank(
     nodes: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
-    """The ``score`` and ``n_incoming`` of each ``node``, for distinct links ``source`` to ``target``.
+    """Each ``node``'s ``score`` and ``n_incoming``, for distinct links ``source`` to ``target``.
 
     Scores start equal and add up to 1; a node without links spreads its score over all nodes.
 
@@ -51,7 +51,7 @@ def page_rank(
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each ``node`` with the least node that links connect it to (``component``) and their ``size``.
+    """Each ``node`` with its ``component``, named by the least node in it, and that one's ``size``.
 
     It alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), until every component is a star. The number of steps grows with
@@ -86,7 +86,8 @@ def _small_star(edges: Step) -> DataFrame:
     """Hand each node's other lesser neighbours on to its least neighbour."""
     least = edges.rows.groupBy("node").agg(F.min("lesser").alias("least"))
     moved = salted_join(edges.rows, least, ["node"], ["lesser"], n_facts=edges.count)
-    return moved.selectExpr("if(lesser = least, node, lesser) AS node", "least AS lesser").distinct()
+    relinked = moved.selectExpr("if(lesser = least, node, lesser) AS node", "least AS lesser")
+    return relinked.distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -112,8 +113,8 @@ def modularity_communities(
     both_ways = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "weight")
     edges = materialize(both_ways, "edges")
     state = IterationState(links.sparkSession, "communities")
-    alone = edges.groupBy("node").agg(F.sum("weight").alias("strength"), F.col("node").alias("label"))
-    members = state.advance(alone, total=F.sum("strength"))
+    nodes = edges.groupBy("node").agg(F.sum("weight").alias("strength"))
+    members = state.advance(nodes.withColumn("label", F.col("node")), total=F.sum("strength"))
     total_strength = members.measures["total"] or 1
 
     # Every edge is there in both directions, so looking up the neighbour and then swapping the ends

@@ -10,6 +10,8 @@ from postflow.session import hot_key_rows, shuffle_partitions
 
 # Bounds what is collected and broadcast. Any other key holds under 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 10_000
+# Hot keys are told from a sample in which a task's worth of rows shows about this often.
+SAMPLES_PER_SALT = 50
 
 _SALT = "_salt"
 
@@ -32,16 +34,8 @@ class Salting:
     ):
         self._on = list(on)
         self._spread_by = list(spread_by)
-        self._hot_keys = []
-        rows_per_salt = hot_key_rows(facts.sparkSession)
-        if n_facts is None or n_facts > rows_per_salt:
-            hottest = (
-                facts.groupBy(F.xxhash64(*on).alias("_hot_key"))
-                .agg(F.ceil(F.count("*") / rows_per_salt).alias("_n_salts"))
-                .where("_n_salts > 1")
-                .orderBy(F.desc("_n_salts"))
-            )
-            self._hot_keys = [row.asDict() for row in hottest.head(MAX_HOT_KEYS)]
+        is_small = n_facts is not None and n_facts <= hot_key_rows(facts.sparkSession)
+        self._hot_keys = [] if is_small else _find_hot_keys(facts, on)
 
     def partitioned(self, facts: DataFrame) -> DataFrame:
         """The facts as :meth:`join` needs them. Cached, they are not shuffled or sorted again."""
@@ -55,7 +49,8 @@ class Salting:
             raise ValueError(f"a {how} join would return the repeated lookup rows")
         if not self._hot_keys:
             return facts.join(lookup, self._on, how)
-        repeated = self._with_salt(lookup, F.expr("explode(sequence(0, coalesce(_n_salts, 1) - 1))"))
+        every_salt = F.expr("explode(sequence(0, coalesce(_n_salts, 1) - 1))")
+        repeated = self._with_salt(lookup, every_salt)
         return self._divided(facts).join(repeated, [*self._on, _SALT], how).drop(_SALT)
 
     def _divided(self, facts: DataFrame) -> DataFrame:
@@ -81,3 +76,21 @@ def salted_join(
 ) -> DataFrame:
     """A single join with :class:`Salting`. The keys of ``facts`` are read once more for it."""
     return Salting(facts, on, spread_by, n_facts).join(facts, lookup, how)
+
+
+def _find_hot_keys(facts: DataFrame, on: Sequence[str]) -> list[dict[str, int]]:
+    """The hashes of the hot keys, with the number of parts that each needs.
+
+    These are estimates, which only decide where rows are joined and never which rows are.
+    """
+    rows_per_salt = hot_key_rows(facts.sparkSession)
+    sampled_per_salt = min(SAMPLES_PER_SALT, rows_per_salt)
+    hottest = (
+        facts.select(F.xxhash64(*on).alias("_hot_key"))
+        .sample(sampled_per_salt / rows_per_salt, seed=1)
+        .groupBy("_hot_key")
+        .agg(F.ceil(F.count("*") / sampled_per_salt).alias("_n_salts"))
+        .where("_n_salts > 1")
+        .orderBy(F.desc("_n_salts"))
+    )
+    return [row.asDict() for row in hottest.head(MAX_HOT_KEYS)]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.literals import constant
+from postflow.session import shuffle_partitions
 from postflow.workspace import materialize
 
 # monotonically_increasing_id holds the task's number above these bits and the row's within them.
@@ -57,7 +58,7 @@ def page(rows: DataFrame, order: Sequence[str], offset: int, limit: int) -> Data
     histogram = (
         rows.groupBy(lead)
         .agg(F.count("*").alias("_n_rows"))
-        .repartitionByRange(lead.asc_nulls_last())
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), lead.asc_nulls_last())
         .groupBy(F.spark_partition_id(), lead.isNull())
         .agg(F.min(lead).alias("low"), F.sum("_n_rows").alias("size"))
     )

@@ -54,22 +54,13 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     members = materialize(members.distinct(), "set-members")
     owners = _owners_by_set(members, min_size)
     sets = owners.rows.where("owner = set_id").select("owner", "size")
-    buckets = _band_buckets(members, sets, Banding.choose(owners.count, threshold))
-
-    crowd = top_k(buckets, ["bucket"], ["owner"], SMALL_BUCKET + 1).groupBy("bucket")
-    filled = crowd.agg(F.collect_list(F.struct("size", "owner")).alias("sets")).where("size(sets) > 1")
-    is_crowded = F.size("sets") > SMALL_BUCKET
-    shared = materialize_counted(filled, "buckets", n_crowded=F.count_if(is_crowded))
-    small = shared.rows.where(~is_crowded).selectExpr("sets", "inline(sets) AS (size_a, a)")
-    candidates = small.selectExpr("size_a", "a", "inline(sets) AS (size_b, b)")
-    if shared.measures["n_crowded"]:
-        crowded = shared.rows.where(is_crowded).select("bucket")
-        in_crowds = salted_join(buckets, crowded, ["bucket"], ["owner"], "left_semi")
-        candidates = candidates.unionByName(_sharing_a_rare_item(in_crowds, members, threshold))
-
-    comparable = F.expr("(size_a, a) < (size_b, b)") & _at_least(F.col("size_a"), "size_b", threshold)
-    verified = _verify(candidates.where(comparable).distinct(), members, threshold)
-    return _for_all_owners(verified, owners)
+    banding = Banding.choose(owners.count, threshold)
+    buckets = materialize(_band_buckets(members, sets, banding), "band-buckets")
+    in_order = F.expr("(size_a, a) < (size_b, b)")
+    candidates = _candidates(buckets, members, threshold).where(
+        in_order & _at_least(F.col("size_a"), "size_b", threshold)
+    )
+    return _for_all_owners(_verify(candidates.distinct(), members, threshold), owners)
 
 
 def _owners_by_set(members: DataFrame, min_size: int) -> Step:
@@ -105,6 +96,25 @@ def _band_buckets(members: DataFrame, sets: DataFrame, banding: Banding) -> Data
     )
 
 
+def _candidates(buckets: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """The sets ``a`` and ``b`` that meet in a bucket, with their sizes."""
+    filled = (
+        top_k(buckets, ["bucket"], ["owner"], SMALL_BUCKET + 1)
+        .groupBy("bucket")
+        .agg(F.collect_list(F.struct("size", "owner")).alias("sets"))
+        .where(F.size("sets") > 1)
+    )
+    is_crowded = F.size("sets") > SMALL_BUCKET
+    shared = materialize_counted(filled, "shared-buckets", n_crowded=F.count_if(is_crowded))
+    small = shared.rows.where(~is_crowded).selectExpr("sets", "inline(sets) AS (size_a, a)")
+    candidates = small.selectExpr("size_a", "a", "inline(sets) AS (size_b, b)")
+    if not shared.measures["n_crowded"]:
+        return candidates
+    crowded = shared.rows.where(is_crowded).select("bucket")
+    in_crowds = salted_join(buckets, crowded, ["bucket"], ["owner"], "left_semi")
+    return candidates.unionByName(_sharing_a_rare_item(in_crowds, members, threshold))
+
+
 def _sharing_a_rare_item(in_crowds: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
     """The candidates within crowded buckets, by prefix filtering, which loses no similar pair.
 
@@ -146,16 +156,20 @@ def _verify(candidates: DataFrame, members: DataFrame, threshold: float) -> Data
 
 
 def _for_all_owners(similar: DataFrame, owners: Step) -> DataFrame:
-    """Turn pairs of sets into pairs of their owners, including the owners of one and the same set."""
-    equal = owners.rows.where("owner != set_id").selectExpr("set_id AS a", "set_id AS b", "size", "1D")
+    """Turn pairs of sets into pairs of their owners, including the owners of equal sets."""
+    with_copies = owners.rows.where("owner != set_id")
+    equal = with_copies.selectExpr("set_id AS a", "set_id AS b", "size", "1D").distinct()
     return (
-        similar.union(equal.distinct())
+        similar.union(equal)
         .join(owners.rows.selectExpr("set_id AS a", "owner AS owner_a"), "a")
         .repartition("owner_a")
         .join(owners.rows.selectExpr("set_id AS b", "owner AS owner_b"), "b")
         .where("a != b OR owner_a < owner_b")
-        .selectExpr(
-            "least(owner_a, owner_b) AS a", "greatest(owner_a, owner_b) AS b", "n_shared", "similarity"
+        .select(
+            F.least("owner_a", "owner_b").alias("a"),
+            F.greatest("owner_a", "owner_b").alias("b"),
+            "n_shared",
+            "similarity",
         )
     )
 

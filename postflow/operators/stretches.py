@@ -1,5 +1,6 @@
 """Ordered windows (previous row, running totals) over keys that may be too large for one task."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
@@ -13,7 +14,7 @@ from postflow.session import hot_key_rows, shuffle_partitions
 
 # Stretches are made short enough for each shuffle partition to get several, up to a limit that
 # bounds the sample, the cut points and what is broadcast.
-STRETCHES_PER_PARTITION = 4
+STRETCHES_PER_PARTITION = 8
 MAX_STRETCHES = 16_384
 # Cutting at every eighth sampled row, rather than at each, evens out the lengths.
 SAMPLES_PER_STRETCH = 8
@@ -26,7 +27,7 @@ class Running:
     """A running aggregate of ``value``; ``combine`` joins the results of two runs of rows."""
 
     value: Column
-    aggregate: Callable[[Column], Column]
+    aggregate: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
 
 
@@ -71,15 +72,11 @@ class Stretches:
 
         ``rows`` may be the input from before its duplicates are removed.
         """
-        uncut, n_rows = cls(key, order), rows.count()
-        n_stretches = min(
-            n_rows // hot_key_rows(rows.sparkSession),
-            STRETCHES_PER_PARTITION * shuffle_partitions(rows.sparkSession),
-            MAX_STRETCHES,
-        )
-        if n_stretches < 2:
+        spark, uncut, n_rows = rows.sparkSession, cls(key, order), rows.count()
+        if n_rows <= hot_key_rows(spark):
             return uncut
-        size = n_stretches * SAMPLES_PER_STRETCH
+        n_tasks = min(math.ceil(n_rows / hot_key_rows(spark)), shuffle_partitions(spark))
+        size = min(n_tasks * STRETCHES_PER_PARTITION, MAX_STRETCHES) * SAMPLES_PER_STRETCH
         places = rows.select(uncut._place().alias("place")).sample(min(size / n_rows, 1.0), seed=1)
         sample = sorted(tuple(row.place) for row in places.collect())
         cuts: set[tuple[int, ...]] = set()
@@ -121,10 +118,13 @@ class Stretches:
             .drop("_handed_over")
         )
 
-    def with_running(self, rows: DataFrame, **totals: Running) -> DataFrame:
+    def with_running(
+        self, rows: DataFrame, carry_from: DataFrame | None = None, **totals: Running
+    ) -> DataFrame:
         """Add running aggregates over the key's rows up to and including each row.
 
-        What the earlier stretches add up to is broadcast, at no more than two rows per cut.
+        What the earlier stretches add up to is broadcast, at no more than two rows per cut. It is
+        taken from ``rows``, or from ``carry_from`` where a cheaper input has the same totals.
         """
         so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         within = {name: total.aggregate(total.value).over(so_far) for name, total in totals.items()}
@@ -136,12 +136,11 @@ class Stretches:
         in_order = Window.partitionBy(self.key).orderBy(_STRETCH)
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         before = (
-            rows.where(self._is_hot())
+            self._with_stretch(carry_from or rows)
+            .where(self._is_hot())
             .groupBy(self.key, _STRETCH)
             .agg(*(total.aggregate(total.value).alias(name) for name, total in carried.items()))
-            .withColumns(
-                {name: total.aggregate(F.col(name)).over(earlier) for name, total in carried.items()}
-            )
+            .withColumns({name: carried[name].aggregate(name).over(earlier) for name in carried})
         )
         combined = {
             name: total.combine(F.col(f"_before_{name}"), within[name])

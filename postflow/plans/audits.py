@@ -44,7 +44,7 @@ def archive_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far out of order events arrive, to judge the allowance of the live metrics."""
+    """How far out of order events arrive, to assess the allowance of the live metrics."""
     return transport.lateness(Inputs(spark, data_dir).raw_events())
 
 

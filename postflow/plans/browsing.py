@@ -57,13 +57,14 @@ def source_page(
 ) -> DataFrame:
     """A page of the source table in a repeatable order; by default, from its middle."""
     rows = Inputs(spark, data_dir).source_rows()
-    return positions.page(rows, SOURCE_ORDER, rows.count() // 2 if offset is None else offset, limit)
+    first = rows.count() // 2 if offset is None else offset
+    return positions.page(rows, SOURCE_ORDER, first, limit)
 
 
 def source_resample(
     spark: SparkSession, data_dir: str, draws: int | None = None, seed: int = 100
 ) -> DataFrame:
-    """A repeatable sample of the source table, with replacement; by default, a tenth of its size."""
+    """A repeatable sample of the source table, with replacement; by default a tenth of it."""
     numbered = positions.number_rows(Inputs(spark, data_dir).source_rows(), SOURCE_ORDER)
     size = math.ceil(numbered.count / 10) if draws is None else draws
     return positions.resample(numbered, size, seed)

@@ -4,7 +4,7 @@ from importlib import resources
 
 
 def with_shared_relations(query: str) -> str:
-    """A statement of its own, for a query that uses the relations of ``sql/shared_relations.sql``."""
+    """A whole statement for a query that uses the relations of ``sql/shared_relations.sql``."""
     return f"{_read('shared_relations')}\nSELECT * FROM (\n{query}\n)"
 
 

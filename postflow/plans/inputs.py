@@ -1,4 +1,4 @@
-"""The five input tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
+"""The five input tables of a data folder, each a file or folder named ``<table>.parquet``."""
 
 from dataclasses import dataclass
 

@@ -44,8 +44,10 @@ def follower_count_estimate(
     if estimator:
         scored = estimator.predict(posts.where(~known))
     else:
-        scored = posts.where(~known).withColumn("predicted_log_followers", F.lit(None).cast("double"))
-    return scored.select("unique_id", log_followers().alias("log_followers"), "predicted_log_followers")
+        unknown = F.lit(None).cast("double")
+        scored = posts.where(~known).withColumn("predicted_log_followers", unknown)
+    actual = log_followers().alias("log_followers")
+    return scored.select("unique_id", actual, "predicted_log_followers")
 
 
 def profile_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from postflow.workspace import work_folder
 
 
 def ingest_validate_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the requests, publish the accepted ones, and read their fields back from the topic."""
+    """Validate the requests, publish the accepted ones, and read them back from the topic."""
     folder = work_folder(spark, "ingest")
     topic = ParquetTopic(spark, f"{folder}/topic")
     ingest.ingest_requests(Inputs(spark, data_dir).requests(), topic, f"{folder}/rejected")
@@ -105,7 +105,10 @@ def serving_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_history_backfill(
-    spark: SparkSession, data_dir: str, first: date = date(2024, 3, 1), last: date = date(2024, 5, 1)
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2024, 3, 1),
+    last: date = date(2024, 5, 1),
 ) -> DataFrame:
     """Write the cleaned history by month (run 1), then redo a range of months (run 2)."""
     raw_events = Inputs(spark, data_dir).raw_events()

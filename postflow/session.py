@@ -29,6 +29,11 @@ def build_session(
     return spark
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether all tasks share the application's own disks."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM, as with ``local[8]``."""
     master = spark.sparkContext.master

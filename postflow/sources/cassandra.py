@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class CassandraTable:
-    """An existing table. ``options`` go to the connector: ``spark.cassandra.connection.host``, ..."""
+    """An existing table. ``options``, such as the hosts to connect to, go to the connector."""
 
     spark: SparkSession
     keyspace: str

@@ -1,39 +1,43 @@
-"""The document store, which holds one JSON document per post."""
+"""Folders of JSON documents, with one document in a file or many in a bundle.
 
-import math
+A bundle is a JSON text sequence (RFC 7464): each document follows an ASCII record separator. Spark
+lists all files of a folder in memory and opens each one, so a store with more than some millions of
+documents should be kept in bundles, which are few and are split among tasks like any text file.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow import filesystem
 
-DOCUMENTS_PER_TASK = 10_000
+_RECORD_SEPARATOR = "\x1e"
+_SUBSTITUTE = "\x1a"
 
 
-def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below ``folder`` as a row of ``DOCUMENT_SCHEMA``, keyed by its path within it.
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document below ``folder`` as a row of ``DOCUMENT_SCHEMA``.
 
-    Files are read whole, so a document may span lines and a broken one keeps its text. Spark holds
-    the listing in memory; beyond some millions of files, read one subfolder at a time or keep the
-    documents in a table.
+    A document may span lines, and a broken one keeps its text; a file without content holds none.
+    ``object_key`` is the path of its file within the folder.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    listing, n_files = filesystem.listed_files(files)
-    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_files / DOCUMENTS_PER_TASK))
-
-    depth = len([part for part in filesystem.qualified(spark, folder).split("/") if part])
-    within_folder = F.regexp_replace("file_path", f"^([^/]+/+){{{depth}}}", "")
-    key = F.url_decode(F.replace(within_folder, F.lit("+"), F.lit("%2B"))).alias("object_key")
-
-    documents = (
-        files.select("_metadata.file_path", "modificationTime", "content")
-        .select(
-            key,
-            F.col("modificationTime").alias("modified_at"),
-            F.col("content").cast("string").alias("body"),
-        )
-        .coalesce(n_tasks)
+    texts = spark.read.text(folder, lineSep=_RECORD_SEPARATOR, recursiveFileLookup=True)
+    return texts.where(F.col("value") != "").select(
+        _path_within(filesystem.qualified(spark, folder)).alias("object_key"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("value").alias("body"),
     )
-    # A scan passes over files without content, which would then be lost without a trace.
-    empty = listing.select(key).join(documents, "object_key", "left_anti")
-    return documents.unionByName(empty.withColumn("body", F.lit("")), allowMissingColumns=True)
+
+
+def write_bundles(documents: DataFrame, folder: str) -> None:
+    """Write the ``body`` of every document to bundles in a new folder, one bundle per task."""
+    # JSON allows neither control character, so a document with a separator in it stays one broken
+    # document instead of turning into two that may look sound.
+    body = F.replace("body", F.lit(_RECORD_SEPARATOR), F.lit(_SUBSTITUTE))
+    documents.select(F.concat(F.lit(_RECORD_SEPARATOR), body)).write.text(folder)
+
+
+def _path_within(folder: str) -> Column:
+    """The path of a row's file, which Spark gives as a URL, without the folder's own parts."""
+    depth = len([part for part in folder.split("/") if part])
+    escaped = F.regexp_replace("_metadata.file_path", f"^([^/]+/+){{{depth}}}", "")
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))

@@ -4,7 +4,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from postflow.operators.offsets import not_yet_stored
 from postflow.schema import RECORD_KEY
@@ -89,7 +88,7 @@ class RelationalRecordTable(RelationalTable):
     def __init__(self, spark: SparkSession, database: Database, name: str, schema: str):
         super().__init__(spark, database, name, database.quote("src_offset"))
         self._last_append_succeeded = False
-        super().append(empty_frame(spark, StructType.fromDDL(schema)))
+        super().append(empty_frame(spark, schema))
 
     def read(self) -> DataFrame:
         return super().read().distinct()

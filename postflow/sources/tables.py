@@ -40,10 +40,10 @@ class Table(Protocol):
         """Tidy up after an append, if the store does not do that by itself."""
 
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
-    columns = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
-    return spark.range(1).selectExpr(*columns).limit(0)
+    no_row = F.lit(None).cast(f"struct<{schema}>")
+    return spark.range(1).select(no_row.alias("row")).select("row.*").limit(0)
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,8 @@ class ParquetTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = StructType.fromDDL(schema)
+        self.schema = schema
+        self.columns = StructType.fromDDL(schema).names
         self._own_folders = filesystem.OwnFolders(spark, self.path)
 
     def read(self) -> DataFrame:
@@ -76,7 +77,7 @@ class ParquetTable:
         return any(folder.label == label for folder in self._committed())
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Add rows and return them as stored. A write whose ``label`` is already there is skipped."""
+        """Add rows and return them as stored. A write whose ``label`` is there is skipped."""
         committed = self._committed()
         earlier = [f for f in committed if label and f.label == label and f.first == f.last]
         number = _next_number(committed)
@@ -121,7 +122,7 @@ class ParquetTable:
         if not re.fullmatch(r"\w*", label, re.ASCII):
             raise ValueError(f"a label may only hold letters, digits and '_', not {label!r}")
         path = self._own_folders.new(f"batch-{first:08d}-{last:08d}-{label}")
-        writer = rows.selectExpr(*(f"`{name}`" for name in self.schema.names)).write
+        writer = rows.select(*self.columns).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         return _Folder(path, first, last, label)
 
@@ -181,7 +182,7 @@ class SummaryTable(ParquetTable):
 
     def _combine(self, folders: Sequence[_Folder]) -> DataFrame:
         partials = self._scan(folders)
-        return self._merge(partials).select(*self.schema.names) if len(folders) > 1 else partials
+        return self._merge(partials).select(*self.columns) if len(folders) > 1 else partials
 
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

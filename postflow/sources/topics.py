@@ -7,7 +7,6 @@ from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from postflow import filesystem
 from postflow.operators.offsets import end_offsets, offset_of_partition
@@ -37,7 +36,7 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame) -> None:
         """Append unkeyed messages, or raise.
 
-        ``messages`` has a ``payload``, the sender's clock ``ingested_at``, and two bigints: messages
+        ``messages`` has a ``payload``, the sender's clock ``ingested_at``, and two bigints: those
         with the same ``route`` go to one partition, where they follow the order of ``sequence``.
         """
 
@@ -54,7 +53,7 @@ class ParquetTopic:
 
     def read(self) -> DataFrame:
         if not filesystem.exists(self.spark, self.path):
-            return empty_frame(self.spark, StructType.fromDDL(RECORD_SCHEMA))
+            return empty_frame(self.spark, RECORD_SCHEMA)
         return self.spark.read.schema(RECORD_SCHEMA).parquet(self.path)
 
     def subscribe(self, start: Start = "earliest", progress: str | None = None) -> DataFrame:

@@ -82,7 +82,7 @@ def deliver_usable(
             write(batch.where(usable).select(*columns, *ENVELOPE), label)
         set_aside.compact()
 
-    needed = dict.fromkeys((*columns, *set_aside.schema.names))
+    needed = dict.fromkeys((*columns, *set_aside.columns))
     deliver(decoded.select(*needed), sort_out, progress, interval)
 
 

@@ -195,7 +195,8 @@ class ProfileGains(IncrementalView):
 
 
 def _profile_events(events: DataFrame) -> DataFrame:
-    return events.where(F.isnotnull("poster_name")).select("poster_name", "follower_count", *ENVELOPE)
+    known = events.where(F.isnotnull("poster_name"))
+    return known.select("poster_name", "follower_count", *ENVELOPE)
 
 
 def _add_up(partials: DataFrame) -> DataFrame:

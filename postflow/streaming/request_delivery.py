@@ -51,7 +51,8 @@ def match_requests(seen: DataFrame, patience: timedelta) -> DataFrame:
     delivered = F.col("n_matches") > 0
     return (
         walked.where(mark != record)
-        .groupBy(F.col("id").alias("request_id"), "unique_id", F.col("seen_at").alias("received_at"))
+        .withColumnsRenamed({"id": "request_id", "seen_at": "received_at"})
+        .groupBy("request_id", "unique_id", "received_at")
         .agg(F.sum(mark * F.col("n_later")).alias("n_matches"), F.min("next_record").alias("next"))
         .withColumns({"published_at": F.when(delivered, F.col("next")), "delivered": delivered})
         .drop("next")

@@ -57,7 +57,7 @@ class PostingSessions(IncrementalView):
         return self._sessions.read().where(F.isnotnull("session_end"))
 
     def _changed_spans(self, new: DataFrame) -> DataFrame:
-        """The new slots and the sessions that they reach, with the start of what they merge into."""
+        """The new slots and the sessions they reach, with the start of what they merge into."""
         slots = new.groupBy("poster_name", "slot").agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
@@ -71,7 +71,8 @@ class PostingSessions(IncrementalView):
         )
         in_order = Window.partitionBy("poster_name").orderBy("session_start")
         reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        opens = reach.isNull() | (F.unix_micros("session_start") - F.unix_micros(reach) > self._micros)
+        pause = F.unix_micros("session_start") - F.unix_micros(reach)
+        opens = pause.isNull() | (pause > self._gap // timedelta(microseconds=1))
         merged = Window.partitionBy("poster_name", "merged_start")
         return (
             slots.drop("slot")
@@ -97,7 +98,3 @@ class PostingSessions(IncrementalView):
                 F.count_distinct("unique_id").alias("n_posts"),
             )
         )
-
-    @property
-    def _micros(self) -> int:
-        return self._gap // timedelta(microseconds=1)

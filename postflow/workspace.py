@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.filesystem import OwnFolders
-from postflow.session import runs_in_one_process
+from postflow.session import runs_on_one_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -17,13 +17,13 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a session that runs in one process may leave it unset, and then gets a temporary folder.
+    Only a session that runs on one machine may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not runs_in_one_process(spark):
+    if not runs_on_one_machine(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="postflow-"))
     return context.getCheckpointDir()
