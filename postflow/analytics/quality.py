@@ -1,5 +1,7 @@
 """Audits of what senders put into events and of what the document store holds."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,17 +12,20 @@ from postflow.functions.periods import period_start
 from postflow.operators.cleaning import PLACEHOLDERS
 from postflow.operators.decoding import decode, is_usable, message_status
 from postflow.operators.events import each_event_once
-from postflow.operators.spreading import spread_if_small
+from postflow.operators.joins import salted_join
+from postflow.operators.ranking import top_k
 from postflow.schema import EVENT_FIELDS, EVENT_TYPES, RECORD_KEY
+from postflow.workspace import materialize_counted
 
 MEDIA_TYPES = ("image", "video")
+GROUPING_FIELDS = ("category", "poster_name", "is_image_or_video")
 
 
 def follower_conversions(raw_events: DataFrame) -> DataFrame:
     """Each distinct follower count by the legacy and the exact rule, and whether they differ."""
-    text = F.col("follower_count")
+    text = "follower_count"
     return (
-        each_event_once(raw_events.where(text.isNotNull()), "follower_count")
+        each_event_once(raw_events.where(F.isnotnull(text)), text)
         .groupBy(text)
         .agg(F.count("*").alias("n_events"))
         .withColumns(
@@ -69,7 +74,7 @@ def missing_values(raw_events: DataFrame) -> DataFrame:
 def rule_violations(raw_events: DataFrame) -> DataFrame:
     """The values that break a rule which ingest does not enforce, or that cleaning would lose."""
     followers = F.col("follower_count")
-    readable = exact_followers(followers).isNotNull()
+    readable = exact_followers("follower_count").isNotNull()
     rules = {
         "downloaded": F.col("downloaded").isin(0, 1),
         "is_image_or_video": F.col("is_image_or_video").isin(*MEDIA_TYPES),
@@ -86,16 +91,36 @@ def rule_violations(raw_events: DataFrame) -> DataFrame:
     )
 
 
+def spelling_variants(events: DataFrame, fields: Sequence[str] = GROUPING_FIELDS) -> DataFrame:
+    """The values that differ from a commoner one only in case or outer spaces.
+
+    Reports compare text exactly, so each such value takes its events out of the usual one's counts.
+    """
+    counts = materialize_counted(
+        each_event_once(events, *fields)
+        .unpivot([], list(fields), "field_name", "spelling")
+        .where(F.isnotnull("spelling"))
+        .groupBy("field_name", "spelling")
+        .agg(F.count("*").alias("n_events"), F.lower(F.trim("spelling")).alias("folded")),
+        "spellings",
+    )
+    alike = ["field_name", "folded"]
+    usual = top_k(counts.rows, alike, [F.desc("n_events"), "spelling"], 1).selectExpr(
+        *alike, "spelling AS usual_spelling", "n_events AS n_usual_events"
+    )
+    compared = salted_join(counts.rows, usual, alike, ["spelling"], n_facts=counts.count)
+    return compared.where("spelling != usual_spelling").drop("folded")
+
+
 def schema_drift(records: DataFrame) -> DataFrame:
     """The top-level keys and JSON types that occur on the topic, since when, and if they should."""
     name, kind = F.col("field_name"), F.col("json_type")
     numbers = [field for field, data_type in EVENT_TYPES.items() if data_type == "bigint"]
     expected_kind = F.when(name.isin(numbers), "number").when(name.isin(*EVENT_FIELDS), "string")
-    members = object_members(F.col("payload").cast("string"))
+    members = F.explode(object_members("payload")).alias("field_name", "value")
     return (
-        spread_if_small(records)
-        .select("ingested_at", F.explode(members).alias("field_name", "value"))
-        .groupBy(name, json_type(F.col("value")).alias("json_type"))
+        records.select("ingested_at", members)
+        .groupBy(name, json_type("value").alias("json_type"))
         .agg(
             F.count("*").alias("n_messages"),
             F.min("ingested_at").alias("first_seen"),

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.functions.fields import any_null, names_where
+from postflow.functions.fields import any_null, fingerprint, names_where
 from postflow.functions.periods import period_start
 from postflow.operators.decoding import decode, is_usable
+from postflow.operators.joins import salted_join
 from postflow.operators.ranking import latest_per_key
 from postflow.schema import ENVELOPE, EVENT_FIELDS, SERVING_COLUMNS
+from postflow.workspace import materialize_counted
 
 
 def merged_popularity(events: DataFrame, live_events: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def compare_views(posts: DataFrame, live_events: DataFrame) -> DataFrame:
     batch = posts.alias("batch")
     live = latest_per_key(live_events, ["unique_id"]).alias("live")
     compared = sorted(set(SERVING_COLUMNS) - {"unique_id"})
-    differing = names_where({c: F.expr(f"batch.{c} IS DISTINCT FROM live.{c}") for c in compared})
+    differing = names_where({c: f"batch.{c} IS DISTINCT FROM live.{c}" for c in compared})
     on_both = F.isnotnull("batch.ingested_at") & F.isnotnull("live.ingested_at")
     status = (
         F.when(F.isnull("live_ingested_at"), "batch_only")
@@ -54,6 +56,28 @@ def compare_views(posts: DataFrame, live_events: DataFrame) -> DataFrame:
     return paired.select("unique_id", status.alias("status"), *paired.columns[1:])
 
 
+def stale_documents(documents: DataFrame, raw_events: DataFrame) -> DataFrame:
+    """The usable documents that differ from their post's latest archived event, or have none.
+
+    For these, a load from the document store and one from the archive give different rows. Only
+    fingerprints of the content are shuffled.
+    """
+    content = fingerprint(EVENT_FIELDS)
+    usable = decode(documents, "body").where(is_usable())
+    stored = materialize_counted(
+        usable.select("object_key", "unique_id", "modified_at", content.alias("stored")),
+        "document-contents",
+    )
+    events = raw_events.select("unique_id", *ENVELOPE, content.alias("archived"))
+    latest = latest_per_key(events, ["unique_id"]).withColumnRenamed("ingested_at", "archived_at")
+    problem = F.when(F.isnull("archived"), "not_archived").otherwise("differs").alias("problem")
+    return (
+        salted_join(stored.rows, latest, ["unique_id"], ["object_key"], "left", stored.count)
+        .where("stored IS DISTINCT FROM archived")
+        .select("object_key", problem, "unique_id", "modified_at", "archived_at")
+    )
+
+
 def category_coverage(
     source_rows: DataFrame, documents: DataFrame, records: DataFrame
 ) -> DataFrame:

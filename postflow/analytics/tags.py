@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.fields import tags
 from postflow.functions.periods import period_start
-from postflow.operators.cooccurrence import frequent_pairs
+from postflow.operators.cooccurrence import frequent_pairs, pair_lifts
 from postflow.operators.graphs import modularity_communities
 from postflow.operators.ranking import top_k
 from postflow.operators.similarity import similar_sets
@@ -52,11 +52,7 @@ def trending(posts: DataFrame, k: int = 10) -> DataFrame:
 
 def pair_affinity(posts: DataFrame, min_posts: int = 5) -> DataFrame:
     """Pairs of tags that share at least ``min_posts`` posts, with their lift over chance."""
-    baskets = _tag_sets(posts)
-    n_tagged = baskets.select(F.sum("weight")).scalar()
-    lift = F.col("n_both").cast("double") * n_tagged / (F.col("n_a").cast("double") * F.col("n_b"))
-    pairs = frequent_pairs(baskets, min_posts).withColumnsRenamed({"a": "tag_a", "b": "tag_b"})
-    return pairs.select("tag_a", "tag_b", "n_both", "n_a", "n_b", lift.alias("lift"))
+    return pair_lifts(_tag_sets(posts), min_posts).withColumnsRenamed({"a": "tag_a", "b": "tag_b"})
 
 
 def communities(posts: DataFrame, min_posts: int = 3) -> DataFrame:
@@ -75,7 +71,4 @@ def similar_profiles(posts: DataFrame, threshold: float = 0.5, min_tags: int = 5
 
 
 def _tag_sets(posts: DataFrame) -> DataFrame:
-    """Each distinct set of tags once, weighted by its number of posts."""
-    items = F.sort_array(tags("tag_list")).alias("items")
-    sets = posts.groupBy(items).agg(F.count("*").alias("weight"))
-    return materialize(sets, "tag-sets").where(F.size("items") > 0)
+    return posts.select(tags("tag_list").alias("items"))

@@ -1,13 +1,13 @@
-"""How events have travelled from the topic to the archive: missing, behind, late or repeated."""
+"""How events have travelled to the topic and the archive: missing, behind, late or repeated."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postflow.functions.fields import fingerprint
 from postflow.functions.literals import constant
-from postflow.functions.periods import period_start, utc_date
+from postflow.functions.periods import hour_start, period_start, utc_date
 from postflow.operators.events import each_event_once
 from postflow.operators.offsets import offset_of_partition, offset_ranges
 from postflow.operators.stretches import Stretches, event_order, running_max
@@ -21,8 +21,44 @@ LATENESS_BANDS = {
     "n_over_1_day": timedelta(days=1),
 }
 
+LATENCY_BANDS = {
+    "n_within_1_second": timedelta(seconds=1),
+    "n_within_1_minute": timedelta(minutes=1),
+}
+
 # The kinds of mark on an offset, in the order in which they apply.
-_RUN_START, _RUN_END, _RETAINED_ONLY = range(3)
+_RUN_START, _RUN_END, _WORD_END = range(3)
+
+
+def throughput(records: DataFrame) -> DataFrame:
+    """Records and bytes per hour and partition, and the partition's share of the hour's records."""
+    size, n_records = F.octet_length("payload"), F.col("n_records")
+    in_hour = F.sum(n_records).over(Window.partitionBy("window_start"))
+    return (
+        records.groupBy(hour_start("ingested_at").alias("window_start"), "src_partition")
+        .agg(
+            F.count("*").alias("n_records"),
+            F.zeroifnull(F.sum(size)).alias("n_bytes"),
+            F.max(size).alias("max_bytes"),
+        )
+        .withColumn("record_share", n_records / in_hour)
+    )
+
+
+def publish_latency(outcomes: DataFrame) -> DataFrame:
+    """Per hour, how long accepted requests took from ``received_at`` to ``published_at``."""
+    seconds = (F.unix_micros("published_at") - F.unix_micros("received_at")) / 1_000_000
+    bands = (
+        F.count_if(seconds <= span.total_seconds()).alias(name)
+        for name, span in LATENCY_BANDS.items()
+    )
+    return outcomes.groupBy(hour_start("received_at").alias("window_start")).agg(
+        F.count("*").alias("n_accepted"),
+        F.count("published_at").alias("n_published"),
+        *bands,
+        F.avg(seconds).alias("mean_seconds"),
+        F.max(seconds).alias("max_seconds"),
+    )
 
 
 def archive_lag(raw_events: DataFrame, records: DataFrame) -> DataFrame:
@@ -62,7 +98,7 @@ def offset_gaps(raw_events: DataFrame, records: DataFrame) -> DataFrame:
         walked.groupBy("src_partition", "before")
         .agg(
             F.min(F.when(kind == _RUN_START, offset)).alias("after"),
-            F.count_if(kind == _RETAINED_ONLY).alias("n_recoverable"),
+            F.sum("n_retained").alias("n_recoverable"),
         )
         .where("after - 1 > before"),
         "offset-gaps",
@@ -85,27 +121,37 @@ def offset_gaps(raw_events: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _offset_marks(raw_events: DataFrame, records: DataFrame) -> DataFrame:
-    """Where runs of archived offsets start and end, and the offsets that only the topic has.
+    """Where runs of archived offsets start and end.
 
     Offsets are packed into words of 64 bits before the shuffle, which also absorbs rows stored
     twice. A run that crosses into the next word counts as two runs without a gap between them.
+
+    From a run's end to the next start, ``n_retained`` adds up to the topic's records in between:
+    the end of a word counts all of the word's records, a start those below it in its word, and a
+    run's end takes away those up to it.
     """
     word, bit = "shiftright(src_offset, 6) AS word", "shiftleft(1L, int(src_offset & 63))"
     kinds = f"""stack(3,
         {_RUN_START}, archived & ~shiftleft(archived, 1),
         {_RUN_END}, archived & ~shiftrightunsigned(archived, 1),
-        {_RETAINED_ONLY}, retained & ~archived
+        {_WORD_END}, if(retained = 0, 0L, shiftleft(1L, 63))
     ) AS (kind, bits)"""
+    n_retained = f"bit_count(shiftleft(retained, 63 - bit)) * if(kind = {_RUN_END}, -1, 1)"
     return (
         raw_events.selectExpr("src_partition", word, f"{bit} AS archived", "0L AS retained")
         .union(records.selectExpr("src_partition", word, "0L", bit))
         .groupBy("src_partition", "word")
-        .agg(F.bit_or("archived").alias("archived"), F.bit_or("retained").alias("retained"))
-        .selectExpr("src_partition", "word", kinds)
+        .agg(
+            F.bit_or("archived").alias("archived"),
+            F.expr("bit_or(retained) & ~bit_or(archived)").alias("retained"),
+        )
+        .selectExpr("src_partition", "word", "retained", kinds)
         .where("bits != 0")
         .selectExpr("*", "explode(sequence(0, 63)) AS bit")
         .where("getbit(bits, bit) = 1")
-        .selectExpr("src_partition", "word * 64 + bit AS src_offset", "kind")
+        .selectExpr(
+            "src_partition", "word * 64 + bit AS src_offset", "kind", f"{n_retained} AS n_retained"
+        )
     )
 
 

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from postflow.schema import ENVELOPE
 
 
-def tags(tag_list: Column | str) -> Column:
+def tags(column: str) -> Column:
     """The distinct, non-empty pieces of a comma-joined list, trimmed and in lower case."""
-    pieces = F.split(F.trim(F.lower(tag_list)), " *+, *+")
+    text = F.col(column)
+    # Spark compiles a separator's pattern anew for every row, but has a shortcut for a bare comma.
+    separator = F.when(text.contains(", ") | text.contains(" ,"), " *+, *+").otherwise(",")
+    pieces = F.split(F.trim(F.lower(text)), separator)
     return F.array_distinct(F.array_remove(pieces, ""))
 
 
@@ -19,15 +22,15 @@ def document_key(unique_id: Column | str) -> Column:
     return F.concat(F.lit("events/event-"), unique_id, F.lit(".json"))
 
 
-def names_where(conditions: Mapping[str, Column]) -> Column:
-    """An array of the names whose condition holds, in the mapping's order."""
-    names = F.array(*(F.when(holds, name).otherwise("") for name, holds in conditions.items()))
-    return F.array_remove(names, "")
+def names_where(conditions: Mapping[str, str]) -> Column:
+    """An array of the names whose SQL condition holds, in the mapping's order."""
+    names = ", ".join(f"if({holds}, '{name}', '')" for name, holds in conditions.items())
+    return F.expr(f"array_remove(array({names}), '')")
 
 
 def null_fields(fields: Sequence[str]) -> Column:
     """An array of the names of those fields that are null."""
-    return names_where({field: F.isnull(field) for field in fields})
+    return names_where({field: f"`{field}` IS NULL" for field in fields})
 
 
 def any_null(fields: Sequence[str]) -> Column:

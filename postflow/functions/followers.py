@@ -1,4 +1,7 @@
-"""Follower counts such as ``532``, ``1.5k`` and ``3M`` as numbers."""
+"""Follower counts such as ``532``, ``1.5k`` and ``3M`` as numbers.
+
+The functions take the name of a string column.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,47 +9,48 @@ from pyspark.sql import functions as F
 # The unit suffixes of a follower count and the zeros that each stands for.
 UNIT_ZEROS = {"k": "000", "M": "000000"}
 
-_COUNT = r"^ *[0-9]+(\.[0-9]+)?[kM]? *\z"
+_UNITS = "".join(UNIT_ZEROS)
+_COUNT = rf"^ *[0-9]+(\.[0-9]+)?[{_UNITS}]? *\z"
 _SIGNED_DECIMAL = r"^\s*([+-]?)([0-9]*)(\.[0-9]*)?\z"
 
 
-def exact_followers(text: Column) -> Column:
+def exact_followers(column: str) -> Column:
     """The value of a count, rounded down; null if it is no count or does not fit 64 bits.
 
     The unit moves the decimal point within the digits, so no precision is lost on the way.
     """
-    places = F.lit(0)
-    for unit, zeros in UNIT_ZEROS.items():
-        places = F.when(text.contains(unit), len(zeros)).otherwise(places)
-    number = F.btrim(text, F.lit(" " + "".join(UNIT_ZEROS)))
-    whole = F.substring_index(number, ".", 1)
-    fraction = F.substr(number, F.length(whole) + 2)
-    digits = F.concat(whole, F.rpad(fraction, places, "0"))
-    return F.when(text.rlike(_COUNT), digits.try_cast("bigint"))
+    text = f"`{column}`"
+    by_unit = (f"WHEN contains({text}, '{unit}') THEN {len(z)}" for unit, z in UNIT_ZEROS.items())
+    places = f"CASE {' '.join(by_unit)} ELSE 0 END"
+    number = f"btrim({text}, ' {_UNITS}')"
+    whole = f"substring_index({number}, '.', 1)"
+    fraction = f"if(contains({text}, '.'), substring_index({number}, '.', -1), '')"
+    digits = f"{whole} || rpad({fraction}, {places}, '0')"
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_COUNT}' THEN try_cast({digits} AS bigint) END")
 
 
-def unit_suffix(text: Column) -> Column:
+def unit_suffix(column: str) -> Column:
     """``k`` or ``M`` if that is the very last character, else null."""
-    last = F.substring(text, -1, 1)
+    last = F.substring(column, -1, 1)
     return F.when(last.isin(*UNIT_ZEROS), last)
 
 
-def expand_unit(text: Column) -> Column:
+def expand_unit(column: str) -> Column:
     """The text with zeros in place of every occurrence of its suffix; null without a suffix."""
     return F.coalesce(
         *(
-            F.when(text.endswith(unit), F.replace(text, F.lit(unit), F.lit(zeros)))
+            F.when(F.col(column).endswith(unit), F.replace(column, F.lit(unit), F.lit(zeros)))
             for unit, zeros in UNIT_ZEROS.items()
         )
     )
 
 
-def legacy_followers(text: Column) -> Column:
+def legacy_followers(column: str) -> Column:
     """The 32-bit number that older loads stored, for tables that must stay comparable with them.
 
     It is the whole part of :func:`expand_unit`, which loses data: ``1.5k`` is 1, ``532`` is null.
     """
-    expanded = expand_unit(text)
+    expanded = expand_unit(column)
     # The zero gives a number such as ".5000" a whole part.
     whole = F.regexp_replace(expanded, _SIGNED_DECIMAL, r"$1\0$2")
     return F.when(expanded.rlike(_SIGNED_DECIMAL), whole.try_cast("int"))

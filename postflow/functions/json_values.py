@@ -1,78 +1,71 @@
 """Strict JSON parsing, lenient field conversion and ASCII encoding.
 
-``from_json`` is fast, but it accepts repeated keys and trailing text, and it reads a nested value
-as a string. It is therefore only given messages in which none of that can occur. All others are
-first parsed as a VARIANT and rewritten into such a message.
+``json_tuple`` is Spark's fastest way to read JSON, but it accepts repeated keys and trailing text,
+and it does not tell a value's type. It is therefore only given plain objects, in which none of that
+matters. Most messages are plain as they come; the others are parsed as a VARIANT and rewritten.
+
+The functions take the name of a string or binary column.
 """
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SPACE = r"[ \t\r\n]*"
-_PLAIN_TEXT = r'(?>[^"\\\x00-\x1f]*)'
-_ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
+_UNESCAPED = r'(?>[^"\\\x00-\x1f]*)'
+# A surrogate only counts together with its other half.
+_CODE_POINT = r"(?![dD][89a-fA-F])\p{XDigit}{4}"
+_SURROGATE_PAIR = r"[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
+_ESCAPE = rf'\\(?:["\\/bfnrt]|u{_CODE_POINT}|u{_SURROGATE_PAIR})'
 
 # Values that need no conversion, by the type of their field.
 _PLAIN_VALUES = {
-    "string": f'"{_PLAIN_TEXT}(?:{_ESCAPE}{_PLAIN_TEXT})*+"',
+    "string": f'"{_UNESCAPED}(?:{_ESCAPE}{_UNESCAPED})*+"',
     "bigint": "-?(?:0|[1-9][0-9]{0,17})",
 }
 
 # Skips strings and punctuation from where the last match ended, and captures the next number.
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
 
-# The names that a VARIANT gives to every JSON type but numbers.
-_JSON_TYPES = {
-    "STRING": "string",
-    "BOOLEAN": "boolean",
-    "VOID": "null",
-    "ARRAY": "array",
-    "OBJECT": "object",
-}
-
 
-def object_members(text: Column) -> Column:
+def object_members(column: str) -> Column:
     """The top-level members of a JSON object, as a map from key to VARIANT.
 
     It is null unless the text is exactly one JSON object in UTF-8 in which no object repeats a key.
-    Spark's parser ignores whatever follows the first value, so it is given ``[<text>, <hash>]``:
-    the text was one value and nothing more if its hash comes out as the second element.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    return F.expr(_members(_text_of(column)))
 
-    def members(parsed: Column) -> Column:
-        intact = F.try_variant_get(parsed, "$[1]", "bigint") == seal
-        return F.when(intact, F.try_variant_get(parsed, "$[0]", "map<string, variant>"))
 
-    return F.when(F.is_valid_utf8(text), _evaluate_once(F.try_parse_json(sealed), members))
-
-
-def json_type(value: Column) -> Column:
+def json_type(column: str) -> Column:
     """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``, for a VARIANT."""
-    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
-    names = F.create_map(*(F.lit(text) for entry in _JSON_TYPES.items() for text in entry))
-    return F.coalesce(F.try_element_at(names, kind), F.lit("number"))
+    return F.expr(f"""
+        CASE substring_index(schema_of_variant(`{column}`), '<', 1)
+            WHEN 'STRING' THEN 'string'
+            WHEN 'BOOLEAN' THEN 'boolean'
+            WHEN 'VOID' THEN 'null'
+            WHEN 'ARRAY' THEN 'array'
+            WHEN 'OBJECT' THEN 'object'
+            ELSE 'number'
+        END""")
 
 
-def object_fields(text: Column, types: Mapping[str, str]) -> Column:
-    """A struct of the named fields as text that casts to their type; null for a malformed object.
+def plain_object(column: str, types: Mapping[str, str]) -> Column:
+    """The object as JSON in which each field's text casts to its type; null if it is malformed.
 
     A ``string`` field takes a string, or a number or boolean as it was written. A ``bigint`` field
     takes a number (cut toward zero), a string of digits with an optional sign, or a boolean. Any
-    other value, like a missing one, is null.
+    other value becomes null.
     """
+    text = _text_of(column)
     members = (
         f'{_SPACE}"{re.escape(name)}"{_SPACE}:{_SPACE}{_PLAIN_VALUES[data_type]}{_SPACE}'
         for name, data_type in types.items()
     )
-    usual_layout = rf"^{_SPACE}\{{{','.join(members)}\}}{_SPACE}\z"
-    plain = F.when(text.rlike(usual_layout) & F.is_valid_utf8(text), text)
-    schema = ", ".join(f"`{name}` string" for name in types)
-    return F.from_json(plain.otherwise(_rewritten(text, types)), schema)
+    plain = rf"^{_SPACE}\{{{','.join(members)}\}}{_SPACE}\z"
+    is_plain = f"{text} RLIKE r'{plain}' AND is_valid_utf8({text})"
+    return F.expr(f"if({is_plain}, {text}, {_rewritten(text, types)})")
 
 
 def ascii_json(fields: Sequence[str]) -> Column:
@@ -81,28 +74,36 @@ def ascii_json(fields: Sequence[str]) -> Column:
     return F.to_json(F.struct(*fields), options)
 
 
-def _rewritten(text: Column, types: Mapping[str, str]) -> Column:
+def _text_of(column: str) -> str:
+    return f"CAST(`{column}` AS string)"
+
+
+def _members(text: str) -> str:
+    """Spark's parser ignores whatever follows the first value, so it is given ``[<text>, <hash>]``.
+
+    The text was one value and nothing more if its hash comes out as the second element.
+    """
+    sealed = f"try_parse_json('[' || {text} || ',' || xxhash64({text}) || ']')"
+    return f"""
+        transform(array({sealed}), pair -> CASE
+            WHEN try_variant_get(pair, '$[1]', 'bigint') = xxhash64({text})
+                AND is_valid_utf8({text})
+            THEN try_variant_get(pair, '$[0]', 'map<string, variant>')
+        END)[0]"""
+
+
+def _rewritten(text: str, types: Mapping[str, str]) -> str:
     """The object with every value converted for its field and written as a string or null."""
-    integer_fields = [name for name, data_type in types.items() if data_type == "bigint"]
+    integer_fields = ", ".join(f"'{name}'" for name, kind in types.items() if kind == "bigint")
     # A VARIANT normalises numbers (1.50 becomes 1.5, 1e18 a double). Quoted, they stay as written.
-    as_written = F.try_parse_json(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'))
-
-    def convert(name: Column, value: Column, written: Column) -> Column:
-        kind = F.schema_of_variant(value)
-        integer = value.try_cast("bigint")
-        exact_integer = written.try_cast("decimal(38, 19)").try_cast("bigint")
-        return (
-            F.when(kind.rlike("^(ARRAY|OBJECT)"), None)
-            .when(~name.isin(integer_fields), written)
-            .when(kind == "STRING", F.regexp_substr(written, F.lit(r"^[+-]?[0-9]+\z")))
-            .when((kind == "DOUBLE") & (integer != 0), exact_integer.cast("string"))
-            .otherwise(integer.cast("string"))
-        )
-
-    written_values = as_written.try_cast("map<string, string>")
-    return F.to_json(F.map_zip_with(object_members(text), written_values, convert))
-
-
-def _evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often ``use`` refers to it."""
-    return F.get(F.transform(F.array(value), use), 0)
+    quoted = f"""regexp_replace({text}, r'{_NEXT_NUMBER}', '$1"$2"')"""
+    as_written = f"try_cast(try_parse_json({quoted}) AS map<string, string>)"
+    return rf"""
+        to_json(map_zip_with({_members(text)}, {as_written}, (name, typed, written) -> CASE
+            WHEN contains(schema_of_variant(typed), '<') THEN NULL
+            WHEN NOT array_contains(array({integer_fields}), name) THEN written
+            WHEN schema_of_variant(typed) = 'STRING' THEN regexp_substr(written, r'^[+-]?[0-9]+\z')
+            WHEN schema_of_variant(typed) = 'DOUBLE' AND try_cast(typed AS bigint) != 0
+                THEN string(try_cast(try_cast(written AS decimal(38, 19)) AS bigint))
+            ELSE string(try_cast(typed AS bigint))
+        END))"""

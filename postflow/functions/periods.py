@@ -13,9 +13,9 @@ def slot_number(instant: Column | str, length: timedelta) -> Column:
     return F.floor(F.unix_seconds(instant) / int(length.total_seconds()))
 
 
-def slot_start(number: Column, length: timedelta) -> Column:
-    """The instant at which a numbered slot begins."""
-    return F.timestamp_seconds(number * int(length.total_seconds()))
+def hour_start(instant: Column | str) -> Column:
+    """The start of the UTC clock hour that holds an instant."""
+    return F.timestamp_seconds(slot_number(instant, timedelta(hours=1)) * 3600)
 
 
 def utc_date(instant: Column | str) -> Column:

@@ -11,7 +11,8 @@ from postflow.operators.decoding import validate
 from postflow.schema import EVENT_FIELDS, EVENT_SCHEMA, EVENT_TYPES
 from postflow.sources.tables import ParquetTable
 from postflow.sources.topics import Topic
-from postflow.workspace import cached, materialize
+from postflow.streaming.delivery import deliver
+from postflow.workspace import cached, stored_copy
 
 REJECTED_REQUEST_SCHEMA = (
     "request_id bigint, received_at timestamp, reason string, failing_fields array<string>, "
@@ -36,11 +37,12 @@ def quarantine_requests(requests: DataFrame, quarantine: str) -> DataFrame:
     return rejected_requests(requests.sparkSession, quarantine).append(rejected)
 
 
-def ingest_requests(requests: DataFrame, topic: Topic, quarantine: str) -> None:
+def ingest_requests(requests: DataFrame, topic: Topic, quarantine: str, label: str = "") -> None:
     """Publish each valid request as ASCII JSON and keep the others with their failing fields.
 
     Requests of one instant go to one partition in the order of their ids, so that event order
-    agrees with the order of receipt. A failed publish raises.
+    agrees with the order of receipt. A failed publish raises; a retry with the same ``label`` does
+    not store the rejected requests again.
     """
     accepted = F.isnull("reason")
     checked = validate(requests, "body").select(
@@ -52,7 +54,7 @@ def ingest_requests(requests: DataFrame, topic: Topic, quarantine: str) -> None:
         F.when(accepted, ascii_json(EVENT_FIELDS)).alias("payload"),
     )
     with cached(checked):
-        rejected_requests(requests.sparkSession, quarantine).append(checked.where(~accepted))
+        rejected_requests(requests.sparkSession, quarantine).append(checked.where(~accepted), label)
         topic.publish(
             checked.where(accepted).select(
                 "payload",
@@ -63,6 +65,22 @@ def ingest_requests(requests: DataFrame, topic: Topic, quarantine: str) -> None:
         )
 
 
+def ingest_request_stream(
+    requests: DataFrame, topic: Topic, quarantine: str, progress: str, interval: str | None = None
+) -> None:
+    """:func:`ingest_requests` for a stream, resuming where the last run stopped.
+
+    No request is lost. A batch that is retried after its publish is published again, as re-sends.
+    """
+    rejected = rejected_requests(requests.sparkSession, quarantine)
+
+    def ingest(batch: DataFrame, label: str) -> None:
+        ingest_requests(batch, topic, quarantine, label)
+        rejected.compact()
+
+    deliver(requests, ingest, progress, interval)
+
+
 def publish_source_rows(
     rows: DataFrame, topic: Topic, quarantine: str, sent_at: datetime | None = None
 ) -> None:
@@ -72,15 +90,16 @@ def publish_source_rows(
     see it in a later state.
     """
     typed = rows.select(*(F.col(name).cast(kind) for name, kind in EVENT_TYPES.items()))
-    checked = materialize(typed, "source-rows").withColumn("null_fields", null_fields(EVENT_FIELDS))
     complete = F.size("null_fields") == 0
-    rejected_rows(rows.sparkSession, quarantine).append(checked.where(~complete))
     row_id = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    topic.publish(
-        checked.where(complete).select(
-            ascii_json(EVENT_FIELDS).alias("payload"),
-            F.lit(sent_at or datetime.now(UTC)).alias("ingested_at"),
-            row_id.alias("route"),
-            row_id.alias("sequence"),
+    with stored_copy(typed, "source-rows") as copy:
+        checked = copy.withColumn("null_fields", null_fields(EVENT_FIELDS))
+        rejected_rows(rows.sparkSession, quarantine).append(checked.where(~complete))
+        topic.publish(
+            checked.where(complete).select(
+                ascii_json(EVENT_FIELDS).alias("payload"),
+                F.lit(sent_at or datetime.now(UTC)).alias("ingested_at"),
+                row_id.alias("route"),
+                row_id.alias("sequence"),
+            )
         )
-    )

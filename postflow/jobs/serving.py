@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from postflow.operators.cleaning import clean, to_serving
 from postflow.operators.decoding import decode, is_usable, message_status
 from postflow.operators.events import current_posts
+from postflow.operators.joins import look_up
 from postflow.operators.ranking import latest_per_key
 from postflow.schema import DOCUMENT_SCHEMA, ENVELOPE, ENVELOPE_SCHEMA, SERVING_SCHEMA
 from postflow.sources.documents import read_documents
@@ -66,12 +67,12 @@ class IncrementalServing:
             "unique_id", F.struct(*ENVELOPE).alias("stored"), F.col("action").alias("last_action")
         )
         existed = F.col("last_action").isin("kept", "updated")
-        self._table.append(
-            latest_per_key(events, ["unique_id"])
-            .join(stored, "unique_id", "left")
-            .where(F.isnull("stored") | (F.struct(*ENVELOPE) > F.col("stored")))
-            .withColumn("action", F.when(existed, "updated").otherwise("inserted"))
-        )
+        with cached(latest_per_key(to_serving(events, *ENVELOPE), ["unique_id"])) as latest:
+            self._table.append(
+                look_up(latest, stored, "unique_id")
+                .where(F.isnull("stored") | (F.struct(*ENVELOPE) > F.col("stored")))
+                .withColumn("action", F.when(existed, "updated").otherwise("inserted"))
+            )
         self._table.compact()
 
     def read(self) -> DataFrame:

@@ -32,6 +32,11 @@ def value_tokens(*fields: str) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(field), field) for field in fields))
 
 
+def size_token(name: str, size: Column) -> Column:
+    """One token for a size's class, with three classes to each doubling, or for its lack of one."""
+    return F.concat_ws("~", F.lit(name), F.floor(3 * F.log2(size + 1)))
+
+
 def token_hasher(n_features: int) -> HashingTF:
     """Hashing needs no vocabulary, so a model's size does not grow with the data."""
     return HashingTF(inputCol=TOKENS, outputCol="features", numFeatures=n_features, binary=True)

@@ -2,12 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postflow.models.features import TOKENS, tag_tokens, token_hasher, value_tokens
+from postflow.models.features import TOKENS, size_token, tag_tokens, token_hasher, value_tokens
+from postflow.workspace import cached
 
 N_FEATURES = 1 << 16
 
@@ -19,25 +20,35 @@ def log_followers() -> Column:
 
 @dataclass(frozen=True)
 class FollowerEstimator:
-    """Ridge regression of :func:`log_followers` on tags, category and media type.
+    """Ridge regression of :func:`log_followers` on a post's tags and on its form.
 
-    Profiles keep to their own tags, which is what gives them away. The words of title and
-    description are left out: they only made the estimates for later posts worse.
+    Widely followed profiles use more tags, longer descriptions and more video, and each profile
+    keeps to its own tags. The words of title and description only made the estimates worse.
     """
 
     model: PipelineModel
 
     @classmethod
     def train(
-        cls, posts: DataFrame, regularization: float = 1.0, iterations: int = 10
+        cls, posts: DataFrame, prior_posts: float = 5.0, iterations: int = 10
     ) -> "FollowerEstimator | None":
-        """Learn from the posts that have a follower number; None if there is none."""
-        known = posts.where(F.isnotnull("follower_count"))
-        if known.isEmpty():
-            return None
-        ridge = LinearRegression(regParam=regularization, maxIter=iterations, solver="l-bfgs")
-        labelled = _with_tokens(known).withColumn("label", log_followers())
-        return cls(Pipeline(stages=[token_hasher(N_FEATURES), ridge]).fit(labelled))
+        """Learn from the posts that have a follower number; None if there is none.
+
+        A token that occurs in ``prior_posts`` posts gets about half the weight that they suggest.
+        """
+        hasher = token_hasher(N_FEATURES)
+        known = hasher.transform(_with_tokens(posts.where(F.isnotnull("follower_count"))))
+        with cached(known.select("features", log_followers().alias("label"))) as examples:
+            n_examples = examples.count()
+            if not n_examples:
+                return None
+            ridge = LinearRegression(
+                regParam=prior_posts / n_examples,
+                standardization=False,
+                maxIter=iterations,
+                solver="l-bfgs",
+            )
+            return cls(PipelineModel([hasher, ridge.fit(examples)]))
 
     def predict(self, posts: DataFrame) -> DataFrame:
         """Add ``predicted_log_followers``, which is never negative."""
@@ -46,5 +57,8 @@ class FollowerEstimator:
 
 
 def _with_tokens(posts: DataFrame) -> DataFrame:
-    tokens = F.concat(tag_tokens(), value_tokens("category", "is_image_or_video"))
-    return posts.withColumn(TOKENS, tokens)
+    form = F.array(
+        size_token("tags", F.size(TOKENS)), size_token("description", F.length("description"))
+    )
+    tokens = F.concat(TOKENS, form, value_tokens("category", "is_image_or_video"))
+    return posts.withColumn(TOKENS, tag_tokens()).withColumn(TOKENS, tokens)

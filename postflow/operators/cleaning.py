@@ -44,7 +44,7 @@ def clean(
     if follower_rule not in FOLLOWER_RULES:
         raise ValueError(f"follower_rule must be one of {tuple(FOLLOWER_RULES)}")
     numbers = {
-        "follower_count": FOLLOWER_RULES[follower_rule](F.col("follower_count")).cast("bigint"),
+        "follower_count": FOLLOWER_RULES[follower_rule]("follower_count").cast("bigint"),
         "index": F.col("index").try_cast("int"),
         "downloaded": F.col("downloaded").try_cast("int"),
     }

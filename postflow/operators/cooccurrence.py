@@ -1,56 +1,83 @@
-"""Pairs of items that often occur in the same basket."""
+"""Pairs of items that often occur in the same basket.
+
+A basket is a row with an array of distinct ``items``. Pairs are formed within a row and counted in
+the same task, so a popular item or pair never gathers its baskets in one place.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.operators.joins import salted_join
+from postflow.operators.joins import Salting, salted_join
 from postflow.session import shuffle_partitions
-from postflow.workspace import materialize
-
-# A basket with more items than this is divided among several tasks.
-LONG_BASKET = 256
-
-
-def frequent_pairs(
-    baskets: DataFrame, min_weight: int, long_basket: int = LONG_BASKET
-) -> DataFrame:
-    """Every pair ``a < b`` whose baskets weigh at least ``min_weight`` together.
-
-    ``baskets`` has one row per distinct array of ``items``, with its ``weight``; it is read several
-    times. ``n_both`` is the weight of the pair, and ``n_a`` and ``n_b`` that of each item.
-
-    An item that is too rare by itself cannot be in such a pair and is removed before pairs are
-    formed. They are formed within a row and counted in the same task, so a popular item or pair
-    never gathers its baskets in one place. No basket is shortened.
-    """
-    uses = baskets.select(
-        F.unhex(F.md5(F.to_json("items"))).alias("basket"), "weight", "items"
-    ).select("basket", "weight", F.explode("items").alias("item"))
-    frequent = uses.groupBy("item").agg(F.sum("weight").alias("n")).where(F.col("n") >= min_weight)
-    pruned = materialize(
-        salted_join(uses, frequent, ["item"], spread_by=["basket"])
-        .groupBy("basket", "weight")
-        .agg(F.sort_array(F.collect_list(F.struct("item", "n"))).alias("items"))
-        .where(F.size("items") > 1)
-        .drop("basket"),
-        "frequent-items",
+from postflow.workspace import Step, materialize, materialize_counted
+
+# Up to this many items, forming a basket's pairs costs less than the shuffles that would prune it.
+SHORT_BASKET = 24
+
+
+def frequent_pairs(baskets: DataFrame, min_count: int) -> DataFrame:
+    """Every pair ``a < b`` that is in at least ``min_count`` baskets; ``n_both`` counts them."""
+    stored = _stored(baskets).rows
+    return _count_pairs(stored, _frequent_items(stored, min_count), min_count)
+
+
+def pair_lifts(baskets: DataFrame, min_count: int) -> DataFrame:
+    """The frequent pairs with the counts ``n_a`` and ``n_b``, and their ``lift`` over chance."""
+    stored = _stored(baskets)
+    frequent = materialize(_frequent_items(stored.rows, min_count), "frequent-items")
+    pairs = materialize_counted(_count_pairs(stored.rows, frequent, min_count), "frequent-pairs")
+    counted = pairs.rows
+    for item, other in (("a", "b"), ("b", "a")):
+        by_item = Salting(pairs.rows, [item], [other], pairs.count)
+        counted = by_item.join(counted, frequent.toDF(item, f"n_{item}"))
+    lift = F.expr(f"double(n_both) * {stored.count} / (double(n_a) * n_b)")
+    return counted.select("a", "b", "n_both", "n_a", "n_b", lift.alias("lift"))
+
+
+def _stored(baskets: DataFrame) -> Step:
+    """The baskets that hold anything, with their items in order."""
+    # The generator keeps the optimizer from computing the items once more for the filter.
+    in_order = baskets.select(F.explode(F.array(F.sort_array("items"))).alias("items"))
+    return materialize_counted(in_order.where(F.size("items") > 0), "baskets")
+
+
+def _frequent_items(baskets: DataFrame, min_count: int) -> DataFrame:
+    counts = baskets.select(F.explode("items").alias("item")).groupBy("item").count()
+    return counts.where(F.col("count") >= min_count)
+
+
+def _count_pairs(baskets: DataFrame, frequent: DataFrame, min_count: int) -> DataFrame:
+    """A long basket is pruned first and then divided among tasks. None is cut short."""
+    is_short = F.size("items") <= SHORT_BASKET
+    short = _with_later_items(baskets.where(is_short).withColumn("copies", F.lit(1)))
+    long = _with_later_items(_pruned(baskets.where(~is_short), frequent))
+    return (
+        long.repartition(shuffle_partitions(baskets.sparkSession), "a", "later")
+        .unionByName(short)
+        .select("a", F.explode("later").alias("b"), "copies")
+        .groupBy("a", "b")
+        .agg(F.sum("copies").alias("n_both"))
+        .where(F.col("n_both") >= min_count)
     )
 
-    is_long = F.size("items") > long_basket
-    spread = _with_later_items(pruned.where(is_long)).repartition(
-        shuffle_partitions(baskets.sparkSession), "first", "later"
+
+def _pruned(baskets: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Equal baskets once, without the items that are too rare to be in any frequent pair."""
+    distinct = materialize_counted(
+        baskets.groupBy("items").agg(F.count("*").alias("copies")),
+        "long-baskets",
+        n_uses=F.zeroifnull(F.sum(F.size("items"))),
     )
+    named = distinct.rows.withColumn("basket", F.unhex(F.sha2(F.to_json("items"), 256)))
+    uses = named.select("basket", "copies", F.explode("items").alias("item"))
     return (
-        _with_later_items(pruned.where(~is_long))
-        .unionByName(spread)
-        .selectExpr("weight", "first.item AS a", "first.n AS n_a", "inline(later) AS (b, n_b)")
-        .groupBy("a", "b", "n_a", "n_b")
-        .agg(F.sum("weight").alias("n_both"))
-        .where(F.col("n_both") >= min_weight)
+        salted_join(uses, frequent, ["item"], ["basket"], "left_semi", distinct.measures["n_uses"])
+        .groupBy("basket", "copies")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
 
 
 def _with_later_items(baskets: DataFrame) -> DataFrame:
-    """One row per item (``first``), with the items that follow it in its basket (``later``)."""
-    each = baskets.select("weight", "items", F.posexplode("items").alias("at", "first"))
-    return each.selectExpr("weight", "first", "slice(items, at + 2, size(items)) AS later")
+    """One row per item (``a``), with the items that follow it in its basket (``later``)."""
+    each = baskets.select("copies", "items", F.posexplode("items").alias("at", "a"))
+    return each.selectExpr("copies", "a", "slice(items, at + 2, size(items)) AS later")

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.fields import any_null, null_fields
-from postflow.functions.json_values import object_fields
-from postflow.operators.spreading import spread_if_small
+from postflow.functions.json_values import plain_object
 from postflow.schema import ENVELOPE, EVENT_FIELDS, EVENT_TYPES
 
 
@@ -18,13 +17,12 @@ def decode(messages: DataFrame, column: str, types: Mapping[str, str] = EVENT_TY
     No row is dropped. A field that is missing or of the wrong type is null and leaves the others
     intact; unknown keys are ignored.
     """
-    text = F.col(column).cast("string")
-    decoded = spread_if_small(messages).withColumn("_decoded", object_fields(text, types))
-    # Filters are not pushed through a generator. Without it, the optimizer would copy the parse
-    # into every later condition on a field, and so parse each message several times.
-    once = decoded.select(*messages.columns, F.explode(F.array("_decoded")).alias("_fields"))
-    fields = (f"try_cast(_fields.`{name}` AS {kind}) AS `{name}`" for name, kind in types.items())
-    return once.selectExpr("*", *fields, "_fields IS NULL AS malformed").drop("_fields")
+    plain = messages.withColumn("_plain", plain_object(column, types))
+    # json_tuple is a generator, so the optimizer does not copy it into later filters on a field.
+    texts = plain.select("*", F.json_tuple("_plain", *types).alias(*(f"_{name}" for name in types)))
+    kept = (f"`{name}`" for name in messages.columns)
+    fields = (f"try_cast(`_{name}` AS {kind}) AS `{name}`" for name, kind in types.items())
+    return texts.selectExpr(*kept, *fields, "_plain IS NULL AS malformed")
 
 
 def is_usable() -> Column:

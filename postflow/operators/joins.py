@@ -1,4 +1,4 @@
-"""Joins that spread the rows of hot keys over many tasks."""
+"""Joins that spread the rows of hot keys over many tasks, or spare a large table its shuffle."""
 
 from collections.abc import Sequence
 
@@ -12,6 +12,10 @@ from postflow.session import hot_key_rows, shuffle_partitions
 MAX_HOT_KEYS = 10_000
 # Hot keys are told from a sample in which a task's worth of rows shows about this often.
 SAMPLES_PER_SALT = 50
+# More parts than this for each shuffle partition would only multiply a hot key's lookup rows.
+SALTS_PER_PARTITION = 4
+# This many 64-bit hashes make a broadcast of some tens of megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
 
 _SALT = "_salt"
 
@@ -78,6 +82,18 @@ def salted_join(
     return Salting(facts, on, spread_by, n_facts).join(facts, lookup, how)
 
 
+def look_up(changes: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """A left join of ``changes``, which are read several times, with a much larger table.
+
+    While the changes are few, the hashes of their keys are broadcast, and only the stored rows that
+    match are shuffled. Each side holds a key at most once.
+    """
+    if changes.count() <= MAX_BROADCAST_KEYS:
+        wanted = F.broadcast(changes.select(F.xxhash64(key).alias("_wanted")))
+        stored = stored.join(wanted, F.xxhash64(key) == F.col("_wanted"), "left_semi")
+    return changes.join(stored, key, "left")
+
+
 def _find_hot_keys(facts: DataFrame, on: Sequence[str]) -> list[dict[str, int]]:
     """The hashes of the hot keys, with the number of parts that each needs.
 
@@ -85,11 +101,12 @@ def _find_hot_keys(facts: DataFrame, on: Sequence[str]) -> list[dict[str, int]]:
     """
     rows_per_salt = hot_key_rows(facts.sparkSession)
     sampled_per_salt = min(SAMPLES_PER_SALT, rows_per_salt)
+    most_salts = F.lit(SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession))
     hottest = (
         facts.select(F.xxhash64(*on).alias("_hot_key"))
         .sample(sampled_per_salt / rows_per_salt, seed=1)
         .groupBy("_hot_key")
-        .agg(F.ceil(F.count("*") / sampled_per_salt).alias("_n_salts"))
+        .agg(F.least(F.ceil(F.count("*") / sampled_per_salt), most_salts).alias("_n_salts"))
         .where("_n_salts > 1")
         .orderBy(F.desc("_n_salts"))
     )

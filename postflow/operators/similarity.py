@@ -1,153 +1,127 @@
 """Pairs of similar sets, without comparing all pairs.
 
-MinHash bands propose candidates, and every candidate is then checked exactly. No set is ever
-collected into one row, so a single huge set is no burden.
+Sets become candidates by meeting in a bucket. Each rare item is a bucket of its own, and MinHash
+bands are the buckets for sets that share popular items only. Sketches then weed out the chance
+meetings, and the remaining candidates are checked exactly. No set is ever collected into one row,
+so a single huge set is no burden.
 """
 
-import math
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postflow.operators import minhash
 from postflow.operators.joins import Salting, salted_join
-from postflow.operators.ranking import top_k
 from postflow.operators.stretches import Stretches, running_sum
 from postflow.workspace import Step, materialize, materialize_counted
 
-# The share of the pairs right at the threshold that is found. More similar pairs fare better.
-RECALL = 0.99
-# A band's bucket with more sets than this is searched by rare items instead of pair by pair.
-SMALL_BUCKET = 32
-MAX_BANDS = 640
-
-# A row holds the hashes of this many bands, which keeps the aggregation within generated code.
-_BANDS_PER_ROW = 8
-
-
-@dataclass(frozen=True)
-class Banding:
-    """Two sets become candidates if all ``width`` least hashes agree in one of ``bands`` bands."""
-
-    width: int
-    bands: int
-
-    @classmethod
-    def choose(cls, n_sets: int, threshold: float) -> "Banding":
-        """Bands widen as the sets grow in number, so that chance matches stay in proportion."""
-        for width in range(max(3, math.ceil(math.log10(max(n_sets, 1)))), 0, -1):
-            miss = 1 - threshold**width
-            bands = math.ceil(math.log(1 - RECALL) / math.log(miss)) if miss else 1
-            if bands <= MAX_BANDS:
-                break
-        return cls(width, bands)
+# An item with no more owners than this is rare.
+RARE_ITEM = 16
+# A bucket with more sets than this is searched by its sets' rarest items instead of pair by pair.
+SMALL_BUCKET = 64
 
 
 def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
     """Pairs of owners ``a < b`` whose sets have a Jaccard ``similarity`` of at least ``threshold``.
 
-    ``members`` has the columns ``owner`` and ``item``, and may repeat rows. A few true pairs can be
-    missing (see ``RECALL``); ``n_shared`` and ``similarity`` of those returned are exact.
+    ``members`` has the columns ``owner`` and ``item``, and may repeat rows. About one in a hundred
+    of the pairs right at the threshold is missed; ``n_shared`` and ``similarity`` are exact.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    members = materialize(members.distinct(), "set-members")
-    owners = _owners_by_set(members, min_size)
-    sets = owners.rows.where("owner = set_id").select("owner", "size")
-    banding = Banding.choose(owners.count, threshold)
-    buckets = materialize(_band_buckets(members, sets, banding), "band-buckets")
-    in_order = F.expr("(size_a, a) < (size_b, b)")
-    candidates = _candidates(buckets, members, threshold).where(
-        in_order & _at_least(F.col("size_a"), "size_b", threshold)
+    counted = _with_owner_counts(members)
+    owners = _owners_by_set(counted, min_size)
+    sets = owners.rows.where("owner = set_id")
+
+    rare = counted.rows.where(F.col("n_owners").between(2, RARE_ITEM))
+    by_item = rare.join(sets, "owner").select("owner", "size", F.xxhash64("item").alias("bucket"))
+    by_band = minhash.Banding.choose(owners.count, threshold).buckets(sets, "owner", "size")
+    buckets = materialize_counted(by_item.unionByName(by_band), "buckets")
+    candidates = (
+        _meetings(buckets, counted, threshold)
+        .where(F.expr("(size_a, a) < (size_b, b)") & _at_least("size_a", "size_b", threshold))
+        .distinct()
+        .join(sets.selectExpr("owner AS a", "sketch AS sketch_a"), "a")
+        .join(sets.selectExpr("owner AS b", "sketch AS sketch_b"), "b")
+        .where(minhash.may_be_similar("sketch_a", "sketch_b", threshold))
     )
-    return _for_all_owners(_verify(candidates.distinct(), members, threshold), owners)
+    return _for_all_owners(_verify(candidates, counted.rows, threshold), owners.rows)
+
+
+def _with_owner_counts(members: DataFrame) -> Step:
+    """Each membership once, with the item's number of owners."""
+    distinct = materialize_counted(members.distinct(), "set-members")
+    counts = distinct.rows.groupBy("item").agg(F.count("*").alias("n_owners"))
+    counted = salted_join(distinct.rows, counts, ["item"], ["owner"], n_facts=distinct.count)
+    return materialize_counted(counted, "counted-members")
 
 
-def _owners_by_set(members: DataFrame, min_size: int) -> Step:
-    """Each owner with its set's ``size`` and ``set_id``, the least owner of an equal set.
+def _owners_by_set(members: Step, min_size: int) -> Step:
+    """Each owner with summaries of its set, and ``set_id``, the least owner of an equal set.
 
-    Equal sets would meet in every band, so only one of them takes part in the search.
+    Equal sets would meet in every bucket, so only one of them takes part in the search.
     """
-    digest = [F.bit_xor(F.xxhash64("item", F.lit(part))).alias(f"digest_{part}") for part in (1, 2)]
-    digests = members.groupBy("owner").agg(F.count("*").alias("size"), *digest)
-    digests = materialize_counted(digests.where(F.col("size") >= min_size), "set-digests")
-    same = ["size", "digest_1", "digest_2"]
-    ids = digests.rows.groupBy(*same).agg(F.min("owner").alias("set_id"))
-    owners = salted_join(digests.rows, ids, same, ["owner"], n_facts=digests.count)
-    return materialize_counted(owners.select("owner", "size", "set_id"), "set-owners")
-
-
-def _band_buckets(members: DataFrame, sets: DataFrame, banding: Banding) -> DataFrame:
-    """The ``bucket`` into which each of ``sets`` falls in each band."""
-    bands = []
-    for band in range(_BANDS_PER_ROW):
-        functions = range(band * banding.width, (band + 1) * banding.width)
-        bands.append(f"xxhash64({', '.join(f'min(xxhash64(seeded ^ {n}))' for n in functions)})")
-    rows_per_set = math.ceil(banding.bands / _BANDS_PER_ROW)
-    # Hashing is far more work than the input's size suggests, so it is given to all tasks.
-    by_owner = Salting(members, ["owner"], ["item"])
-    return (
-        by_owner.join(by_owner.partitioned(members), sets)
-        .selectExpr("*", f"explode(sequence(1, {rows_per_set})) AS part")
-        .withColumn("seeded", F.xxhash64("item", "part"))
-        .groupBy("owner", "size", "part")
-        .agg(F.expr(f"array({', '.join(bands)}) AS buckets"))
-        .select("owner", "size", F.explode("buckets").alias("bucket"))
+    # Signatures are wide, so they are only built once a set's items have been brought together.
+    together = Salting(members.rows, ["owner"], ["item"], members.count).partitioned(members.rows)
+    summaries = materialize_counted(
+        together.selectExpr("*", "xxhash64(item) AS code", f"n_owners > {RARE_ITEM} AS popular")
+        .groupBy("owner")
+        .agg(
+            F.count("*").alias("size"),
+            F.expr("array(bit_xor(code), bit_xor(xxhash64(1, item)))").alias("digest"),
+            minhash.signature("code", in_bands="popular").alias("signature"),
+        )
+        .where(F.col("size") >= min_size),
+        "set-summaries",
     )
+    ids = summaries.rows.groupBy("digest").agg(F.min("owner").alias("set_id"))
+    owners = salted_join(summaries.rows, ids, ["digest"], ["owner"], n_facts=summaries.count)
+    return materialize_counted(owners.withColumn("sketch", minhash.sketch("signature")), "sets")
 
 
-def _candidates(buckets: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+def _meetings(buckets: Step, members: Step, threshold: float) -> DataFrame:
     """The sets ``a`` and ``b`` that meet in a bucket, with their sizes."""
-    filled = (
-        top_k(buckets, ["bucket"], ["owner"], SMALL_BUCKET + 1)
-        .groupBy("bucket")
-        .agg(F.collect_list(F.struct("size", "owner")).alias("sets"))
-        .where(F.size("sets") > 1)
+    n_sets = buckets.rows.groupBy("bucket").count().where("count > 1")
+    is_crowded = F.col("count") > SMALL_BUCKET
+    shared = materialize_counted(
+        salted_join(buckets.rows, n_sets, ["bucket"], ["owner"], n_facts=buckets.count),
+        "shared-buckets",
+        n_crowded=F.count_if(is_crowded),
     )
-    is_crowded = F.size("sets") > SMALL_BUCKET
-    shared = materialize_counted(filled, "shared-buckets", n_crowded=F.count_if(is_crowded))
-    small = shared.rows.where(~is_crowded).selectExpr("sets", "inline(sets) AS (size_a, a)")
-    candidates = small.selectExpr("size_a", "a", "inline(sets) AS (size_b, b)")
-    if not shared.measures["n_crowded"]:
-        return candidates
-    crowded = shared.rows.where(is_crowded).select("bucket")
-    in_crowds = salted_join(buckets, crowded, ["bucket"], ["owner"], "left_semi")
-    return candidates.unionByName(_sharing_a_rare_item(in_crowds, members, threshold))
-
-
-def _sharing_a_rare_item(in_crowds: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    small = shared.rows.where(~is_crowded)
+    meetings = _side(small, "a", "bucket").join(_side(small, "b", "bucket"), "bucket")
+    if shared.measures["n_crowded"]:
+        in_crowds = shared.rows.where(is_crowded)
+        meetings = meetings.unionByName(_meetings_in_crowds(in_crowds, members, threshold))
+    return meetings.drop("bucket")
+
+
+def _meetings_in_crowds(in_crowds: DataFrame, members: Step, threshold: float) -> DataFrame:
     """The candidates within crowded buckets, by prefix filtering, which loses no similar pair.
 
     A bucket is crowded because many sets have the same popular items. With each set's items put in
     order from rare to popular, two similar sets must already share one among their first items.
     """
-    in_crowds = materialize(in_crowds, "crowded-buckets")
     involved = in_crowds.select("owner", "size").distinct()
-    items = materialize(salted_join(members, involved, ["owner"], ["item"]), "crowded-items")
-    counted = salted_join(items, items.groupBy("item").count(), ["item"], ["owner"])
-    rare_first = Stretches.find(counted, "owner", [F.col("count"), F.xxhash64("item")])
-    placed = rare_first.with_running(counted, place=running_sum(F.lit(1)))
+    items = salted_join(members.rows, involved, ["owner"], ["item"], n_facts=members.count)
+    items = materialize(items, "crowded-items")
+    rare_first = Stretches.find(items, "owner", [F.col("n_owners"), F.xxhash64("item")])
+    placed = rare_first.with_running(items, place=running_sum(F.lit(1)))
 
     # If an item is the first that two sets share, they share at most the items from it on.
     remaining = F.col("size") - F.col("place") + 1
     leading = materialize(placed.where(_at_least(remaining, "size", threshold)), "leading-items")
     larger = in_crowds.join(leading, ["owner", "size"])
     smaller = larger.where(_at_least(remaining, 2 * F.col("size") - remaining, threshold))
-    pairs = salted_join(
-        larger.selectExpr("bucket", "item", "size AS size_b", "owner AS b"),
-        smaller.selectExpr("bucket", "item", "size AS size_a", "owner AS a"),
-        ["bucket", "item"],
-        ["b"],
-    )
-    return pairs.drop("bucket", "item")
+    on = ["bucket", "item"]
+    return salted_join(_side(larger, "b", *on), _side(smaller, "a", *on), on, ["b"]).drop("item")
 
 
 def _verify(candidates: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
     """Count the shared items of each candidate by looking the smaller set's up in the larger."""
     n_either = F.expr("size_a + size_b - n_shared")
     return (
-        candidates.join(members.toDF("a", "item"), "a")
-        .join(members.toDF("b", "item"), ["b", "item"], "left_semi")
+        candidates.join(members.selectExpr("owner AS a", "item"), "a")
+        .join(members.selectExpr("owner AS b", "item"), ["b", "item"], "left_semi")
         .groupBy("a", "b", "size_a", "size_b")
         .agg(F.count("*").alias("n_shared"))
         .select("a", "b", "n_shared", (F.col("n_shared") / n_either).alias("similarity"))
@@ -155,15 +129,15 @@ def _verify(candidates: DataFrame, members: DataFrame, threshold: float) -> Data
     )
 
 
-def _for_all_owners(similar: DataFrame, owners: Step) -> DataFrame:
+def _for_all_owners(similar: DataFrame, owners: DataFrame) -> DataFrame:
     """Turn pairs of sets into pairs of their owners, including the owners of equal sets."""
-    with_copies = owners.rows.where("owner != set_id")
+    with_copies = owners.where("owner != set_id")
     equal = with_copies.selectExpr("set_id AS a", "set_id AS b", "size", "1D").distinct()
     return (
         similar.union(equal)
-        .join(owners.rows.selectExpr("set_id AS a", "owner AS owner_a"), "a")
+        .join(owners.selectExpr("set_id AS a", "owner AS owner_a"), "a")
         .repartition("owner_a")
-        .join(owners.rows.selectExpr("set_id AS b", "owner AS owner_b"), "b")
+        .join(owners.selectExpr("set_id AS b", "owner AS owner_b"), "b")
         .where("a != b OR owner_a < owner_b")
         .select(
             F.least("owner_a", "owner_b").alias("a"),
@@ -174,5 +148,9 @@ def _for_all_owners(similar: DataFrame, owners: Step) -> DataFrame:
     )
 
 
-def _at_least(part: Column, whole: Column | str, share: float) -> Column:
+def _side(sets: DataFrame, name: str, *columns: str) -> DataFrame:
+    return sets.selectExpr(*columns, f"size AS size_{name}", f"owner AS {name}")
+
+
+def _at_least(part: Column | str, whole: Column | str, share: float) -> Column:
     return F.try_divide(part, whole) >= share

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postflow.analytics import quality, reconciliation, transport
 from postflow.plans.inputs import Inputs
+from postflow.streaming.request_delivery import match_requests, sightings
+from postflow.workspace import materialize
 
 
 def follower_count_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +23,11 @@ def value_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rule_violations(Inputs(spark, data_dir).raw_events())
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories, profiles and media types that differ from a commoner one in case or padding."""
+    return quality.spelling_variants(Inputs(spark, data_dir).events())
+
+
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that really occur on the topic, and since when."""
     return quality.schema_drift(Inputs(spark, data_dir).topic().read())
@@ -31,6 +38,24 @@ def archive_document_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.document_problems(Inputs(spark, data_dir).documents())
 
 
+def stale_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored documents that are not their post's latest archived event."""
+    inputs = Inputs(spark, data_dir)
+    return reconciliation.stale_documents(inputs.documents(), inputs.raw_events())
+
+
+def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's records and bytes per hour and partition, to size it and to spot imbalance."""
+    return transport.throughput(Inputs(spark, data_dir).topic().read())
+
+
+def request_publish_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour, how long accepted requests took to reach the topic."""
+    inputs = Inputs(spark, data_dir)
+    seen = sightings(inputs.requests(), inputs.topic().read()).drop("body")
+    return transport.publish_latency(match_requests(materialize(seen, "sightings")))
+
+
 def archive_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition, how far the archive is behind the topic."""
     inputs = Inputs(spark, data_dir)

@@ -9,10 +9,7 @@ from postflow.analytics import history
 from postflow.analytics.adhoc import run_sql
 from postflow.operators import positions
 from postflow.plans.inputs import Inputs
-from postflow.schema import EVENT_FIELDS
-
-# The source has no key, so only all of its columns together give a repeatable order.
-SOURCE_ORDER = tuple(dict.fromkeys(("index", "unique_id", *EVENT_FIELDS)))
+from postflow.schema import SOURCE_ORDER
 
 MEDIA_USE_BY_LARGE_POSTERS = """
     SELECT category,

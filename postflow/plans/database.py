@@ -14,6 +14,13 @@ from postflow.workspace import work_folder
 
 DATABASE_SETTING = "spark.postflow.jdbc.url"
 
+# With its own small defaults, Derby spends a third of a bulk load on its transaction log.
+_EMBEDDED_SETTINGS = {
+    "derby.storage.logBufferSize": 1 << 20,
+    "derby.storage.logSwitchInterval": 16 << 20,
+    "derby.storage.checkpointInterval": 128 << 20,
+}
+
 _log = logging.getLogger(__name__)
 
 
@@ -29,9 +36,10 @@ def work_database(spark: SparkSession) -> Database | None:
     folder = urlparse(filesystem.qualified(spark, work_folder(spark, "database")))
     if runs_in_one_process(spark) and folder.scheme == "file":
         os.makedirs(folder.path)
-        # Derby would otherwise write its log to the working directory.
-        properties = spark._jvm.java.lang.System.getProperties()
-        properties.putIfAbsent("derby.stream.error.file", f"{folder.path}/derby.log")
+        # Derby would otherwise write its messages to the working directory.
+        settings = _EMBEDDED_SETTINGS | {"derby.stream.error.file": f"{folder.path}/derby.log"}
+        for name, value in settings.items():
+            spark._jvm.java.lang.System.getProperties().putIfAbsent(name, str(value))
         return Database.embedded(f"{folder.path}/data")
     _log.warning("%s is not set, so Parquet takes the place of a database", DATABASE_SETTING)
     return None

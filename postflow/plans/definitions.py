@@ -1,6 +1,7 @@
 """What each plan must return, stated in DuckDB's SQL, to check the Spark code against."""
 
 from importlib import resources
+from importlib.resources.abc import Traversable
 
 
 def with_shared_relations(query: str) -> str:
@@ -13,5 +14,14 @@ def definition(name: str) -> str:
     return with_shared_relations(_read(name))
 
 
+def has_definition(name: str) -> bool:
+    """Whether SQL can state this plan's result. Estimates and models are tested in other ways."""
+    return _file(name).is_file()
+
+
+def _file(name: str) -> Traversable:
+    return resources.files(__package__) / "sql" / f"{name}.sql"
+
+
 def _read(name: str) -> str:
-    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    return _file(name).read_text(encoding="utf-8")

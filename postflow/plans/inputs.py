@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from postflow.operators.cleaning import clean
 from postflow.operators.events import current_posts, live_events
 from postflow.schema import DOCUMENT_SCHEMA, EVENT_SCHEMA, RAW_EVENT_SCHEMA, REQUEST_SCHEMA
-from postflow.sources.topics import ParquetTopic, stream_parquet
+from postflow.sources.messages import read_messages, stream_messages
+from postflow.sources.topics import ParquetTopic
 
 
 @dataclass(frozen=True)
@@ -23,11 +24,11 @@ class Inputs:
 
     def requests(self) -> DataFrame:
         """``post_requests``: the bodies that the ingest gateway received."""
-        return self._read("post_requests", REQUEST_SCHEMA)
+        return read_messages(self.spark, self._path("post_requests"), REQUEST_SCHEMA)
 
     def request_stream(self) -> DataFrame:
         """The requests as a stream."""
-        return stream_parquet(self.spark, self._path("post_requests"), REQUEST_SCHEMA)
+        return stream_messages(self.spark, self._path("post_requests"), REQUEST_SCHEMA)
 
     def topic(self) -> ParquetTopic:
         """``post_log``: what the topic retains."""
@@ -43,7 +44,7 @@ class Inputs:
 
     def documents(self) -> DataFrame:
         """``archive_objects``: the document store, with one row for each document."""
-        return self._read("archive_objects", DOCUMENT_SCHEMA)
+        return read_messages(self.spark, self._path("archive_objects"), DOCUMENT_SCHEMA)
 
     def raw_events(self) -> DataFrame:
         """``post_events``: the archive, uncleaned."""

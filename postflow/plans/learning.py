@@ -37,8 +37,9 @@ def follower_count_estimate(
     spark: SparkSession, data_dir: str, training_end: date = TRAINING_END
 ) -> DataFrame:
     """Learn follower numbers from earlier posts; estimate them for later ones and where lost."""
-    columns = ("unique_id", "category", "tag_list", "is_image_or_video", "follower_count")
-    posts = materialize(Inputs(spark, data_dir).posts().select(*columns, "ingested_at"), "posts")
+    content = ("category", "description", "tag_list", "is_image_or_video")
+    columns = ("unique_id", *content, "follower_count", "ingested_at")
+    posts = materialize(Inputs(spark, data_dir).posts().select(*columns), "posts")
     known = (F.col("ingested_at") < midnight(training_end)) & F.isnotnull("follower_count")
     estimator = FollowerEstimator.train(posts.where(known))
     if estimator:

@@ -9,7 +9,7 @@ from postflow.jobs import archive, ingest
 from postflow.jobs.backfill import CleanedHistory
 from postflow.jobs.both_paths import BothPaths
 from postflow.jobs.daily import EventArchive, drain_and_refresh
-from postflow.jobs.serving import IncrementalServing
+from postflow.jobs.serving import IncrementalServing, load_documents
 from postflow.operators.decoding import decode
 from postflow.operators.offsets import end_offsets
 from postflow.plans.database import new_table_name, work_database
@@ -47,8 +47,8 @@ def ingest_to_both_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_archive_drain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the topic into a raw archive, and list each stored record with its checksum."""
-    folder = work_folder(spark, "raw-archive")
-    archive.drain_records(Inputs(spark, data_dir).topic(), f"{folder}/records", f"{folder}/progress")
+    topic, folder = Inputs(spark, data_dir).topic(), work_folder(spark, "raw-archive")
+    archive.drain_records(topic, f"{folder}/records", f"{folder}/progress")
     return archive.record_inventory(archive.archived_records(spark, f"{folder}/records"))
 
 
@@ -66,6 +66,14 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.compact_archive(raw_events, work_folder(spark, "compacted"))
 
 
+def legacy_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the serving table from the documents with the follower numbers of older loads."""
+    documents, folder = Inputs(spark, data_dir).documents(), work_folder(spark, "legacy-load")
+    serving = ParquetTable(spark, f"{folder}/serving", SERVING_SCHEMA)
+    load_documents(documents, serving, f"{folder}/unusable", follower_rule="legacy")
+    return serving.read()
+
+
 def stream_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic, decoded and cleaned, into a relational live table."""
     folder, database = work_folder(spark, "live-load"), work_database(spark)

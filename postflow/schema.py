@@ -48,6 +48,9 @@ CLEANED_COLUMNS = (*SERVING_COLUMNS, "poster_name")
 RECORD_KEY = ("src_partition", "src_offset")
 ENVELOPE = ("ingested_at", *RECORD_KEY)
 
+# The source table has no key, so only all of its columns together give a repeatable order.
+SOURCE_ORDER = tuple(dict.fromkeys(("index", "unique_id", *EVENT_FIELDS)))
+
 EVENT_SCHEMA = ddl(EVENT_TYPES)
 SERVING_SCHEMA = ddl(SERVING_TYPES)
 CLEANED_SCHEMA = f"{SERVING_SCHEMA}, poster_name string"

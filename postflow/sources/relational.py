@@ -22,7 +22,7 @@ class Database:
     def embedded(cls, folder: str) -> "Database":
         """A Derby database in a local folder, which only the current process can use."""
         # Derby keeps Spark's strings as CLOBs, which it cannot compare.
-        return cls(f"jdbc:derby:{folder};create=true", {"pushDownPredicate": "false"}, 4)
+        return cls(f"jdbc:derby:{folder};create=true", {"pushDownPredicate": "false"}, 8)
 
     def quote(self, column: str) -> str:
         """A column's name as this database's SQL needs it."""

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from postflow import filesystem
 from postflow.operators.offsets import end_offsets, offset_of_partition
-from postflow.operators.spreading import spread_if_small
 from postflow.operators.stretches import Stretches, running_sum
 from postflow.schema import RECORD_SCHEMA
+from postflow.sources.messages import MAX_BYTES_PER_BATCH, read_messages, stream_messages
 from postflow.sources.tables import empty_frame
 
 # Where a new subscription starts. A mapping gives the first offset to deliver for each partition;
@@ -49,12 +49,12 @@ class ParquetTopic:
     path: str
     name: str = "posts"
     partitions: int = 3
-    max_bytes_per_batch: int = 256 << 30
+    max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 
     def read(self) -> DataFrame:
         if not filesystem.exists(self.spark, self.path):
             return empty_frame(self.spark, RECORD_SCHEMA)
-        return self.spark.read.schema(RECORD_SCHEMA).parquet(self.path)
+        return read_messages(self.spark, self.path, RECORD_SCHEMA)
 
     def subscribe(self, start: Start = "earliest", progress: str | None = None) -> DataFrame:
         def first_offsets() -> dict[int, int]:
@@ -65,7 +65,7 @@ class ParquetTopic:
         # A file stream remembers files, not offsets, so the first position is kept beside it.
         saved = progress and f"{progress}/first-offsets.json"
         first = filesystem.remember(self.spark, saved, first_offsets) if saved else first_offsets()
-        records = stream_parquet(self.spark, self.path, RECORD_SCHEMA, self.max_bytes_per_batch)
+        records = stream_messages(self.spark, self.path, RECORD_SCHEMA, self.max_bytes_per_batch)
         if not first:
             return records
         offset = F.col("src_offset")
@@ -163,16 +163,3 @@ class KafkaTopic:
             F.col("payload").cast("binary").alias("value"),
             F.array(clock).alias("headers"),
         )
-
-
-def stream_parquet(
-    spark: SparkSession, path: str, schema: str, max_bytes_per_batch: int = 256 << 30
-) -> DataFrame:
-    """A Parquet file or folder as a stream. A backlog is worked off in batches of bounded size."""
-    # A file stream refuses the path of a single file, but accepts a pattern that matches it.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_batch)
-    stream = reader.parquet(f"{parent}{slash}{{{name}}}")
-    if not filesystem.exists(spark, path):
-        return stream
-    return spread_if_small(stream, size_of=spark.read.schema(schema).parquet(path))

@@ -2,11 +2,11 @@
 
 Without an ``interval``, a run takes what is pending and ends. With one, such as ``"30 seconds"``,
 it goes on until it is stopped. Either way, the folder ``progress`` records how far it has come.
+A stream that keeps state is given the ``settings`` for it; see :mod:`postflow.streaming.state`.
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +15,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from postflow import filesystem
 from postflow.operators.decoding import decode, is_usable, message_status
 from postflow.schema import ENVELOPE, ENVELOPE_SCHEMA, EVENT_FIELDS
+from postflow.session import temporary_settings
 from postflow.sources.tables import ParquetTable
 from postflow.workspace import cached
 
 UNUSABLE_RECORD_SCHEMA = f"{ENVELOPE_SCHEMA}, status string, payload binary"
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 # Takes a batch and its label. A retried batch has the same label; no other batch ever has.
 BatchWriter = Callable[[DataFrame, str], object]
 
@@ -37,13 +31,14 @@ def deliver(
     progress: str,
     interval: str | None = None,
     output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Hand each batch of a stream to ``write``, at least once."""
     # Batch numbers start again in a new progress folder, so they alone cannot tell a retry.
     saved_name = f"{progress}/stream-name.json"
     name = filesystem.remember(stream.sparkSession, saved_name, lambda: uuid.uuid4().hex[:12])
-    writer = stream.writeStream.outputMode(output_mode)
-    _run(writer.foreachBatch(lambda batch, n: write(batch, f"{name}_{n}")), progress, interval)
+    writer = stream.writeStream.foreachBatch(lambda batch, n: write(batch, f"{name}_{n}"))
+    _run(writer.outputMode(output_mode), stream.sparkSession, progress, interval, settings)
 
 
 def deliver_to_files(
@@ -52,10 +47,11 @@ def deliver_to_files(
     progress: str,
     interval: str | None = None,
     partition_by: Sequence[str] = (),
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Append a stream to a Parquet folder. Spark's readers see each row exactly once."""
     writer = stream.writeStream.format("parquet").option("path", path)
-    _run(writer.partitionBy(*partition_by), progress, interval)
+    _run(writer.partitionBy(*partition_by), stream.sparkSession, progress, interval, settings)
 
 
 def deliver_usable(
@@ -91,22 +87,17 @@ def unusable_records(spark: SparkSession, quarantine: str) -> ParquetTable:
     return ParquetTable(spark, quarantine, UNUSABLE_RECORD_SCHEMA)
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give streams started in the block RocksDB for their state, unless the session has chosen."""
-    unset = {key: value for key, value in _STATE_ON_DISK.items() if not spark.conf.get(key, None)}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
-def _run(writer: DataStreamWriter, progress: str, interval: str | None) -> None:
+def _run(
+    writer: DataStreamWriter,
+    spark: SparkSession,
+    progress: str,
+    interval: str | None,
+    settings: Mapping[str, str] | None,
+) -> None:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = writer.trigger(**trigger).option("checkpointLocation", f"{progress}/checkpoint").start()
+    # A stream copies the session's settings when it starts.
+    with temporary_settings(spark, settings or {}):
+        query = writer.trigger(**trigger).start(checkpointLocation=f"{progress}/checkpoint")
     try:
         query.awaitTermination()
     finally:

@@ -1,13 +1,12 @@
 """Live figures on the traffic itself: the health of ingest and the daily reach."""
 
-from datetime import timedelta
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.fields import distinct_sketch
-from postflow.functions.periods import slot_number, slot_start, utc_date
+from postflow.functions.periods import hour_start, utc_date
 from postflow.operators.decoding import validate
 from postflow.sources.tables import UpsertTable
 from postflow.streaming.view import AggregateView
@@ -29,13 +28,12 @@ class IngestHealth(AggregateView):
         self.table = UpsertTable(spark, f"{folder}/hours", schema, ["window_start"])
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
-        hour = timedelta(hours=1)
         reason, n_requests = F.col("reason"), F.col("n_requests")
         rejected = n_requests - F.col("n_accepted")
         allowed, out_of = self._tolerance.as_integer_ratio()
         return (
             validate(stream, "body")
-            .groupBy(slot_start(slot_number("received_at", hour), hour).alias("window_start"))
+            .groupBy(hour_start("received_at").alias("window_start"))
             .agg(
                 F.count("*").alias("n_requests"),
                 F.count_if(reason.isNull()).alias("n_accepted"),

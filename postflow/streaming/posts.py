@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.fields import fingerprint
 from postflow.functions.periods import period_start
+from postflow.operators.joins import look_up
 from postflow.schema import (
     CLEANED_COLUMNS,
     CLEANED_SCHEMA,
@@ -15,8 +16,10 @@ from postflow.schema import (
     SERVING_SCHEMA,
 )
 from postflow.sources.tables import SummaryTable, UpsertTable
-from postflow.streaming.delivery import deliver_to_files, state_on_disk
+from postflow.streaming.delivery import deliver_to_files
+from postflow.streaming.state import large_state
 from postflow.streaming.view import IncrementalView, LiveView
+from postflow.workspace import cached
 
 
 class LatestPosts(IncrementalView):
@@ -64,8 +67,8 @@ class ResendFilter(LiveView):
             .dropDuplicates(["content"])
             .select(*CLEANED_COLUMNS)
         )
-        with state_on_disk(self.spark):
-            deliver_to_files(passed, f"{self.folder}/events", self.progress, interval)
+        path = f"{self.folder}/events"
+        deliver_to_files(passed, path, self.progress, interval, settings=large_state(self.spark))
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(CLEANED_SCHEMA).parquet(f"{self.folder}/events")
@@ -94,13 +97,9 @@ class CategoryTotals(IncrementalView):
 
     def store(self, batch: DataFrame, label: str) -> None:
         known = self._posts.read().select("unique_id", F.col("place").alias("former_place"))
-        newer = (
-            batch.groupBy("unique_id")
-            .agg(F.max("place").alias("place"))
-            .join(known, "unique_id", "left")
-            .where(F.isnull("former_place") | (F.col("place") > F.col("former_place")))
-        )
-        moves = self._posts.append(newer, label)
+        is_newer = F.isnull("former_place") | (F.col("place") > F.col("former_place"))
+        with cached(batch.groupBy("unique_id").agg(F.max("place").alias("place"))) as latest:
+            moves = self._posts.append(look_up(latest, known, "unique_id").where(is_newer), label)
         steps = moves.selectExpr("stack(2, place, 1, former_place, -1) AS (place, n_posts)")
         self._totals.add(steps.where(F.isnotnull("place")).select("place.*", "n_posts"), label)
 

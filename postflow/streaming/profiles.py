@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from postflow.analytics.profiles import popularity_measures, popularity_order
 from postflow.functions.fields import latest_known
+from postflow.operators.joins import look_up
 from postflow.operators.ranking import top_k
 from postflow.schema import ENVELOPE, ENVELOPE_SCHEMA
 from postflow.sources.tables import ParquetTable, SummaryTable, UpsertTable
-from postflow.streaming.delivery import deliver_to_files, state_on_disk
+from postflow.streaming.delivery import deliver_to_files
+from postflow.streaming.state import large_state
 from postflow.streaming.view import IncrementalView, LiveView
+from postflow.workspace import cached
 
 HOUR = timedelta(hours=1)
 
@@ -78,8 +81,8 @@ class ClosedProfileWindows(LiveView):
     def follow(self, stream: DataFrame, interval: str | None = None) -> None:
         events = _profile_events(stream).withWatermark("ingested_at", _seconds(self._allowance))
         windows = windowed_popularity(events, self._length)
-        with state_on_disk(self.spark):
-            deliver_to_files(windows, self._path, self.progress, interval)
+        settings = large_state(self.spark)
+        deliver_to_files(windows, self._path, self.progress, interval, settings=settings)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(POPULARITY_SCHEMA).parquet(self._path)
@@ -172,7 +175,8 @@ class ProfileGains(IncrementalView):
             F.max("ingested_at").alias("last_seen"),
             latest_known("follower_count").alias("latest"),
         )
-        self._profiles.append(seen.join(archived, "poster_name", "left"), label)
+        with cached(seen):
+            self._profiles.append(look_up(seen, archived, "poster_name"), label)
 
     def read(self) -> DataFrame:
         followers = F.col("latest.follower_count")

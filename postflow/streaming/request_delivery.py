@@ -14,6 +14,9 @@ from postflow.sources.tables import ParquetTable, UpsertTable
 from postflow.streaming.view import IncrementalView
 from postflow.workspace import cached
 
+# How long after a request its record may still appear on the topic.
+PATIENCE = timedelta(minutes=5)
+
 
 def sightings(requests: DataFrame, records: DataFrame) -> DataFrame:
     """Valid requests and usable records as one stream, for :class:`RequestDelivery` to follow."""
@@ -30,7 +33,7 @@ def sightings(requests: DataFrame, records: DataFrame) -> DataFrame:
     return asked.unionByName(published, allowMissingColumns=True)
 
 
-def match_requests(seen: DataFrame, patience: timedelta) -> DataFrame:
+def match_requests(seen: DataFrame, patience: timedelta = PATIENCE) -> DataFrame:
     """For each request among the sightings, the records of its post up to ``patience`` later.
 
     A join would pair every request for a much re-sent post with every record near it. Instead, each
@@ -66,9 +69,7 @@ class RequestDelivery(IncrementalView):
     a stream-stream join with its watermarks would not allow.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, patience: timedelta = timedelta(minutes=5)
-    ):
+    def __init__(self, spark: SparkSession, folder: str, patience: timedelta = PATIENCE):
         super().__init__(spark, folder)
         self._patience = patience
         seen = "unique_id string, seen_at timestamp, is_request boolean, id bigint, slot bigint"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postflow.sources.tables import ParquetTable, UpsertTable
 from postflow.streaming.delivery import deliver
+from postflow.streaming.state import small_state
 
 
 class LiveView(ABC):
@@ -66,7 +67,8 @@ class AggregateView(LiveView):
         """The aggregation, with the columns of ``table``."""
 
     def follow(self, stream: DataFrame, interval: str | None = None) -> None:
-        deliver(self.aggregate(stream), self._store, self.progress, interval, "update")
+        changes, settings = self.aggregate(stream), small_state(self.spark)
+        deliver(changes, self._store, self.progress, interval, "update", settings)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -31,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder."""
-    return OwnFolders(spark, f"{shared_folder(spark)}/postflow").new(purpose)
+    return _work_folders(spark).new(purpose)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -43,6 +43,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _write_and_read(rows, work_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def stored_copy(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """:func:`materialize` for the writes within the block; the copy is removed afterwards."""
+    folders = _work_folders(rows.sparkSession)
+    path = folders.new(purpose)
+    try:
+        yield _write_and_read(rows, path)
+    finally:
+        folders.release(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the writes within the block. A lost part is computed again."""
@@ -91,6 +102,10 @@ def materialize_counted(rows: DataFrame, purpose: str, **measures: Column) -> St
     return IterationState(rows.sparkSession, purpose).advance(rows, **measures)
 
 
+def _work_folders(spark: SparkSession) -> OwnFolders:
+    return OwnFolders(spark, f"{shared_folder(spark)}/postflow")
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

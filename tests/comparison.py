@@ -1,21 +1,21 @@
-"""Comparing Spark's results with DuckDB's."""
+"""Reading Spark's results, and comparing them with DuckDB's."""
 
+import math
 import os
+from collections.abc import Iterable
 from datetime import UTC, datetime
 
 import duckdb
 import pyarrow as pa
-import pytest
 from pyspark.sql import DataFrame
 
 from postflow.plans.definitions import with_shared_relations
-
-TABLES = ("post_events", "post_log", "post_requests", "archive_objects", "source_posts")
+from tests.samples import SCHEMAS
 
 
 def run_in_duckdb(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in SCHEMAS:
             path = f"{data_dir}/{table}.parquet"
             files = f"{path}/*.parquet" if os.path.isdir(path) else path
             connection.read_parquet(files).create_view(table)
@@ -28,26 +28,44 @@ def query(data_dir: str, text: str) -> list[tuple]:
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    """Rows as tuples in a fixed order, with timestamps in UTC."""
+    """Rows as tuples in ascending order, with timestamps in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     columns = [[_plain(value) for value in column.to_pylist()] for column in table.columns]
     return in_order(zip(*columns))
 
 
-def in_order(rows) -> list[tuple]:
-    return sorted(rows, key=lambda row: repr([v for v in row if not isinstance(v, float)]))
+def values_of(result: DataFrame, column: str) -> list:
+    return [value for (value,) in rows_of(result.select(column))]
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Nulls come last."""
+    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
+
 
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
 
-def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
-    for got, wanted in zip(in_order(actual), in_order(expected)):
-        assert got == tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted)
-    assert len(actual) == len(expected)
 
+def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
+    actual, expected = in_order(actual), in_order(expected)
+    for got, wanted in zip(actual, expected):
+        assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+
+def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> int:
+    """Compare columns, types and rows, and return the number of rows."""
     actual, expected = result.toArrow(), run_in_duckdb(data_dir, statement)
-    assert _columns(actual) == _columns(expected)
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_same_rows(rows_of(actual), rows_of(expected))
+    return actual.num_rows
+
+
+def _same(got, wanted) -> bool:
+    if isinstance(got, float) and isinstance(wanted, float):
+        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
+    return got == wanted
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
