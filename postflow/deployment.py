@@ -11,7 +11,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from postflow.analytics.adhoc import run_sql
-from postflow.jobs import archive, daily, ingest, serving
+from postflow.jobs import archive, ingest, serving
+from postflow.jobs.daily import EventArchive, drain_and_refresh
 from postflow.operators import positions
 from postflow.operators.events import current_posts, live_events
 from postflow.schema import EVENT_SCHEMA, REQUEST_SCHEMA, SERVING_SCHEMA, SOURCE_ORDER
@@ -92,7 +93,7 @@ class Deployment:
     def daily(self) -> None:
         """Drain the topic into the event archive, then rebuild the serving table from it."""
         stores = self.topic(), self.event_archive(), self.serving_table()
-        daily.drain_and_refresh(*stores, *self._folders_of("daily"), self._follower_rule)
+        drain_and_refresh(*stores, *self._folders_of("daily"), self._follower_rule)
 
     def follow(self, view: str, interval: str | None = None) -> None:
         """Bring a live result up to date with the topic."""
@@ -131,9 +132,9 @@ class Deployment:
         split_by = self._get("source.split_by", database.quote("index"))
         return RelationalTable(self._spark, database, self._get("source.table"), split_by).read()
 
-    def event_archive(self) -> daily.EventArchive:
+    def event_archive(self) -> EventArchive:
         """The archive of decoded events in ``folders.events``."""
-        return daily.EventArchive(self._spark, self._get("folders.events"))
+        return EventArchive(self._spark, self._get("folders.events"))
 
     def serving_table(self) -> Table:
         """The table of the section ``serving``."""

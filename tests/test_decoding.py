@@ -36,7 +36,7 @@ MALFORMED = [
     body().replace(": 7", ": 07"),
     body().replace(": 7", ": NaN"),
     body()[:-1] + ', "title": "again"}',
-    body()[:-1] + r', "title": "again"}',
+    body()[:-1] + r', "\u0074itle": "again"}',
     body()[:-1] + ', "extra": [{"a": 1, "a": 1}]}',
     "/* note */" + body(),
 ]
@@ -53,7 +53,7 @@ CONVERSIONS = [
     ('""', "", None),
     ('"{}"', "{}", None),
     ('"٣"', "٣", None),
-    (r'"🌿 é\/"', "🌿 é/", None),
+    (r'"\ud83c\udf3f \u00e9\/"', "🌿 é/", None),
     (r'"cut \ud83c"', "cut ?", None),
     ("532", "532", 532),
     ("-7.90", "-7.90", -7),
