@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.fields import fingerprint
@@ -23,19 +23,29 @@ MAX_PREVIEW_ROWS = 10_000
 
 
 def preview(raw_events: DataFrame, n_rows: int = 500) -> DataFrame:
-    """The serving rows of the posts with the least ids, numbered from 1.
-
-    The ids are chosen first, so the text of all other posts is never shuffled.
-    """
-    if n_rows > MAX_PREVIEW_ROWS:
-        raise ValueError(f"a preview holds at most {MAX_PREVIEW_ROWS} rows")
-    ids = raw_events.select("unique_id").distinct().orderBy("unique_id").limit(n_rows)
+    """The serving rows of the posts with the least ids, numbered from 1."""
+    if not 0 < n_rows <= MAX_PREVIEW_ROWS:
+        raise ValueError(f"a preview holds from 1 to {MAX_PREVIEW_ROWS} rows")
+    first_events = raw_events.where(_among_least_ids(raw_events, n_rows))
+    ids = first_events.select("unique_id").distinct().orderBy("unique_id").limit(n_rows)
     in_order = ids.agg(F.sort_array(F.collect_list("unique_id")).alias("ids"))
     chosen = in_order.select(F.posexplode("ids").alias("position", "unique_id"))
-    posts = current_posts(raw_events.join(F.broadcast(chosen), "unique_id"))
+    posts = current_posts(first_events).join(F.broadcast(chosen), "unique_id")
     return posts.select((F.col("position") + 1).alias("position"), *SERVING_COLUMNS)
 
 
+def _among_least_ids(events: DataFrame, n_ids: int) -> Column:
+    """A filter that keeps the ``n_ids`` least ids and few others, and lets a scan skip most files.
+
+    The least ids of different hash buckets are different, so the n-th of them is no less than the
+    n-th of all. Finding it shuffles a row per bucket and task, not a row per post.
+    """
+    bucket = F.pmod(F.xxhash64("unique_id"), 4 * n_ids)
+    minima = events.groupBy(bucket).agg(F.min("unique_id").alias("id"))
+    least = minima.orderBy("id").head(n_ids)
+    return F.col("unique_id") <= least[-1].id if len(least) == n_ids else F.lit(True)
+
+
 def versions(events: DataFrame) -> DataFrame:
     """Each post's edit history. An event that changes a versioned field opens the next version."""
     return Stretches.find(events, "unique_id", event_order()).apart(events, _versions)

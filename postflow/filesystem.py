@@ -27,6 +27,12 @@ def file_size(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else 0
 
 
+def folder_size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files below ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern."""
     file_system, location = _locate(spark, pattern)

@@ -38,14 +38,15 @@ class Salting:
     ):
         self._on = list(on)
         self._spread_by = list(spread_by)
-        is_small = n_facts is not None and n_facts <= hot_key_rows(facts.sparkSession)
-        self._hot_keys = [] if is_small else _find_hot_keys(facts, on)
+        self._n_tasks = shuffle_partitions(facts.sparkSession)
+        if n_facts is not None:
+            self._n_tasks = min(self._n_tasks, n_facts // hot_key_rows(facts.sparkSession) + 1)
+        self._hot_keys = _find_hot_keys(facts, on) if self._n_tasks > 1 else []
 
     def partitioned(self, facts: DataFrame) -> DataFrame:
         """The facts as :meth:`join` needs them. Cached, they are not shuffled or sorted again."""
         keys = [*self._on, _SALT] if self._hot_keys else self._on
-        n_tasks = shuffle_partitions(facts.sparkSession)
-        return self._divided(facts).repartition(n_tasks, *keys).sortWithinPartitions(*keys)
+        return self._divided(facts).repartition(self._n_tasks, *keys).sortWithinPartitions(*keys)
 
     def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """The same rows as ``facts.join(lookup, on, how)``."""

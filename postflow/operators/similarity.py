@@ -31,14 +31,13 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     counted = _with_owner_counts(members)
     owners = _owners_by_set(counted, min_size)
     sets = owners.rows.where("owner = set_id")
-
-    rare = counted.rows.where(F.col("n_owners").between(2, RARE_ITEM))
-    by_item = rare.join(sets, "owner").select("owner", "size", F.xxhash64("item").alias("bucket"))
-    by_band = minhash.Banding.choose(owners.count, threshold).buckets(sets, "owner", "size")
-    buckets = materialize_counted(by_item.unionByName(by_band), "buckets")
+    buckets = _buckets(counted.rows, sets, minhash.Banding.choose(owners.count, threshold))
+    most_shared = F.least("reach_a", "reach_b")
+    can_suffice = _at_least(most_shared, F.expr("size_a + size_b") - most_shared, threshold)
     candidates = (
-        _meetings(buckets, counted, threshold)
-        .where(F.expr("(size_a, a) < (size_b, b)") & _at_least("size_a", "size_b", threshold))
+        _meetings(buckets.where(_at_least("reach", "size", threshold)), counted, threshold)
+        .where(F.expr("(size_a, a) < (size_b, b)") & can_suffice)
+        .select("a", "b", "size_a", "size_b")
         .distinct()
         .join(sets.selectExpr("owner AS a", "sketch AS sketch_a"), "a")
         .join(sets.selectExpr("owner AS b", "sketch AS sketch_b"), "b")
@@ -67,6 +66,7 @@ def _owners_by_set(members: Step, min_size: int) -> Step:
         .groupBy("owner")
         .agg(
             F.count("*").alias("size"),
+            F.count_if("popular").alias("n_popular"),
             F.expr("array(bit_xor(code), bit_xor(xxhash64(1, item)))").alias("digest"),
             minhash.signature("code", in_bands="popular").alias("signature"),
         )
@@ -78,12 +78,23 @@ def _owners_by_set(members: Step, min_size: int) -> Step:
     return materialize_counted(owners.withColumn("sketch", minhash.sketch("signature")), "sets")
 
 
-def _meetings(buckets: Step, members: Step, threshold: float) -> DataFrame:
-    """The sets ``a`` and ``b`` that meet in a bucket, with their sizes."""
-    n_sets = buckets.rows.groupBy("bucket").count().where("count > 1")
+def _buckets(members: DataFrame, sets: DataFrame, banding: minhash.Banding) -> DataFrame:
+    """Each set's buckets, with its ``reach``: the most items it can share with a set found there.
+
+    The bands only have to find sets without a rare item in common, so there the reach is less.
+    """
+    rare = members.where(F.col("n_owners").between(2, RARE_ITEM)).join(sets, "owner")
+    by_item = rare.selectExpr("owner", "size", "size AS reach", "xxhash64(item) AS bucket")
+    return by_item.unionByName(banding.buckets(sets, "owner", "size", "n_popular AS reach"))
+
+
+def _meetings(buckets: DataFrame, members: Step, threshold: float) -> DataFrame:
+    """The sets ``a`` and ``b`` that meet in a bucket, with their sizes and reaches."""
+    stored = materialize_counted(buckets, "buckets")
+    n_sets = stored.rows.groupBy("bucket").count().where("count > 1")
     is_crowded = F.col("count") > SMALL_BUCKET
     shared = materialize_counted(
-        salted_join(buckets.rows, n_sets, ["bucket"], ["owner"], n_facts=buckets.count),
+        salted_join(stored.rows, n_sets, ["bucket"], ["owner"], n_facts=stored.count),
         "shared-buckets",
         n_crowded=F.count_if(is_crowded),
     )
@@ -149,7 +160,8 @@ def _for_all_owners(similar: DataFrame, owners: DataFrame) -> DataFrame:
 
 
 def _side(sets: DataFrame, name: str, *columns: str) -> DataFrame:
-    return sets.selectExpr(*columns, f"size AS size_{name}", f"owner AS {name}")
+    own = (f"owner AS {name}", f"size AS size_{name}", f"reach AS reach_{name}")
+    return sets.selectExpr(*columns, *own)
 
 
 def _at_least(part: Column | str, whole: Column | str, share: float) -> Column:

@@ -46,7 +46,7 @@ def stale_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's records and bytes per hour and partition, to size it and to spot imbalance."""
-    return transport.throughput(Inputs(spark, data_dir).topic().read())
+    return transport.throughput(Inputs(spark, data_dir).records())
 
 
 def request_publish_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,13 +59,13 @@ def request_publish_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition, how far the archive is behind the topic."""
     inputs = Inputs(spark, data_dir)
-    return transport.archive_lag(inputs.raw_events(), inputs.topic().read())
+    return transport.archive_lag(inputs.raw_events(), inputs.records())
 
 
 def archive_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of offsets that the archive missed, and how much of each the topic still holds."""
     inputs = Inputs(spark, data_dir)
-    return transport.offset_gaps(inputs.raw_events(), inputs.topic().read())
+    return transport.offset_gaps(inputs.raw_events(), inputs.records())
 
 
 def event_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:

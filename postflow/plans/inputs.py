@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postflow.operators.cleaning import clean
 from postflow.operators.events import current_posts, live_events
-from postflow.schema import DOCUMENT_SCHEMA, EVENT_SCHEMA, RAW_EVENT_SCHEMA, REQUEST_SCHEMA
+from postflow.schema import (
+    DOCUMENT_SCHEMA,
+    EVENT_SCHEMA,
+    RAW_EVENT_SCHEMA,
+    RECORD_SCHEMA,
+    REQUEST_SCHEMA,
+)
 from postflow.sources.messages import read_messages, stream_messages
 from postflow.sources.topics import ParquetTopic
 
@@ -34,6 +40,10 @@ class Inputs:
         """``post_log``: what the topic retains."""
         return ParquetTopic(self.spark, self._path("post_log"))
 
+    def records(self) -> DataFrame:
+        """The topic's records, for reports that do not parse them."""
+        return self._read("post_log", RECORD_SCHEMA)
+
     def live_events(self) -> DataFrame:
         """The topic's usable records, decoded and cleaned."""
         return live_events(self.topic().read())

@@ -9,6 +9,7 @@ compaction takes effect in one step. A table has one writer at a time and any nu
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from postflow.operators.ranking import latest_per_key
 
 # Compaction merges this many folders into one, then this many of those into one, and so on.
 COMPACTION_FAN_IN = 16
+# Merging appended folders only saves files, so it is not done beyond this size.
+MAX_APPENDED_BYTES_TO_MERGE = 64 << 30
 
 _FOLDER_NAME = r"batch-(\d+)-(\d+)-(\w*)-\w+"
 
@@ -57,6 +60,8 @@ class _Folder:
 class ParquetTable:
     """A table that is appended to, or replaced as a whole."""
 
+    _MERGING_DROPS_ROWS = False
+
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -99,9 +104,9 @@ class ParquetTable:
         while n_writes and n_writes % (span * COMPACTION_FAN_IN) == 0:
             span *= COMPACTION_FAN_IN
         due = [folder for folder in current if folder.first >= n_writes - span]
-        if len(due) > 1:
+        if len(due) > 1 and self._worth_merging(due):
             self._release_hidden()
-            self._write(self._combine(due), due[0].first, due[-1].last)
+            self._write(self._combine(due).hint("rebalance"), due[0].first, due[-1].last)
 
     def hidden_paths(self) -> list[str]:
         """The folders that new readers no longer use, for a retention job to clear."""
@@ -109,6 +114,10 @@ class ParquetTable:
         current = _widest(committed)
         return [folder.path for folder in committed if folder not in current]
 
+    def _worth_merging(self, folders: Sequence[_Folder]) -> bool:
+        sizes = accumulate(filesystem.folder_size(self.spark, folder.path) for folder in folders)
+        return self._MERGING_DROPS_ROWS or all(n <= MAX_APPENDED_BYTES_TO_MERGE for n in sizes)
+
     def _combine(self, folders: Sequence[_Folder]) -> DataFrame:
         """The rows that consecutive folders, oldest first, amount to."""
         return self._scan(folders)
@@ -147,6 +156,8 @@ class UpsertTable(ParquetTable):
     not what the table holds; readers and compaction drop the replaced rows.
     """
 
+    _MERGING_DROPS_ROWS = True
+
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
@@ -170,6 +181,8 @@ class SummaryTable(ParquetTable):
     a streaming aggregation it needs no state, so events may be late by any amount.
     """
 
+    _MERGING_DROPS_ROWS = True
+
     def __init__(
         self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]
     ):

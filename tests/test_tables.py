@@ -80,6 +80,16 @@ def test_compaction_keeps_the_rows_in_fewer_folders(
     side_by_side(check)
 
 
+def test_large_appended_folders_are_not_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACTION_FAN_IN", 2)
+    monkeypatch.setattr(tables, "MAX_APPENDED_BYTES_TO_MERGE", 100)
+    table = ParquetTable(spark, str(tmp_path), "id bigint")
+    for _ in range(2):
+        table.append(spark.range(3))
+        table.compact()
+    assert (table.read().count(), table.hidden_paths()) == (6, [])
+
+
 def test_a_relational_table_returns_every_row_over_its_connections(spark, odd_rows):
     embedded = database.work_database(spark)
     table = RelationalTable(spark, embedded, "posts", embedded.quote("index"))
