@@ -40,15 +40,7 @@ def object_members(column: str) -> Column:
 
 def json_type(column: str) -> Column:
     """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``, for a VARIANT."""
-    return F.expr(f"""
-        CASE substring_index(schema_of_variant(`{column}`), '<', 1)
-            WHEN 'STRING' THEN 'string'
-            WHEN 'BOOLEAN' THEN 'boolean'
-            WHEN 'VOID' THEN 'null'
-            WHEN 'ARRAY' THEN 'array'
-            WHEN 'OBJECT' THEN 'object'
-            ELSE 'number'
-        END""")
+    return F.expr(_json_type(f"`{column}`"))
 
 
 def plain_object(column: str, types: Mapping[str, str]) -> Column:
@@ -92,18 +84,40 @@ def _members(text: str) -> str:
         END)[0]"""
 
 
+def _json_type(value: str) -> str:
+    return f"""
+        CASE substring_index(schema_of_variant({value}), '<', 1)
+            WHEN 'STRING' THEN 'string'
+            WHEN 'BOOLEAN' THEN 'boolean'
+            WHEN 'VOID' THEN 'null'
+            WHEN 'ARRAY' THEN 'array'
+            WHEN 'OBJECT' THEN 'object'
+            ELSE 'number'
+        END"""
+
+
 def _rewritten(text: str, types: Mapping[str, str]) -> str:
     """The object with every value converted for its field and written as a string or null."""
-    integer_fields = ", ".join(f"'{name}'" for name, kind in types.items() if kind == "bigint")
     # A VARIANT normalises numbers (1.50 becomes 1.5, 1e18 a double). Quoted, they stay as written.
     quoted = f"""regexp_replace({text}, r'{_NEXT_NUMBER}', '$1"$2"')"""
-    as_written = f"try_cast(try_parse_json({quoted}) AS map<string, string>)"
-    return rf"""
-        to_json(map_zip_with({_members(text)}, {as_written}, (name, typed, written) -> CASE
-            WHEN contains(schema_of_variant(typed), '<') THEN NULL
-            WHEN NOT array_contains(array({integer_fields}), name) THEN written
-            WHEN schema_of_variant(typed) = 'STRING' THEN regexp_substr(written, r'^[+-]?[0-9]+\z')
-            WHEN schema_of_variant(typed) = 'DOUBLE' AND try_cast(typed AS bigint) != 0
-                THEN string(try_cast(try_cast(written AS decimal(38, 19)) AS bigint))
-            ELSE string(try_cast(typed AS bigint))
+    as_written = f"try_cast(try_parse_json({quoted}) AS map<string, string>)[name]"
+    as_string = f"""
+        CASE {_json_type("value")}
+            WHEN 'string' THEN string(value)
+            WHEN 'boolean' THEN string(value)
+            WHEN 'number' THEN {as_written}
+        END"""
+    as_integer = rf"""
+        CASE
+            WHEN schema_of_variant(value) = 'STRING'
+                THEN regexp_substr(string(value), r'^[+-]?[0-9]+\z')
+            WHEN schema_of_variant(value) = 'DOUBLE' AND try_cast(value AS bigint) != 0
+                THEN string(try_cast(try_cast({as_written} AS decimal(38, 19)) AS bigint))
+            ELSE string(try_cast(value AS bigint))
+        END"""
+    type_by_name = ", ".join(f"'{name}', '{data_type}'" for name, data_type in types.items())
+    return f"""
+        to_json(transform_values({_members(text)}, (name, value) -> CASE map({type_by_name})[name]
+            WHEN 'string' THEN {as_string}
+            WHEN 'bigint' THEN {as_integer}
         END))"""

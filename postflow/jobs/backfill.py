@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from postflow import filesystem
 from postflow.functions.periods import midnight, period_start
 from postflow.operators.cleaning import clean
+from postflow.operators.events import each_event_once_by_time
 from postflow.schema import CLEANED_COLUMNS, CLEANED_SCHEMA, ENVELOPE, ENVELOPE_SCHEMA
 from postflow.sources.tables import empty_frame
 
@@ -66,8 +67,8 @@ class CleanedHistory:
             "version": F.lit(version),
             "run_id": F.lit(run_id),
         }
-        events = clean(raw_events, self._follower_rule).select(*CLEANED_COLUMNS, *ENVELOPE)
-        writer = events.distinct().withColumns(stamps).write.mode("append")
+        events = clean(each_event_once_by_time(raw_events), self._follower_rule)
+        writer = events.select(*CLEANED_COLUMNS, *ENVELOPE).withColumns(stamps).write.mode("append")
         writer.partitionBy("ingest_month", "version").parquet(self._path)
 
         versions = {m: v for m, v in self._versions().items() if m not in even_if_empty}

@@ -1,11 +1,12 @@
-"""The three views of the data that reports start from."""
+"""The views of the data that reports start from."""
 
 from pyspark.sql import DataFrame
 
 from postflow.operators.cleaning import clean
 from postflow.operators.decoding import usable_events
+from postflow.operators.joins import has_hot_key
 from postflow.operators.ranking import latest_per_key
-from postflow.schema import RECORD_KEY
+from postflow.schema import ENVELOPE, RECORD_KEY
 
 
 def current_posts(raw_events: DataFrame, follower_rule: str = "exact") -> DataFrame:
@@ -22,6 +23,17 @@ def each_event_once(events: DataFrame, *columns: str) -> DataFrame:
     return events.select(*RECORD_KEY, *columns).distinct()
 
 
+def each_event_once_by_time(events: DataFrame) -> DataFrame:
+    """Each whole event once, with one span of time in each task, ready to be written by period.
+
+    The one shuffle by range also brings copies together. Only a record with very many copies is
+    left out of it, and is reduced before its own shuffle instead.
+    """
+    flooded = has_hot_key(events, RECORD_KEY)
+    in_ranges = events.where(~flooded).repartitionByRange(*ENVELOPE).distinct()
+    return in_ranges.union(events.where(flooded).distinct())
+
+
 def live_events(records: DataFrame, follower_rule: str = "exact") -> DataFrame:
     """The usable records of a topic, decoded and cleaned, with their envelope."""
     return clean(usable_events(records), follower_rule)

@@ -95,6 +95,12 @@ def look_up(changes: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return changes.join(stored, key, "left")
 
 
+def has_hot_key(rows: DataFrame, on: Sequence[str]) -> Column:
+    """A condition that picks out the rows of hot keys, for steps that treat them separately."""
+    hashes = [entry["_hot_key"] for entry in _find_hot_keys(rows, on)]
+    return F.xxhash64(*on).isin(hashes) if hashes else F.lit(False)
+
+
 def _find_hot_keys(facts: DataFrame, on: Sequence[str]) -> list[dict[str, int]]:
     """The hashes of the hot keys, with the number of parts that each needs.
 

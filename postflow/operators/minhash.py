@@ -14,10 +14,12 @@ N_HASHES = 128
 MAX_BANDS = 1500
 # The share of the pairs right at the threshold that meet in a band. More similar pairs fare better.
 RECALL = 0.99
-# A pair is given up if its sketches differ by this many standard deviations more than they should.
-SKETCH_MARGIN = 3.5
+# A pair is given up if its sketches differ by this many standard deviations more than they should,
+# which happens to three in a thousand of the pairs right at the threshold.
+SKETCH_MARGIN = 2.75
+SKETCH_BITS = 4
 
-_HASHES_PER_WORD = 32
+_WORD = 64
 
 
 def signature(item_hash: str, in_bands: str) -> Column:
@@ -30,23 +32,30 @@ def signature(item_hash: str, in_bands: str) -> Column:
 
 
 def sketch(signature_column: str) -> Column:
-    """Two bits of every hash, packed into 32 bytes (Li and König, "b-Bit Minwise Hashing")."""
+    """A few bits of every hash, packed into 64 bytes (Li and König, "b-Bit Minwise Hashing").
+
+    For each run of 64 hashes, one word holds their first bits, the next their second, and so on.
+    """
     return F.expr(f"""
-        transform(sequence(1, {N_HASHES}, {_HASHES_PER_WORD}), start -> aggregate(
-            slice({signature_column}, start, {_HASHES_PER_WORD}),
-            0L,
-            (word, value) -> shiftleft(word, 2) | shiftright(value, 1) & 3
+        flatten(transform(sequence(1, {N_HASHES}, {_WORD}), start ->
+            transform(sequence(1, {SKETCH_BITS}), bit -> aggregate(
+                slice({signature_column}, start, {_WORD}),
+                0L,
+                (word, value) -> shiftleft(word, 1) | getbit(value, bit)
+            ))
         ))""")
 
 
 def may_be_similar(first_sketch: str, second_sketch: str, threshold: float) -> Column:
     """Whether two sketches are close enough for their sets to be worth comparing."""
-    words = range(N_HASHES // _HASHES_PER_WORD)
-    distance = " + ".join(f"bit_count({first_sketch}[{n}] ^ {second_sketch}[{n}])" for n in words)
-    # Where the least hashes differ, each of their two bits does so half the time.
-    mean = N_HASHES * (1 - threshold)
-    deviation = math.sqrt(mean * (0.5 + threshold))
-    return F.expr(distance) <= mean + SKETCH_MARGIN * deviation
+    n_words = N_HASHES // _WORD * SKETCH_BITS
+    differences = [f"({first_sketch}[{n}] ^ {second_sketch}[{n}])" for n in range(n_words)]
+    runs = (differences[start : start + SKETCH_BITS] for start in range(0, n_words, SKETCH_BITS))
+    n_unequal = F.expr(" + ".join(f"bit_count({' | '.join(run)})" for run in runs))
+    # Different hashes have the same few bits now and then.
+    chance = (1 - threshold) * (1 - 2**-SKETCH_BITS)
+    deviation = math.sqrt(N_HASHES * chance * (1 - chance))
+    return n_unequal <= N_HASHES * chance + SKETCH_MARGIN * deviation
 
 
 @dataclass(frozen=True)
@@ -62,7 +71,7 @@ class Banding:
     @classmethod
     def choose(cls, n_sets: int, threshold: float) -> "Banding":
         """Bands widen as the sets grow in number, so that chance meetings stay in proportion."""
-        for width in range(max(3, round(math.log10(max(n_sets, 1)))), 0, -1):
+        for width in range(max(3, int(math.log10(max(n_sets, 1)))), 0, -1):
             options = [cls(width, n_bands) for n_bands in range(1, MAX_BANDS + 1)]
             enough = bisect_left(options, RECALL, key=lambda option: option.recall(threshold))
             if enough < len(options):

@@ -17,7 +17,7 @@ from postflow.workspace import Step, materialize, materialize_counted
 # An item with no more owners than this is rare.
 RARE_ITEM = 16
 # A bucket with more sets than this is searched by its sets' rarest items instead of pair by pair.
-SMALL_BUCKET = 64
+SMALL_BUCKET = 256
 
 
 def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
@@ -30,18 +30,15 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
         raise ValueError("the threshold must be above 0 and at most 1")
     counted = _with_owner_counts(members)
     owners = _owners_by_set(counted, min_size)
-    sets = owners.rows.where("owner = set_id")
-    buckets = _buckets(counted.rows, sets, minhash.Banding.choose(owners.count, threshold))
-    most_shared = F.least("reach_a", "reach_b")
-    can_suffice = _at_least(most_shared, F.expr("size_a + size_b") - most_shared, threshold)
+    banding = minhash.Banding.choose(owners.count, threshold)
+    buckets = _shared_buckets(counted.rows, owners.rows.where("owner = set_id"), banding, threshold)
     candidates = (
-        _meetings(buckets.where(_at_least("reach", "size", threshold)), counted, threshold)
-        .where(F.expr("(size_a, a) < (size_b, b)") & can_suffice)
-        .select("a", "b", "size_a", "size_b")
+        _meetings(buckets, counted, threshold)
+        .where("(a.size, a.owner) < (b.size, b.owner)")
+        .where(_at_least("a.size", "b.size", threshold))
+        .where(minhash.may_be_similar("a.sketch", "b.sketch", threshold))
+        .selectExpr("a.owner AS a", "b.owner AS b", "a.size AS size_a", "b.size AS size_b")
         .distinct()
-        .join(sets.selectExpr("owner AS a", "sketch AS sketch_a"), "a")
-        .join(sets.selectExpr("owner AS b", "sketch AS sketch_b"), "b")
-        .where(minhash.may_be_similar("sketch_a", "sketch_b", threshold))
     )
     return _for_all_owners(_verify(candidates, counted.rows, threshold), owners.rows)
 
@@ -78,32 +75,28 @@ def _owners_by_set(members: Step, min_size: int) -> Step:
     return materialize_counted(owners.withColumn("sketch", minhash.sketch("signature")), "sets")
 
 
-def _buckets(members: DataFrame, sets: DataFrame, banding: minhash.Banding) -> DataFrame:
-    """Each set's buckets, with its ``reach``: the most items it can share with a set found there.
-
-    The bands only have to find sets without a rare item in common, so there the reach is less.
-    """
-    rare = members.where(F.col("n_owners").between(2, RARE_ITEM)).join(sets, "owner")
-    by_item = rare.selectExpr("owner", "size", "size AS reach", "xxhash64(item) AS bucket")
-    return by_item.unionByName(banding.buckets(sets, "owner", "size", "n_popular AS reach"))
+def _shared_buckets(
+    members: DataFrame, sets: DataFrame, banding: minhash.Banding, threshold: float
+) -> DataFrame:
+    """Each set's ``summary`` in every ``bucket`` that holds a ``count`` of two or more."""
+    rare = members.where(F.col("n_owners").between(2, RARE_ITEM))
+    by_item = rare.selectExpr("owner", "xxhash64(item) AS bucket", "n_owners AS count")
+    bands = banding.buckets(sets.where(_at_least("n_popular", "size", threshold)), "owner")
+    n_sets = bands.groupBy("bucket").count().where("count > 1")
+    by_band = salted_join(bands, n_sets, ["bucket"], ["owner"])
+    summary = F.struct("owner", "size", "sketch").alias("summary")
+    return by_item.unionByName(by_band).join(sets.select("owner", summary), "owner")
 
 
 def _meetings(buckets: DataFrame, members: Step, threshold: float) -> DataFrame:
-    """The sets ``a`` and ``b`` that meet in a bucket, with their sizes and reaches."""
-    stored = materialize_counted(buckets, "buckets")
-    n_sets = stored.rows.groupBy("bucket").count().where("count > 1")
+    """The summaries ``a`` and ``b`` of the sets that meet in a bucket."""
     is_crowded = F.col("count") > SMALL_BUCKET
-    shared = materialize_counted(
-        salted_join(stored.rows, n_sets, ["bucket"], ["owner"], n_facts=stored.count),
-        "shared-buckets",
-        n_crowded=F.count_if(is_crowded),
-    )
-    small = shared.rows.where(~is_crowded)
-    meetings = _side(small, "a", "bucket").join(_side(small, "b", "bucket"), "bucket")
-    if shared.measures["n_crowded"]:
-        in_crowds = shared.rows.where(is_crowded)
-        meetings = meetings.unionByName(_meetings_in_crowds(in_crowds, members, threshold))
-    return meetings.drop("bucket")
+    stored = materialize_counted(buckets, "buckets", n_crowded=F.count_if(is_crowded))
+    small = stored.rows.where(~is_crowded).select("bucket", "summary")
+    meetings = small.toDF("bucket", "a").join(small.toDF("bucket", "b"), "bucket").select("a", "b")
+    if not stored.measures["n_crowded"]:
+        return meetings
+    return meetings.union(_meetings_in_crowds(stored.rows.where(is_crowded), members, threshold))
 
 
 def _meetings_in_crowds(in_crowds: DataFrame, members: Step, threshold: float) -> DataFrame:
@@ -112,7 +105,7 @@ def _meetings_in_crowds(in_crowds: DataFrame, members: Step, threshold: float) -
     A bucket is crowded because many sets have the same popular items. With each set's items put in
     order from rare to popular, two similar sets must already share one among their first items.
     """
-    involved = in_crowds.select("owner", "size").distinct()
+    involved = in_crowds.select("owner", "summary.size").distinct()
     items = salted_join(members.rows, involved, ["owner"], ["item"], n_facts=members.count)
     items = materialize(items, "crowded-items")
     rare_first = Stretches.find(items, "owner", [F.col("n_owners"), F.xxhash64("item")])
@@ -121,10 +114,11 @@ def _meetings_in_crowds(in_crowds: DataFrame, members: Step, threshold: float) -
     # If an item is the first that two sets share, they share at most the items from it on.
     remaining = F.col("size") - F.col("place") + 1
     leading = materialize(placed.where(_at_least(remaining, "size", threshold)), "leading-items")
-    larger = in_crowds.join(leading, ["owner", "size"])
+    larger = in_crowds.join(leading, "owner")
     smaller = larger.where(_at_least(remaining, 2 * F.col("size") - remaining, threshold))
     on = ["bucket", "item"]
-    return salted_join(_side(larger, "b", *on), _side(smaller, "a", *on), on, ["b"]).drop("item")
+    met = salted_join(larger, smaller.selectExpr(*on, "summary AS a"), on, ["owner"])
+    return met.selectExpr("a", "summary AS b")
 
 
 def _verify(candidates: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
@@ -159,10 +153,5 @@ def _for_all_owners(similar: DataFrame, owners: DataFrame) -> DataFrame:
     )
 
 
-def _side(sets: DataFrame, name: str, *columns: str) -> DataFrame:
-    own = (f"owner AS {name}", f"size AS size_{name}", f"reach AS reach_{name}")
-    return sets.selectExpr(*columns, *own)
-
-
 def _at_least(part: Column | str, whole: Column | str, share: float) -> Column:
     return F.try_divide(part, whole) >= share

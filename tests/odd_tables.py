@@ -1,4 +1,4 @@
-"""Small input tables in which every kind of dirt is common and single keys hold a third of the rows.
+"""Small input tables with every kind of dirt, in which single keys hold a third of the rows.
 
 All content, including the broken JSON, is made up for the tests.
 """
@@ -120,7 +120,7 @@ def _text(random: Random, row: dict) -> str:
         json.dumps(fields | {"index": odd_value}),
         json.dumps({key: value for key, value in fields.items() if key != name}),
         random.choice([plain[:-1], plain[:40], f"{plain} x", plain * 2, f"[{plain}]", "", "null"]),
-        random.choice([f'{plain[:-1]}, "title": "b"}}', f'{plain[:-1]}, "x": {{"a": 1, "a": 2}}}}']),
+        plain[:-1] + random.choice([', "title": "b"}', ', "x": {"a": 1, "a": 2}}']),
     ]
     return plain if random.random() < 0.6 else random.choice(unusual)
 

@@ -73,9 +73,11 @@ def frame(spark: SparkSession, rows: Iterable[Mapping | Sequence], schema: str)
 
 
 def write_rows(folder: Path | str, rows: Iterable[Mapping | Sequence], schema: str) -> None:
-    """Add one Parquet file to a folder."""
-    Path(folder).mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow_table(rows, schema), f"{folder}/{uuid.uuid4().hex}.parquet")
+    """Add one Parquet file to a folder, where a running stream only ever sees it whole."""
+    draft = Path(folder) / "_draft"
+    draft.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(rows, schema), draft)
+    draft.rename(draft.with_name(f"{uuid.uuid4().hex}.parquet"))
 
 
 def _arrow_table(rows: Iterable[Mapping | Sequence], schema: str) -> pa.Table:

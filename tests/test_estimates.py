@@ -92,7 +92,8 @@ def test_frequent_tags(spark, data_dir):
 def test_daily_reach(spark, large_sample_dir):
     exact = query(
         large_sample_dir,
-        """SELECT ingested_at::DATE, count(*), count(DISTINCT unique_id), count(DISTINCT poster_name)
+        """SELECT ingested_at::DATE, count(*),
+                  count(DISTINCT unique_id), count(DISTINCT poster_name)
            FROM live_events GROUP BY ALL""",
     )
     estimated = rows_of(live.live_approx_daily_reach(spark, large_sample_dir))

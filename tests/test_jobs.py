@@ -60,7 +60,9 @@ def published(topic):
     return [json.loads(payload.decode("ascii")) for payload in values_of(topic.read(), "payload")]
 
 
-def test_every_streamed_request_is_published_or_rejected(spark, tmp_path, topic, progress, quarantine):
+def test_every_streamed_request_is_published_or_rejected(
+    spark, tmp_path, topic, progress, quarantine
+):
     stream = Inputs(spark, str(tmp_path)).request_stream()
     bodies = [body(index="7", extra=1), "{cut", body(), body(title=None)]
     requests = [(number, minute(number), text) for number, text in enumerate(bodies)]
@@ -107,7 +109,8 @@ def test_the_drain_resumes_without_loss_or_repeats(spark, tmp_path, topic, progr
 
 def test_the_latest_record_replaces_a_document(spark, tmp_path, topic, progress, quarantine):
     initial = [(f"events/event-{name}.json", minute(99), "old") for name in "ab"]
-    store = archive.DocumentStore(spark, f"{tmp_path}/store", frame(spark, initial, DOCUMENT_SCHEMA))
+    documents = frame(spark, initial, DOCUMENT_SCHEMA)
+    store = archive.DocumentStore(spark, f"{tmp_path}/store", documents)
     arrive(topic, record(0, minute(5), unique_id="a"), record(1, unique_id=None))
     store.upsert_from(topic, progress, quarantine)
     forget_last_batch(progress)
@@ -125,7 +128,9 @@ def test_the_latest_record_replaces_a_document(spark, tmp_path, topic, progress,
     assert rows_of(store.read().select("object_key", "action", "body")) == expected
 
 
-def test_the_batch_load_replaces_the_table_with_a_folders_documents(spark, tmp_path, table, quarantine):
+def test_the_batch_load_replaces_the_table_with_a_folders_documents(
+    spark, tmp_path, table, quarantine
+):
     files = {
         "events/event-a.json": json.dumps(post(unique_id="a", follower_count="1.5k"), indent=4),
         "events/event-b.json": '{\n  "unique_id": "b",\n  "follower_count": "532"\n}\n',
@@ -151,7 +156,9 @@ def test_bundles_keep_every_document_apart(spark, tmp_path):
 
 
 @pytest.mark.parametrize("store", ["parquet", "relational"])
-def test_a_retried_batch_reaches_the_live_table_once(spark, tmp_path, topic, progress, quarantine, store):
+def test_a_retried_batch_reaches_the_live_table_once(
+    spark, tmp_path, topic, progress, quarantine, store
+):
     embedded = work_database(spark)
 
     def live_table():
@@ -172,7 +179,9 @@ def test_a_retried_batch_reaches_the_live_table_once(spark, tmp_path, topic, pro
     assert rows_of(set_aside) == [(minute(0), 0, 2, "malformed", b"{cut")]
 
 
-def test_the_daily_run_refreshes_only_after_a_drain(spark, tmp_path, topic, table, progress, quarantine):
+def test_the_daily_run_refreshes_only_after_a_drain(
+    spark, tmp_path, topic, table, progress, quarantine
+):
     initial = frame(spark, [raw_event(0, unique_id="a", title="archived")], RAW_EVENT_SCHEMA)
     events = EventArchive(spark, f"{tmp_path}/archive", initial)
     broken = EventArchive(spark, f"{tmp_path}/archive", failing(initial))
@@ -203,7 +212,7 @@ def test_both_paths_clean_alike_and_advance_independently(spark, tmp_path):
 
 
 def test_a_merge_takes_only_newer_events_and_can_be_repeated(spark, tmp_path):
-    stored = [raw_event(n, minute(5), unique_id=name, title="stored") for n, name in enumerate("abc")]
+    stored = [raw_event(n, minute(5), unique_id=key, title="stored") for n, key in enumerate("abc")]
     arrivals = [
         stored[0] | {"title": "same place"},
         raw_event(7, minute(1), unique_id="b", title="older"),

@@ -38,7 +38,7 @@ def test_a_join_that_salting_would_change_is_refused(facts, lookup):
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(3, True), (2, False)])
-def test_keys_are_broadcast_only_while_they_are_few(strained_spark, monkeypatch, limit, is_broadcast):
+def test_only_few_keys_are_broadcast(strained_spark, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
     changes = frame(strained_spark, [(1,), (5,), (500,)], "id bigint")
     result = look_up(changes, strained_spark.range(100).selectExpr("id", "id * 2"), "id")

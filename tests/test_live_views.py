@@ -1,5 +1,7 @@
 """Live results do not depend on arrival order, batch sizes, restarts or retries."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pytest
@@ -87,6 +89,27 @@ def test_a_view_is_exact_after_shuffled_arrivals_stops_and_retries(
     side_by_side(check)
 
 
+def test_a_view_with_an_interval_goes_on_until_it_is_stopped(spark, tmp_path):
+    session = spark.newSession()
+    view = ProfilePopularity(session, f"{tmp_path}/view")
+    stream = Inputs(session, str(tmp_path)).event_stream()
+    with ThreadPoolExecutor(1) as pool:
+        following = pool.submit(view.follow, stream, "100 milliseconds")
+        while not (session.streams.active or following.done()):
+            time.sleep(0.1)
+        (running,) = session.streams.active
+        try:
+            for n_events in (1, 2):
+                write_rows(tmp_path / "post_log.parquet", [record(n_events)], RECORD_SCHEMA)
+                # The first call can be answered by a trigger that began before the file was there.
+                running.processAllAvailable()
+                running.processAllAvailable()
+                assert values_of(view.read(), "n_events") == [n_events]
+        finally:
+            running.stop()
+        following.result()
+
+
 def test_a_window_is_published_once_and_later_events_are_dropped(spark, tmp_path):
     # What arrives in each run, as poster and minute, and the hours that it closes.
     runs = [

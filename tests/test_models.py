@@ -74,7 +74,8 @@ def test_nothing_is_predicted_without_training_posts(spark, odd_dir, plan):
 def test_follower_estimates_beat_the_mean(spark, large_sample_dir):
     [(mean,)] = query(
         large_sample_dir,
-        "SELECT avg(log10(follower_count + 1)) FROM archived_posts WHERE ingested_at < '2024-10-01'",
+        """SELECT avg(log10(follower_count + 1)) FROM archived_posts
+           WHERE ingested_at < '2024-10-01'""",
     )
     rows = rows_of(learning.follower_count_estimate(spark, large_sample_dir))
     actual, predicted = zip(*(row[1:] for row in rows if row[1] is not None))

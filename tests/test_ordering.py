@@ -23,7 +23,8 @@ ORDER = ["number", "text"]
 def unordered():
     random = Random(3)
     numbers = [None] * 5 + [7] * 15 + list(range(25))
-    return [(random.choice(numbers), random.choice([None, "", "a", "🌿", "￮"])) for _ in range(200)]
+    texts = [None, "", "a", "🌿", "￮"]
+    return [(random.choice(numbers), random.choice(texts)) for _ in range(200)]
 
 
 @pytest.fixture(scope="module")

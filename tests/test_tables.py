@@ -128,7 +128,8 @@ def test_a_cluster_gets_no_embedded_database(spark, monkeypatch):
 
 
 def test_a_connector_table_is_appended_to_and_replaced(spark, tmp_path):
-    table = CassandraTable(spark, "content", "posts", {"path": f"{tmp_path}/t"}, connector="parquet")
+    options = {"path": f"{tmp_path}/posts"}
+    table = CassandraTable(spark, "content", "posts", options, connector="parquet")
     table.append(spark.range(5))
     table.replace(spark.range(2))
     table.append(spark.range(1))
