@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.operators.graphs import connected_components, page_rank
-from postflow.operators.joins import salted_join
+from postflow.operators.joins import Salting
 from postflow.schema import ENVELOPE
 
 
@@ -72,7 +72,7 @@ def repost_links(events: DataFrame) -> DataFrame:
         .where("shared")
     )
     uses = shown.select("image_src", F.col("poster_name").alias("source")).distinct()
-    linked = salted_join(uses, owners, ["image_src"], spread_by=["source"])
+    linked = Salting(shown, ["image_src"], spread_by=["source"]).join(uses, owners)
     return linked.where("source != target").select("source", "target").distinct()
 
 

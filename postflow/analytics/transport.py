@@ -104,19 +104,19 @@ def offset_gaps(raw_events: DataFrame, records: DataFrame) -> DataFrame:
         "offset-gaps",
     )
     neighbours = gaps.selectExpr("src_partition", "explode(array(before, after)) AS src_offset")
-    times = raw_events.join(neighbours, list(RECORD_KEY), "left_semi").select(*ENVELOPE).distinct()
-    return (
-        gaps.join(times.toDF("before_at", "src_partition", "before"), ["src_partition", "before"])
-        .join(times.toDF("after_at", "src_partition", "after"), ["src_partition", "after"])
-        .selectExpr(
-            "src_partition",
-            "before + 1 AS first_missing",
-            "after - 1 AS last_missing",
-            "after - before - 1 AS n_missing",
-            "before_at",
-            "after_at",
-            "n_recoverable",
-        )
+    archived = raw_events.groupBy(*RECORD_KEY).agg(F.min("ingested_at").alias("ingested_at"))
+    times = archived.join(neighbours, list(RECORD_KEY), "left_semi")
+    for side in ("before", "after"):
+        named = times.withColumnsRenamed({"src_offset": side, "ingested_at": f"{side}_at"})
+        gaps = gaps.join(named, ["src_partition", side])
+    return gaps.selectExpr(
+        "src_partition",
+        "before + 1 AS first_missing",
+        "after - 1 AS last_missing",
+        "after - before - 1 AS n_missing",
+        "before_at",
+        "after_at",
+        "n_recoverable",
     )
 
 

@@ -2,16 +2,19 @@
 
 import argparse
 import inspect
+import logging
 import tomllib
-from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import UTC, date, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from postflow.deployment import LIVE_VIEWS, Deployment, SettingsError
 from postflow.plans.catalog import all_plans
 from postflow.session import build_session
+from postflow.workspace import work_scope
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -19,6 +22,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     command = options.pop("command")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("postflow").setLevel(logging.INFO)
     try:
         command(**options)
     except SettingsError as error:
@@ -31,27 +36,44 @@ def list_plans() -> None:
         print(f"{name:34}{_summary(plan)}")
 
 
+def describe_plan(plan: str) -> None:
+    """Explain a plan's result and name its parameters."""
+    function = all_plans()[plan]
+    print(inspect.getdoc(function))
+    for name, default in _defaults(function).items():
+        print(f"  --set {name}=...  (default: {default})")
+
+
 def run_plan(
     plan: str, data: str, parameters: list[tuple[str, Any]], output: str | None, rows: int
 ) -> None:
     """Run a plan on a folder of input tables."""
     function, values = all_plans()[plan], dict(parameters)
-    known = list(inspect.signature(function).parameters)[2:]
+    known = list(_defaults(function))
     if unknown := values.keys() - known:
         raise SettingsError(f"{plan} takes the parameters {known}, not {sorted(unknown)}")
-    _emit(function(build_session(f"postflow {plan}"), data, **values), output, rows)
+    with _session(plan) as spark:
+        _emit(function(spark, data, **values), output, rows)
 
 
 def run_statement(
     text: str, config: str, parameters: list[tuple[str, Any]], output: str | None, rows: int
 ) -> None:
     """Run SQL, with named parameters, over the stores and live results of an installation."""
-    deployment = Deployment.from_file(build_session("postflow sql"), config)
-    _emit(deployment.sql(text, dict(parameters)), output, rows)
+    with _session("sql") as spark:
+        _emit(Deployment.from_file(spark, config).sql(text, dict(parameters)), output, rows)
 
 
 def _run_job(job: Callable[..., None], config: str, **options: Any) -> None:
-    job(Deployment.from_file(build_session(f"postflow {job.__name__}"), config), **options)
+    with _session(job.__name__) as spark:
+        job(Deployment.from_file(spark, config), **options)
+
+
+@contextmanager
+def _session(purpose: str) -> Iterator[SparkSession]:
+    spark = build_session(f"postflow {purpose}")
+    with work_scope(spark):
+        yield spark
 
 
 def _emit(result: DataFrame, output: str | None, rows: int) -> None:
@@ -66,6 +88,8 @@ def _parser() -> argparse.ArgumentParser:
     installed.add_argument("--config", required=True, help="the TOML file that names the stores")
     streamed = argparse.ArgumentParser(add_help=False)
     streamed.add_argument("--interval", help="go on at this interval, such as '30 seconds'")
+    planned = argparse.ArgumentParser(add_help=False)
+    planned.add_argument("plan", choices=all_plans(), metavar="PLAN", help="see 'postflow list'")
     queried = argparse.ArgumentParser(add_help=False)
     queried.add_argument(
         "--set",
@@ -103,12 +127,16 @@ def _parser() -> argparse.ArgumentParser:
         "--start", choices=("earliest", "latest"), default="earliest", help="for the first run"
     )
     add_job(Deployment.daily)
+    backfill = add_job(Deployment.backfill)
+    backfill.add_argument("first", type=_month, help="the first month, as YYYY-MM")
+    backfill.add_argument("last", type=_month, help="the last month, as YYYY-MM")
+    backfill.add_argument("--run-id", type=int, required=True, help="marks the rows of this run")
     add_job(Deployment.follow, streamed).add_argument("view", choices=LIVE_VIEWS)
     add("sql", run_statement, installed, queried).add_argument("text", help="one statement")
     add("list", list_plans)
-    plan = add("run", run_plan, queried)
-    plan.add_argument("plan", choices=all_plans(), metavar="PLAN", help="see 'postflow list'")
-    plan.add_argument("--data", required=True, help="the folder that holds the input tables")
+    add("describe", describe_plan, planned)
+    run = add("run", run_plan, planned, queried)
+    run.add_argument("--data", required=True, help="the folder that holds the input tables")
     return parser
 
 
@@ -125,5 +153,17 @@ def _assignment(text: str) -> tuple[str, Any]:
     return name, value
 
 
+def _month(text: str) -> date:
+    try:
+        return date.fromisoformat(f"{text}-01")
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"expected YYYY-MM, not {text!r}") from None
+
+
+def _defaults(plan: Callable) -> dict[str, Any]:
+    _, _, *optional = inspect.signature(plan).parameters.values()
+    return {parameter.name: parameter.default for parameter in optional}
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]

@@ -4,6 +4,7 @@ import os
 import re
 import tomllib
 from collections.abc import Callable, Mapping
+from datetime import date
 from pathlib import Path
 from string import Template
 from typing import Any
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postflow.analytics.adhoc import run_sql
 from postflow.jobs import archive, ingest, serving
+from postflow.jobs.backfill import CleanedHistory
 from postflow.jobs.daily import EventArchive, drain_and_refresh
 from postflow.operators import positions
 from postflow.operators.events import current_posts, live_events
@@ -58,7 +60,10 @@ class Deployment:
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> "Deployment":
         """Read the settings from TOML. ``${NAME}`` in a value is taken from the environment."""
-        return cls(spark, tomllib.loads(Path(path).read_text(encoding="utf-8")))
+        try:
+            return cls(spark, tomllib.loads(Path(path).read_text(encoding="utf-8")))
+        except (OSError, tomllib.TOMLDecodeError) as error:
+            raise SettingsError(f"cannot read {path}: {error}") from error
 
     def ingest(self, interval: str | None = None) -> None:
         """Validate the pending requests and publish the accepted ones to the topic."""
@@ -95,6 +100,10 @@ class Deployment:
         stores = self.topic(), self.event_archive(), self.serving_table()
         drain_and_refresh(*stores, *self._folders_of("daily"), self._follower_rule)
 
+    def backfill(self, first: date, last: date, run_id: int) -> None:
+        """Write a range of months of the cleaned history anew from the event archive."""
+        self.cleaned_history().backfill(self.event_archive().read(), first, last, run_id)
+
     def follow(self, view: str, interval: str | None = None) -> None:
         """Bring a live result up to date with the topic."""
         result = self.live_view(view)
@@ -108,6 +117,7 @@ class Deployment:
             "documents": lambda: read_documents(self._spark, self._get("folders.documents")),
             "archive": lambda: self.event_archive().read(),
             "posts": lambda: current_posts(self.event_archive().read(), self._follower_rule),
+            "history": lambda: self.cleaned_history().read(),
             "serving": lambda: self.serving_table().read(),
             "live": lambda: self.live_table().read(),
         }
@@ -136,6 +146,10 @@ class Deployment:
         """The archive of decoded events in ``folders.events``."""
         return EventArchive(self._spark, self._get("folders.events"))
 
+    def cleaned_history(self) -> CleanedHistory:
+        """The cleaned events by month in ``folders.history``."""
+        return CleanedHistory(self._spark, self._get("folders.history"), self._follower_rule)
+
     def serving_table(self) -> Table:
         """The table of the section ``serving``."""
         store = self._store_of("serving", "cassandra", "jdbc", "parquet")

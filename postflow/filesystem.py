@@ -89,3 +89,8 @@ class OwnFolders:
             file_system, location = _locate(self._spark, path)
             file_system.delete(location, True)
             self._paths.remove(path)
+
+    def release_all(self) -> None:
+        """Remove every folder that came from :meth:`new`."""
+        for path in list(self._paths):
+            self.release(path)

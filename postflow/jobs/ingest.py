@@ -12,7 +12,7 @@ from postflow.schema import EVENT_FIELDS, EVENT_SCHEMA, EVENT_TYPES
 from postflow.sources.tables import ParquetTable
 from postflow.sources.topics import Topic
 from postflow.streaming.delivery import deliver
-from postflow.workspace import cached, stored_copy
+from postflow.workspace import cached, materialize, work_scope
 
 REJECTED_REQUEST_SCHEMA = (
     "request_id bigint, received_at timestamp, reason string, failing_fields array<string>, "
@@ -92,7 +92,8 @@ def publish_source_rows(
     typed = rows.select(*(F.col(name).cast(kind) for name, kind in EVENT_TYPES.items()))
     complete = F.size("null_fields") == 0
     row_id = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    with stored_copy(typed, "source-rows") as copy:
+    with work_scope(rows.sparkSession):
+        copy = materialize(typed, "source-rows")
         checked = copy.withColumn("null_fields", null_fields(EVENT_FIELDS))
         rejected_rows(rows.sparkSession, quarantine).append(checked.where(~complete))
         topic.publish(

@@ -28,8 +28,9 @@ def end_offsets(records: DataFrame) -> dict[int, int]:
 
 def offset_of_partition(offsets: Mapping[int, int]) -> Column:
     """The entry of ``offsets`` for a row's ``src_partition``; null if there is none."""
-    by_name = constant(dict(offsets), "map<string, bigint>")
-    return F.try_element_at(by_name.cast("map<int, bigint>"), F.col("src_partition"))
+    partitions = constant(list(offsets), "array<int>")
+    entries = F.map_from_arrays(partitions, constant(list(offsets.values()), "array<bigint>"))
+    return F.try_element_at(entries, F.col("src_partition"))
 
 
 def not_yet_stored(records: DataFrame, stored: DataFrame) -> DataFrame:

@@ -9,83 +9,142 @@ from postflow.workspace import materialize
 
 
 def follower_count_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every follower count by the legacy and the exact rule, and where the two disagree."""
+    """Every follower count by the legacy and the exact rule, and where the two disagree.
+
+    There is a row for each distinct text, with its number of events. It shows what a change of rule
+    would do to a table.
+    """
     return quality.follower_conversions(Inputs(spark, data_dir).raw_events())
 
 
 def placeholder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month by month, how much of each field is lost to placeholders, nulls and empty text."""
+    """Month by month, how much of each field is lost to placeholders, nulls and empty text.
+
+    ``missing_share`` is the share of events in which the field is null or a placeholder. Empty text
+    is counted apart, because cleaning keeps it.
+    """
     return quality.missing_values(Inputs(spark, data_dir).raw_events())
 
 
 def value_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived values that break an unenforced rule, or that cleaning would turn into null."""
+    """The archived values that break an unenforced rule, or that cleaning would turn into null.
+
+    There is a row for each event and field: a download flag other than 0 or 1, a medium other than
+    image or video, an index beyond 32 bits, or an unreadable follower count.
+    """
     return quality.rule_violations(Inputs(spark, data_dir).raw_events())
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Categories, profiles and media types that differ from a commoner one in case or padding."""
+    """Categories, profiles and media types that differ from a commoner one in case or padding.
+
+    Each such ``spelling`` comes with the ``usual_spelling`` and the events of both, to show how far
+    exact comparison splits the counts.
+    """
     return quality.spelling_variants(Inputs(spark, data_dir).events())
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and JSON types that really occur on the topic, and since when."""
+    """The keys and JSON types that really occur on the topic, and since when.
+
+    A row that is not ``expected`` shows a sender that has added, renamed or retyped a field.
+    Malformed payloads are left out.
+    """
     return quality.schema_drift(Inputs(spark, data_dir).topic().read())
 
 
 def archive_document_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored documents that are unreadable, misfiled or incomplete."""
+    """The stored documents that are unreadable, misfiled or incomplete.
+
+    ``problem`` is the first that applies of ``malformed``, ``no_id``, ``wrong_key`` and
+    ``incomplete``. The batch load leaves out the first two kinds.
+    """
     return quality.document_problems(Inputs(spark, data_dir).documents())
 
 
 def stale_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored documents that are not their post's latest archived event."""
+    """The stored documents that are not their post's latest archived event.
+
+    ``problem`` is ``differs`` or ``not_archived``. Comparing ``modified_at`` with ``archived_at``
+    shows which side is behind.
+    """
     inputs = Inputs(spark, data_dir)
     return reconciliation.stale_documents(inputs.documents(), inputs.raw_events())
 
 
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's records and bytes per hour and partition, to size it and to spot imbalance."""
+    """The topic's records and bytes per hour and partition, to size it and to spot imbalance.
+
+    ``record_share`` is the partition's share of the hour's records, and ``max_bytes`` its largest
+    payload.
+    """
     return transport.throughput(Inputs(spark, data_dir).records())
 
 
 def request_publish_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hour by hour, how long accepted requests took to reach the topic."""
+    """Hour by hour, how long accepted requests took to reach the topic.
+
+    A request counts as published by its post's first record within five minutes. The mean and the
+    greatest delay cover those requests only.
+    """
     inputs = Inputs(spark, data_dir)
     seen = sightings(inputs.requests(), inputs.topic().read()).drop("body")
     return transport.publish_latency(match_requests(materialize(seen, "sightings")))
 
 
 def archive_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per partition, how far the archive is behind the topic."""
+    """Per partition, how far the archive is behind the topic.
+
+    Records beyond the archive's greatest offset are pending. Their number, bytes and oldest time
+    tell how large and how urgent the next drain is.
+    """
     inputs = Inputs(spark, data_dir)
     return transport.archive_lag(inputs.raw_events(), inputs.records())
 
 
 def archive_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of offsets that the archive missed, and how much of each the topic still holds."""
+    """The ranges of offsets that the archive missed, and how much of each the topic still holds.
+
+    A gap lies between two archived offsets of a partition, whose times are ``before_at`` and
+    ``after_at``. ``n_recoverable`` counts its records on the topic.
+    """
     inputs = Inputs(spark, data_dir)
     return transport.offset_gaps(inputs.raw_events(), inputs.records())
 
 
 def event_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far out of order events arrive, to assess the allowance of the live metrics."""
+    """How far out of order events arrive, to assess the allowance of the live metrics.
+
+    An event is late by how far its time lies behind the greatest one before it in its partition.
+    Events are counted per partition and month, by how late they were.
+    """
     return transport.lateness(Inputs(spark, data_dir).raw_events())
 
 
 def repeat_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's archive volume as new posts, re-sends and rows stored twice."""
+    """Each day's archive volume as new posts, re-sends and rows stored twice.
+
+    A re-send is unchanged if all twelve raw fields equal those of the post's previous event. The
+    four counts add up to ``n_rows``.
+    """
     return transport.repeat_deliveries(Inputs(spark, data_dir).raw_events())
 
 
 def batch_live_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch view against the live view, post by post and column by column."""
+    """The batch view against the live view, post by post and column by column.
+
+    ``status`` is ``same``, ``different``, ``batch_only`` or ``live_only``, by the serving columns
+    of each side's latest event.
+    """
     inputs = Inputs(spark, data_dir)
     return reconciliation.compare_views(inputs.posts(), inputs.live_events())
 
 
 def source_posts_undelivered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source posts that reached neither archive nor topic, and which can be sent again."""
+    """The source posts that reached neither archive nor topic, and which can be sent again.
+
+    A post is ``sendable`` if one of its source rows has all twelve fields.
+    """
     inputs = Inputs(spark, data_dir)
     records = inputs.topic().read()
     return reconciliation.undelivered_posts(inputs.source_rows(), inputs.raw_events(), records)

@@ -26,33 +26,52 @@ MEDIA_USE_BY_LARGE_POSTERS = """
 def adhoc_sql_report(
     spark: SparkSession, data_dir: str, media: str = "video", min_followers: int = 10_000
 ) -> DataFrame:
-    """A sample question in SQL: in which categories do widely followed posters use a medium?"""
+    """A sample question in SQL: in which categories do widely followed posters use a medium?
+
+    ``n_large`` counts the posts with at least ``min_followers``, and ``n_matching`` those of them
+    in that medium.
+    """
     tables = {"posts": Inputs(spark, data_dir).posts()}
     parameters = {"media": media, "min_followers": min_followers}
     return run_sql(spark, MEDIA_USE_BY_LARGE_POSTERS, tables, parameters)
 
 
 def serving_preview(spark: SparkSession, data_dir: str, n_rows: int = 500) -> DataFrame:
-    """The first cleaned rows as they would be loaded, the same ones in every run."""
+    """The first cleaned rows as they would be loaded, the same ones in every run.
+
+    They are the posts with the least ids, numbered by ``position`` from 1.
+    """
     return history.preview(Inputs(spark, data_dir).raw_events(), n_rows)
 
 
 def serving_snapshot_as_of(
     spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 7, 1, 10, tzinfo=UTC)
 ) -> DataFrame:
-    """The serving table as of a past moment, marking the posts that have changed since."""
+    """The serving table as of a past moment, marking the posts that have changed since.
+
+    A post has its latest event up to and including ``moment``. ``changed_since`` compares that with
+    its latest event of all.
+    """
     return history.snapshot(Inputs(spark, data_dir).events(), moment)
 
 
 def post_field_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each post with the values that its latest event lost filled in from its earlier events."""
+    """Each post with the values that its latest event lost filled in from its earlier events.
+
+    Each field that can hold a placeholder has its last known value. ``n_repaired`` counts the
+    fields that had to be filled.
+    """
     return history.repaired_fields(Inputs(spark, data_dir).events())
 
 
 def source_page(
     spark: SparkSession, data_dir: str, offset: int | None = None, limit: int = 500
 ) -> DataFrame:
-    """A page of the source table in a repeatable order; by default, from its middle."""
+    """A page of the source table in a repeatable order; by default, from its middle.
+
+    Rows are ordered by index, id and then all other columns, and numbered by ``position`` from 0,
+    so pages neither overlap nor skip a row.
+    """
     rows = Inputs(spark, data_dir).source_rows()
     first = rows.count() // 2 if offset is None else offset
     return positions.page(rows, SOURCE_ORDER, first, limit)
@@ -61,7 +80,11 @@ def source_page(
 def source_resample(
     spark: SparkSession, data_dir: str, draws: int | None = None, seed: int = 100
 ) -> DataFrame:
-    """A repeatable sample of the source table, with replacement; by default a tenth of it."""
+    """A repeatable sample of the source table, with replacement; by default a tenth of it.
+
+    Each ``draw`` has the row and the ``position`` that it took. The sample depends on the seed and
+    the rows, not on how they are stored.
+    """
     numbered = positions.number_rows(Inputs(spark, data_dir).source_rows(), SOURCE_ORDER)
     size = math.ceil(numbered.count / 10) if draws is None else draws
     return positions.resample(numbered, size, seed)

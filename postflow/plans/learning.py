@@ -18,15 +18,21 @@ TRAINING_END = date(2024, 10, 1)
 
 
 def category_classifier(
-    spark: SparkSession, data_dir: str, training_end: date = TRAINING_END
+    spark: SparkSession,
+    data_dir: str,
+    training_end: date = TRAINING_END,
+    model_path: str | None = None,
 ) -> DataFrame:
-    """Learn categories from the earlier posts, save the model, and score the later posts."""
+    """Learn categories from the earlier posts, save the model, and score the later posts.
+
+    The model goes to ``model_path``, which must not exist yet, or else to a work folder.
+    """
     columns = ("unique_id", "category", "title", "description", "tag_list", "ingested_at")
     posts = materialize(Inputs(spark, data_dir).posts().select(*columns), "posts")
     earlier = F.col("ingested_at") < midnight(training_end)
     classifier = CategoryClassifier.train(posts.where(earlier))
     if classifier:
-        classifier.save(work_folder(spark, "category-model"))
+        classifier.save(model_path or work_folder(spark, "category-model"))
         scored = classifier.predict(posts.where(~earlier))
     else:
         scored = posts.where(~earlier).withColumn("predicted_category", F.lit(None).cast("string"))
@@ -36,7 +42,11 @@ def category_classifier(
 def follower_count_estimate(
     spark: SparkSession, data_dir: str, training_end: date = TRAINING_END
 ) -> DataFrame:
-    """Learn follower numbers from earlier posts; estimate them for later ones and where lost."""
+    """Learn follower numbers from earlier posts; estimate them for later ones and where lost.
+
+    Numbers are given as the base-10 logarithm of one plus the count. The actual one stands beside
+    the estimate where it is known.
+    """
     content = ("category", "description", "tag_list", "is_image_or_video")
     columns = ("unique_id", *content, "follower_count", "ingested_at")
     posts = materialize(Inputs(spark, data_dir).posts().select(*columns), "posts")
@@ -52,17 +62,28 @@ def follower_count_estimate(
 
 
 def profile_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profiles clustered into eight segments by the mix of categories they post in."""
+    """Profiles clustered into eight segments by the mix of categories they post in.
+
+    Only profiles with at least three posts have a mix. Recommendations can then draw from each
+    segment; a small ``squared_distance`` marks a typical member.
+    """
     return segment_profiles(Inputs(spark, data_dir).posts())
 
 
 def category_volume_forecast(
     spark: SparkSession, data_dir: str, origin: date = date(2024, 11, 25)
 ) -> DataFrame:
-    """Each category's weekly events forecast for four weeks, beside what happened."""
+    """Each category's weekly events forecast for four weeks, beside what happened.
+
+    The weeks begin at ``origin``, and the forecast knows only the events before it.
+    """
     return forecast_volume(Inputs(spark, data_dir).events(), origin)
 
 
 def personal_profile_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each poster, five profiles that share one of its interests, and the tag that shows it."""
+    """For each poster, five profiles that share one of its interests, and the tag that shows it.
+
+    A tag that few profiles use and both use much scores highest, so the lists are personal and not
+    those of the most popular profiles.
+    """
     return recommend_profiles(Inputs(spark, data_dir).posts())

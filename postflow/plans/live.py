@@ -10,62 +10,100 @@ from postflow.workspace import work_folder
 
 
 def live_profile_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events and followers per profile and hour."""
+    """Events and followers per profile and hour.
+
+    This is what real-time recommendations rest on. Re-sends count, and a late event still corrects
+    its own hour.
+    """
     view = profiles.ProfilePopularity(spark, work_folder(spark, "popularity"))
     return view.catch_up(Inputs(spark, data_dir).event_stream())
 
 
 def live_top_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every quarter hour, the five profiles to recommend from the past hour."""
+    """For every quarter hour, the five profiles to recommend from the past hour.
+
+    Profiles rank by their greatest follower number in the hour, then by their events, then by name.
+    """
     view = profiles.TopProfiles(spark, work_folder(spark, "top-profiles"))
     return view.catch_up(Inputs(spark, data_dir).event_stream())
 
 
 def live_profile_gains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live profiles against their archived history: newcomers and follower gains."""
+    """Live profiles against their archived history: newcomers and follower gains.
+
+    ``followers`` and ``archived_followers`` are the last readable numbers on the topic and in the
+    archive, and ``gain`` is their difference. ``is_new`` marks a name that the archive does not
+    know.
+    """
     inputs = Inputs(spark, data_dir)
     view = profiles.ProfileGains(spark, work_folder(spark, "gains"), inputs.events())
     return view.catch_up(inputs.event_stream())
 
 
 def live_posting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each profile's events grouped into sessions without a pause of over half an hour."""
+    """Each profile's events grouped into sessions without a pause of over half an hour.
+
+    A session has its first and last time, its events and its distinct posts. Many events for few
+    posts point to a profile that floods the feed.
+    """
     view = PostingSessions(spark, work_folder(spark, "sessions"))
     return view.catch_up(Inputs(spark, data_dir).event_stream())
 
 
 def live_latest_post_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per post, which a late older event cannot overwrite."""
+    """One current row per post, which a late older event cannot overwrite.
+
+    A row has the serving columns and envelope of the post's latest event, and the number of its
+    events.
+    """
     view = posts.LatestPosts(spark, work_folder(spark, "latest-posts"))
     return view.catch_up(Inputs(spark, data_dir).event_stream())
 
 
 def live_resend_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live table without unchanged re-sends, but with every real edit."""
+    """The live table without unchanged re-sends, but with every real edit.
+
+    An event is unchanged if any earlier one had the same twelve cleaned fields.
+    """
     view = posts.ResendFilter(spark, work_folder(spark, "first-sends"))
     return view.catch_up(Inputs(spark, data_dir).event_stream())
 
 
 def live_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running counts of posts per year and category, corrected when a post moves."""
+    """Running counts of posts per year and category, corrected when a post moves.
+
+    A post counts once, in the year and category of its latest event. A total that falls to zero
+    disappears.
+    """
     view = posts.CategoryTotals(spark, work_folder(spark, "category-totals"))
     return view.catch_up(Inputs(spark, data_dir).event_stream())
 
 
 def live_approx_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's events, with estimates of its distinct posts and profiles."""
+    """Each day's events, with estimates of its distinct posts and profiles.
+
+    The count of events is exact, and the estimates are typically within one percent.
+    """
     view = monitoring.DailyReach(spark, work_folder(spark, "reach"))
     return view.catch_up(Inputs(spark, data_dir).event_stream())
 
 
 def live_ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests per hour by outcome, with an alert where too many were rejected."""
+    """Requests per hour by outcome, with an alert where too many were rejected.
+
+    A request is accepted, malformed or has bad fields. ``alert`` is set when over a fifth were not
+    accepted, which usually means that a sender is broken.
+    """
     view = monitoring.IngestHealth(spark, work_folder(spark, "ingest-health"))
     return view.catch_up(Inputs(spark, data_dir).request_stream())
 
 
 def live_request_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each accepted request, whether its post reached the topic within five minutes."""
+    """For each accepted request, whether its post reached the topic within five minutes.
+
+    ``n_matches`` counts the post's records in that span, and ``published_at`` is the time of the
+    first. Requests without one are stored for sending again.
+    """
     inputs = Inputs(spark, data_dir)
     view = RequestDelivery(spark, work_folder(spark, "request-delivery"))
     return view.catch_up(sightings(inputs.request_stream(), inputs.topic().subscribe()))

@@ -23,7 +23,11 @@ from postflow.workspace import work_folder
 
 
 def ingest_validate_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the requests, publish the accepted ones, and read them back from the topic."""
+    """Validate the requests, publish the accepted ones, and read them back from the topic.
+
+    The result has the twelve uncleaned fields of each message. Consumers can rely on every message
+    being complete and ASCII, however the request was written.
+    """
     folder = work_folder(spark, "ingest")
     topic = ParquetTopic(spark, f"{folder}/topic")
     ingest.ingest_requests(Inputs(spark, data_dir).requests(), topic, f"{folder}/rejected")
@@ -31,13 +35,21 @@ def ingest_validate_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine each invalid request with its reason and its failing fields."""
+    """Quarantine each invalid request with its reason and its failing fields.
+
+    There is a row for each rejected request, with the body as it came, so that its sender can
+    correct it. A malformed body has no failing fields.
+    """
     requests = Inputs(spark, data_dir).requests()
     return ingest.quarantine_requests(requests, work_folder(spark, "rejected"))
 
 
 def ingest_to_both_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the requests through the topic into the live and the batch table, and compare the two."""
+    """Run the requests through the topic into the live and the batch table, and compare the two.
+
+    Per category, the result has each table's rows and greatest follower number. The live table
+    keeps every re-send, the batch table only each post's last request.
+    """
     system = BothPaths(spark, work_folder(spark, "both-paths"))
     system.ingest(Inputs(spark, data_dir).requests())
     system.run_live_path()
@@ -46,14 +58,22 @@ def ingest_to_both_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_archive_drain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain the topic into a raw archive, and list each stored record with its checksum."""
+    """Drain the topic into a raw archive, and list each stored record with its checksum.
+
+    Broken and empty records are archived too, so that a later fix of the decoder can recover them.
+    ``status`` tells whether a record is usable, lacks an id or is malformed.
+    """
     topic, folder = Inputs(spark, data_dir).topic(), work_folder(spark, "raw-archive")
     archive.drain_records(topic, f"{folder}/records", f"{folder}/progress")
     return archive.record_inventory(archive.archived_records(spark, f"{folder}/records"))
 
 
 def archive_document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the topic's events into the document store, and list every document with its fields."""
+    """Put the topic's events into the document store, and list every document with its fields.
+
+    ``action`` tells whether the topic inserted a document, replaced it or left it as it was. The
+    fields of a malformed document are null.
+    """
     inputs, folder = Inputs(spark, data_dir), work_folder(spark, "documents")
     store = archive.DocumentStore(spark, f"{folder}/store", inputs.documents())
     store.upsert_from(inputs.topic(), f"{folder}/progress", f"{folder}/unusable")
@@ -61,13 +81,21 @@ def archive_document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shrink the archive to the latest raw event of each post, leaving the original as it is."""
+    """Shrink the archive to the latest raw event of each post, leaving the original as it is.
+
+    Reports on posts give the same results from this smaller table. ``n_events`` and
+    ``first_ingested_at`` preserve how often a post was sent, and since when.
+    """
     raw_events = Inputs(spark, data_dir).raw_events()
     return archive.compact_archive(raw_events, work_folder(spark, "compacted"))
 
 
 def legacy_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the serving table from the documents with the follower numbers of older loads."""
+    """Load the serving table from the documents with the follower numbers of older loads.
+
+    Use it for a table that must stay comparable with those loads. Plain counts become null, and
+    counts with a fraction lose their unit.
+    """
     documents, folder = Inputs(spark, data_dir).documents(), work_folder(spark, "legacy-load")
     serving = ParquetTable(spark, f"{folder}/serving", SERVING_SCHEMA)
     load_documents(documents, serving, f"{folder}/unusable", follower_rule="legacy")
@@ -75,7 +103,11 @@ def legacy_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic, decoded and cleaned, into a relational live table."""
+    """Stream the topic, decoded and cleaned, into a relational live table.
+
+    Each usable record gives a serving row with its partition and offset, by which a retried batch
+    is recognised. Unusable records are set aside.
+    """
     folder, database = work_folder(spark, "live-load"), work_database(spark)
     if database:
         table = RelationalRecordTable(spark, database, new_table_name("live_posts"), LIVE_SCHEMA)
@@ -87,7 +119,11 @@ def stream_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_start_at_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscribe where the archive ends, and decode only the records that come after."""
+    """Subscribe where the archive ends, and decode only the records that come after.
+
+    Every such record gives a row with its envelope and uncleaned fields, which are null where they
+    cannot be read. A partition that the archive lacks is delivered whole.
+    """
     inputs, folder = Inputs(spark, data_dir), work_folder(spark, "new-records")
     start = end_offsets(inputs.raw_events())
     capture_decoded(inputs.topic(), start, f"{folder}/records", f"{folder}/progress")
@@ -95,7 +131,11 @@ def stream_start_at_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_drain_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the topic's pending events to the archive, then rebuild the serving table from it."""
+    """Add the topic's pending events to the archive, then rebuild the serving table from it.
+
+    The result is the serving table, with one row per post. A record that the archive already has is
+    not added again, so the run can be repeated.
+    """
     inputs, folder = Inputs(spark, data_dir), work_folder(spark, "daily")
     events = EventArchive(spark, f"{folder}/archive", inputs.raw_events())
     serving = ParquetTable(spark, f"{folder}/serving", SERVING_SCHEMA)
@@ -104,7 +144,11 @@ def daily_drain_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serving_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the serving table from the archive, then merge the topic's events into it."""
+    """Build the serving table from the archive, then merge the topic's events into it.
+
+    A post's row is only replaced by a later event. ``action`` tells whether the merge inserted,
+    updated or kept it.
+    """
     inputs = Inputs(spark, data_dir)
     serving = IncrementalServing(spark, work_folder(spark, "serving"))
     serving.rebuild(inputs.raw_events())
@@ -118,7 +162,11 @@ def cleaned_history_backfill(
     first: date = date(2024, 3, 1),
     last: date = date(2024, 5, 1),
 ) -> DataFrame:
-    """Write the cleaned history by month (run 1), then redo a range of months (run 2)."""
+    """Write the cleaned history by month (run 1), then redo a range of months (run 2).
+
+    The result has every archived event once, with its ``ingest_month`` and the ``run_id`` that
+    wrote it. A changed cleaning rule is rolled out this way.
+    """
     raw_events = Inputs(spark, data_dir).raw_events()
     cleaned = CleanedHistory(spark, work_folder(spark, "history"))
     cleaned.load(raw_events, run_id=1)
@@ -127,7 +175,11 @@ def cleaned_history_backfill(
 
 
 def post_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each post's versions, with the time span in which each was current."""
+    """Write each post's versions, with the time span in which each was current.
+
+    A change of title, description, category or tags opens a version; other re-sends add to its
+    ``n_events``. The current version has no ``valid_to``.
+    """
     table = ParquetTable(spark, work_folder(spark, "versions"), history.VERSION_SCHEMA)
     table.replace(history.versions(Inputs(spark, data_dir).events()))
     return table.read()

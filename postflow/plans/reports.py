@@ -9,118 +9,208 @@ from postflow.workspace import work_folder
 
 
 def category_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts per category for every year, month, week and day."""
+    """Posts per category for every year, month, week and day.
+
+    A post counts once for each kind of ``period``, by the time and category of its latest event.
+    Posts without a category are a group of their own.
+    """
     return categories.popularity(Inputs(spark, data_dir).posts())
 
 
 def top_categories_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's most popular category and its two runners-up."""
+    """Each year's most popular category and its two runners-up.
+
+    Categories rank by their posts, then by name. A post counts once, by its latest event, and posts
+    without a category are left out.
+    """
     return categories.top_categories(Inputs(spark, data_dir).posts())
 
 
 def batch_live_merged_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly category popularity with the live events counted in, and no post twice."""
+    """Yearly category popularity with the live events counted in, and no post twice.
+
+    ``n_batch_posts`` is the count by the archive alone. ``n_posts`` can be less, since a re-send
+    may move a post to another year or category.
+    """
     inputs = Inputs(spark, data_dir)
     return reconciliation.merged_popularity(inputs.events(), inputs.live_events())
 
 
 def category_follower_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts per category, with the sum, least, greatest and mean of their follower numbers."""
+    """Posts per category, with the sum, least, greatest and mean of their follower numbers.
+
+    Every post with a readable number contributes one, so a profile weighs as much as it posts.
+    """
     return categories.follower_summary(Inputs(spark, data_dir).posts())
 
 
 def category_media_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts, profiles and download success by category and media type, with subtotals."""
+    """Posts, profiles and download success by category and media type, with subtotals.
+
+    ``level`` is ``both``, ``category``, ``media`` or ``total``, and tells a subtotal from a group
+    whose value is null.
+    """
     return categories.media_totals(Inputs(spark, data_dir).posts())
 
 
 def category_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's monthly posts, share, change and year-to-date total."""
+    """Each category's monthly posts, share, change and year-to-date total.
+
+    Every category has a row for every month of the archive, so a month without posts shows as a
+    fall and not as a gap.
+    """
     return categories.monthly_trend(Inputs(spark, data_dir).posts())
 
 
 def category_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a category was far busier than in the four weeks before."""
+    """The days on which a category was far busier than in the four weeks before.
+
+    A spike has at least five events, and over three times the ``baseline``, the daily mean of those
+    weeks.
+    """
     return categories.spike_days(Inputs(spark, data_dir).events())
 
 
 def top_profiles_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten profiles to recommend in each category."""
+    """The ten profiles to recommend in each category.
+
+    Profiles rank by their greatest follower number within the category, then by their events, then
+    by name.
+    """
     return profiles.top_profiles(Inputs(spark, data_dir).events())
 
 
 def profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each profile's activity, current followers and main category."""
+    """Each profile's activity, current followers and main category.
+
+    This is the table that recommendations draw on. ``followers`` is the last readable number, and
+    the main category is the one with the most distinct posts.
+    """
     return profiles.summary(Inputs(spark, data_dir).events())
 
 
 def profile_follower_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each profile's follower number from month to month."""
+    """Each profile's follower number from month to month.
+
+    A month has the last readable number in it. ``gain`` and ``growth_rate`` compare that with
+    ``previous_month``, the last month before to have one.
+    """
     return profiles.follower_growth(Inputs(spark, data_dir).events())
 
 
 def profile_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many profiles keep posting in the months after their first post."""
+    """How many profiles keep posting in the months after their first post.
+
+    A cohort is the profiles that first appeared in one month. ``retention`` is the share of them
+    that is active ``months_since`` months later.
+    """
     return profiles.cohort_retention(Inputs(spark, data_dir).events())
 
 
 def top_tags_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most used tags of each category."""
+    """The ten most used tags of each category.
+
+    Tags rank by their posts, then by name. ``n_profiles`` shows whether many profiles use a tag or
+    one pushes it.
+    """
     return tags.top_tags(Inputs(spark, data_dir).posts())
 
 
 def trending_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's ten fastest-rising tags."""
+    """Each month's ten fastest-rising tags.
+
+    Tags rank by the posts that they gained over the calendar month before, then by name.
+    """
     return tags.trending(Inputs(spark, data_dir).posts())
 
 
 def tag_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tags that are used together, and how strongly."""
+    """The tags that are used together, and how strongly.
+
+    There is a row for each pair on at least five posts. A ``lift`` above 1 means that the two meet
+    more often than chance would have it, so one can be suggested for the other.
+    """
     return tags.pair_affinity(Inputs(spark, data_dir).posts())
 
 
 def tag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tags grouped into topics by how often they are used together."""
+    """Tags grouped into topics by how often they are used together.
+
+    A community is named by its least tag. A tag that shares fewer than three posts with every other
+    is in none; ``link_weight`` adds up the posts shared with the rest.
+    """
     return tags.communities(Inputs(spark, data_dir).posts())
 
 
 def similar_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of profiles that use largely the same tags."""
+    """Pairs of profiles that use largely the same tags.
+
+    Both have at least five tags, and share at least half of those that either uses. A few such
+    pairs may be missed; the figures of those returned are exact.
+    """
     return tags.similar_profiles(Inputs(spark, data_dir).posts())
 
 
 def download_retry_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The media addresses that no post has downloaded yet, for another attempt."""
+    """The media addresses that no post has downloaded yet, for another attempt.
+
+    Each address comes once, with the number of posts that wait for it and the post that has waited
+    longest. Nothing is fetched.
+    """
     return images.download_retries(Inputs(spark, data_dir).posts())
 
 
 def reposted_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The images that appear in several posts, who posted them first and how far they spread."""
+    """The images that appear in several posts, who posted them first and how far they spread.
+
+    Spread is counted in distinct posts, profiles and categories, so sending one post again is no
+    repost.
+    """
     return images.reposts(Inputs(spark, data_dir).events())
 
 
 def profile_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profiles scored by who reposts their images, an influential reposter counting for more."""
+    """Profiles scored by who reposts their images, an influential reposter counting for more.
+
+    The score is PageRank after twenty iterations, on links from each reposter to an image's first
+    poster. Scores add up to 1.
+    """
     return images.influence(Inputs(spark, data_dir).events())
 
 
 def repost_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profiles grouped into the networks that shared images connect."""
+    """Profiles grouped into the networks that shared images connect.
+
+    Every profile has a row, with the least name in its network and the network's size. Large
+    networks can point to coordinated reposting.
+    """
     return images.networks(Inputs(spark, data_dir).events())
 
 
 def approx_active_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per month and category, and estimate active profiles from those alone."""
+    """Store a sketch per month and category, and estimate active profiles from those alone.
+
+    The result has each category's distinct profiles by month, by year and for all time, typically
+    within one percent.
+    """
     sketches = ParquetTable(spark, work_folder(spark, "sketches"), estimates.PROFILE_SKETCH_SCHEMA)
     sketches.replace(estimates.monthly_profile_sketches(Inputs(spark, data_dir).events()))
     return estimates.active_profiles(sketches.read())
 
 
 def approx_follower_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and upper percentiles of follower numbers per category."""
+    """The estimated median and upper percentiles of follower numbers per category.
+
+    A few huge profiles dominate the mean, but not these. Each is a number that occurs, typically
+    within a thousandth of its rank.
+    """
     return estimates.follower_quantiles(Inputs(spark, data_dir).posts())
 
 
 def approx_frequent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's most used tags, with estimated counts."""
+    """Each year's most used tags, with estimated counts.
+
+    ``n_uses`` counts all tags on the year's posts. Every tag with 0.2% of them is listed and none
+    under 0.1%; a count is off by at most 0.1% of them.
+    """
     return estimates.frequent_tags(Inputs(spark, data_dir).posts())

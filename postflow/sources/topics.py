@@ -57,10 +57,10 @@ class ParquetTopic:
         return read_messages(self.spark, self.path, RECORD_SCHEMA)
 
     def subscribe(self, start: Start = "earliest", progress: str | None = None) -> DataFrame:
-        def first_offsets() -> dict[int, int]:
-            if start == "latest":
-                return end_offsets(self.read())
-            return {} if start == "earliest" else dict(start)
+        def first_offsets() -> list[tuple[int, int]]:
+            if start == "earliest":
+                return []
+            return list((end_offsets(self.read()) if start == "latest" else start).items())
 
         # A file stream remembers files, not offsets, so the first position is kept beside it.
         saved = progress and f"{progress}/first-offsets.json"
@@ -69,7 +69,7 @@ class ParquetTopic:
         if not first:
             return records
         offset = F.col("src_offset")
-        return records.where(offset >= F.coalesce(offset_of_partition(first), offset))
+        return records.where(offset >= F.coalesce(offset_of_partition(dict(first)), offset))
 
     def publish(self, messages: DataFrame) -> None:
         routed = messages.withColumn("src_partition", F.pmod("route", self.partitions).cast("int"))

@@ -5,6 +5,8 @@ it goes on until it is stopped. Either way, the folder ``progress`` records how
 A stream that keeps state is given the ``settings`` for it; see :mod:`postflow.streaming.state`.
 """
 
+import logging
+import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 
@@ -24,6 +26,8 @@ UNUSABLE_RECORD_SCHEMA = f"{ENVELOPE_SCHEMA}, status string, payload binary"
 # Takes a batch and its label. A retried batch has the same label; no other batch ever has.
 BatchWriter = Callable[[DataFrame, str], object]
 
+_log = logging.getLogger(__name__)
+
 
 def deliver(
     stream: DataFrame,
@@ -37,8 +41,14 @@ def deliver(
     # Batch numbers start again in a new progress folder, so they alone cannot tell a retry.
     saved_name = f"{progress}/stream-name.json"
     name = filesystem.remember(stream.sparkSession, saved_name, lambda: uuid.uuid4().hex[:12])
-    writer = stream.writeStream.foreachBatch(lambda batch, n: write(batch, f"{name}_{n}"))
-    _run(writer.outputMode(output_mode), stream.sparkSession, progress, interval, settings)
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        started = time.monotonic()
+        write(batch, f"{name}_{number}")
+        _log.info("%s: batch %d took %.1f seconds", progress, number, time.monotonic() - started)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
+    _run(writer, stream.sparkSession, progress, interval, settings)
 
 
 def deliver_to_files(
@@ -98,6 +108,7 @@ def _run(
     # A stream copies the session's settings when it starts.
     with temporary_settings(spark, settings or {}):
         query = writer.trigger(**trigger).start(checkpointLocation=f"{progress}/checkpoint")
+    _log.info("%s: stream %s has started", progress, query.id)
     try:
         query.awaitTermination()
     finally:

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,6 +14,8 @@ from postflow.session import runs_on_one_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scoped_folders: ContextVar[OwnFolders | None] = ContextVar("scoped_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -31,7 +34,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder."""
-    return _work_folders(spark).new(purpose)
+    return (_scoped_folders.get() or _work_folders(spark)).new(purpose)
+
+
+@contextmanager
+def work_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the work folders that this thread has made within it.
+
+    A returned frame may read from them, so write or collect it within the block.
+    """
+    folders = _work_folders(spark)
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        folders.release_all()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -43,17 +61,6 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _write_and_read(rows, work_folder(rows.sparkSession, purpose))
 
 
-@contextmanager
-def stored_copy(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """:func:`materialize` for the writes within the block; the copy is removed afterwards."""
-    folders = _work_folders(rows.sparkSession)
-    path = folders.new(purpose)
-    try:
-        yield _write_and_read(rows, path)
-    finally:
-        folders.release(path)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the writes within the block. A lost part is computed again."""

@@ -42,6 +42,13 @@ def strained_spark(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture(params=["true", "false"], ids=["ansi", "not_ansi"])
+def spark_in_both_modes(spark, request) -> SparkSession:
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", request.param)
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"

@@ -30,12 +30,13 @@ def test_the_jobs_of_an_installation_work_together(spark, tmp_path, monkeypatch)
     for job in ("archive-records", "load-live", "daily"):
         run(job)
     run("follow", "profile_popularity")
+    run("backfill", "2023-12", "2024-01", "--run-id", "7")
     counts = """SELECT (SELECT count(*) FROM topic) AS a, (SELECT count(*) FROM live) AS b,
                        (SELECT sum(n_events) FROM profile_popularity) AS c,
-                       (SELECT count(*) FROM posts) AS d,
-                       (SELECT count(*) FROM serving WHERE title = :title) AS e"""
+                       (SELECT count(*) FROM posts) AS d, (SELECT sum(run_id) FROM history) AS e,
+                       (SELECT count(*) FROM serving WHERE title = :title) AS f"""
     run("sql", counts, "--set", "title=it's", "--output", f"{tmp_path}/counts")
-    assert rows_of(spark.read.parquet(f"{tmp_path}/counts")) == [(5, 5, 5, 2, 1)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/counts")) == [(5, 5, 5, 2, 14, 1)]
     assert spark.read.parquet(f"{tmp_path}/records").count() == 5
 
 
@@ -87,6 +88,11 @@ def test_every_plan_is_listed_with_its_purpose(capsys):
     assert [name for name, purpose in lines if purpose] == list(all_plans())
 
 
+def test_a_plan_is_described_with_its_parameters(capsys):
+    main(["describe", "source_page"])
+    assert "--set limit=...  (default: 500)" in capsys.readouterr().out
+
+
 def test_settings_are_checked_when_a_job_needs_them(spark, monkeypatch):
     monkeypatch.delenv("LIVE_USER", raising=False)
     settings = tomllib.loads((EXAMPLES / "cluster.toml").read_text(encoding="utf-8"))

@@ -4,7 +4,6 @@ import json
 import re
 from decimal import Decimal
 
-import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -101,14 +100,11 @@ def test_bytes_must_be_utf8(spark):
     assert results == [(False, "Café walk"), (True, None), (True, None)]
 
 
-@pytest.mark.parametrize("ansi", ["true", "false"])
-def test_values_are_converted_for_their_field(spark, ansi):
-    session = spark.newSession()
-    session.conf.set("spark.sql.ansi.enabled", ansi)
+def test_values_are_converted_for_their_field(spark_in_both_modes):
     written, as_string, as_bigint = zip(*CONVERSIONS)
     for field, expected in (("title", as_string), ("index", as_bigint)):
         messages = [body(**{field: "?"}).replace('"?"', value) for value in written]
-        results = decoded(session, messages, field, "unique_id")
+        results = decoded(spark_in_both_modes, messages, field, "unique_id")
         assert results == [(value, "post-7") for value in expected]
 
 

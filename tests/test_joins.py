@@ -46,7 +46,8 @@ def test_only_few_keys_are_broadcast(strained_spark, monkeypatch, limit, is_broa
     assert ("Broadcast" in physical_plan(result)) == is_broadcast
 
 
-def test_a_record_is_new_unless_its_very_place_is_stored(spark):
+def test_a_record_is_new_unless_its_very_place_is_stored(spark_in_both_modes):
+    spark = spark_in_both_modes
     stored = frame(spark, [(0, 1), (0, 3), (0, 3), (1, 2), (2, 9)], RECORD_KEY_SCHEMA)
     records = frame(spark, [(0, 2), (0, 3), (0, 4), (1, 2), (3, 1)], RECORD_KEY_SCHEMA)
     assert rows_of(not_yet_stored(records, stored)) == [(0, 2), (0, 4), (3, 1)]

@@ -159,6 +159,17 @@ def test_steps_are_counted_once_when_tasks_are_lost_and_earlier_ones_removed(spa
     assert not filesystem.exists(spark, earlier_file)
 
 
+def test_a_scope_removes_the_work_folders_made_within_it(spark):
+    def new_file():
+        return workspace.materialize(spark.range(1), "numbers").inputFiles()[0]
+
+    before = new_file()
+    with workspace.work_scope(spark):
+        within = new_file()
+    files = [before, within, new_file()]
+    assert [filesystem.exists(spark, file) for file in files] == [True, False, True]
+
+
 def test_only_own_folders_can_be_removed(spark, tmp_path):
     folders = filesystem.OwnFolders(spark, str(tmp_path))
     paths = [Path(folders.new("own")), tmp_path / "foreign"]
