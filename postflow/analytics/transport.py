@@ -103,13 +103,19 @@ def offset_gaps(raw_events: DataFrame, records: DataFrame) -> DataFrame:
         .where("after - 1 > before"),
         "offset-gaps",
     )
-    neighbours = gaps.selectExpr("src_partition", "explode(array(before, after)) AS src_offset")
+    neighbours = gaps.withColumn("src_offset", F.explode(F.array("before", "after")))
     archived = raw_events.groupBy(*RECORD_KEY).agg(F.min("ingested_at").alias("ingested_at"))
+    # While the gaps are few, Spark moves this semi-join below the grouping and saves its shuffle.
     times = archived.join(neighbours, list(RECORD_KEY), "left_semi")
-    for side in ("before", "after"):
-        named = times.withColumnsRenamed({"src_offset": side, "ingested_at": f"{side}_at"})
-        gaps = gaps.join(named, ["src_partition", side])
-    return gaps.selectExpr(
+    timed = (
+        neighbours.join(times, list(RECORD_KEY))
+        .groupBy(*gaps.columns)
+        .agg(
+            F.min_by("ingested_at", offset).alias("before_at"),
+            F.max_by("ingested_at", offset).alias("after_at"),
+        )
+    )
+    return timed.selectExpr(
         "src_partition",
         "before + 1 AS first_missing",
         "after - 1 AS last_missing",

@@ -18,12 +18,19 @@ def log_followers() -> Column:
     return F.log10(F.col("follower_count").cast("double") + 1)
 
 
+def measure_description(events: DataFrame) -> DataFrame:
+    """Replace the description by ``description_length``, which is all the estimator needs of it."""
+    return events.withColumn("description_length", F.length("description")).drop("description")
+
+
 @dataclass(frozen=True)
 class FollowerEstimator:
     """Ridge regression of :func:`log_followers` on a post's tags and on its form.
 
     Widely followed profiles use more tags, longer descriptions and more video, and each profile
     keeps to its own tags. The words of title and description only made the estimates worse.
+
+    It takes posts that have passed through :func:`measure_description`.
     """
 
     model: PipelineModel
@@ -57,8 +64,7 @@ class FollowerEstimator:
 
 
 def _with_tokens(posts: DataFrame) -> DataFrame:
-    form = F.array(
-        size_token("tags", F.size(TOKENS)), size_token("description", F.length("description"))
-    )
+    sizes = {"tags": F.size(TOKENS), "description": F.col("description_length")}
+    form = F.array(*(size_token(name, size) for name, size in sizes.items()))
     tokens = F.concat(TOKENS, form, value_tokens("category", "is_image_or_video"))
     return posts.withColumn(TOKENS, tag_tokens()).withColumn(TOKENS, tokens)

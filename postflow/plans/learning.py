@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from postflow.functions.periods import midnight
 from postflow.models.classifier import CategoryClassifier
-from postflow.models.followers import FollowerEstimator, log_followers
+from postflow.models.followers import FollowerEstimator, log_followers, measure_description
 from postflow.models.forecast import forecast_volume
 from postflow.models.recommendations import recommend_profiles
 from postflow.models.segments import segment_profiles
+from postflow.operators.ranking import latest_per_key
 from postflow.plans.inputs import Inputs
 from postflow.workspace import materialize, work_folder
 
@@ -47,9 +48,10 @@ def follower_count_estimate(
     Numbers are given as the base-10 logarithm of one plus the count. The actual one stands beside
     the estimate where it is known.
     """
-    content = ("category", "description", "tag_list", "is_image_or_video")
+    content = ("category", "description_length", "tag_list", "is_image_or_video")
     columns = ("unique_id", *content, "follower_count", "ingested_at")
-    posts = materialize(Inputs(spark, data_dir).posts().select(*columns), "posts")
+    events = measure_description(Inputs(spark, data_dir).events())
+    posts = materialize(latest_per_key(events, ["unique_id"]).select(*columns), "posts")
     known = (F.col("ingested_at") < midnight(training_end)) & F.isnotnull("follower_count")
     estimator = FollowerEstimator.train(posts.where(known))
     if estimator:

@@ -10,7 +10,7 @@ import pytest
 
 from postflow.functions.periods import midnight
 from postflow.models.classifier import CategoryClassifier
-from postflow.models.followers import FollowerEstimator
+from postflow.models.followers import FollowerEstimator, measure_description
 from postflow.models.forecast import forecast_volume
 from postflow.models.recommendations import PRIOR_USES, recommend_profiles
 from postflow.models.segments import segment_profiles
@@ -56,13 +56,15 @@ def test_models_learn_from_a_single_post(spark):
     blank = posts_of(spark, dict.fromkeys(post()))
     classified = CategoryClassifier.train(lesson).predict(blank)
     assert values_of(classified, "predicted_category") == ["travel"]
-    estimated = FollowerEstimator.train(lesson).predict(blank)
+    estimator = FollowerEstimator.train(measure_description(lesson))
+    estimated = estimator.predict(measure_description(blank))
     assert values_of(estimated, "predicted_log_followers") == [pytest.approx(3)]
 
 
 def test_followers_are_estimated_where_nobody_has_any(spark):
     lessons = posts_of(spark, {"follower_count": "0"}, {"follower_count": "0", "tag_list": "a"})
-    estimated = FollowerEstimator.train(lessons).predict(lessons)
+    measured = measure_description(lessons)
+    estimated = FollowerEstimator.train(measured).predict(measured)
     assert values_of(estimated, "predicted_log_followers") == [0, 0]
 
 
