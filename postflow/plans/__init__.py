@@ -1,6 +1,6 @@
 """Every job and report, wired to a folder of input tables.
 
-Each function takes ``(spark, data_dir)`` and returns its result. Whatever it writes goes to a new
-folder within ``spark.checkpoint.dir``; the inputs are only read. Where a result can be stated in
-SQL, ``sql/<name>.sql`` does so independently, for DuckDB.
+Each function takes ``(spark, data_dir)`` and returns its result. Unless it is given a path, what it
+writes goes to a new folder within ``spark.checkpoint.dir``; the inputs are only read. Where a
+result can be stated in SQL, ``sql/<name>.sql`` does so independently, for DuckDB.
 """
