@@ -54,10 +54,15 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Save a small JSON value at a new path, where it appears whole or not at all."""
+    write_bytes(spark, path, json.dumps(value).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Save a small file at a new path, where it appears whole or not at all."""
     file_system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}")
     with closing(file_system.create(draft)) as file:
-        file.write(json.dumps(value).encode())
+        file.write(content)
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise OSError(f"could not create {path}")
 
@@ -90,6 +95,14 @@ class OwnFolders:
             file_system.delete(location, True)
             self._paths.remove(path)
 
+    def release_part(self, path: str, name: str) -> None:
+        """Remove the entry ``name`` of a folder that came from :meth:`new`, and keep the rest."""
+        if path in self._paths and exists(self._spark, path):
+            file_system, location = _locate(self._spark, path)
+            for entry in file_system.listStatus(location):
+                if entry.getPath().getName() == name:
+                    file_system.delete(entry.getPath(), True)
+
     def release_all(self) -> None:
         """Remove every folder that came from :meth:`new`."""
         for path in list(self._paths):

@@ -12,7 +12,7 @@ MIN_BYTES_TO_SPREAD = 4 << 20
 
 def read_messages(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows, in enough tasks to parse them on every core."""
-    return _on_all_cores(spark.read.schema(schema).parquet(path), path)
+    return on_all_cores(spark.read.schema(schema).parquet(path), path)
 
 
 def stream_messages(
@@ -22,10 +22,10 @@ def stream_messages(
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
     parent, slash, name = path.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_batch)
-    return _on_all_cores(reader.parquet(f"{parent}{slash}{{{name}}}"), path)
+    return on_all_cores(reader.parquet(f"{parent}{slash}{{{name}}}"), path)
 
 
-def _on_all_cores(rows: DataFrame, path: str) -> DataFrame:
+def on_all_cores(rows: DataFrame, path: str) -> DataFrame:
     """Deal out the rows of a single file whose few row groups would leave most cores idle.
 
     A folder is never shuffled. Counting a file's busy tasks reads only its footer.
