@@ -1,11 +1,14 @@
 """NumPy routines on runs, ranges and 64-bit hashes."""
 
+from functools import reduce
+
 import numpy as np
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
+_VALUES_IN_CACHE = 1 << 13
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -61,3 +64,21 @@ def segment_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(filled), values.dtype)
     sums[filled] = np.add.reduceat(values, offsets[:-1][filled])
     return sums
+
+
+def hash_columns(fields: np.ndarray) -> np.ndarray:
+    """A hash of each column of a matrix of unsigned 64-bit values."""
+    hashes = np.ones(fields.shape[1], np.uint64)
+    for start in range(0, len(hashes), _VALUES_IN_CACHE):
+        part = slice(start, start + _VALUES_IN_CACHE)
+        hashes[part] = reduce(chain, fields[:, part], hashes[part])
+    return hashes
+
+
+def number_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, ascending, and each value's place among them."""
+    order = np.argsort(values)
+    ascending = values.take(order)
+    heads, numbers = run_heads(ascending), np.empty(len(values), np.intp)
+    numbers[order] = np.cumsum(heads) - 1
+    return ascending[heads], numbers

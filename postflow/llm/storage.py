@@ -1,15 +1,20 @@
-"""Intermediate tables and bounded samples of the corpus operators."""
+"""Intermediate tables, joins and bounded samples of the corpus operators."""
 
 import math
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.session import temporary_settings
+from postflow.operators.graphs import connected_components
+from postflow.operators.joins import salted_join
+from postflow.session import HOT_KEY_SETTING, hot_key_rows, shuffle_partitions, temporary_settings
 from postflow.workspace import Step, materialize_counted
 
 _SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A key with fewer rows than this is not worth dividing among tasks.
+_FEW_ROWS = 100
 
 
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
@@ -26,6 +31,26 @@ def store(rows: DataFrame, purpose: str, **measures: Column) -> Step:
         return materialize_counted(rows, purpose, **measures)
 
 
+def spread_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    n_facts: int,
+    how: str = "inner",
+) -> DataFrame:
+    """A salted join in which every key with more than a task's share of ``n_facts`` is divided."""
+    with _sharing_evenly(facts.sparkSession, n_facts):
+        return salted_join(facts, lookup, on, spread_by, how, n_facts)
+
+
+def components_of(edges: Step) -> DataFrame:
+    """Each ``node`` at an end of the stored edges, with its ``component`` and that one's ``size``."""
+    nodes = edges.rows.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    with _sharing_evenly(nodes.sparkSession, edges.count):
+        return connected_components(nodes, edges.rows)
+
+
 def repeatable_sample(rows: DataFrame, key: str, n_rows: int, size: int) -> DataFrame:
     """Up to ``size`` of the ``n_rows`` rows, chosen and ordered by a hash of ``key``.
 
@@ -34,3 +59,8 @@ def repeatable_sample(rows: DataFrame, key: str, n_rows: int, size: int) -> Data
     draw = F.xxhash64(key, F.lit("sample"))
     step = max(1, math.floor(n_rows / (1.5 * size)))
     return rows.where(F.pmod(draw, F.lit(step)) == 0).orderBy(draw).limit(size)
+
+
+def _sharing_evenly(spark: SparkSession, n_rows: int) -> AbstractContextManager[None]:
+    share = max(n_rows // shuffle_partitions(spark), _FEW_ROWS)
+    return temporary_settings(spark, {HOT_KEY_SETTING: str(min(share, hot_key_rows(spark)))})

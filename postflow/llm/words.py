@@ -9,9 +9,6 @@ import xxhash
 
 from postflow.llm.arrays import GOLDEN, offsets_of, scramble
 
-# A word is a run of these characters: all but the space, the tab and the ASCII line breaks.
-WORD_CHARACTER = r"[^\x20\x09-\x0D]"
-
 _LOW_BYTES = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
 # Longer words are rare, and are hashed one by one.
 _SHORT_WORD_BYTES = 32
@@ -36,7 +33,7 @@ class Words:
 
 
 def split_words(texts: Sequence[bytes], fold_case: bool = False) -> Words:
-    """The words of UTF-8 texts. With ``fold_case``, A to Z are lower-cased first."""
+    """Split UTF-8 texts at ASCII white space. With ``fold_case``, A to Z are lower-cased first."""
     joined = b" ".join([b"", *texts, b" " * 8])
     if fold_case:
         joined = joined.lower()
