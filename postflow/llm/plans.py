@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 from postflow.llm import byte_bpe, packing, url_filter
 from postflow.llm.exact_search import exact_top_k
+from postflow.llm.jaccard_join import JaccardJoin
+from postflow.llm.kneser_ney import LanguageModel
+from postflow.llm.line_dedup import deduplicate_lines
 from postflow.llm.multi_index import MultiIndex
 from postflow.llm.quality import QualityModel
 from postflow.llm.resharding import Shards, row_size
+from postflow.llm.shingles import Similarity
 from postflow.llm.spans import tokenizer_file
 from postflow.llm.tasks import text_bytes
 from postflow.llm.vectors import Vectors, is_finite
@@ -30,6 +34,33 @@ SEQUENCE_LENGTH = 1024
 END_OF_DOCUMENT_ID = 2
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the lines that repeat an earlier one, exactly or within one word."""
+    return deduplicate_lines(_read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, by links between texts that share 90% of their three-word shingles."""
+    similarity = Similarity(n_words=3, percent=90)
+    return JaccardJoin(_read(spark, data_dir, "documents"), similarity).components()
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's score under a trigram model of six sevenths of the documents."""
+    documents, is_held_out = _read(spark, data_dir, "documents"), _is_in_fold(2, n_folds=7)
+    model = LanguageModel.train(documents.where(~is_held_out), work_folder(spark, "language-model"))
+    return model.score(documents).select(
+        "doc_id",
+        is_held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.words.total).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def exact_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """For every 50th vector, the ``k`` greatest inner products, in steps of 1/256 per component."""
     finite = _read(spark, data_dir, "embeddings").where(is_finite(F.col("embedding")))
