@@ -35,7 +35,7 @@ def exact_top_k(queries: Vectors, items: Vectors, k: int, skip_own_id: bool = Tr
     return search_shards(
         queries.rows.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)))),
         items.rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)).cast("int")),
-        _search_coarse_to_fine,
+        search_coarse_to_fine,
         queries_per_shard=queries.count,
         dimension=items.dimension,
         k=k,
@@ -62,7 +62,8 @@ def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
     return np.hstack([means * np.sqrt(sizes), np.sqrt(squares)])
 
 
-def _search_coarse_to_fine(tile: Tile) -> None:
+def search_coarse_to_fine(tile: Tile) -> None:
+    """Offer the tile every pair whose bound reaches the query's floor at all levels."""
     levels = [
         (segment_statistics(tile.queries, length), segment_statistics(tile.items, length))
         for length in segment_lengths(tile.items.shape[1])

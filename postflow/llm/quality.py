@@ -55,7 +55,7 @@ class QualityModel:
         has several texts is one example, with the least of them. Without examples every score is 0.5.
         The scores are calibrated on margins from models that have not seen the example.
         """
-        examples, is_good = _sample_examples(documents, labels, max_examples, max_indicators)
+        examples, is_good = sample_examples(documents, labels, max_examples, max_indicators)
 
         def fit(chosen: np.ndarray) -> NbSvm:
             own = list(compress(examples, chosen))
@@ -116,7 +116,7 @@ def _shapes(words: Words, continues: np.ndarray) -> np.ndarray:
     return scramble(shapes)
 
 
-def _sample_examples(
+def sample_examples(
     documents: DataFrame, labels: DataFrame, max_examples: int, max_indicators: int
 ) -> tuple[list[np.ndarray], np.ndarray]:
     """The features and labels of the sample. Its ids are drawn first, so no other text moves."""

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from postflow.functions.literals import constant
 from postflow.llm import urls
-from postflow.llm.storage import store
-from postflow.operators.graphs import connected_components
-from postflow.operators.joins import salted_join
+from postflow.llm.storage import components_of, spread_join, store
 from postflow.operators.ranking import top_k
+from postflow.workspace import Step
 
 # Rules of up to this size are broadcast. Longer lists are joined, with hot hosts split.
 MAX_BROADCAST_RULE_BYTES = 32 << 20
@@ -69,23 +68,25 @@ def judge_urls(
     """
     source = urls.address_of(F.col("url")).alias("source")
     target = urls.resolve(F.col("url"), F.col("target")).alias("target")
-    edges = store(links.select(source, target), "alias-links").rows.dropna()
-    located = pages.select("page_id", "url", urls.address_of(F.col("url")).alias("node"))
-    ends = edges.select(F.explode(F.array("source", "target")))
-    nodes = store(located.select("node").union(ends).dropna().distinct(), "addresses").rows
+    edges = store(links.select(source, target).dropna(), "alias-links")
+    addressed = pages.select("page_id", "url", urls.address_of(F.col("url")).alias("node"))
+    located = store(addressed.withColumn("row", F.monotonically_increasing_id()), "page-addresses")
+    ends = edges.rows.select(F.explode(F.array("source", "target")))
+    nodes = store(located.rows.select("node").union(ends).dropna().distinct(), "addresses")
 
     fitting = _winning_rules(nodes, rules, max_broadcast_bytes)
-    ruled = store(connected_components(nodes, edges).join(fitting, "node", "left"), "aliases")
+    known = components_of(edges).join(fitting, "node", "full")
+    ruled = store(known.withColumn("component", F.coalesce("component", "node")), "aliases")
     blocked = (
         ruled.rows.where("size > 1 AND ruling = 'block'")
         .groupBy("component")
         .agg(F.min("node").alias("blocked_alias"))
     )
-    judged = salted_join(ruled.rows, blocked, ["component"], ["node"], "left", ruled.count)
+    judged = spread_join(ruled.rows, blocked, ["component"], ["node"], ruled.count, "left")
 
     inherited = F.when(F.col("rule").isNull(), F.substr("blocked_alias", F.lit(len("://") + 1)))
     by_alias = F.when(inherited.isNull(), "allow").otherwise("block")
-    return salted_join(located, judged, ["node"], ["page_id", "url"], "left").select(
+    return spread_join(located.rows, judged, ["node"], ["row"], located.count, "left").select(
         "page_id",
         "url",
         urls.host_of(F.col("url")).alias("host"),
@@ -97,7 +98,7 @@ def judge_urls(
     )
 
 
-def _winning_rules(nodes: DataFrame, rules: DataFrame, max_broadcast_bytes: int) -> DataFrame:
+def _winning_rules(nodes: Step, rules: DataFrame, max_broadcast_bytes: int) -> DataFrame:
     """The ``rule`` and ``ruling`` of each address that a rule fits.
 
     An address looks up each suffix of its host, and then one prefix of its path for each length that
@@ -117,10 +118,10 @@ def _winning_rules(nodes: DataFrame, rules: DataFrame, max_broadcast_bytes: int)
     def look_up(rows: DataFrame, lookup: DataFrame, on: list[str]) -> DataFrame:
         if table.measures["size"] <= max_broadcast_bytes:
             return rows.join(F.broadcast(lookup), on)
-        return salted_join(rows, lookup, on, ["node"])
+        return spread_join(rows, lookup, on, ["node"], nodes.count)
 
     lengths = table.rows.select("suffix", F.length("prefix").alias("length")).distinct()
-    suffixes = nodes.select("node", F.explode(_suffixes(urls.host_of(F.col("node")))).alias("suffix"))
+    suffixes = nodes.rows.withColumn("suffix", F.explode(_suffixes(urls.host_of(F.col("node")))))
     prefix = F.left(urls.path_of(F.col("node")), F.col("length")).alias("prefix")
     probes = look_up(suffixes, lengths, ["suffix"]).select("node", "suffix", prefix)
     fits = look_up(probes, table.rows, ["suffix", "prefix"]).select(

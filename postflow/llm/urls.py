@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:"
 _INERT = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)"
-_CANONICAL_TAG = r"""(?i)<link(?=\s)[^<>]*\srel\s*=\s*["']?\s*canonical[\s"'/>][^<>]*"""
-_REFRESH_TAG = r"""(?i)<meta(?=\s)[^<>]*\shttp-equiv\s*=\s*["']?refresh[\s"'/>][^<>]*"""
+_CANONICAL_TAG = r"""(?i)<link(?=\s)[^<>]*\srel\s*=\s*["']?\s*canonical(?=[\s"'/>])[^<>]*"""
+_REFRESH_TAG = r"""(?i)<meta(?=\s)[^<>]*\shttp-equiv\s*=\s*["']?refresh(?=[\s"'/>])[^<>]*"""
 _REFRESH_TARGET = r"""(?i)^[\s0-9.]*[;,]\s*(?:url\s*=\s*)?["']?([^"']*)"""
 
 
@@ -59,7 +59,8 @@ def declared_aliases(html: Column) -> Column:
     def references(markup: Column) -> Column:
         canonical = _attribute(F.regexp_extract(markup, _CANONICAL_TAG, 0), "href")
         refresh = _attribute(F.regexp_extract(markup, _REFRESH_TAG, 0), "content")
-        return F.array_remove(F.array(canonical, F.regexp_extract(refresh, _REFRESH_TARGET, 1)), "")
+        both = F.array(canonical, F.regexp_extract(refresh, _REFRESH_TARGET, 1))
+        return F.filter(both, lambda reference: reference != "")
 
     return F.transform(F.array(F.regexp_replace(html, _INERT, "")), references)[0]
 

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 
 import duckdb
 import pyarrow.parquet as pq
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +17,11 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "ONE two",
-    "Größe ÉTÉ 漢字 🙂 no break wide \x00 nul \x1c\x85 end  \n\n  ",
+    "Größe ÉTÉ 漢字 🙂 no\xa0break wide\u3000 \x00 nul \x1c\x85 end  \n\n  ",
     "it's we'll <|endoftext|> 12,345.67 ((x)) \r\n",
     "x" * 5000,
 ]
+TRICKY_TEXTS = st.text() | st.text(" \n\t\r\x1c\x85\xa0\u1680\u2003\u3000athe1.,'s«é漢🙂—")
 
 
 def made_up_words(draws: random.Random, n_words: int, vocabulary: int = 2000) -> list[str]:
