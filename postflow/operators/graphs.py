@@ -51,13 +51,29 @@ def page_rank(
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``component``, named by the least node in it, and that one's ``size``.
+    """Each ``node`` with its ``component``, named by the least node in it, and that one's ``size``."""
+    return nodes.join(linked_components(links), "node", "left").selectExpr(
+        "node", "coalesce(component, node) AS component", "coalesce(size, 1) AS size"
+    )
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """:func:`connected_components` of the nodes that are linked with another."""
+    edges = component_stars(links)
+    sizes = edges.rows.groupBy("lesser").agg((F.count("*") + 1).alias("size"))
+    members = salted_join(edges.rows, sizes, ["lesser"], ["node"], n_facts=edges.count)
+    linked = members.unionByName(sizes.withColumn("node", F.col("lesser")))
+    return linked.selectExpr("node", "lesser AS component", "size")
+
+
+def component_stars(links: DataFrame) -> Step:
+    """Each ``node`` that is not the least of its component, with that least one as ``lesser``.
 
     It alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), until every component is a star. The number of steps grows with
     the logarithm of a chain's length, and the number of links never grows.
     """
-    state = IterationState(nodes.sparkSession, "components")
+    state = IterationState(links.sparkSession, "components")
     edges = state.advance(
         links.where("source != target").selectExpr(
             "greatest(source, target) AS node", "least(source, target) AS lesser"
@@ -66,13 +82,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     while not _are_stars(edges.rows):
         edges = state.advance(_large_star(edges))
         edges = state.advance(_small_star(edges))
-
-    sizes = edges.rows.groupBy("lesser").agg((F.count("*") + 1).alias("size"))
-    members = salted_join(edges.rows, sizes, ["lesser"], ["node"], n_facts=edges.count)
-    linked = members.unionByName(sizes.withColumn("node", F.col("lesser")))
-    return nodes.join(linked, "node", "left").selectExpr(
-        "node", "coalesce(lesser, node) AS component", "coalesce(size, 1) AS size"
-    )
+    return edges
 
 
 def _large_star(edges: Step) -> DataFrame:
