@@ -3,6 +3,7 @@
 Both steps rest on the parts of :meth:`Similarity.divisions`, and neither can lose a link.
 """
 
+from functools import partial
 from operator import itemgetter
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postflow.llm.arrays import chain, number_distinct
+from postflow.llm.arrays import chain, hash_columns, number_distinct, sorted_distinct
 from postflow.llm.buckets import BLOCK_SCHEMA, Buckets, add_up
 from postflow.llm.shingles import Similarity
 from postflow.llm.storage import spread_join
@@ -37,14 +38,13 @@ def possible_duplicates(texts: DataFrame, similarity: Similarity) -> DataFrame:
             for rows, some in text_slices(batch["text"], _SLICE_BYTES):
                 yield buckets.deal(_part_records(batch["doc_id"][rows], some, similarity))
 
-    schema = "doc_id bigint, needed bigint, n_shared bigint"
-    return (
-        buckets.gather(map_batches(texts, emit, BLOCK_SCHEMA), _count_shared, schema, n_fields=3)
-        .groupBy("doc_id", "needed")
-        .agg(F.sum("n_shared").alias("n_shared"))
-        .where("n_shared >= needed")
-        .select("doc_id")
-    )
+    def count_shared(_: int, records: np.ndarray) -> pa.RecordBatch:
+        return by_text.deal(_shared_parts(records))
+
+    by_text = Buckets.sized(texts.sparkSession, n_parts / 4, _hash_of_id, partial(add_up, n_keys=2))
+    parts = map_batches(texts, emit, BLOCK_SCHEMA)
+    shared = buckets.gather(parts, count_shared, BLOCK_SCHEMA, n_fields=3)
+    return by_text.gather(shared, _with_enough_parts, "doc_id bigint", n_fields=3)
 
 
 def rarest_part_links(sets: DataFrame, n_signatures: int) -> DataFrame:
@@ -100,9 +100,18 @@ def _scatter_repeats(records: np.ndarray) -> np.ndarray:
     return scattered
 
 
-def _count_shared(_: int, records: np.ndarray) -> pa.RecordBatch:
+def _shared_parts(records: np.ndarray) -> np.ndarray:
+    """For each part that occurs twice: the id, how many such parts it needs, and the count 1."""
     signatures, _, needed = records
     _, numbers = number_distinct(signatures)
     is_shared = ((np.bincount(numbers)[numbers] > 1) | (signatures & _REPEATED > 0)) & (needed > 0)
-    shared = np.vstack([records[1:], is_shared]).compress(is_shared, axis=1)
-    return pa.record_batch(list(add_up(shared, 2).view(np.int64)), ["doc_id", "needed", "n_shared"])
+    return np.vstack([records[1:], is_shared]).compress(is_shared, axis=1)
+
+
+def _hash_of_id(counts: np.ndarray) -> np.ndarray:
+    return hash_columns(counts[:1])
+
+
+def _with_enough_parts(_: int, counts: np.ndarray) -> pa.RecordBatch:
+    doc_ids, needed, n_shared = add_up(counts, n_keys=2)
+    return pa.record_batch({"doc_id": sorted_distinct(doc_ids[n_shared >= needed]).view(np.int64)})
