@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from postflow.llm.blocking import possible_duplicates, rarest_part_links
 from postflow.llm.shingles import Similarity, links_in_tile
-from postflow.llm.storage import components_of, spread_join, store
+from postflow.llm.storage import components_of, least_reachable, spread_join, store, with_keys_of
 from postflow.llm.tasks import (
     Batches,
     map_batches,
@@ -95,19 +95,26 @@ class JaccardJoin:
         named = self._documents.where(F.col("doc_id").isNotNull())
         texts = named.select(F.col("doc_id").cast("bigint"), text_bytes())
         ids = store(possible_duplicates(texts, self._similarity), "candidate-ids").rows
-        chosen = texts.join(ids, "doc_id", "left_semi")
+        chosen = with_keys_of(texts, ids, "doc_id")
         return store(chosen.withColumn("digest", F.unhex(F.sha2("text", 256))), "candidates")
 
     @cached_property
-    def _sets(self) -> Step:
-        """The ``shingles`` of each distinct candidate text, its ``cluster`` and its ``centrality``."""
+    def _shingles(self) -> Step:
+        """The ``shingles`` and ``divisions`` of each distinct candidate text, under its least id."""
         distinct = top_k(self._candidates.rows, ["digest"], ["doc_id"], 1)
+        sets = _shingled(distinct, self._similarity).withColumn("size", F.size("shingles"))
         n_signatures = F.zeroifnull(F.sum(F.size(F.flatten("divisions.signatures"))))
-        sets = store(_shingled(distinct, self._similarity), "shingles", n_signatures=n_signatures)
+        return store(sets, "shingles", n_signatures=n_signatures)
+
+    @cached_property
+    def _sets(self) -> Step:
+        """The ``size``, ``cluster`` and ``centrality`` of each set that shares its cluster."""
+        sets = self._shingles
         edges = store(rarest_part_links(sets.rows, sets.measures["n_signatures"]), "part-links")
-        clusters = components_of(edges).where("size > 1").toDF("doc_id", "cluster", "cluster_size")
+        clusters = components_of(edges).toDF("doc_id", "cluster", "cluster_size")
         centrality = edges.rows.groupBy("source").agg(F.min("rarest")).toDF("doc_id", "centrality")
-        placed = sets.rows.drop("divisions").join(clusters, "doc_id").join(centrality, "doc_id")
+        sizes = sets.rows.select("doc_id", "digest", "size")
+        placed = sizes.join(clusters, "doc_id").join(centrality, "doc_id")
         return store(placed, "clusters", largest=F.zeroifnull(F.max("cluster_size")))
 
     @cached_property
@@ -127,9 +134,7 @@ class JaccardJoin:
             ends = spokes.select(F.explode(F.array("source", "target")).alias("doc_id"))
             marked, links = _mark(sets, ends.distinct()), links.union(spokes)
         found = self._compare(marked, among_unmarked=True).select("source", "target")
-        components = components_of(store(links.union(found), "links"))
-        followers = components.where("component < node").drop("size")
-        return followers.toDF("doc_id", "component_id")
+        return least_reachable(store(links.union(found), "links")).toDF("doc_id", "component_id")
 
     def _compare(
         self, sets: DataFrame, among_unmarked: bool, skip_connected: bool = True
@@ -149,8 +154,9 @@ class JaccardJoin:
             names = ["source", "target", "n_shared", "n_union"]
             return pa.table(list(np.int64(links).reshape(-1, len(names)).T), names)
 
-        band = similarity.band(F.size("shingles"))
-        tiled = _deal_to_tiles(sets.withColumn("band", band), self._sets.count, among_unmarked)
+        banded = sets.withColumn("band", similarity.band(F.col("size")))
+        seats = _seats(banded, self._sets.count, among_unmarked)
+        tiled = _deal_to_tiles(seats.join(self._shingles.rows.select("digest", "shingles"), "digest"))
         return tiled.groupBy("cluster", "left", "right").applyInArrow(compare, _LINK_SCHEMA)
 
 
@@ -181,14 +187,14 @@ def _mark(sets: DataFrame, ids: DataFrame) -> DataFrame:
     return sets.join(flags, "doc_id", "left").fillna({"marked": False})
 
 
-def _deal_to_tiles(sets: DataFrame, n_sets: int, among_unmarked: bool) -> DataFrame:
-    """Each set once for each of its tiles, which are pairs of a ``left`` and a ``right`` side.
+def _seats(sets: DataFrame, n_sets: int, among_unmarked: bool) -> DataFrame:
+    """Each set with its own ``side``, once for each range of sides that it has to meet.
 
     The sets of a cluster, band and mark are divided by hash into sides: enough of them to bound a
     task's memory, and where the sets are many, to give every task some tiles.
     """
     cell = ["cluster", "band", "marked"]
-    load = F.sum(F.size("shingles") / SHINGLES_PER_SIDE + 1 / MOST_SETS_PER_SIDE)
+    load = F.sum(F.col("size") / SHINGLES_PER_SIDE + 1 / MOST_SETS_PER_SIDE)
     sides_for_all_tasks = 2 * math.isqrt(shuffle_partitions(sets.sparkSession))
     spread = F.least(F.count("*") / FEW_SETS, F.lit(sides_for_all_tasks))
     cells = sets.groupBy(*cell).agg(F.ceil(F.greatest(load, spread)).alias("n_sides"))
@@ -197,18 +203,25 @@ def _deal_to_tiles(sets: DataFrame, n_sets: int, among_unmarked: bool) -> DataFr
     meetings = cells.join(partners, "cluster").where(f"abs(band - other_band) <= 1 AND {is_wanted}")
 
     own = _side("band", "marked", F.pmod(F.xxhash64("digest"), "n_sides"))
-    other = _side("other_band", "other_marked", F.col("other_side"))
-    return (
-        spread_join(sets, meetings, cell, ["digest"], n_sets)
-        .withColumn("other_side", F.explode(F.sequence(F.lit(0), F.col("n_other_sides") - 1)))
-        .select(
-            "cluster",
-            F.least(own, other).alias("left"),
-            F.greatest(own, other).alias("right"),
-            (own <= other).alias("is_left"),
-            "doc_id",
-            "shingles",
-        )
+    return spread_join(sets, meetings, cell, ["digest"], n_sets).select(
+        "cluster",
+        "doc_id",
+        "digest",
+        own.alias("side"),
+        _side("other_band", "other_marked", F.lit(0)).alias("first_other"),
+        _side("other_band", "other_marked", F.col("n_other_sides") - 1).alias("last_other"),
+    )
+
+
+def _deal_to_tiles(seats: DataFrame) -> DataFrame:
+    """Each set once for each of its tiles, which are pairs of a ``left`` and a ``right`` side."""
+    return seats.withColumn("other", F.explode(F.sequence("first_other", "last_other"))).select(
+        "cluster",
+        F.least("side", "other").alias("left"),
+        F.greatest("side", "other").alias("right"),
+        (F.col("side") <= F.col("other")).alias("is_left"),
+        "doc_id",
+        "shingles",
     )
 
 

@@ -7,7 +7,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.operators.graphs import connected_components
+from postflow.operators.graphs import component_stars, linked_components
 from postflow.operators.joins import salted_join
 from postflow.session import HOT_KEY_SETTING, hot_key_rows, shuffle_partitions, temporary_settings
 from postflow.workspace import Step, materialize_counted
@@ -15,6 +15,8 @@ from postflow.workspace import Step, materialize_counted
 _SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # A key with fewer rows than this is not worth dividing among tasks.
 _FEW_ROWS = 100
+# Some tens of megabytes when broadcast, and selective for up to about 50 million keys.
+_BITMAP_WORDS = 1 << 20
 
 
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
@@ -44,11 +46,28 @@ def spread_join(
         return salted_join(facts, lookup, on, spread_by, how, n_facts)
 
 
+def with_keys_of(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``wanted``. Most others are dropped before the join's shuffle.
+
+    The keys set bits in a bitmap of fixed size, which is broadcast. When they are so many that it
+    fills up, more rows are shuffled, with the same result.
+    """
+    word, bit = F.pmod(F.xxhash64(key), F.lit(_BITMAP_WORDS)), F.expr(f"shiftleft(1L, hash({key}))")
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi").join(wanted, key, "left_semi")
+
+
 def components_of(edges: Step) -> DataFrame:
-    """Each ``node`` at an end of the stored edges, with its ``component`` and that one's ``size``."""
-    nodes = edges.rows.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    with _sharing_evenly(nodes.sparkSession, edges.count):
-        return connected_components(nodes, edges.rows)
+    """Each ``node`` that the stored edges link with another, its ``component`` and that one's ``size``."""
+    with _sharing_evenly(edges.rows.sparkSession, edges.count):
+        return linked_components(edges.rows)
+
+
+def least_reachable(edges: Step) -> DataFrame:
+    """Each ``node`` from which the stored edges reach a smaller one, with the least as ``lesser``."""
+    with _sharing_evenly(edges.rows.sparkSession, edges.count):
+        return component_stars(edges.rows).rows
 
 
 def repeatable_sample(rows: DataFrame, key: str, n_rows: int, size: int) -> DataFrame:
