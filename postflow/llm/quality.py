@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import compress
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +19,16 @@ from postflow.operators.ranking import top_k
 
 # N-grams are hashed to this many bits, so the broadcast model takes 8 MB.
 FEATURE_BITS = 20
-# The fit runs in one process on a sample of the labelled documents: at most this many, and at most
+# Each fit runs in one task on a sample of the labelled documents: at most this many, and at most
 # as many as have this number of features together, which take about 130 MB.
 MAX_EXAMPLES = 20_000
 MAX_INDICATORS = 16_000_000
 CALIBRATION_FOLDS = 3
 
+_FIT_SCHEMA = (
+    "fold int, margins array<double>, is_good array<boolean>, "
+    "ratios array<float>, weights array<float>, intercept double"
+)
 _BYTE_CLASSES = np.arange(256, dtype=np.uint64)
 _BYTE_CLASSES[[*ascii_lowercase.encode(), *range(0x80, 0x100)]] = ord("a")
 _BYTE_CLASSES[list(ascii_uppercase.encode())] = ord("A")
@@ -55,21 +59,25 @@ class QualityModel:
         has several texts is one example, with the least of them. Without examples every score is 0.5.
         The scores are calibrated on margins from models that have not seen the example.
         """
-        examples, is_good = sample_examples(documents, labels, max_examples, max_indicators)
 
-        def fit(chosen: np.ndarray) -> NbSvm:
-            own = list(compress(examples, chosen))
-            return NbSvm.fit(own, is_good[chosen], 1 << FEATURE_BITS, penalty)
-
-        folds = np.argsort(np.argsort(is_good, kind="stable")) % CALIBRATION_FOLDS
-        margins = np.zeros(len(examples))
-        for held_out in (folds == fold for fold in range(CALIBRATION_FOLDS)):
-            margins[held_out] = fit(~held_out).margins(list(compress(examples, held_out)))
+        def fit(sample: pa.Table) -> pa.Table:
+            return _fit_without_fold(sample, penalty)
+
+        examples = sample_examples(documents, labels, max_examples, max_indicators)
+        folds = F.explode(F.sequence(F.lit(0), F.lit(CALIBRATION_FOLDS)))
+        fits = examples.withColumn("fold", folds).groupBy("fold").applyInArrow(fit, _FIT_SCHEMA)
+        fits = fits.toArrow().sort_by("fold")
+        if not len(fits):
+            return cls(NbSvm.fit([], np.zeros(0, bool), 1 << FEATURE_BITS, penalty), 1.0, 0.0)
+        margins, is_good, ratios, weights = (
+            pc.list_flatten(fits[name]).to_numpy()
+            for name in ("margins", "is_good", "ratios", "weights")
+        )
         slope, offset = fit_sigmoid(margins, is_good)
         if slope <= 0:
             # Too few examples to calibrate on; the margin itself still orders the texts.
             slope, offset = 1.0, 0.0
-        return cls(fit(np.ones(len(examples), bool)), slope, offset)
+        return cls(NbSvm(ratios, weights, fits["intercept"][-1].as_py()), slope, offset)
 
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
         """For each text, the probability that its label is 1."""
@@ -118,8 +126,8 @@ def _shapes(words: Words, continues: np.ndarray) -> np.ndarray:
 
 def sample_examples(
     documents: DataFrame, labels: DataFrame, max_examples: int, max_indicators: int
-) -> tuple[list[np.ndarray], np.ndarray]:
-    """The features and labels of the sample. Its ids are drawn first, so no other text moves."""
+) -> DataFrame:
+    """The sample's ``features``, ``is_good`` and ``draw``. No text outside it is shuffled."""
     agreed = (
         labels.where(F.col("label").isin(0, 1))
         .groupBy("doc_id")
@@ -144,6 +152,23 @@ def sample_examples(
     n_fitting = np.count_nonzero(offsets_of(sizes["size"].to_numpy())[1:] <= max_indicators)
     if n_fitting < len(sizes):
         sample = sample.where(F.col("draw") < sizes["draw"][n_fitting].as_py())
-    table = sample.toArrow()
-    order, lists = np.argsort(table["draw"].to_numpy()), table["features"].to_numpy()
-    return list(lists[order]), table["is_good"].to_numpy().astype(bool)[order]
+    return sample.drop("size")
+
+
+def _fit_without_fold(sample: pa.Table, penalty: float) -> pa.Table:
+    """The margins of the fold that was left out. The last fold is empty, and gives the machine."""
+    fold, order = sample["fold"][0].as_py(), np.argsort(sample["draw"].to_numpy())
+    examples, is_good = (sample[name].to_numpy()[order] for name in ("features", "is_good"))
+    left_out = np.argsort(np.argsort(is_good, kind="stable")) % CALIBRATION_FOLDS == fold
+    machine = NbSvm.fit(examples[~left_out], is_good[~left_out], 1 << FEATURE_BITS, penalty)
+    returned = slice(None if fold == CALIBRATION_FOLDS else 0)
+    return pa.table(
+        {
+            "fold": np.int32([fold]),
+            "margins": [machine.margins(examples[left_out])],
+            "is_good": [is_good[left_out]],
+            "ratios": [machine.ratios[returned]],
+            "weights": [machine.weights[returned]],
+            "intercept": [machine.intercept],
+        }
+    )

@@ -71,13 +71,15 @@ def test_odd_rows_are_scored_by_their_text_alone(spark):
 
 
 def test_the_sample_keeps_its_bounds_in_any_partitioning(spark):
+    def sample(documents, *bounds):
+        return rows_of(sample_examples(documents, labels, *bounds).select("draw", "features"))
+
     documents = documents_of(spark, [(n, made_up_text(n)) for n in range(200)])
     labels = frame(spark, [(n, n % 2) for n in range(5000)] + [(3, 0)], LABELS)
-    assert len(sample_examples(documents, labels, 500, 10**6)[0]) == 199
-    most, _ = sample_examples(documents, labels, 30, 10**6)
-    fewer, _ = sample_examples(documents.repartition(5), labels, 30, 1000)
-    assert len(most) == 30 and 800 < sum(map(len, fewer)) <= 1000
-    assert all(map(np.array_equal, most, fewer))
+    assert len(sample(documents, 500, 10**6)) == 199
+    most, fewer = sample(documents, 30, 10**6), sample(documents.repartition(5), 30, 1000)
+    assert len(most) == 30 and fewer == most[: len(fewer)]
+    assert 800 < sum(len(features) for _, features in fewer) <= 1000
 
 
 @pytest.mark.parametrize(("labels", "side"), [([], 0), ([(1, 1), (2, 1)], 1), ([(1, 0)], -1)])
