@@ -80,12 +80,11 @@ def page(rows: DataFrame, order: Sequence[str], offset: int, limit: int) -> Data
 def resample(numbered: NumberedRows, draws: int, seed: int) -> DataFrame:
     """Exactly ``draws`` rows, drawn uniformly with replacement, and the same in every run.
 
-    Draw ``i`` takes the position given by the MD5 of ``<seed>:<i>``, modulo the number of rows.
-    Its first eight hex digits are used, or fifteen for a table that has more than 2**32 rows.
+    Draw ``i`` takes the position given by the first fifteen hex digits of the MD5 of
+    ``<seed>:<i>``, modulo the number of rows.
     """
-    digits = 8 if numbered.count <= 1 << 32 else 15
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("id").cast("string")))
-    number = F.conv(F.substring(digest, 1, digits), 16, 10).cast("bigint")
+    number = F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
     drawn = numbered.rows.sparkSession.range(draws if numbered.count else 0).select(
         F.col("id").alias("draw"), (number % numbered.count).alias("position")
     )

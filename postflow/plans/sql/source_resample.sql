@@ -7,7 +7,7 @@ WITH numbered AS (
     FROM source_posts
 ),
 draws AS (
-    SELECT draw, ('0x' || md5('100:' || draw)[:8])::BIGINT % n AS position
+    SELECT draw, ('0x' || md5('100:' || draw)[:15])::BIGINT % n AS position
     FROM (SELECT n, unnest(range((n + 9) // 10)) AS draw FROM (SELECT count(*) AS n FROM numbered))
 )
 SELECT * FROM draws JOIN numbered USING (position)

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from postflow.operators.positions import number_rows, page, resample
+from postflow.operators.positions import NumberedRows, number_rows, page, resample
 from postflow.operators.ranking import latest_per_key, top_k
 from postflow.operators.stretches import Stretches, running_max, running_min, running_sum
 from postflow.schema import RAW_EVENT_SCHEMA
@@ -83,11 +83,18 @@ def test_a_sample_has_its_exact_size_and_follows_the_seed(table, unordered):
     rows, numbered = in_order(unordered), number_rows(table, ORDER)
     for seed in (1, 100):
         digests = (hashlib.md5(f"{seed}:{draw}".encode()).hexdigest() for draw in range(500))
-        positions = [int(digest[:8], 16) % len(rows) for digest in digests]
+        positions = [int(digest[:15], 16) % len(rows) for digest in digests]
         expected = [(draw, at, *rows[at]) for draw, at in enumerate(positions)]
         assert rows_of(resample(numbered, 500, seed)) == expected
 
 
+@pytest.mark.parametrize("n_rows", [1000, 2**33 + 1, 10**15])
+def test_the_size_of_a_table_does_not_change_how_it_is_drawn_from(spark, n_rows):
+    position = int(hashlib.md5(b"100:0").hexdigest()[:15], 16) % n_rows
+    numbered = NumberedRows(frame(spark, [(position,)], "position bigint"), n_rows)
+    assert rows_of(resample(numbered, 1, 100)) == [(0, position)]
+
+
 @pytest.mark.parametrize("hot_key_rows", [20, 100_000])
 def test_windows_over_stretches_are_exact(spark, timeline, hot_key_rows):
     def compute(rows, stretches):
