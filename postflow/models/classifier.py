@@ -17,11 +17,9 @@ from postflow.models.features import (
     word_tokens,
 )
 
-# The model has a weight per category and feature. So that it stays within 64 MB and yet knows every
-# category, the features become fewer where the categories are very many.
-MAX_WEIGHTS = 1 << 23
-MAX_FEATURES = 1 << 16
-MIN_FEATURES = 1 << 6
+N_FEATURES = 1 << 16
+# The model has a weight per category and feature, and is broadcast. This many take 256 MB.
+MAX_WEIGHTS = 1 << 25
 
 PREDICTION = "predicted_category"
 
@@ -36,14 +34,22 @@ class CategoryClassifier:
     model: PipelineModel
 
     @classmethod
-    def train(cls, posts: DataFrame) -> "CategoryClassifier | None":
-        """Learn from the posts that have a category; None if there is none."""
-        categories = commonest_categories(posts, MAX_WEIGHTS // MIN_FEATURES + 1)
+    def train(
+        cls, posts: DataFrame, n_features: int = N_FEATURES, max_weights: int = MAX_WEIGHTS
+    ) -> "CategoryClassifier | None":
+        """Learn from the posts that have a category; None if there is none.
+
+        Tokens are hashed to ``n_features``. A model that needs more than ``max_weights`` is refused.
+        """
+        most_categories = max_weights // n_features
+        categories = commonest_categories(posts, most_categories + 1)
         if not categories:
             return None
-        n_features = min(MAX_FEATURES, MAX_WEIGHTS // len(categories))
-        if n_features < MIN_FEATURES:
-            raise ValueError("the posts have too many categories for one model")
+        if len(categories) > most_categories:
+            raise ValueError(
+                f"the posts have over {most_categories} categories; "
+                "lower n_features, or raise max_weights and the memory"
+            )
         label = F.array_position(constant(categories, "array<string>"), F.col("category")) - 1
         labelled = _with_tokens(posts.where(F.isnotnull("category"))).withColumn("label", label)
         hasher = token_hasher(n_features)

@@ -1,12 +1,16 @@
 """A post's content as a sparse vector of fixed size."""
 
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from postflow.functions.fields import tags
 
 TOKENS = "tokens"
+# MLlib wants a number of iterations. With this one, a fit ends only by its tolerance.
+UNTIL_CONVERGED = (1 << 31) - 1
 
 
 def commonest_categories(rows: DataFrame, limit: int) -> list[str]:
@@ -40,3 +44,10 @@ def size_token(name: str, size: Column) -> Column:
 def token_hasher(n_features: int) -> HashingTF:
     """Hashing needs no vocabulary, so a model's size does not grow with the data."""
     return HashingTF(inputCol=TOKENS, outputCol="features", numFeatures=n_features, binary=True)
+
+
+def sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib vector from ascending ``indices``. Reading JSON is how SQL can make one."""
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(part.alias(name) for name, part in parts.items()))
+    return F.from_json(F.to_json(F.array(vector)), ArrayType(VectorUDT()))[0]

@@ -7,7 +7,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postflow.models.features import TOKENS, size_token, tag_tokens, token_hasher, value_tokens
+from postflow.models.features import (
+    TOKENS,
+    UNTIL_CONVERGED,
+    size_token,
+    tag_tokens,
+    token_hasher,
+    value_tokens,
+)
 from postflow.workspace import cached
 
 N_FEATURES = 1 << 16
@@ -37,11 +44,12 @@ class FollowerEstimator:
 
     @classmethod
     def train(
-        cls, posts: DataFrame, prior_posts: float = 5.0, iterations: int = 10
+        cls, posts: DataFrame, prior_posts: float = 5.0, tolerance: float = 1e-6
     ) -> "FollowerEstimator | None":
         """Learn from the posts that have a follower number; None if there is none.
 
         A token that occurs in ``prior_posts`` posts gets about half the weight that they suggest.
+        The fit ends when the loss changes by less than ``tolerance``.
         """
         hasher = token_hasher(N_FEATURES)
         known = hasher.transform(_with_tokens(posts.where(F.isnotnull("follower_count"))))
@@ -52,7 +60,8 @@ class FollowerEstimator:
             ridge = LinearRegression(
                 regParam=prior_posts / n_examples,
                 standardization=False,
-                maxIter=iterations,
+                maxIter=UNTIL_CONVERGED,
+                tol=tolerance,
                 solver="l-bfgs",
             )
             return cls(PipelineModel([hasher, ridge.fit(examples)]))

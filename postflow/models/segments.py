@@ -3,16 +3,14 @@
 import math
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.functions.literals import constant
-from postflow.models.features import commonest_categories
+from postflow.models.features import UNTIL_CONVERGED, sparse_vector
 from postflow.operators.joins import salted_join
+from postflow.operators.positions import number_rows
 from postflow.workspace import materialize, materialize_counted
 
-MAX_DIMENSIONS = 64
 PROFILES_PER_TASK = 10_000
 SEED = 1
 
@@ -20,8 +18,8 @@ SEED = 1
 def segment_profiles(posts: DataFrame, n_segments: int = 8, min_posts: int = 3) -> DataFrame:
     """Each profile's ``segment`` by k-means, with the ``squared_distance`` to its mean mix.
 
-    A profile's mix is its share of posts in each category. The clustering gives the commonest
-    categories a dimension each and all others one together; the distances count every category.
+    A profile's mix is its share of posts in each category, as a sparse vector with a dimension for
+    every category there is.
     """
     known = posts.dropna(subset=["poster_name", "category"])
     counts = materialize(known.groupBy("poster_name", "category").count(), "category-counts")
@@ -47,14 +45,12 @@ def segment_profiles(posts: DataFrame, n_segments: int = 8, min_posts: int = 3)
 
 
 def _cluster(counts: DataFrame, n_segments: int, min_posts: int) -> DataFrame:
-    categories = commonest_categories(counts, MAX_DIMENSIONS - 1)
-    dimension = F.array_position(constant(categories, "array<string>"), F.col("category"))
-    dimensions = range(len(categories) + 1)
-    mix = ", ".join(f"sum(if(dimension = {n}, count, 0)) / sum(count)" for n in dimensions)
+    dimensions = number_rows(counts.select("category").distinct(), ["category"])
+    entries = F.array_sort(F.collect_list(F.struct("position", "count")))
     mixes = materialize_counted(
-        counts.withColumn("dimension", dimension)
+        salted_join(counts, dimensions.rows, ["category"], ["poster_name"])
         .groupBy("poster_name")
-        .agg(F.sum("count").alias("n_posts"), F.expr(f"array({mix}) AS mix"))
+        .agg(F.sum("count").alias("n_posts"), entries.alias("mix"))
         .where(F.col("n_posts") >= min_posts),
         "category-mixes",
     )
@@ -63,10 +59,11 @@ def _cluster(counts: DataFrame, n_segments: int, min_posts: int) -> DataFrame:
 
     # The first centres are drawn task by task. A layout that depends on the data alone makes that
     # draw, and so the grouping, the same on every cluster.
+    shares = F.transform("mix.count", lambda count: count / F.col("n_posts"))
     laid_out = (
         mixes.rows.repartition(math.ceil(mixes.count / PROFILES_PER_TASK), "poster_name")
         .sortWithinPartitions("poster_name")
-        .withColumn("features", array_to_vector("mix"))
+        .withColumn("features", sparse_vector(dimensions.count, F.col("mix.position"), shares))
     )
-    model = KMeans(k=n_segments, seed=SEED, predictionCol="segment").fit(laid_out)
-    return model.transform(laid_out).select("poster_name", "n_posts", "segment")
+    k_means = KMeans(k=n_segments, seed=SEED, maxIter=UNTIL_CONVERGED, predictionCol="segment")
+    return k_means.fit(laid_out).transform(laid_out).select("poster_name", "n_posts", "segment")

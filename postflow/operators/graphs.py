@@ -4,6 +4,8 @@ No node's neighbours are gathered in one row or task, and every iteration is sto
 folder, so a lost executor costs at most part of one iteration.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,24 +109,24 @@ def _are_stars(edges: DataFrame) -> bool:
     return not unfinished.agg(F.some("unfinished")).first()[0]
 
 
-def modularity_communities(
-    links: DataFrame, max_iterations: int = 10, settled_share: float = 0.05
-) -> DataFrame:
+def modularity_communities(links: DataFrame) -> DataFrame:
     """Groups of densely linked nodes, for undirected links ``a`` to ``b`` with a whole ``weight``.
 
     Returns each ``node`` with its ``strength`` (the weight of its links), its ``community`` (named
     by its least node) and that one's ``size``.
 
     All nodes at once move to the neighbouring community that raises modularity most, as in the
-    first phase of the Louvain method, until no more than ``settled_share`` of them move. A node
+    first phase of the Louvain method, until none moves or modularity stops rising. A node
     only moves to a heavier community than its own, so that neighbours do not keep swapping places.
     Sums are whole numbers and ties go by name, so the partitioning does not affect the result.
     """
     both_ways = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "weight")
     edges = materialize(both_ways, "edges")
-    state = IterationState(links.sparkSession, "communities")
+    # A grouping's modularity is measured while the next is written, so three are needed at a time.
+    states = cycle([IterationState(links.sparkSession, "communities") for _ in range(3)])
     nodes = edges.groupBy("node").agg(F.sum("weight").alias("strength"))
-    members = state.advance(nodes.withColumn("label", F.col("node")), total=F.sum("strength"))
+    alone = nodes.withColumn("label", F.col("node"))
+    members = next(states).advance(alone, total=F.sum("strength"))
     total_strength = members.measures["total"] or 1
 
     # Every edge is there in both directions, so looking up the neighbour and then swapping the ends
@@ -136,24 +138,31 @@ def modularity_communities(
     )
     edges = materialize(swapped, "edges")
 
-    for _ in range(max_iterations):
+    best, best_quality = members, None
+    while members.count:
         totals = members.rows.groupBy("label").agg(F.sum("strength").alias("label_strength"))
         placed = salted_join(members.rows, totals, ["label"], ["node"], n_facts=members.count)
         around = placed.selectExpr("node AS neighbour", "label", "label_strength")
         moves = _best_labels(placed, by_neighbour.join(edges, around), total_strength)
-        members = state.advance(moves, n_moved=F.count_if("moved"))
-        if members.measures["n_moved"] <= settled_share * members.count:
+        moved = next(states).advance(moves, n_moved=F.count_if("moved"), quality=F.sum("quality"))
+        if best_quality is not None and moved.measures["quality"] <= best_quality:
+            break
+        best, best_quality, members = members, moved.measures["quality"], moved
+        if not moved.measures["n_moved"]:
             break
 
-    names = members.rows.groupBy("label").agg(
+    names = best.rows.groupBy("label").agg(
         F.min("node").alias("community"), F.count("*").alias("size")
     )
-    named = salted_join(members.rows, names, ["label"], ["node"], n_facts=members.count)
+    named = salted_join(best.rows, names, ["label"], ["node"], n_facts=best.count)
     return named.select("node", "strength", "community", "size")
 
 
 def _best_labels(placed: DataFrame, offers: DataFrame, total_strength: int) -> DataFrame:
-    """Each node's next label, chosen among its own and those that its edges offer."""
+    """Each node's next label, chosen among its own and those that its edges offer.
+
+    ``quality`` is its part of the modularity before the move, times the total strength squared.
+    """
     choice = ["node", "strength", "label", "label_strength"]
     options = (
         offers.selectExpr(*choice, "weight", "false AS is_own")
@@ -167,7 +176,10 @@ def _best_labels(placed: DataFrame, offers: DataFrame, total_strength: int) -> D
     chosen = options.groupBy("node", "strength").agg(
         F.max(F.struct(gain, "is_own", community))["community"].alias("best"),
         F.max(F.when(F.col("is_own"), community)).alias("own"),
+        F.max(F.when(F.col("is_own"), F.col("weight"))).alias("own_weight"),
     )
+    quality = f"""cast(own_weight AS decimal(18, 0)) * {total_strength}
+        - cast(strength AS decimal(18, 0)) * own.label_strength AS quality"""
     return chosen.selectExpr(
-        "node", "strength", "greatest(best, own).label AS label", "best > own AS moved"
+        "node", "strength", "greatest(best, own).label AS label", "best > own AS moved", quality
     )

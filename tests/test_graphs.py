@@ -59,6 +59,13 @@ def test_communities_are_the_cliques_however_the_links_are_partitioned(spark, st
         assert rows_of(result.select("node", "community", "size")) == expected
 
 
+def test_a_few_nodes_go_on_moving_after_most_have_settled(spark):
+    pairs = [(node, node + 1, 1) for node in range(100, 1100, 2)]
+    links = [*pairs, (0, 1, 50), (1, 2, 20), (2, 3, 8), (3, 4, 3), (4, 5, 1)]
+    result = modularity_communities(frame(spark, links, "a int, b int, weight bigint"))
+    assert rows_of(result.where("node < 100").select("community")) == [(0,)] * 6
+
+
 def test_tag_communities_have_a_high_modularity(spark, sample_dir):
     links = query(sample_dir, TAG_LINKS)
     rows = rows_of(reports.tag_communities(spark, sample_dir))

@@ -126,6 +126,21 @@ def test_equal_mixes_share_a_segment(spark):
     assert rows_of(segment_profiles(posts)) == [("a", 3, 0, 0.0), ("b", 4, 0, 0.0)]
 
 
+def test_rare_categories_tell_segments_apart_however_many_there_are(spark):
+    common = [{"poster_name": f"{n}-{m}", "category": f"c{n}"} for n in range(70) for m in range(6)]
+    rare = [{"poster_name": f"p{n}", "category": f"rare{n % 8}"} for n in range(40)] * 3
+    rows = rows_of(segment_profiles(posts_of(spark, *common, *rare)))
+    assert Counter(row[2:] for row in rows) == {(segment, 0.0): 5 for segment in range(8)}
+
+
+def test_many_categories_keep_their_features_or_are_refused(spark):
+    posts = posts_of(spark, *({"category": f"c{n}", "title": f"w{n}"} for n in range(200)))
+    classifier = CategoryClassifier.train(posts, n_features=512, max_weights=200 * 512)
+    assert classifier.model.stages[0].getNumFeatures() == 512
+    with pytest.raises(ValueError, match="over 199 categories"):
+        CategoryClassifier.train(posts, n_features=512, max_weights=200 * 512 - 1)
+
+
 def test_the_forecast_is_no_worse_than_the_recent_mean(spark, large_sample_dir):
     counts = query(
         large_sample_dir,
