@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.literals import constant
 from postflow.session import hot_key_rows, shuffle_partitions
+from postflow.workspace import materialize
 
 # Bounds what is collected and broadcast. Any other key holds under 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 10_000
@@ -16,6 +17,8 @@ SAMPLES_PER_SALT = 50
 SALTS_PER_PARTITION = 4
 # This many 64-bit hashes make a broadcast of some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
+# Two blocks of this many rows make some 16,000 pairs.
+TILE_SIDE = 128
 
 _SALT = "_salt"
 
@@ -83,16 +86,44 @@ def salted_join(
     return Salting(facts, on, spread_by, n_facts).join(facts, lookup, how)
 
 
-def look_up(changes: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: str, spread_by: tuple[str, str], side: int = TILE_SIDE
+) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides, which are read several times.
+
+    Each side of a key is divided into blocks of about ``side`` rows, by a hash of its column in
+    ``spread_by``, and each pair of blocks is joined on its own.
+    """
+
+    def n_blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.ceil(F.count("*") / side).alias(f"_n_{name}"))
+
+    sizes = materialize(n_blocks(left, "left").join(n_blocks(right, "right"), key), "join-blocks")
+    tile = [key, "_left", "_right"]
+
+    def dealt(rows: DataFrame, column: str, own: str, other: str) -> DataFrame:
+        return (
+            salted_join(rows, sizes, [key], [column])
+            .withColumn(f"_{own}", F.pmod(F.xxhash64(column, F.lit(own)), f"_n_{own}"))
+            .withColumn(f"_{other}", F.expr(f"explode(sequence(0L, _n_{other} - 1))"))
+            .drop("_n_left", "_n_right")
+            .repartition(shuffle_partitions(rows.sparkSession), *tile)
+        )
+
+    left_tiles = dealt(left, spread_by[0], "left", "right")
+    return left_tiles.join(dealt(right, spread_by[1], "right", "left"), tile).drop(*tile[1:])
+
+
+def look_up(changes: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
     """A left join of ``changes``, which are read several times, with a much larger table.
 
     While the changes are few, the hashes of their keys are broadcast, and only the stored rows that
     match are shuffled. Each side holds a key at most once.
     """
     if changes.count() <= MAX_BROADCAST_KEYS:
-        wanted = F.broadcast(changes.select(F.xxhash64(key).alias("_wanted")))
-        stored = stored.join(wanted, F.xxhash64(key) == F.col("_wanted"), "left_semi")
-    return changes.join(stored, key, "left")
+        wanted = F.broadcast(changes.select(F.xxhash64(*keys).alias("_wanted")))
+        stored = stored.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    return changes.join(stored, list(keys), "left")
 
 
 def has_hot_key(rows: DataFrame, on: Sequence[str]) -> Column:

@@ -1,6 +1,9 @@
 """Positions on the topic."""
 
 from collections.abc import Mapping
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +13,10 @@ from postflow.schema import RECORD_KEY
 
 # Positions are held in memory, one per partition. Brokers do not support larger topics.
 MAX_PARTITIONS = 200_000
+# A scan is given this many ranges at most. Beyond that, partitions at similar offsets share one.
+MAX_SCAN_BOUNDS = 16
+
+_LAST_OFFSET = (1 << 63) - 1
 
 
 def offset_ranges(records: DataFrame) -> dict[int, tuple[int, int]]:
@@ -27,24 +34,62 @@ def end_offsets(records: DataFrame) -> dict[int, int]:
 
 
 def offset_of_partition(offsets: Mapping[int, int]) -> Column:
-    """The entry of ``offsets`` for a row's ``src_partition``; null if there is none."""
-    partitions = constant(list(offsets), "array<int>")
-    entries = F.map_from_arrays(partitions, constant(list(offsets.values()), "array<bigint>"))
-    return F.try_element_at(entries, F.col("src_partition"))
+    """The entry of ``offsets`` for a row's ``src_partition``; null if there is none.
+
+    Spark searches a map from its start, so the entries are put in an array by their remainder.
+    """
+    partitions: list[list[int]] = [[] for _ in range(len(offsets) + 1)]
+    for partition in offsets:
+        partitions[partition % len(partitions)].append(partition)
+    entries = [[offsets[partition] for partition in own] for own in partitions]
+    remainder = F.pmod("src_partition", len(partitions))
+    candidates = F.get(constant(partitions, "array<array<int>>"), remainder)
+    place = F.array_position(candidates, F.col("src_partition")).cast("int") - 1
+    return F.get(F.get(constant(entries, "array<array<bigint>>"), remainder), place)
+
+
+def from_offsets(firsts: Mapping[int, int]) -> Column:
+    """Whether a record is not before its partition's entry. A partition without one passes whole."""
+    partition, offset, known = F.col("src_partition"), F.col("src_offset"), sorted(firsts)
+    if not known:
+        return F.lit(True)
+    holes = [(low + 1, high - 1) for low, high in pairwise(known) if high > low + 1]
+    may_be_unknown = [partition < known[0], partition > known[-1]] + [
+        partition.between(group[0][0], group[-1][1]) for group in _close_together(holes)
+    ]
+    late_enough = _scan_bounds({number: (first, _LAST_OFFSET) for number, first in firsts.items()})
+    exactly = offset >= F.coalesce(offset_of_partition(firsts), offset)
+    return reduce(or_, may_be_unknown, late_enough) & exactly
 
 
 def not_yet_stored(records: DataFrame, stored: DataFrame) -> DataFrame:
     """The records whose place on the topic is not among the ``stored`` rows.
 
-    Only the keys within the records' range of offsets are read, so the check does not grow with the
-    table. ``records`` is read twice.
+    Only the keys within the records' range of offsets in each partition are read, so the check does
+    not grow with the table. ``records`` is read twice.
     """
     ranges = offset_ranges(records)
     if not ranges:
         return records
     firsts = {partition: first for partition, (first, _) in ranges.items()}
-    offset = F.col("src_offset")
-    # The plain range reaches the scan, while the test by partition keeps the rest from the shuffle.
-    nearby = stored.where(offset.between(min(firsts.values()), max(r[1] for r in ranges.values())))
-    taken = nearby.where(offset >= offset_of_partition(firsts)).select(*RECORD_KEY).distinct()
+    nearby = stored.where(_scan_bounds(ranges) & (F.col("src_offset") >= offset_of_partition(firsts)))
+    taken = nearby.select(*RECORD_KEY).distinct()
     return records.join(taken, list(RECORD_KEY), "left_anti").select(*records.columns)
+
+
+def _scan_bounds(ranges: Mapping[int, tuple[int, int]]) -> Column:
+    """Plain comparisons, which reach a scan, that hold for every record in its partition's range."""
+    bounds = []
+    for group in _close_together([(*limits, partition) for partition, limits in ranges.items()]):
+        firsts, lasts, partitions = zip(*group)
+        in_range = F.col("src_offset").between(min(firsts), max(lasts))
+        bounds.append(F.expr(f"src_partition IN ({', '.join(map(str, partitions))})") & in_range)
+    return reduce(or_, bounds)
+
+
+def _close_together(entries: list[tuple[int, ...]]) -> list[list[tuple[int, ...]]]:
+    """The entries in up to ``MAX_SCAN_BOUNDS`` groups, cut where their first numbers differ most."""
+    entries = sorted(entries)
+    cuts = sorted(range(1, len(entries)), key=lambda n: entries[n - 1][0] - entries[n][0])
+    ends = [0, *sorted(cuts[: MAX_SCAN_BOUNDS - 1]), len(entries)]
+    return [entries[start:stop] for start, stop in pairwise(ends) if start < stop]

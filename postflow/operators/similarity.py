@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.operators import minhash
-from postflow.operators.joins import Salting, salted_join
+from postflow.operators.joins import Salting, salted_join, tiled_join
 from postflow.operators.stretches import Stretches, running_sum
 from postflow.workspace import Step, materialize, materialize_counted
 
@@ -81,9 +81,10 @@ def _shared_buckets(
     """Each set's ``summary`` in every ``bucket`` that holds a ``count`` of two or more."""
     rare = members.where(F.col("n_owners").between(2, RARE_ITEM))
     by_item = rare.selectExpr("owner", "xxhash64(item) AS bucket", "n_owners AS count")
-    bands = banding.buckets(sets.where(_at_least("n_popular", "size", threshold)), "owner")
-    n_sets = bands.groupBy("bucket").count().where("count > 1")
-    by_band = salted_join(bands, n_sets, ["bucket"], ["owner"])
+    mostly_popular = sets.where(_at_least("n_popular", "size", threshold))
+    bands = materialize_counted(banding.buckets(mostly_popular, "owner"), "bands")
+    n_sets = bands.rows.groupBy("bucket").count().where("count > 1")
+    by_band = salted_join(bands.rows, n_sets, ["bucket"], ["owner"], n_facts=bands.count)
     summary = F.struct("owner", "size", "sketch").alias("summary")
     return by_item.unionByName(by_band).join(sets.select("owner", summary), "owner")
 
@@ -124,8 +125,9 @@ def _meetings_in_crowds(in_crowds: DataFrame, members: Step, threshold: float) -
 def _verify(candidates: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
     """Count the shared items of each candidate by looking the smaller set's up in the larger."""
     n_either = F.expr("size_a + size_b - n_shared")
+    stored = materialize(candidates, "candidates")
     return (
-        candidates.join(members.selectExpr("owner AS a", "item"), "a")
+        tiled_join(stored, members.selectExpr("owner AS a", "item"), "a", ("b", "item"))
         .join(members.selectExpr("owner AS b", "item"), ["b", "item"], "left_semi")
         .groupBy("a", "b", "size_a", "size_b")
         .agg(F.count("*").alias("n_shared"))
@@ -138,11 +140,11 @@ def _for_all_owners(similar: DataFrame, owners: DataFrame) -> DataFrame:
     """Turn pairs of sets into pairs of their owners, including the owners of equal sets."""
     with_copies = owners.where("owner != set_id")
     equal = with_copies.selectExpr("set_id AS a", "set_id AS b", "size", "1D").distinct()
+    of_a, of_b = (owners.selectExpr(f"set_id AS {end}", f"owner AS owner_{end}") for end in "ab")
+    sets = materialize(similar.union(equal), "similar-sets")
+    halves = materialize(tiled_join(sets, of_a, "a", ("b", "owner_a")), "half-pairs")
     return (
-        similar.union(equal)
-        .join(owners.selectExpr("set_id AS a", "owner AS owner_a"), "a")
-        .repartition("owner_a")
-        .join(owners.selectExpr("set_id AS b", "owner AS owner_b"), "b")
+        tiled_join(halves, of_b, "b", ("owner_a", "owner_b"))
         .where("a != b OR owner_a < owner_b")
         .select(
             F.least("owner_a", "owner_b").alias("a"),

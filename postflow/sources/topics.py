@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow import filesystem
-from postflow.operators.offsets import end_offsets, offset_of_partition
+from postflow.operators.offsets import end_offsets, from_offsets, offset_of_partition
 from postflow.operators.stretches import Stretches, running_sum
 from postflow.schema import RECORD_SCHEMA
 from postflow.sources.messages import MAX_BYTES_PER_BATCH, read_messages, stream_messages
@@ -34,10 +34,11 @@ class Topic(Protocol):
         """
 
     def publish(self, messages: DataFrame) -> None:
-        """Append unkeyed messages, or raise.
+        """Append messages, or raise.
 
         ``messages`` has a ``payload``, the sender's clock ``ingested_at``, and two bigints: those
         with the same ``route`` go to one partition, where they follow the order of ``sequence``.
+        They are unkeyed unless there is a column ``msg_key``.
         """
 
 
@@ -66,10 +67,7 @@ class ParquetTopic:
         saved = progress and f"{progress}/first-offsets.json"
         first = filesystem.remember(self.spark, saved, first_offsets) if saved else first_offsets()
         records = stream_messages(self.spark, self.path, RECORD_SCHEMA, self.max_bytes_per_batch)
-        if not first:
-            return records
-        offset = F.col("src_offset")
-        return records.where(offset >= F.coalesce(offset_of_partition(dict(first)), offset))
+        return records.where(from_offsets(dict(first)))
 
     def publish(self, messages: DataFrame) -> None:
         routed = messages.withColumn("src_partition", F.pmod("route", self.partitions).cast("int"))
@@ -80,7 +78,7 @@ class ParquetTopic:
             "src_partition",
             (first_free + F.col("number") - 1).alias("src_offset"),
             F.lit(self.name).alias("topic"),
-            F.lit(None).cast("binary").alias("msg_key"),
+            _key_of(messages).alias("msg_key"),
             F.col("payload").cast("binary"),
         )
         records.write.mode("append").parquet(self.path)
@@ -154,12 +152,18 @@ class KafkaTopic:
     def to_connector(self, messages: DataFrame) -> DataFrame:
         """Messages as the connector's rows.
 
-        Tasks send side by side, so ``sequence`` is only kept among the messages of one task.
+        Tasks send side by side, so one task must send all messages of a route to keep their order.
         """
         micros = F.unix_micros("ingested_at").cast("string").cast("binary")
         clock = F.struct(F.lit(self.CLOCK_HEADER).alias("key"), micros.alias("value"))
-        return messages.sortWithinPartitions("sequence").select(
+        in_order = messages.repartition("route").sortWithinPartitions("sequence")
+        return in_order.select(
+            _key_of(messages).alias("key"),
             F.pmod("route", self.partitions).cast("int").alias("partition"),
             F.col("payload").cast("binary").alias("value"),
             F.array(clock).alias("headers"),
         )
+
+
+def _key_of(messages: DataFrame) -> Column:
+    return (F.col("msg_key") if "msg_key" in messages.columns else F.lit(None)).cast("binary")

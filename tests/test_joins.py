@@ -1,12 +1,19 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from postflow.operators import joins
-from postflow.operators.joins import look_up, salted_join
-from postflow.operators.offsets import end_offsets, not_yet_stored
+from postflow.operators.joins import look_up, salted_join, tiled_join
+from postflow.operators.offsets import (
+    end_offsets,
+    from_offsets,
+    not_yet_stored,
+    offset_of_partition,
+)
 from postflow.schema import RECORD_KEY_SCHEMA
 from tests.comparison import physical_plan, rows_of, values_of
-from tests.samples import frame
+from tests.samples import frame, write_rows
 
 
 @pytest.fixture(scope="module")
@@ -52,3 +59,35 @@ def test_a_record_is_new_unless_its_very_place_is_stored(spark_in_both_modes):
     records = frame(spark, [(0, 2), (0, 3), (0, 4), (1, 2), (3, 1)], RECORD_KEY_SCHEMA)
     assert rows_of(not_yet_stored(records, stored)) == [(0, 2), (0, 4), (3, 1)]
     assert end_offsets(stored) == {0: 4, 1: 3, 2: 10}
+
+
+def test_a_tiled_join_gives_the_rows_of_a_plain_one(strained_spark):
+    left, right = (
+        strained_spark.range(90).selectExpr("nullif(id % 3 * id % 7, 5) AS key", f"id % 50 AS {name}")
+        for name in "ab"
+    )
+    tiled = tiled_join(left, right, "key", ("a", "b"), side=4)
+    assert rows_of(tiled) == rows_of(left.join(right, "key"))
+
+
+def test_offsets_are_found_for_any_numbers_of_partitions(spark):
+    firsts = {partition: partition % 997 for partition in (-5, 2**31 - 1, *range(0, 9000, 3))}
+    places = [(partition, 500) for partition in (-6, -5, 2**31 - 1, *range(9100))]
+    records = frame(spark, places, RECORD_KEY_SCHEMA).repartition(2)
+    found = records.select("src_partition", offset_of_partition(firsts), from_offsets(firsts))
+    assert rows_of(found) == sorted((n, firsts.get(n), firsts.get(n, 0) <= 500) for n, _ in places)
+
+
+def test_each_partitions_offsets_bound_the_scan(spark, tmp_path):
+    def pushed_down(result):
+        return " ".join(re.findall(r"PushedFilters: \[(.*?)\], Read", physical_plan(result)))
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "5000")
+    write_rows(tmp_path, [(0, 9000), (1, 5), (2, 0)], RECORD_KEY_SCHEMA)
+    stored = session.read.parquet(str(tmp_path))
+    arrivals = frame(session, [(0, 9000), (0, 9100), (1, 5)], RECORD_KEY_SCHEMA)
+    checked = pushed_down(not_yet_stored(arrivals, stored))
+    assert "GreaterThanOrEqual(src_offset,9000)" in checked and "Equal(src_offset,5)" in checked
+    started = pushed_down(stored.where(from_offsets({0: 9001, 1: 6})))
+    assert "(src_offset,9001)" in started and "GreaterThan(src_partition,1)" in started

@@ -5,12 +5,13 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from postflow.operators import minhash, similarity
 from postflow.operators.cooccurrence import SHORT_BASKET, pair_lifts
 from postflow.operators.similarity import similar_sets
 from postflow.plans import reports
-from tests.comparison import assert_same_rows, query, rows_of
+from tests.comparison import assert_same_rows, query, rows_of, values_of
 from tests.samples import frame
 
 
@@ -56,6 +57,15 @@ def test_sets_that_share_only_popular_items_are_found(spark, monkeypatch):
     assert_finds_similar_pairs(similar_sets(rows, 0.5, 4), members, 0.5, 4, recall=0.97)
 
 
+def test_the_pairs_of_equal_sets_come_from_all_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    members = session.range(10_000).selectExpr("id div 5 AS owner", "id % 5 AS item")
+    by_task = similar_sets(members, 0.5).groupBy(F.spark_partition_id()).count()
+    n_pairs = values_of(by_task, "count")
+    assert (sum(n_pairs), len(n_pairs)) == (1_999_000, 8) and max(n_pairs) < 400_000
+
+
 @pytest.mark.parametrize("tables", ["sample", "odd"])
 def test_similar_profiles(spark, strained_spark, sample_dir, odd_dir, side_by_side, tables):
     def check(tables):
