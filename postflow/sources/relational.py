@@ -1,9 +1,11 @@
 """Tables in a relational database such as PostgreSQL or MySQL, over JDBC."""
 
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postflow.operators.offsets import not_yet_stored
 from postflow.schema import RECORD_KEY
@@ -33,27 +35,42 @@ class Database:
 class RelationalTable:
     """A table that is read and written over several connections at once.
 
-    ``split_by`` is an integer expression in the database's own SQL, whose remainders divide the
-    rows among the connections; unlike equal ranges, they are not upset by outliers. Use a hash of
-    the row where a column has a dominant value.
+    Each connection reads a range of the integer column ``split_by``, which an index on it can serve.
+    The ranges follow the column's quantiles, so outliers do not upset them. Where nulls or one value
+    hold more than a connection's share, the remainders of the integer ``spread_by`` divide those rows.
+    Both are written in the database's own SQL.
     """
 
-    def __init__(self, spark: SparkSession, database: Database, name: str, split_by: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        database: Database,
+        name: str,
+        split_by: str,
+        spread_by: str | None = None,
+    ):
         self.spark = spark
         self.database = database
         self.name = name
         self.split_by = split_by
+        self.spread_by = spread_by
 
     def read(self) -> DataFrame:
         """All rows. Filters and the choice of columns are passed on to the database."""
-        parts = self.database.max_connections
-        remainder = f"COALESCE(ABS(MOD({self.split_by}, {parts})), 0)"
-        return self.spark.read.jdbc(
-            self.database.url,
-            self.name,
-            predicates=[f"{remainder} = {part}" for part in range(parts)],
-            properties={"fetchsize": "10000", **self.database.options},
-        )
+        return self._query(self.name, predicates=self.predicates())
+
+    def predicates(self) -> list[str]:
+        """A condition per connection. Every row meets just one, also if it is added later."""
+        column, parts = self.split_by, self.database.max_connections
+        n_null_parts, quantiles = self._quantiles(parts)
+        conditions = self._divided(f"{column} IS NULL", n_null_parts)
+        above = f"{column} IS NOT NULL"
+        for value, n_parts in sorted(Counter(quantiles).items()):
+            conditions.append(f"{above} AND {column} {'<' if n_parts > 1 else '<='} {value}")
+            if n_parts > 1:
+                conditions += self._divided(f"{column} = {value}", n_parts)
+            above = f"{column} > {value}"
+        return [*conditions, above]
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows, creating the table if there is none."""
@@ -66,14 +83,35 @@ class RelationalTable:
     def compact(self) -> None:
         """Nothing to do: the database looks after its own storage."""
 
+    def _quantiles(self, parts: int) -> tuple[int, list[int]]:
+        """How many of the parts the nulls fill, and the values that divide the other rows."""
+        keys = f"(SELECT {self.split_by} AS k FROM {self.name}) split_keys"
+        figures = "COUNT(*) AS n_rows, COUNT(k) AS n_known, MIN(k) AS low, MAX(k) AS high"
+        n_rows, n_known, low, high = self._query(f"(SELECT {figures} FROM {keys}) figures").first()
+        n_known_parts = round(parts * n_known / max(n_rows, 1))
+        n_null_parts = parts - n_known_parts if n_rows else 0
+        if n_known_parts < 2:
+            return n_null_parts, []
+        values = self._query(keys, column="k", lowerBound=low, upperBound=high, numPartitions=parts)
+        shares = [part / n_known_parts for part in range(1, n_known_parts)]
+        return n_null_parts, values.agg(F.percentile_approx("k", shares, 100 * parts)).first()[0]
+
+    def _divided(self, condition: str, parts: int) -> list[str]:
+        if parts < 2 or not self.spread_by:
+            return [condition]
+        remainder = f"COALESCE(ABS(MOD({self.spread_by}, {parts})), 0)"
+        return [f"{condition} AND {remainder} = {part}" for part in range(parts)]
+
+    def _query(self, table: str, **partitioning) -> DataFrame:
+        options = {"fetchsize": "10000", **self.database.options}
+        rows = self.spark.read.jdbc(self.database.url, table, properties=options, **partitioning)
+        return rows.coalesce(self.database.max_connections)
+
     def _write(self, rows: DataFrame, mode: str) -> None:
-        options = {
-            "batchsize": "10000",
-            "numPartitions": str(self.database.max_connections),
-            "truncate": "true",
-            **self.database.options,
-        }
-        rows.write.jdbc(self.database.url, self.name, mode, options)
+        options = {"batchsize": "10000", "truncate": "true", **self.database.options}
+        # The writer's own limit would also run all the work before it in that few tasks.
+        by_connection = rows.repartition(self.database.max_connections)
+        by_connection.write.jdbc(self.database.url, self.name, mode, options)
 
 
 class RelationalRecordTable(RelationalTable):
@@ -87,15 +125,20 @@ class RelationalRecordTable(RelationalTable):
 
     def __init__(self, spark: SparkSession, database: Database, name: str, schema: str):
         super().__init__(spark, database, name, database.quote("src_offset"))
+        self._schema = schema
         self._last_append_succeeded = False
-        super().append(empty_frame(spark, schema))
+
+    def create(self) -> None:
+        """Create the table if there is none."""
+        super().append(empty_frame(self.spark, self._schema))
 
     def read(self) -> DataFrame:
-        return super().read().distinct()
+        return super().read().dropDuplicates(list(RECORD_KEY))
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         if not self._last_append_succeeded:
-            rows = not_yet_stored(rows, super().read().select(*RECORD_KEY))
+            self.create()
+            rows = not_yet_stored(rows, self._query(self.name).select(*RECORD_KEY))
         self._last_append_succeeded = False
         super().append(rows)
         self._last_append_succeeded = True

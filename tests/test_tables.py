@@ -13,7 +13,8 @@ from postflow.sources import tables
 from postflow.sources.cassandra import CassandraTable
 from postflow.sources.relational import Database, RelationalRecordTable, RelationalTable
 from postflow.sources.tables import ParquetTable, SummaryTable, UpsertTable
-from tests.comparison import rows_of, values_of
+from postflow.streaming.live_load import LIVE_SCHEMA
+from tests.comparison import physical_plan, rows_of, values_of
 from tests.failures import MESSAGE, failing, losing_first_attempts
 from tests.samples import frame
 
@@ -92,12 +93,24 @@ def test_large_appended_folders_are_not_rewritten(spark, tmp_path, monkeypatch):
 
 def test_a_relational_table_returns_every_row_over_its_connections(spark, odd_rows):
     embedded = database.work_database(spark)
-    table = RelationalTable(spark, embedded, "posts", embedded.quote("index"))
+    table = RelationalTable(spark, embedded, "posts", '"index"', 'LENGTH("tag_list")')
     rows = frame(spark, odd_rows["source_posts"], EVENT_SCHEMA)
     table.append(rows.limit(3))
     table.replace(rows)
     assert rows_of(table.read()) == rows_of(rows)
     assert table.read().rdd.getNumPartitions() == embedded.max_connections
+    ranges = table.predicates()
+    assert all(condition.startswith('"index"') for condition in ranges)
+    assert sum(" = " in condition for condition in ranges) > 1
+
+
+def test_a_live_table_fetches_only_the_wanted_column_and_is_not_created_by_reading(spark):
+    table = RelationalRecordTable(spark, database.work_database(spark), "live", LIVE_SCHEMA)
+    with pytest.raises(Exception, match="does not exist"):
+        table.read()
+    table.create()
+    titles = table.read().select("title")
+    assert titles.collect() == [] and "description" not in physical_plan(titles)
 
 
 def test_a_half_stored_batch_is_completed_and_read_once(spark):
