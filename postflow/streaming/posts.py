@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from postflow.functions.fields import fingerprint
 from postflow.functions.periods import period_start
 from postflow.operators.joins import look_up
+from postflow.operators.ranking import latest_per_key
 from postflow.schema import (
     CLEANED_COLUMNS,
     CLEANED_SCHEMA,
@@ -23,29 +24,38 @@ from postflow.workspace import cached
 
 
 class LatestPosts(IncrementalView):
-    """One current row per post, which an older event cannot overwrite by arriving later."""
+    """One current row per post, which an older event cannot overwrite by arriving later.
+
+    Each batch is resolved against the stored rows as it is written, so readers merge nothing, and
+    only read the columns that they ask for.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = f"{SERVING_SCHEMA}, {ENVELOPE_SCHEMA}, n_events bigint"
-        self._posts = SummaryTable(spark, f"{folder}/posts", schema, self._merge)
-        self.tables = (self._posts,)
+        posts, counts = f"{SERVING_SCHEMA}, {ENVELOPE_SCHEMA}", "unique_id string, n_events bigint"
+        self._posts = UpsertTable(spark, f"{folder}/posts", posts, ["unique_id"])
+        # A late event changes only the count, so counts are kept apart from the wide rows.
+        tallies = f"{counts}, newest struct<{ENVELOPE_SCHEMA}>"
+        self._tallies = UpsertTable(spark, f"{folder}/tallies", tallies, ["unique_id"])
+        self.tables = (self._tallies, self._posts)
 
     def select(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*SERVING_COLUMNS, *ENVELOPE, F.lit(1).alias("n_events"))
+        return stream.select(*SERVING_COLUMNS, *ENVELOPE, F.struct(*ENVELOPE).alias("newest"))
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self._posts.add(batch, label)
+        stored = self._tallies.read().toDF("unique_id", "n_stored", "stored")
+        own = batch.groupBy("unique_id").agg(F.count("*").alias("n"), F.max("newest").alias("own"))
+        with cached(batch), cached(own):
+            resolved = look_up(own, stored, "unique_id").selectExpr(
+                "unique_id", "n + zeroifnull(n_stored) AS n_events", "greatest(own, stored) AS newest"
+            )
+            tallies = self._tallies.append(resolved, label)
+            latest = latest_per_key(batch, ["unique_id"])
+            self._posts.append(latest.join(tallies, ["unique_id", "newest"], "left_semi"), label)
 
     def read(self) -> DataFrame:
-        return self._posts.read()
-
-    @staticmethod
-    def _merge(rows: DataFrame) -> DataFrame:
-        content = [column for column in SERVING_COLUMNS if column != "unique_id"]
-        latest = F.max(F.struct(*ENVELOPE, *content)).alias("latest")
-        merged = rows.groupBy("unique_id").agg(latest, F.sum("n_events").alias("n_events"))
-        return merged.select("unique_id", "latest.*", "n_events")
+        counts = self._tallies.read().select("unique_id", "n_events")
+        return self._posts.read().join(counts, "unique_id")
 
 
 class ResendFilter(LiveView):

@@ -5,13 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postflow.functions.periods import slot_number
-from postflow.operators.joins import salted_join
+from postflow.functions.periods import slot_number, utc_date
+from postflow.operators.joins import look_up, salted_join
 from postflow.sources.tables import ParquetTable, UpsertTable
 from postflow.streaming.view import IncrementalView
 from postflow.workspace import cached
 
-_SPAN_SCHEMA = "poster_name string, session_start timestamp, session_end timestamp"
+_MEMBER = ("poster_name", "opened_at", "unique_id")
 
 
 class PostingSessions(IncrementalView):
@@ -21,17 +21,24 @@ class PostingSessions(IncrementalView):
     of a profile's events in one task. Here, events are reduced to slots as long as the gap, within
     which no session can end, and only slots and stored sessions are put in order. Their number per
     profile is bounded by the calendar, however much the profile posts.
+
+    Counts are kept running. A session's posts are stored under ``opened_at``, the start that it first
+    had, and a batch adds only the posts that are not there yet. When sessions merge, the one with the
+    most posts keeps its entries and takes in those of the others.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, folder)
         self._gap = gap
-        activity = f"{_SPAN_SCHEMA}, slot bigint, unique_id string, n_events bigint"
-        self._activity = ParquetTable(spark, f"{folder}/activity", activity)
-        sessions = f"{_SPAN_SCHEMA}, n_events bigint, n_posts bigint"
+        members = "poster_name string, opened_at timestamp, unique_id string, opened_on date"
+        self._members = ParquetTable(spark, f"{folder}/members", members)
+        sessions = (
+            "poster_name string, session_start timestamp, session_end timestamp, "
+            "n_events bigint, n_posts bigint, opened_at timestamp"
+        )
         keys = ["poster_name", "session_start"]
         self._sessions = UpsertTable(spark, f"{folder}/sessions", sessions, keys)
-        self.tables = (self._activity, self._sessions)
+        self.tables = (self._members, self._sessions)
 
     def select(self, stream: DataFrame) -> DataFrame:
         slot = slot_number("ingested_at", self._gap).alias("slot")
@@ -39,62 +46,72 @@ class PostingSessions(IncrementalView):
         return known.select("poster_name", "unique_id", "ingested_at", slot)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        activity = batch.groupBy("poster_name", "slot", "unique_id").agg(
-            F.min("ingested_at").alias("session_start"),
-            F.max("ingested_at").alias("session_end"),
-            F.count("*").alias("n_events"),
-        )
-        new = self._activity.append(activity, label)
-        with cached(self._changed_spans(new)) as spans:
-            # A session that has become part of an earlier one is overwritten by a row without end.
-            absorbed = spans.where("NOT is_new AND session_start != merged_start")
-            changes = self._recount(spans).unionByName(
-                absorbed.select(*self._sessions.keys), allowMissingColumns=True
+        with cached(batch), cached(self._changed_spans(batch)) as spans:
+            added = self._add_members(batch, spans, label).groupBy("poster_name", "opened_at").count()
+            merged = spans.groupBy("poster_name", F.col("kept_as").alias("opened_at")).agg(
+                F.min("session_start").alias("session_start"),
+                F.max("session_end").alias("session_end"),
+                F.sum("n_events").alias("n_events"),
+                F.max("n_posts").alias("n_posts"),
             )
-            self._sessions.append(changes, label)
+            counted = merged.join(added, ["poster_name", "opened_at"], "left").withColumn(
+                "n_posts", F.zeroifnull("n_posts") + F.zeroifnull("count")
+            )
+            # A session that has become part of an earlier one is overwritten by a row without end.
+            absorbed = spans.where("opened_at IS NOT NULL AND session_start != merged_start")
+            ended = absorbed.select(*self._sessions.keys)
+            self._sessions.append(counted.unionByName(ended, allowMissingColumns=True), label)
 
     def read(self) -> DataFrame:
+        return self._current().drop("opened_at")
+
+    def _current(self) -> DataFrame:
         return self._sessions.read().where(F.isnotnull("session_end"))
 
-    def _changed_spans(self, new: DataFrame) -> DataFrame:
-        """The new slots and the sessions they reach, with the start of what they merge into."""
-        slots = new.groupBy("poster_name", "slot").agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            F.lit(True).alias("is_new"),
+    def _changed_spans(self, batch: DataFrame) -> DataFrame:
+        """The batch's slots and the sessions that they reach.
+
+        Each has the ``merged_start`` of what it merges into, and the ``opened_at`` it is ``kept_as``.
+        """
+        slots = batch.groupBy("poster_name", "slot").agg(
+            F.min("ingested_at").alias("session_start"),
+            F.max("ingested_at").alias("session_end"),
+            F.count("*").alias("n_events"),
         )
         within_reach = (
-            self.read()
-            .where(F.col("session_end") >= new.select(F.min("session_start") - self._gap).scalar())
+            self._current()
+            .where(F.col("session_end") >= batch.select(F.min("ingested_at") - self._gap).scalar())
             .join(slots.select("poster_name"), "poster_name", "left_semi")
-            .select("poster_name", "session_start", "session_end", F.lit(False).alias("is_new"))
         )
         in_order = Window.partitionBy("poster_name").orderBy("session_start")
         reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         pause = F.unix_micros("session_start") - F.unix_micros(reach)
         opens = pause.isNull() | (pause > self._gap // timedelta(microseconds=1))
         merged = Window.partitionBy("poster_name", "merged_start")
+        largest = F.max(F.struct("n_posts", "opened_at")).over(merged)
         return (
-            slots.drop("slot")
-            .unionByName(within_reach)
+            slots.unionByName(within_reach, allowMissingColumns=True)
             .withColumn("merged_start", F.when(opens, F.col("session_start")))
             .withColumn("merged_start", F.max("merged_start").over(in_order))
-            .withColumn("changed", F.max("is_new").over(merged))
+            .withColumn("kept_as", F.coalesce(largest["opened_at"], "merged_start"))
+            .withColumn("changed", F.count("slot").over(merged) > 0)
             .where("changed")
         )
 
-    def _recount(self, spans: DataFrame) -> DataFrame:
-        """The merged sessions, counted from the activity in their slots."""
-        first, last = (slot_number(bound, self._gap) for bound in ("session_start", "session_end"))
-        slot = F.explode(F.sequence(first, last)).alias("slot")
-        covered = spans.select("poster_name", "merged_start", slot).distinct()
-        recent = self._activity.read().where(F.col("slot") >= spans.select(F.min(first)).scalar())
-        return (
-            salted_join(recent, covered, ["poster_name", "slot"], spread_by=["unique_id"])
-            .groupBy("poster_name", F.col("merged_start").alias("session_start"))
-            .agg(
-                F.max("session_end").alias("session_end"),
-                F.sum("n_events").alias("n_events"),
-                F.count_distinct("unique_id").alias("n_posts"),
-            )
-        )
+    def _add_members(self, batch: DataFrame, spans: DataFrame, label: str) -> DataFrame:
+        """Store and return the posts that are new to their merged session."""
+        days = spans.select(utc_date("opened_at")).dropna().distinct().collect()
+        stored = self._members.read().where(F.col("opened_on").isin([day for (day,) in days]))
+
+        def placed(posts: DataFrame, into: DataFrame, key: str) -> DataFrame:
+            on = ["poster_name", key]
+            joined = salted_join(posts, into.select(*on, "kept_as"), on, spread_by=["unique_id"])
+            return joined.select("poster_name", "kept_as", "unique_id").toDF(*_MEMBER)
+
+        arriving, outgrown = placed(batch, spans, "slot"), spans.where("opened_at != kept_as")
+        if not outgrown.isEmpty():
+            arriving = arriving.union(placed(stored, outgrown, "opened_at"))
+        with cached(arriving.distinct()) as candidates:
+            new = look_up(candidates, stored, *_MEMBER).where(F.isnull("opened_on"))
+            dated = new.withColumn("opened_on", utc_date("opened_at"))
+            return self._members.append(dated.sortWithinPartitions("opened_on"), label)

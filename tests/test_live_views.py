@@ -7,6 +7,7 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from postflow.operators.events import live_events
 from postflow.plans.definitions import definition, with_shared_relations
 from postflow.plans.inputs import Inputs
 from postflow.schema import RECORD_SCHEMA, REQUEST_SCHEMA
@@ -22,9 +23,9 @@ from postflow.streaming.profiles import (
 from postflow.streaming.request_delivery import RequestDelivery, sightings
 from postflow.streaming.sessions import PostingSessions
 from postflow.streaming.view import IncrementalView
-from tests.comparison import assert_matches_sql, rows_of, values_of
+from tests.comparison import assert_matches_sql, physical_plan, rows_of, values_of
 from tests.failures import MESSAGE, forget_last_batch, stop_after_append
-from tests.samples import SCHEMAS, body, minute, record, write_rows
+from tests.samples import SCHEMAS, body, frame, minute, record, write_rows
 
 # Sketches count so few values exactly.
 DAILY_REACH = with_shared_relations("""
@@ -89,6 +90,26 @@ def test_a_view_is_exact_after_shuffled_arrivals_stops_and_retries(
     side_by_side(check)
 
 
+def test_the_latest_posts_are_read_by_column_after_several_batches(spark, tmp_path):
+    view = LatestPosts(spark, f"{tmp_path}/view")
+    for offset, at in enumerate((5, 9, 1)):
+        arriving = [record(offset, minute(at), title=f"at {at}")]
+        view.store(view.select(live_events(frame(spark, arriving, RECORD_SCHEMA))), f"b{offset}")
+    titles = view.read().select("title", "n_events")
+    assert rows_of(titles) == [("at 9", 3)] and "description" not in physical_plan(titles)
+
+
+def test_a_session_that_never_pauses_is_not_counted_afresh(spark, tmp_path):
+    view = PostingSessions(spark, str(tmp_path))
+    for offset, name in enumerate("abbc"):
+        arriving = [record(offset, minute(20 * offset), unique_id=name)]
+        view.store(view.select(live_events(frame(spark, arriving, RECORD_SCHEMA))), f"b{offset}")
+        # With its stored rows gone, the first batch can only show in the running counts.
+        for file in tmp_path.glob("members/*-b0-*/*.parquet"):
+            file.unlink()
+    assert rows_of(view.read()) == [("user_1", minute(0), minute(60), 4, 3)]
+
+
 def test_a_view_with_an_interval_goes_on_until_it_is_stopped(spark, tmp_path):
     session = spark.newSession()
     view = ProfilePopularity(session, f"{tmp_path}/view")
