@@ -60,6 +60,11 @@ def plain_object(column: str, types: Mapping[str, str]) -> Column:
     return F.expr(f"if({is_plain}, {text}, {_rewritten(text, types)})")
 
 
+def members_as(column: str, data_type: str) -> Column:
+    """A map from each top-level key to its value as text, converted as by :func:`plain_object`."""
+    return F.expr(_converted(_text_of(column), f"'{data_type}'"))
+
+
 def ascii_json(fields: Sequence[str]) -> Column:
     """The fields as a JSON object on one line, with every non-ASCII character escaped."""
     options = {"ignoreNullFields": "false", "writeNonAsciiCharacterAsCodePoint": "true"}
@@ -98,6 +103,11 @@ def _json_type(value: str) -> str:
 
 def _rewritten(text: str, types: Mapping[str, str]) -> str:
     """The object with every value converted for its field and written as a string or null."""
+    type_by_name = ", ".join(f"'{name}', '{data_type}'" for name, data_type in types.items())
+    return f"to_json({_converted(text, f'map({type_by_name})[name]')})"
+
+
+def _converted(text: str, type_of_name: str) -> str:
     # A VARIANT normalises numbers (1.50 becomes 1.5, 1e18 a double). Quoted, they stay as written.
     quoted = f"""regexp_replace({text}, r'{_NEXT_NUMBER}', '$1"$2"')"""
     as_written = f"try_cast(try_parse_json({quoted}) AS map<string, string>)[name]"
@@ -107,17 +117,21 @@ def _rewritten(text: str, types: Mapping[str, str]) -> str:
             WHEN 'boolean' THEN string(value)
             WHEN 'number' THEN {as_written}
         END"""
+    # A cast to decimal rounds, so the digits that lie below the point are dropped before it.
+    exponent = "coalesce(try_cast(regexp_extract(number, '[eE](.*)') AS int), 0)"
+    digits = r"regexp_replace(regexp_replace(number, r'\.|[eE].*', ''), '[0-9]+', '0$0')"
+    n_whole = f"1 + length(regexp_substr(number, '^-?[0-9]+')) + {exponent}"
+    truncated = f"transform(array({as_written}), number -> rpad({digits}, {n_whole}, '0'))[0]"
     as_integer = rf"""
         CASE
             WHEN schema_of_variant(value) = 'STRING'
                 THEN regexp_substr(string(value), r'^[+-]?[0-9]+\z')
             WHEN schema_of_variant(value) = 'DOUBLE' AND try_cast(value AS bigint) != 0
-                THEN string(try_cast(try_cast({as_written} AS decimal(38, 19)) AS bigint))
+                THEN string(try_cast({truncated} AS bigint))
             ELSE string(try_cast(value AS bigint))
         END"""
-    type_by_name = ", ".join(f"'{name}', '{data_type}'" for name, data_type in types.items())
     return f"""
-        to_json(transform_values({_members(text)}, (name, value) -> CASE map({type_by_name})[name]
+        transform_values({_members(text)}, (name, value) -> CASE {type_of_name}
             WHEN 'string' THEN {as_string}
             WHEN 'bigint' THEN {as_integer}
-        END))"""
+        END)"""

@@ -57,6 +57,9 @@ CONVERSIONS = [
     ("532", "532", 532),
     ("-7.90", "-7.90", -7),
     ("1e3", "1e3", 1000),
+    ("0.99999999999999999999e0", "0.99999999999999999999e0", 0),
+    ("-99.999999999999999999999e-2", "-99.999999999999999999999e-2", 0),
+    ("-0.0129999999999999999999999E+3", "-0.0129999999999999999999999E+3", -12),
     ("1E-30", "1E-30", 0),
     ("1e400", "1e400", None),
     ("1.234567890123456789e18", "1.234567890123456789e18", 1234567890123456789),
