@@ -4,6 +4,8 @@ import json
 import uuid
 from collections.abc import Callable
 from contextlib import closing
+from datetime import UTC, datetime
+from itertools import count
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -39,6 +41,27 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def modified_at(spark: SparkSession, path: str) -> datetime:
+    """When the file at ``path`` was last written."""
+    file_system, location = _locate(spark, path)
+    milliseconds = file_system.getFileStatus(location).getModificationTime()
+    return datetime.fromtimestamp(milliseconds / 1000, UTC)
+
+
+def hidden_files(spark: SparkSession, folder: str) -> set[str]:
+    """The files below ``folder`` that Spark's readers pass over, for a ``_`` or ``.`` in front."""
+    file_system, location = _locate(spark, folder)
+    found = set()
+    for depth in count():
+        level = location.suffix("/*" * depth)
+        if not file_system.globStatus(level):
+            return found
+        for entry in file_system.globStatus(level.suffix("/[_.]*")) or ():
+            files = file_system.listFiles(entry.getPath(), True)
+            while files.hasNext():
+                found.add(files.next().getPath().toString())
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its scheme."""
     file_system, location = _locate(spark, path)
@@ -47,9 +70,14 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """The small JSON value saved at ``path``."""
+    return json.loads(read_bytes(spark, path))
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = _locate(spark, path)
     with closing(file_system.open(location)) as file:
-        return json.loads(file.readAllBytes())
+        return bytes(file.readAllBytes())
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:

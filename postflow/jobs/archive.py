@@ -10,8 +10,14 @@ from postflow.functions.periods import utc_date
 from postflow.operators.decoding import decode, message_status
 from postflow.operators.events import each_event_once
 from postflow.operators.ranking import latest_per_key
-from postflow.schema import ENVELOPE, ENVELOPE_SCHEMA, RAW_EVENT_SCHEMA, RECORD_SCHEMA
-from postflow.sources.tables import ParquetTable, SummaryTable
+from postflow.schema import (
+    DOCUMENT_SCHEMA,
+    ENVELOPE,
+    ENVELOPE_SCHEMA,
+    RAW_EVENT_SCHEMA,
+    RECORD_SCHEMA,
+)
+from postflow.sources.tables import ParquetTable, SummaryTable, empty_frame
 from postflow.sources.topics import Topic
 from postflow.streaming.delivery import deliver_to_files, deliver_usable
 
@@ -70,8 +76,8 @@ class DocumentStore:
     from the topic are laid over them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, initial: DataFrame):
-        self._initial = initial
+    def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
+        self._initial = empty_frame(spark, DOCUMENT_SCHEMA) if initial is None else initial
         schema = f"object_key string, body string, {ENVELOPE_SCHEMA}"
         self._puts = SummaryTable(spark, path, schema, partial(latest_per_key, keys=["object_key"]))
 

@@ -1,8 +1,9 @@
-"""The daily run: drain the topic into the event archive, then rebuild the serving table."""
+"""The daily run: drain the topic into the archive or the document store, then rebuild serving."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postflow.jobs.serving import rebuild_serving
+from postflow.jobs.archive import DocumentStore
+from postflow.jobs.serving import load_documents, rebuild_serving
 from postflow.operators.offsets import not_yet_stored
 from postflow.schema import RAW_EVENT_SCHEMA
 from postflow.sources.tables import ParquetTable, Table
@@ -47,3 +48,20 @@ def drain_and_refresh(
     """Drain, and refresh only if that succeeded. After a stop in either step, run it again."""
     archive.drain(topic, progress, quarantine)
     rebuild_serving(archive.read(), serving, follower_rule)
+
+
+def drain_and_refresh_documents(
+    topic: Topic,
+    store: DocumentStore,
+    serving: Table,
+    progress: str,
+    quarantine: str,
+    follower_rule: str = "exact",
+) -> None:
+    """Put the pending events into the store, and only then load the serving table from all of it.
+
+    What cannot be used goes to ``records`` and ``documents`` within ``quarantine``. After a stop in
+    either step, run it again.
+    """
+    store.upsert_from(topic, progress, f"{quarantine}/records")
+    load_documents(store.read(), serving, f"{quarantine}/documents", follower_rule)

@@ -9,7 +9,7 @@ from postflow.operators.events import current_posts
 from postflow.operators.joins import look_up
 from postflow.operators.ranking import latest_per_key
 from postflow.schema import DOCUMENT_SCHEMA, ENVELOPE, ENVELOPE_SCHEMA, SERVING_SCHEMA
-from postflow.sources.documents import read_documents
+from postflow.sources.documents import Layout, read_documents
 from postflow.sources.tables import ParquetTable, Table, UpsertTable
 from postflow.workspace import cached
 
@@ -20,10 +20,15 @@ def unusable_documents(spark: SparkSession, quarantine: str) -> ParquetTable:
 
 
 def load_document_folder(
-    spark: SparkSession, folder: str, target: Table, quarantine: str, follower_rule: str = "exact"
+    spark: SparkSession,
+    folder: str,
+    target: Table,
+    quarantine: str,
+    follower_rule: str = "exact",
+    layout: Layout = "files",
 ) -> None:
     """The batch load: read a folder of JSON documents, clean them and replace the serving table."""
-    load_documents(read_documents(spark, folder), target, quarantine, follower_rule)
+    load_documents(read_documents(spark, folder, layout), target, quarantine, follower_rule)
 
 
 def load_documents(

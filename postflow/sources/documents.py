@@ -1,43 +1,96 @@
 """Folders of JSON documents, with one document in a file or many in a bundle.
 
-A bundle is a JSON text sequence (RFC 7464): each document follows an ASCII record separator. Spark
-lists all files of a folder in memory and opens each one, so a store with more than some millions of
-documents should be kept in bundles, which are few and are split among tasks like any text file.
+In a bundle, each document follows an ASCII record separator and a line that gives its key and time.
+Spark lists all files of a folder in memory and opens each one, so a store with more than some millions
+of documents should be kept in bundles, which are few and are split among tasks like any text file.
 """
 
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow import filesystem
 
+Layout = Literal["files", "bundles"]
+
+# Spark's tasks cannot read files with hidden names, so those are read beforehand, up to this size.
+MAX_HIDDEN_BYTES = 64 << 20
+
 _RECORD_SEPARATOR = "\x1e"
-_SUBSTITUTE = "\x1a"
+_HEADER_SCHEMA = "object_key string, modified_micros bigint, base64 boolean"
+_SUCCESS_MARKER = "/_SUCCESS"
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document below ``folder`` as a row of ``DOCUMENT_SCHEMA``.
+def read_documents(spark: SparkSession, folder: str, layout: Layout = "files") -> DataFrame:
+    """Every document below ``folder`` as a row of ``DOCUMENT_SCHEMA``, with its exact text.
 
-    A document may span lines, and a broken one keeps its text; a file without content holds none.
-    ``object_key`` is the path of its file within the folder.
+    In the layout ``files``, each file is one document, whatever its name and even if it is empty, and
+    its ``object_key`` is its path within the folder. Only a writer's ``_SUCCESS`` marker is none.
     """
-    texts = spark.read.text(folder, lineSep=_RECORD_SEPARATOR, recursiveFileLookup=True)
-    return texts.where(F.col("value") != "").select(
-        _path_within(filesystem.qualified(spark, folder)).alias("object_key"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("body"),
-    )
+    if layout not in ("files", "bundles"):
+        raise ValueError(f"the layout must be 'files' or 'bundles', not {layout!r}")
+    return _read_files(spark, folder) if layout == "files" else _read_bundles(spark, folder)
 
 
 def write_bundles(documents: DataFrame, folder: str) -> None:
-    """Write the ``body`` of every document to bundles in a new folder, one bundle per task."""
-    # JSON allows neither control character, so a document with a separator in it stays one broken
-    # document instead of turning into two that may look sound.
-    body = F.replace("body", F.lit(_RECORD_SEPARATOR), F.lit(_SUBSTITUTE))
-    documents.select(F.concat(F.lit(_RECORD_SEPARATOR), body)).write.text(folder)
+    """Write rows of ``DOCUMENT_SCHEMA`` to bundles in a new folder, one bundle per task."""
+    # JSON does not allow the separator, so only a broken document ever needs encoding.
+    is_encoded = F.col("body").contains(_RECORD_SEPARATOR)
+    micros = F.unix_micros("modified_at").alias("modified_micros")
+    header = F.to_json(F.struct("object_key", micros, is_encoded.alias("base64")))
+    body = F.when(is_encoded, F.base64(F.col("body").cast("binary"))).otherwise(F.col("body"))
+    record = F.concat(F.lit(_RECORD_SEPARATOR), header, F.lit("\n"), F.coalesce(body, F.lit("")))
+    documents.select(record).write.text(folder)
+
+
+def _read_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    records = spark.read.text(folder, lineSep=_RECORD_SEPARATOR, recursiveFileLookup=True)
+    first_line, header = F.substring_index("value", "\n", 1), F.col("header")
+    start = F.octet_length(first_line) + 2
+    # The writer ends each record with a line feed.
+    stored = F.substr(F.col("value").cast("binary"), start, F.octet_length("value") - start)
+    body = F.when(header["base64"], F.unbase64(stored)).when(~header["base64"], stored)
+    return (
+        records.where(F.col("value") != "")
+        .withColumn("header", F.from_json(first_line, _HEADER_SCHEMA, {"mode": "FAILFAST"}))
+        .select(
+            header["object_key"].alias("object_key"),
+            F.timestamp_micros(header["modified_micros"]).alias("modified_at"),
+            body.cast("string").alias("body"),
+        )
+    )
+
+
+def _read_files(spark: SparkSession, folder: str) -> DataFrame:
+    root = filesystem.qualified(spark, folder)
+    files = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
+    key = _path_within(root, "_metadata.file_path").alias("object_key")
+    scanned = files.select(key, F.col("modificationTime").alias("modified_at"), "content")
+
+    hidden = {p for p in filesystem.hidden_files(spark, root) if not p.endswith(_SUCCESS_MARKER)}
+    if sum(filesystem.file_size(spark, path) for path in hidden) > MAX_HIDDEN_BYTES:
+        raise ValueError(f"{folder} holds too much under names that begin with '_' or '.'")
+    contents = {path[len(root) + 1 :]: filesystem.read_bytes(spark, path) for path in hidden}
+
+    # Spark lists empty files but gives no row for them.
+    listed = spark.createDataFrame(files.inputFiles(), "string")
+    empty = listed.select(_path_within(root, "value")).subtract(scanned.select("object_key"))
+    contents |= {name: b"" for (name,) in empty.toLocalIterator()}
+
+    passed_over = [
+        (name, filesystem.modified_at(spark, f"{root}/{name}"), content)
+        for name, content in contents.items()
+    ]
+    if passed_over:
+        # Spark does read a few hidden names, such as those with '=' in them.
+        others = scanned.where(~F.col("object_key").rlike("(^|/)[_.]"))
+        scanned = others.union(spark.createDataFrame(passed_over, scanned.schema))
+    return scanned.select("object_key", "modified_at", F.col("content").cast("string").alias("body"))
 
 
-def _path_within(folder: str) -> Column:
-    """The path of a row's file, which Spark gives as a URL, without the folder's own parts."""
+def _path_within(folder: str, url: str) -> Column:
+    """The path of a file, which Spark gives as a URL, without the folder's own parts."""
     depth = len([part for part in folder.split("/") if part])
-    escaped = F.regexp_replace("_metadata.file_path", f"^([^/]+/+){{{depth}}}", "")
+    escaped = F.regexp_replace(url, f"^([^/]+/+){{{depth}}}", "")
     return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))

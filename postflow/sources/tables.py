@@ -90,7 +90,7 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows. Until the write has succeeded, readers see the earlier ones."""
-        self._release_hidden()
+        self.release_hidden()
         self._write(rows, 0, _next_number(self._committed()))
 
     def compact(self) -> None:
@@ -105,14 +105,17 @@ class ParquetTable:
             span *= COMPACTION_FAN_IN
         due = [folder for folder in current if folder.first >= n_writes - span]
         if len(due) > 1 and self._worth_merging(due):
-            self._release_hidden()
+            self.release_hidden()
             self._write(self._combine(due).hint("rebalance"), due[0].first, due[-1].last)
 
     def hidden_paths(self) -> list[str]:
         """The folders that new readers no longer use, for a retention job to clear."""
-        committed = self._committed()
-        current = _widest(committed)
-        return [folder.path for folder in committed if folder not in current]
+        return hidden_versions(self.spark, self.path)
+
+    def release_hidden(self) -> None:
+        """Remove the hidden folders that this object wrote, as the next load or compaction would."""
+        for path in self.hidden_paths():
+            self._own_folders.release(path)
 
     def _worth_merging(self, folders: Sequence[_Folder]) -> bool:
         sizes = accumulate(filesystem.folder_size(self.spark, folder.path) for folder in folders)
@@ -136,18 +139,11 @@ class ParquetTable:
         return _Folder(path, first, last, label)
 
     def _committed(self) -> list[_Folder]:
-        markers = filesystem.glob(self.spark, f"{self.path}/batch-*/_SUCCESS")
-        names = (re.fullmatch(_FOLDER_NAME, marker.split("/")[-2]) for marker in markers)
-        return [_Folder(f"{self.path}/{n[0]}", int(n[1]), int(n[2]), n[3]) for n in names if n]
+        return _committed_in(self.spark, self.path)
 
     def _current(self) -> list[_Folder]:
         return _widest(self._committed())
 
-    def _release_hidden(self) -> None:
-        """Remove this object's own folders that were hidden a whole compaction or load ago."""
-        for path in self.hidden_paths():
-            self._own_folders.release(path)
-
 
 class UpsertTable(ParquetTable):
     """A table in which an appended row replaces the stored row with the same key.
@@ -204,6 +200,19 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     return kept.unionByName(changes).select(*stored.columns)
 
 
+def hidden_versions(spark: SparkSession, path: str) -> list[str]:
+    """The folders of the table at ``path`` that a later write has replaced or merged."""
+    committed = _committed_in(spark, path)
+    current = _widest(committed)
+    return [folder.path for folder in committed if folder not in current]
+
+
+def _committed_in(spark: SparkSession, path: str) -> list[_Folder]:
+    markers = filesystem.glob(spark, f"{path}/batch-*/_SUCCESS")
+    names = (re.fullmatch(_FOLDER_NAME, marker.split("/")[-2]) for marker in markers)
+    return [_Folder(f"{path}/{n[0]}", int(n[1]), int(n[2]), n[3]) for n in names if n]
+
+
 def _next_number(folders: Sequence[_Folder]) -> int:
     return max((folder.last for folder in folders), default=-1) + 1
 

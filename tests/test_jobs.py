@@ -1,6 +1,7 @@
 """What the jobs set aside, and how they resume. The broken messages are made up for the tests."""
 
 import json
+import os
 from datetime import UTC, date, datetime
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from postflow.jobs import archive, ingest, serving
 from postflow.jobs.backfill import CleanedHistory
 from postflow.jobs.both_paths import BothPaths
-from postflow.jobs.daily import EventArchive, drain_and_refresh
+from postflow.jobs.daily import EventArchive, drain_and_refresh, drain_and_refresh_documents
 from postflow.operators.cleaning import clean
 from postflow.plans.database import work_database
 from postflow.plans.inputs import Inputs
@@ -148,11 +149,48 @@ def test_the_batch_load_replaces_the_table_with_a_folders_documents(
     assert rows_of(set_aside) == [("events/cut +1%.json", "malformed"), ("no-id.json", "no_id")]
 
 
-def test_bundles_keep_every_document_apart(spark, tmp_path):
-    bodies = [json.dumps(post(), indent=4), "", "{}\x1e{}", "{\r\n}"]
-    write_bundles(frame(spark, zip(bodies), "body string").coalesce(1), f"{tmp_path}/bundles")
-    stored = values_of(read_documents(spark, f"{tmp_path}/bundles"), "body")
-    assert stored == sorted(text.replace("\x1e", "\x1a") + "\n" for text in bodies)
+@pytest.mark.parametrize("layout", ["files", "bundles"])
+def test_every_document_is_loaded_or_set_aside_as_it_was(spark, tmp_path, table, quarantine, layout):
+    sound = {"a.json": "a", "_copy.json": "b", ".old/c.json": "c", "_d=1.json": "d"}
+    broken = {
+        "deep/er/empty {1}.json": b"",
+        "_empty.json": b"",
+        "two.json": b'{"unique_id":"x"}\x1e{"unique_id":"y"}' * 5,
+        "line\nbreak.json": b"{\r\n\xff\xe6\n",
+    }
+    texts = {key: json.dumps(post(unique_id=name), indent=4).encode() for key, name in sound.items()}
+    folder = tmp_path / "files"
+    for key, text in (texts | broken | {"_SUCCESS": b""}).items():
+        (folder / key).parent.mkdir(parents=True, exist_ok=True)
+        (folder / key).write_bytes(text)
+        os.utime(folder / key, (minute(len(key)).timestamp(),) * 2)
+    if layout == "bundles":
+        write_bundles(read_documents(spark, str(folder)).coalesce(1), f"{tmp_path}/bundles")
+    serving.load_document_folder(spark, f"{tmp_path}/{layout}", table, quarantine, layout=layout)
+    assert values_of(table.read(), "unique_id") == list("abcd")
+    set_aside = serving.unusable_documents(spark, quarantine).read()
+    kept = rows_of(set_aside.selectExpr("object_key", "modified_at", "binary(body)"))
+    assert kept == sorted((key, minute(len(key)), text) for key, text in broken.items())
+
+
+def test_the_document_refresh_loads_what_it_has_drained_and_can_be_repeated(
+    spark, tmp_path, topic, table, progress, quarantine
+):
+    def refresh(documents):
+        store = archive.DocumentStore(spark, f"{tmp_path}/store", documents)
+        drain_and_refresh_documents(topic, store, table, progress, quarantine)
+        return rows_of(store.read())
+
+    stored = {"events/event-a.json": "{cut", "copy": body(unique_id="a", title="old"), "empty": ""}
+    initial = frame(spark, [(key, minute(9), text) for key, text in stored.items()], DOCUMENT_SCHEMA)
+    arrive(topic, record(0, unique_id="a", title="new"), record(1, unique_id=None))
+    with pytest.raises(Exception, match=MESSAGE):
+        refresh(failing(initial))
+    assert refresh(initial) == refresh(initial)
+    assert rows_of(table.read().select("unique_id", "title")) == [("a", "new"), ("a", "old")]
+    set_aside = serving.unusable_documents(spark, f"{quarantine}/documents").read()
+    assert rows_of(set_aside) == [("empty", minute(9), "", "malformed")]
+    assert values_of(unusable_records(spark, f"{quarantine}/records").read(), "src_offset") == [1]
 
 
 @pytest.mark.parametrize("store", ["parquet", "relational"])
