@@ -55,14 +55,17 @@ def ingest_requests(requests: DataFrame, topic: Topic, quarantine: str, label: s
     )
     with cached(checked):
         rejected_requests(requests.sparkSession, quarantine).append(checked.where(~accepted), label)
-        topic.publish(
-            checked.where(accepted).select(
-                "payload",
-                F.col("received_at").alias("ingested_at"),
-                F.xxhash64("received_at").alias("route"),
-                F.col("request_id").alias("sequence"),
-            )
-        )
+        topic.publish(as_messages(checked.where(accepted)))
+
+
+def as_messages(requests: DataFrame) -> DataFrame:
+    """Requests with their ``payload``, in the layout that a topic publishes."""
+    return requests.select(
+        "payload",
+        F.col("received_at").alias("ingested_at"),
+        F.xxhash64("received_at").alias("route"),
+        F.col("request_id").alias("sequence"),
+    )
 
 
 def ingest_request_stream(
