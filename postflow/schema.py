@@ -61,3 +61,4 @@ RAW_EVENT_SCHEMA = f"{EVENT_SCHEMA}, {ENVELOPE_SCHEMA}"
 RECORD_SCHEMA = f"{ENVELOPE_SCHEMA}, topic string, msg_key binary, payload binary"
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp, body string"
 DOCUMENT_SCHEMA = "object_key string, modified_at timestamp, body string"
+ERASURE_SCHEMA = "erasure_id bigint, poster_name string, requested_at timestamp"

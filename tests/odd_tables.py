@@ -63,6 +63,7 @@ def generate(seed: int = 1) -> dict[str, list[dict]]:
         "post_requests": [_request(random, n, row) for n, row in enumerate(new + new[:80])],
         "archive_objects": _documents(random, old[-150:]),
         "source_posts": _source_rows(random),
+        "erasure_requests": _erasure_requests(),
     }
 
 
@@ -148,3 +149,13 @@ def _documents(random: Random, rows: list[dict]) -> list[dict]:
 def _source_rows(random: Random) -> list[dict]:
     rows = [_post(random) for _ in range(300)]
     return rows + rows[:20] + [rows[0]] * 100 + [dict.fromkeys(EVENT_FIELDS)] * 2
+
+
+def _erasure_requests() -> list[dict]:
+    asked = [("user 0", EDGES[0]), ("user 0", EDGES[1])]
+    names = ["user 3", "🌿", "", None, " user 4", "nobody", *PLACEHOLDERS["poster_name"]]
+    asked += [(name, TOPIC_START + timedelta(hours=12)) for name in names]
+    return [
+        {"erasure_id": number, "poster_name": name, "requested_at": at}
+        for number, (name, at) in enumerate(asked)
+    ]

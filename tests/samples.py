@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from postflow.schema import (
     DOCUMENT_SCHEMA,
+    ERASURE_SCHEMA,
     EVENT_SCHEMA,
     RAW_EVENT_SCHEMA,
     RECORD_SCHEMA,
@@ -26,6 +27,7 @@ SCHEMAS = {
     "post_requests": REQUEST_SCHEMA,
     "archive_objects": DOCUMENT_SCHEMA,
     "source_posts": EVENT_SCHEMA,
+    "erasure_requests": ERASURE_SCHEMA,
 }
 
 START = datetime(2024, 1, 1, 10, tzinfo=UTC)
