@@ -148,3 +148,14 @@ def source_posts_undelivered(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     records = inputs.topic().read()
     return reconciliation.undelivered_posts(inputs.source_rows(), inputs.raw_events(), records)
+
+
+def category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far the source's posts of each category have got: to the store, the topic or neither.
+
+    A post counts once per category, however often it is stored or listed. ``n_topic_events`` counts
+    re-sends too.
+    """
+    inputs = Inputs(spark, data_dir)
+    stores = inputs.source_rows(), inputs.documents(), inputs.topic().read()
+    return reconciliation.category_coverage(*stores)

@@ -1,4 +1,4 @@
-"""The five input tables of a data folder, each a file or folder named ``<table>.parquet``."""
+"""The input tables of a data folder, each a file or folder named ``<table>.parquet``."""
 
 from dataclasses import dataclass
 
@@ -8,6 +8,7 @@ from postflow.operators.cleaning import clean
 from postflow.operators.events import current_posts, live_events
 from postflow.schema import (
     DOCUMENT_SCHEMA,
+    ERASURE_SCHEMA,
     EVENT_SCHEMA,
     RAW_EVENT_SCHEMA,
     RECORD_SCHEMA,
@@ -68,6 +69,10 @@ class Inputs:
         """Each post's latest archived event, cleaned."""
         return current_posts(self.raw_events())
 
+    def erasure_requests(self) -> DataFrame:
+        """``erasure_requests``: which profiles have asked to have their posts erased, and when."""
+        return self._read("erasure_requests", ERASURE_SCHEMA)
+
     def _path(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
 

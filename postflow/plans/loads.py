@@ -3,18 +3,21 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postflow.analytics import history
-from postflow.jobs import archive, ingest
+from postflow.jobs import archive, ingest, republish
 from postflow.jobs.backfill import CleanedHistory
 from postflow.jobs.both_paths import BothPaths
-from postflow.jobs.daily import EventArchive, drain_and_refresh
+from postflow.jobs.daily import EventArchive, drain_and_refresh, drain_and_refresh_documents
 from postflow.jobs.serving import IncrementalServing, load_documents
+from postflow.jobs.warehouse import Warehouse
 from postflow.operators.decoding import decode
 from postflow.operators.offsets import end_offsets
+from postflow.operators.stretches import Stretches, running_sum
 from postflow.plans.database import new_table_name, work_database
 from postflow.plans.inputs import Inputs
-from postflow.schema import ENVELOPE_SCHEMA, EVENT_FIELDS, EVENT_SCHEMA, SERVING_SCHEMA
+from postflow.schema import ENVELOPE, ENVELOPE_SCHEMA, EVENT_FIELDS, EVENT_SCHEMA, SERVING_SCHEMA
 from postflow.sources.relational import RelationalRecordTable
 from postflow.sources.tables import ParquetTable
 from postflow.sources.topics import ParquetTopic
@@ -44,6 +47,21 @@ def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.quarantine_requests(requests, work_folder(spark, "rejected"))
 
 
+def rejected_request_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the invalid requests, then mend and publish those that can be mended.
+
+    Each has its ``outcome``, the fields that were mended and that still fail, and the fields of its
+    message as read back from the topic, which are null unless it was published.
+    """
+    folder = work_folder(spark, "recovery")
+    topic = ParquetTopic(spark, f"{folder}/topic")
+    ingest.quarantine_requests(Inputs(spark, data_dir).requests(), f"{folder}/rejected")
+    report = republish.recover_rejected(spark, f"{folder}/rejected", topic)
+    records = republish.with_records(report.where("outcome = 'published'"), topic.read())
+    fields = decode(records, "payload").select("request_id", *EVENT_FIELDS)
+    return report.drop("received_at", "payload").join(fields, "request_id", "left")
+
+
 def ingest_to_both_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the requests through the topic into the live and the batch table, and compare the two.
 
@@ -90,16 +108,42 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.compact_archive(raw_events, work_folder(spark, "compacted"))
 
 
+def archive_keyed_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the archive onto a new topic keyed by post, and read its messages back.
+
+    The topic has as many partitions as the archive knows. ``position`` numbers a post's messages from
+    1 in the order in which a consumer gets them.
+    """
+    raw_events = Inputs(spark, data_dir).raw_events()
+    partitions = max(len(end_offsets(raw_events)), 1)
+    topic = ParquetTopic(spark, work_folder(spark, "keyed-topic"), partitions=partitions)
+    republish.replay_keyed(raw_events, topic)
+    records = topic.read().withColumn("msg_key", F.col("msg_key").cast("string"))
+    by_post = Stretches.find(records, "msg_key", [F.col("src_offset")])
+    numbered = by_post.with_running(records, position=running_sum(F.lit(1)))
+    return decode(numbered, "payload").select("msg_key", "position", *ENVELOPE, *EVENT_FIELDS)
+
+
+def document_table_load(
+    spark: SparkSession, data_dir: str, follower_rule: str = "exact"
+) -> DataFrame:
+    """The batch load: replace the serving table with the stored documents, cleaned.
+
+    Each usable document gives a row, also if it shares its post with another. The others are set aside.
+    """
+    documents, folder = Inputs(spark, data_dir).documents(), work_folder(spark, "batch-load")
+    serving = ParquetTable(spark, f"{folder}/serving", SERVING_SCHEMA)
+    load_documents(documents, serving, f"{folder}/unusable", follower_rule)
+    return serving.read()
+
+
 def legacy_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the serving table from the documents with the follower numbers of older loads.
 
     Use it for a table that must stay comparable with those loads. Plain counts become null, and
     counts with a fraction lose their unit.
     """
-    documents, folder = Inputs(spark, data_dir).documents(), work_folder(spark, "legacy-load")
-    serving = ParquetTable(spark, f"{folder}/serving", SERVING_SCHEMA)
-    load_documents(documents, serving, f"{folder}/unusable", follower_rule="legacy")
-    return serving.read()
+    return document_table_load(spark, data_dir, follower_rule="legacy")
 
 
 def stream_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +155,7 @@ def stream_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, database = work_folder(spark, "live-load"), work_database(spark)
     if database:
         table = RelationalRecordTable(spark, database, new_table_name("live_posts"), LIVE_SCHEMA)
+        table.create()
     else:
         table = ParquetTable(spark, f"{folder}/table", LIVE_SCHEMA)
     topic = Inputs(spark, data_dir).topic()
@@ -143,6 +188,32 @@ def daily_drain_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.read()
 
 
+def daily_document_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the topic into the document store, then rebuild the serving table from that store.
+
+    The result is the serving table, with one row per usable document. A post's latest record replaces
+    the document under its key, and a second run changes nothing.
+    """
+    inputs, folder = Inputs(spark, data_dir), work_folder(spark, "daily-documents")
+    store = archive.DocumentStore(spark, f"{folder}/store", inputs.documents())
+    serving = ParquetTable(spark, f"{folder}/serving", SERVING_SCHEMA)
+    folders = f"{folder}/progress", f"{folder}/unusable"
+    drain_and_refresh_documents(inputs.topic(), store, serving, *folders)
+    return serving.read()
+
+
+def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the archive (load 1) and then the topic (load 2) into fact and dimension tables.
+
+    The result has each fact once, joined back with its profile, category and tags and their keys.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, work_folder(spark, "warehouse"))
+    warehouse.load(inputs.events(), load_id=1)
+    warehouse.load(inputs.live_events(), load_id=2)
+    warehouse.create_views()
+    return warehouse.events()
+
+
 def serving_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the serving table from the archive, then merge the topic's events into it.
 

@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from postflow.plans import audits, reports
+from postflow.plans import audits, loads, reports
 from postflow.plans.catalog import all_plans
 from postflow.plans.definitions import definition, has_definition
-from tests.comparison import assert_matches_sql, physical_plan
+from tests.comparison import assert_matches_sql, physical_plan, rows_of
+from tests.samples import SCHEMAS, body, minute, post, record, write_rows
 
 PLANS = all_plans()
 WITH_SQL = [name for name in PLANS if has_definition(name)]
@@ -53,3 +54,19 @@ def test_only_the_needed_columns_are_read(spark, sample_dir, plan, fields):
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
     (scanned,) = re.findall("ReadSchema: struct<(.*)>", physical_plan(plan(session, sample_dir)))
     assert set(re.findall(r"(\w+):", scanned)) == fields | {"src_partition", "src_offset"}
+
+
+def test_the_batch_load_and_the_coverage_of_a_few_posts(spark, tmp_path):
+    listed = [("art", "a"), ("art", "a"), ("art", "b"), ("art", "c"), (None, "a"), ("art", None)]
+    stored = [body(unique_id="a", follower_count="1.5k")] * 2 + [body(unique_id="b"), ""]
+    tables = {
+        "source_posts": [post(category=category, unique_id=name) for category, name in listed],
+        "archive_objects": [(str(key), minute(0), text) for key, text in enumerate(stored)],
+        "post_log": [record(offset, unique_id=name) for offset, name in enumerate("aaz")],
+    }
+    for name, rows in tables.items():
+        write_rows(tmp_path / f"{name}.parquet", rows, SCHEMAS[name])
+    loaded = loads.document_table_load(spark, str(tmp_path)).select("unique_id", "follower_count")
+    assert rows_of(loaded) == [("a", 1500), ("a", 1500), ("b", 25_000)]
+    coverage = audits.category_coverage(spark, str(tmp_path))
+    assert rows_of(coverage) == [("art", 3, 2, 1, 1, 1, 2), (None, 1, 1, 1, 1, 0, 2)]
