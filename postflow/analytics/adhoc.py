@@ -1,8 +1,9 @@
 """An analyst's own SQL over any of the tables."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -20,3 +21,26 @@ def run_sql(
     for name, table in tables.items():
         table.createOrReplaceTempView(name)
     return spark.sql(text, args=dict(parameters or {}))
+
+
+def run_sql_opening(
+    spark: SparkSession,
+    text: str,
+    readers: Mapping[str, Callable[[], DataFrame]],
+    parameters: Mapping[str, Any] | None = None,
+) -> DataFrame:
+    """:func:`run_sql`, opening a table only once Spark reports that the statement needs it.
+
+    So a name in an alias, a literal, a comment or a ``WITH`` clause opens nothing.
+    """
+    unopened, tables = dict(readers), {}
+    for name in unopened:
+        spark.catalog.dropTempView(name)
+    while True:
+        try:
+            return run_sql(spark, text, tables, parameters)
+        except AnalysisException as error:
+            name = (error.getMessageParameters() or {}).get("relationName", "").strip("`").lower()
+            if error.getCondition() != "TABLE_OR_VIEW_NOT_FOUND" or name not in unopened:
+                raise
+        tables = {name: unopened.pop(name)()}

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from typing import Any
 
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 
 from postflow.deployment import LIVE_VIEWS, Deployment, SettingsError
@@ -24,6 +25,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("postflow").setLevel(logging.INFO)
+    # PySpark would log each store that the sql command has yet to open as an error.
+    PySparkLogger.getLogger("SQLQueryContextLogger").disabled = True
     try:
         command(**options)
     except SettingsError as error:
@@ -64,6 +67,13 @@ def run_statement(
         _emit(Deployment.from_file(spark, config).sql(text, dict(parameters)), output, rows)
 
 
+def list_old_versions(config: str) -> None:
+    """Print the folders of replaced table versions, for a retention job to remove."""
+    with _session("old-versions") as spark:
+        for path in Deployment.from_file(spark, config).old_versions():
+            print(path)
+
+
 def _run_job(job: Callable[..., None], config: str, **options: Any) -> None:
     with _session(job.__name__) as spark:
         job(Deployment.from_file(spark, config), **options)
@@ -118,6 +128,11 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add_job(Deployment.ingest, streamed)
+    add_job(Deployment.recover_rejected)
+    add_job(Deployment.resend).add_argument(
+        "since", type=date.fromisoformat, help="a day within the topic's retention, as YYYY-MM-DD"
+    )
+    add_job(Deployment.replay)
     source = add_job(Deployment.publish_source)
     source.add_argument("--draws", type=int, help="publish a sample of this many rows")
     source.add_argument("--seed", type=int, default=100, help="the same seed gives the same sample")
@@ -127,12 +142,17 @@ def _parser() -> argparse.ArgumentParser:
         "--start", choices=("earliest", "latest"), default="earliest", help="for the first run"
     )
     add_job(Deployment.daily)
+    add_job(Deployment.daily_documents)
+    warehouse = add_job(Deployment.load_warehouse)
+    warehouse.add_argument("--load-id", type=int, required=True, help="marks the facts of this load")
+    warehouse.add_argument("--source", choices=("topic", "archive"), default="topic")
     backfill = add_job(Deployment.backfill)
     backfill.add_argument("first", type=_month, help="the first month, as YYYY-MM")
     backfill.add_argument("last", type=_month, help="the last month, as YYYY-MM")
     backfill.add_argument("--run-id", type=int, required=True, help="marks the rows of this run")
     add_job(Deployment.follow, streamed).add_argument("view", choices=LIVE_VIEWS)
     add("sql", run_statement, installed, queried).add_argument("text", help="one statement")
+    add("old-versions", list_old_versions, installed)
     add("list", list_plans)
     add("describe", describe_plan, planned)
     run = add("run", run_plan, planned, queried)

@@ -1,28 +1,33 @@
 """One installation: the stores that a TOML file names, and the jobs that run between them."""
 
 import os
-import re
 import tomllib
 from collections.abc import Callable, Mapping
 from datetime import date
+from functools import partial
 from pathlib import Path
 from string import Template
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postflow.analytics.adhoc import run_sql
-from postflow.jobs import archive, ingest, serving
+from postflow import filesystem
+from postflow.analytics.adhoc import run_sql_opening
+from postflow.functions.periods import midnight
+from postflow.jobs import archive, ingest, republish, serving
 from postflow.jobs.backfill import CleanedHistory
-from postflow.jobs.daily import EventArchive, drain_and_refresh
+from postflow.jobs.daily import EventArchive, drain_and_refresh, drain_and_refresh_documents
+from postflow.jobs.warehouse import Warehouse
 from postflow.operators import positions
+from postflow.operators.cleaning import clean
+from postflow.operators.decoding import usable_events
 from postflow.operators.events import current_posts, live_events
 from postflow.schema import EVENT_SCHEMA, REQUEST_SCHEMA, SERVING_SCHEMA, SOURCE_ORDER
 from postflow.sources.cassandra import CassandraTable
 from postflow.sources.documents import read_documents
-from postflow.sources.messages import stream_messages
+from postflow.sources.messages import read_messages, stream_messages
 from postflow.sources.relational import Database, RelationalRecordTable, RelationalTable
-from postflow.sources.tables import ParquetTable, Table
+from postflow.sources.tables import ParquetTable, Table, hidden_versions
 from postflow.sources.topics import KafkaTopic, ParquetTopic, Start, Topic
 from postflow.streaming import monitoring, posts, profiles, sessions
 from postflow.streaming.live_load import LIVE_SCHEMA, load_live_table
@@ -71,6 +76,22 @@ class Deployment:
         progress, quarantine = self._folders_of("ingest")
         ingest.ingest_request_stream(requests, self.topic(), quarantine, progress, interval)
 
+    def recover_rejected(self) -> None:
+        """Mend the requests that ingest has rejected, and publish those that are then valid."""
+        _, quarantine = self._folders_of("ingest")
+        republish.recover_rejected(self._spark, quarantine, self.topic())
+
+    def resend(self, since: date) -> None:
+        """Publish again the accepted requests, from a day on, that never reached the topic."""
+        requests = read_messages(self._spark, self._get("folders.requests"), REQUEST_SCHEMA)
+        recent = requests.where(requests["received_at"] >= midnight(since))
+        outbox = f"{self._get('folders.state')}/resend/outbox"
+        republish.resend_undelivered(recent, self.topic(), outbox)
+
+    def replay(self) -> None:
+        """Publish the event archive, keyed by post, to the empty topic of the section ``replay``."""
+        republish.replay_keyed(self.event_archive().read(), self.topic("replay"))
+
     def publish_source(self, draws: int | None = None, seed: int = 100) -> None:
         """Publish the source table to the topic: all of it, or a sample with replacement."""
         rows = self.source_rows()
@@ -86,9 +107,8 @@ class Deployment:
 
     def load_documents(self) -> None:
         """Replace the serving table with the cleaned documents of a folder."""
-        folder, target = self._get("folders.documents"), self.serving_table()
-        _, quarantine = self._folders_of("load-documents")
-        serving.load_document_folder(self._spark, folder, target, quarantine, self._follower_rule)
+        target, (_, quarantine) = self.serving_table(), self._folders_of("load-documents")
+        serving.load_documents(self.documents(), target, quarantine, self._follower_rule)
 
     def load_live(self, start: Start = "earliest", interval: str | None = None) -> None:
         """Append the topic's pending events, cleaned, to the live table."""
@@ -100,6 +120,17 @@ class Deployment:
         stores = self.topic(), self.event_archive(), self.serving_table()
         drain_and_refresh(*stores, *self._folders_of("daily"), self._follower_rule)
 
+    def daily_documents(self) -> None:
+        """Drain the topic into the document store, then rebuild the serving table from it."""
+        stores = self.topic(), self.document_store(), self.serving_table()
+        folders = self._folders_of("daily-documents")
+        drain_and_refresh_documents(*stores, *folders, self._follower_rule)
+
+    def load_warehouse(self, load_id: int, source: str = "topic") -> None:
+        """Add the events of the topic or of the archive to the fact and dimension tables."""
+        raw = usable_events(self.topic().read()) if source == "topic" else self.event_archive().read()
+        self.warehouse().load(clean(raw, self._follower_rule), load_id)
+
     def backfill(self, first: date, last: date, run_id: int) -> None:
         """Write a range of months of the cleaned history anew from the event archive."""
         self.cleaned_history().backfill(self.event_archive().read(), first, last, run_id)
@@ -114,25 +145,36 @@ class Deployment:
         readers = {
             "source": self.source_rows,
             "topic": lambda: live_events(self.topic().read(), self._follower_rule),
-            "documents": lambda: read_documents(self._spark, self._get("folders.documents")),
+            "documents": self.documents,
+            "document_store": lambda: self.document_store().read(),
             "archive": lambda: self.event_archive().read(),
             "posts": lambda: current_posts(self.event_archive().read(), self._follower_rule),
             "history": lambda: self.cleaned_history().read(),
             "serving": lambda: self.serving_table().read(),
             "live": lambda: self.live_table().read(),
         }
-        named = set(re.findall(r"\w+", text.lower()))
-        tables = {name: read() for name, read in readers.items() if name in named}
-        tables |= {name: self.live_view(name).read() for name in LIVE_VIEWS if name in named}
-        return run_sql(self._spark, text, tables, parameters)
-
-    def topic(self) -> Topic:
-        """The topic of the section ``topic``."""
-        layout = self._get("topic.name", "posts"), self._get("topic.partitions", 3)
-        if self._store_of("topic", "kafka", "parquet") == "parquet":
-            return ParquetTopic(self._spark, self._get("topic.path"), *layout)
-        servers = self._get("topic.bootstrap_servers")
-        return KafkaTopic(self._spark, servers, *layout, self._get("topic.options", {}))
+        readers |= {name: partial(self._read_live_view, name) for name in LIVE_VIEWS}
+        readers |= {name: partial(self._read_warehouse, name) for name in Warehouse.TABLES}
+        return run_sql_opening(self._spark, text, readers, parameters)
+
+    def old_versions(self) -> list[str]:
+        """The folders of replaced or merged table versions, which no new reader uses."""
+        names = ("events", "document_store", "warehouse", "state")
+        settings = ("serving.path", "live.path", *(f"folders.{name}" for name in names))
+        roots = filter(None, (self._get(setting, "") for setting in settings))
+        patterns = (f"{root}/{'*/' * depth}batch-*" for root in roots for depth in range(4))
+        writes = (path for pattern in patterns for path in filesystem.glob(self._spark, pattern))
+        tables = sorted({path.rpartition("/")[0] for path in writes})
+        old = [path for table in tables for path in hidden_versions(self._spark, table)]
+        return old + (self.cleaned_history().hidden_paths() if self._get("folders.history", "") else [])
+
+    def topic(self, section: str = "topic") -> Topic:
+        """The topic of a section."""
+        layout = self._get(f"{section}.name", "posts"), self._get(f"{section}.partitions", 3)
+        if self._store_of(section, "kafka", "parquet") == "parquet":
+            return ParquetTopic(self._spark, self._get(f"{section}.path"), *layout)
+        servers = self._get(f"{section}.bootstrap_servers")
+        return KafkaTopic(self._spark, servers, *layout, self._get(f"{section}.options", {}))
 
     def source_rows(self) -> DataFrame:
         """The rows of the table in the section ``source``."""
@@ -140,7 +182,23 @@ class Deployment:
             return self._spark.read.schema(EVENT_SCHEMA).parquet(self._get("source.path"))
         database = self._database("source")
         split_by = self._get("source.split_by", database.quote("index"))
-        return RelationalTable(self._spark, database, self._get("source.table"), split_by).read()
+        spread_by = self._get("source.spread_by", f"LENGTH({database.quote('description')})")
+        name = self._get("source.table")
+        return RelationalTable(self._spark, database, name, split_by, spread_by).read()
+
+    def documents(self) -> DataFrame:
+        """The JSON documents in ``folders.documents``, which has the ``document_layout``."""
+        layout = self._get("document_layout", "files")
+        return read_documents(self._spark, self._get("folders.documents"), layout)
+
+    def document_store(self) -> archive.DocumentStore:
+        """The store in ``folders.document_store``, laid over the JSON documents if there are any."""
+        initial = self.documents() if self._get("folders.documents", "") else None
+        return archive.DocumentStore(self._spark, self._get("folders.document_store"), initial)
+
+    def warehouse(self) -> Warehouse:
+        """The fact and dimension tables in ``folders.warehouse``."""
+        return Warehouse(self._spark, self._get("folders.warehouse"))
 
     def event_archive(self) -> EventArchive:
         """The archive of decoded events in ``folders.events``."""
@@ -173,6 +231,12 @@ class Deployment:
         """One of ``LIVE_VIEWS``."""
         return LIVE_VIEWS[name](self._spark, f"{self._get('folders.state')}/views/{name}")
 
+    def _read_live_view(self, name: str) -> DataFrame:
+        return self.live_view(name).read()
+
+    def _read_warehouse(self, table: str) -> DataFrame:
+        return getattr(self.warehouse(), table).read()
+
     def _folders_of(self, job: str) -> tuple[str, str]:
         folder = f"{self._get('folders.state')}/{job}"
         return f"{folder}/progress", f"{folder}/quarantine"

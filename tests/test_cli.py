@@ -4,6 +4,7 @@ import tomllib
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from postflow.cli import main
 from postflow.deployment import Deployment, SettingsError
@@ -40,6 +41,37 @@ def test_the_jobs_of_an_installation_work_together(spark, tmp_path, monkeypatch)
     assert spark.read.parquet(f"{tmp_path}/records").count() == 5
 
 
+def test_the_repair_and_export_jobs_of_an_installation(spark, tmp_path, monkeypatch, capsys):
+    def run(*arguments):
+        main([*arguments, "--config", str(EXAMPLES / "parquet.toml")])
+
+    monkeypatch.setenv("POSTFLOW_HOME", str(tmp_path))
+    (tmp_path / "documents").mkdir()
+    write_rows(tmp_path / "requests", [(1, minute(0), body(title=None))], REQUEST_SCHEMA)
+    run("ingest")
+    write_rows(tmp_path / "requests", [(2, minute(0), body(unique_id="lost"))], REQUEST_SCHEMA)
+    run("resend", "2024-01-01")
+    for job in ("recover-rejected", "daily", "daily-documents", "replay"):
+        run(job)
+    run("load-warehouse", "--load-id", "1", "--source", "archive")
+    joined = "SELECT unique_id, load_id FROM serving JOIN event_facts USING (unique_id)"
+    run("sql", joined, "--output", f"{tmp_path}/joined")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/joined")) == [("lost", 1), ("post-7", 1)]
+    assert spark.read.parquet(f"{tmp_path}/keyed-topic").count() == 2
+    run("old-versions")
+    assert capsys.readouterr().out.split() == [f"file:{min((tmp_path / 'serving').iterdir())}"]
+
+
+def test_only_the_relations_of_a_statement_are_opened(spark, tmp_path):
+    deployment = Deployment(spark, {"serving": {"store": "parquet", "path": f"{tmp_path}/serving"}})
+    text = """WITH topic AS (SELECT * FROM Serving AS archive WHERE title LIKE '%live%') -- history
+              SELECT count(*) AS posts FROM topic"""
+    assert rows_of(deployment.sql(text)) == [(0,)]
+    assert not list(tmp_path.iterdir())
+    with pytest.raises(AnalysisException, match="elsewhere"):
+        deployment.sql("SELECT * FROM serving, elsewhere")
+
+
 def test_one_statement_joins_relational_tables_and_documents(spark, tmp_path):
     embedded = work_database(spark)
     source = RelationalTable(spark, embedded, "source_posts", embedded.quote("index"))
