@@ -51,9 +51,9 @@ def rarest_part_links(sets: DataFrame, n_signatures: int) -> DataFrame:
     """Edges from ``source`` to ``target`` that connect all linked sets, and few others.
 
     With parts in the order of their frequency, the first part that two linked sets share is among
-    the first ``slack + 1`` of both. Each set is tied to the least holder of these, so a part that many
-    sets have costs one edge each, and is only used by sets that have nothing rarer. ``rarest`` is the
-    least frequency of the parts behind an edge.
+    the first ``slack + 1`` of both. Each set is tied to the least holder of these, so a part that
+    many sets have costs one edge each, and is only used by sets that have nothing rarer. ``rarest``
+    is the least frequency of the parts behind an edge.
     """
     parts = sets.select("doc_id", "digest", F.inline("divisions")).select(
         "doc_id",
@@ -61,7 +61,9 @@ def rarest_part_links(sets: DataFrame, n_signatures: int) -> DataFrame:
         "slack",
         F.explode("signatures").alias("signature"),
     )
-    holders = parts.groupBy("signature").agg(F.count("*").alias("n"), F.min("doc_id").alias("least"))
+    holders = parts.groupBy("signature").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("least")
+    )
     rarest_first = Window.partitionBy("doc_id", "division").orderBy("n", "signature")
     return (
         spread_join(parts, holders, ["signature"], ["division"], n_signatures)

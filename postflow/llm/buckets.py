@@ -70,7 +70,9 @@ class Buckets:
         order = np.argsort(buckets, kind="stable")
         offsets = run_offsets(buckets[order])
         blocks = pa.array(_pack(records.take(order, axis=1), offsets), pa.binary())
-        return pa.record_batch({"bucket": buckets[order[offsets[:-1]]].astype("i4"), "block": blocks})
+        return pa.record_batch(
+            {"bucket": buckets[order[offsets[:-1]]].astype("i4"), "block": blocks}
+        )
 
     def gather(
         self,
@@ -137,7 +139,9 @@ def _pack(records: np.ndarray, offsets: np.ndarray) -> list[bytes]:
         frame = compressor.compressobj(size=len(planes) * (stop - start))
         parts = [bytes([len(widths), *widths])]
         for plane in planes:
-            parts += frame.compress(plane[start:stop]), frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+            parts += frame.compress(plane[start:stop]), frame.flush(
+                zstandard.COMPRESSOBJ_FLUSH_BLOCK
+            )
         blocks.append(b"".join([*parts, frame.flush()]))
     return blocks
 
@@ -153,7 +157,9 @@ def _unpack(block: bytes, decompressor: zstandard.ZstdDecompressor) -> np.ndarra
     return spread.view("<u8")[:, :, 0]
 
 
-def _unpack_runs(batches: Iterable[pa.RecordBatch], most: float) -> Iterator[tuple[int, np.ndarray]]:
+def _unpack_runs(
+    batches: Iterable[pa.RecordBatch], most: float
+) -> Iterator[tuple[int, np.ndarray]]:
     """The records of each run of blocks of one bucket, about ``most`` at a time."""
     decompressor = zstandard.ZstdDecompressor()
     rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["block"]))

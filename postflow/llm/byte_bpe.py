@@ -115,8 +115,8 @@ def encode_documents(documents: DataFrame, vocabulary: ByteBpe) -> DataFrame:
 def decode_documents(encoded: DataFrame, vocabulary: ByteBpe, output: str = "text") -> DataFrame:
     """Add the text that ``token_ids`` spell as the column ``output``, replacing one of that name.
 
-    A null or empty list gives an empty text. A null or unknown id gives U+FFFD, and so do bytes that
-    are not UTF-8, as where a list was cut within a character. Every row stays.
+    A null or empty list gives an empty text. A null or unknown id gives U+FFFD, and so do bytes
+    that are not UTF-8, as where a list was cut within a character. Every row stays.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 

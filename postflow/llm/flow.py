@@ -81,7 +81,9 @@ class FlowNetwork:
         """Leave the flow in the arcs."""
         while sink in (distances := self._distances(source)):
             onward = {
-                node: [arc for arc in self._arcs[node] if _after(own, arc) == distances.get(arc.head)]
+                node: [
+                    arc for arc in self._arcs[node] if _after(own, arc) == distances.get(arc.head)
+                ]
                 for node, own in distances.items()
             }
             while path := _path(onward, source, sink):
@@ -108,7 +110,7 @@ def _after(distance: tuple[int, int], arc: Arc) -> tuple[int, int]:
 
 
 def _path(onward: dict[Hashable, list[Arc]], source: Hashable, sink: Hashable) -> list[Arc]:
-    """A path of arcs with room, if there is one. Full arcs and dead ends are struck off for good."""
+    """A path of arcs with room, if there is one. Full arcs and dead ends are struck off."""
     path: list[Arc] = []
     while (node := path[-1].head if path else source) != sink:
         arcs = onward[node]

@@ -1,8 +1,8 @@
 """Tables from 64-bit hashes to a few counts, as sorted arrays that workers map into memory.
 
 A table has a file for each value of the hashes' leading bits. Few distinct rows of counts occur, so
-a file lists them once, and an entry takes eight bytes: the rest of the hash, whose last bits give way
-to the number of its row. That leaves a chance of about 1e-9 that an absent hash is found.
+a file lists them once, and an entry takes eight bytes: the rest of the hash, whose last bits give
+way to the number of its row. That leaves a chance of about 1e-9 that an absent hash is found.
 """
 
 import os
@@ -35,7 +35,7 @@ class HashArrays:
     width: int
 
     def write(self, folder: str, shard: int, hashes: np.ndarray, counts: np.ndarray) -> None:
-        """Store the distinct ``hashes`` that begin with ``shard``, each with a column of ``counts``.
+        """Store the distinct ``hashes`` of one ``shard``, each with its column of ``counts``.
 
         The file appears whole, and with the same entries however often a task is attempted.
         """

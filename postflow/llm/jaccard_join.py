@@ -41,9 +41,9 @@ _DIVISIONS = pa.list_(pa.struct({"slack": pa.int32(), "signatures": pa.list_(pa.
 class JaccardJoin:
     """The links between the whole ``text`` of documents, which are named by ``doc_id``.
 
-    A null or blank text is linked with nothing, and so is a row without an id. Rows that share an id
-    are one document, which has the links of all its texts. Other columns are ignored, and an empty
-    table has no links. Each step is stored when first needed, and then shared by all results.
+    A null or blank text is linked with nothing, and so is a row without an id. Rows that share an
+    id are one document, which has the links of all its texts. Other columns are ignored, and an
+    empty table has no links. Each step is stored when first needed, and then shared by all results.
     """
 
     def __init__(self, documents: DataFrame, similarity: Similarity = Similarity()):
@@ -51,7 +51,7 @@ class JaccardJoin:
         self._similarity = similarity
 
     def copies(self) -> DataFrame:
-        """Each ``doc_id`` whose text a smaller id has too, with the least such ``representative``."""
+        """Each ``doc_id`` whose text a smaller id has too, with its ``representative``."""
         texts = self._candidates.rows.select("doc_id", "digest")
         least = texts.groupBy("digest").agg(F.min("doc_id").alias("representative"))
         members = spread_join(texts, least, ["digest"], ["doc_id"], self._candidates.count)
@@ -60,14 +60,14 @@ class JaccardJoin:
     def pairs(self) -> DataFrame:
         """Every link between representatives, from the smaller ``source`` to the ``target``.
 
-        ``n_shared`` and ``n_union`` give its similarity. A group of near copies has as many links as
-        the square of its size, which :meth:`components` avoids.
+        ``n_shared`` and ``n_union`` give its similarity. A group of near copies has as many links
+        as the square of its size, which :meth:`components` avoids.
         """
         unmarked = self._sets.rows.withColumn("marked", F.lit(False))
         return self._compare(unmarked, among_unmarked=True, skip_connected=False)
 
     def components(self) -> DataFrame:
-        """For each row its ``doc_id``, ``n_shingles``, and ``component_id``: the least id reachable."""
+        """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the least id reachable."""
 
         def count(texts: list[bytes], sets_of=self._similarity.sets_of) -> pa.Array:
             return pa.array(map(len, sets_of(texts)), pa.int64())
@@ -100,7 +100,7 @@ class JaccardJoin:
 
     @cached_property
     def _shingles(self) -> Step:
-        """The ``shingles`` and ``divisions`` of each distinct candidate text, under its least id."""
+        """The ``shingles`` and ``divisions`` of each candidate text, under its least id."""
         distinct = top_k(self._candidates.rows, ["digest"], ["doc_id"], 1)
         sets = _shingled(distinct, self._similarity).withColumn("size", F.size("shingles"))
         n_signatures = F.zeroifnull(F.sum(F.size(F.flatten("divisions.signatures"))))
@@ -121,8 +121,8 @@ class JaccardJoin:
     def _followers(self) -> DataFrame:
         """Each ``doc_id`` from which a smaller one is reachable, with its ``component_id``.
 
-        In a large cluster, all sets are first compared with its most central one. Those linked with it
-        need no comparing with each other, so the near copies of one text cost a comparison each.
+        In a large cluster, all sets are first compared with its most central one. Those linked with
+        it need no comparing with each other, so the near copies of one text cost a comparison each.
         """
         sets, links = self._sets.rows, self.copies().toDF("source", "target")
         marked = sets.withColumn("marked", F.lit(False))
@@ -156,7 +156,9 @@ class JaccardJoin:
 
         banded = sets.withColumn("band", similarity.band(F.col("size")))
         seats = _seats(banded, self._sets.count, among_unmarked)
-        tiled = _deal_to_tiles(seats.join(self._shingles.rows.select("digest", "shingles"), "digest"))
+        tiled = _deal_to_tiles(
+            seats.join(self._shingles.rows.select("digest", "shingles"), "digest")
+        )
         return tiled.groupBy("cluster", "left", "right").applyInArrow(compare, _LINK_SCHEMA)
 
 
@@ -166,8 +168,8 @@ def _shingled(texts: DataFrame, similarity: Similarity) -> DataFrame:
             for rows, some in text_slices(batch["text"]):
                 sets = list(similarity.sets_of(some))
                 divisions = [
-                    [(parts.slack, parts.signatures.view("i8")) for parts in similarity.divisions(own)]
-                    for own in sets
+                    [(parts.slack, parts.signatures.view("i8")) for parts in own]
+                    for own in map(similarity.divisions, sets)
                 ]
                 yield (
                     batch.select(["doc_id", "digest"])[rows]

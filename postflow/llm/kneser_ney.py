@@ -79,11 +79,11 @@ class LanguageModel:
     def score(self, documents: DataFrame, copy_model: bool = False) -> DataFrame:
         """Add the scores of each whole ``text``, replacing columns of the same names.
 
-        They are ``n_tokens``, ``n_known`` (those seen in training), ``score`` (the log10 probability
-        of the text), its ``perplexity`` per token, and for comparison ``base_score``, the log10
-        probability under add-one unigrams. A null text counts as empty. Every row stays, repeated or
-        not, with all its other columns, and nothing is shuffled. ``copy_model`` has the files copied
-        to the executors' disks even if they could be mapped where they are.
+        They are ``n_tokens``, ``n_known`` (those seen in training), ``score`` (the log10
+        probability of the text), its ``perplexity`` per token, and for comparison ``base_score``,
+        the log10 probability under add-one unigrams. A null text counts as empty. Every row stays,
+        repeated or not, with all its other columns, and nothing is shuffled. ``copy_model`` has the
+        files copied to the executors' disks even if they could be mapped where they are.
         """
         spark = documents.sparkSession
         words_path = share_with_workers(spark, self.words_folder, copy_model)
@@ -143,7 +143,7 @@ class LanguageModel:
 
 
 def discounts_for(counts_of_counts: Sequence[int]) -> tuple[float, ...]:
-    """What is taken from counts of 1, 2, and 3 or more, given how many n-grams have counts 1 to 4."""
+    """What is taken from counts of 1, 2, and 3 or more, given how often 1 to 4 occur."""
     if not all(counts_of_counts):
         return FALLBACK_DISCOUNTS
     n = (0, *counts_of_counts)

@@ -1,8 +1,9 @@
 """Removing the lines of a corpus that repeat an earlier line, exactly or within a few word edits.
 
-Close lines are found by a join of deletion neighbourhoods (Mor and Fraenkel, "A Hash Code Method for
-Detecting and Correcting Spelling Errors", 1982). All lines that share a variant are close to each
-other, so each is only paired with the earliest of them, and no group is expanded into its pairs.
+Close lines are found by a join of deletion neighbourhoods (Mor and Fraenkel, "A Hash Code Method
+for Detecting and Correcting Spelling Errors", 1982). All lines that share a variant are close to
+each other, so each is only paired with the earliest of them, and no group is expanded into its
+pairs.
 """
 
 from collections.abc import Iterator
@@ -50,8 +51,8 @@ def deduplicate_lines(
     Every row is returned with all its columns and two more, which replace any of their names: the
     count of its lines that were not blank, and the numbers (from 0) of those removed. A null text
     stays null, and a text that loses all its lines becomes blank. Rows without an id come last, and
-    rows that share an id go by a hash of their text. Rows with the same id and text are one document
-    and get the same result. Texts and lines of any length are handled whole.
+    rows that share an id go by a hash of their text. Rows with the same id and text are one
+    document and get the same result. Texts and lines of any length are handled whole.
     """
     if not 0 <= max_edits < min_words:
         raise ValueError("max_edits must be at least 0 and less than min_words")

@@ -1,8 +1,8 @@
 """Approximate search for the greatest inner products with an inverted multi-index.
 
 The two halves of a vector are quantised separately, so two codebooks of ``n`` centroids divide the
-space into ``n * n`` cells (Babenko and Lempitsky, "The Inverted Multi-Index", 2012). The distance of
-half a query from a centroid is their negative inner product, which adds up over the halves.
+space into ``n * n`` cells (Babenko and Lempitsky, "The Inverted Multi-Index", 2012). The distance
+of half a query from a centroid is their negative inner product, which adds up over the halves.
 """
 
 import heapq
@@ -27,7 +27,7 @@ from postflow.llm.vectors import PAIRS_AT_ONCE, Tile, Vectors, as_matrix, search
 # Bounds the table of cell sizes, which is collected and sent to the tasks, at a million entries.
 MAX_CENTROIDS = 1024
 ENTRIES_PER_CELL = 16
-# The codebooks are fitted on at most this many vectors, and recall is measured on this many queries.
+# The codebooks are fitted on at most this many vectors; recall is measured on this many queries.
 TRAINING_VECTORS = 32_768
 CALIBRATION_QUERIES = 256
 
@@ -36,7 +36,7 @@ _QUERIES_AT_ONCE = 256
 
 @dataclass(frozen=True)
 class Codebooks:
-    """The centroids of the two halves. Cell ``i * len(second) + j`` pairs centroids ``i`` and ``j``."""
+    """The centroids of the two halves. Cell ``i * len(second) + j`` pairs ``i`` and ``j``."""
 
     first: np.ndarray
     second: np.ndarray
@@ -149,8 +149,8 @@ class MultiIndex:
         """Each query's ``k`` best among the nearest cells that together hold ``depth`` entries.
 
         Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and the exact ``score``. Ties go to the
-        smaller ``vec_id``. Cells are read whole, and enough of them to find ``k`` items if there are
-        that many. With ``skip_own_id``, a query does not find the item that has its id. Without
+        smaller ``vec_id``. Cells are read whole, and enough of them to find ``k`` items if there
+        are that many. With ``skip_own_id``, a query does not find the item that has its id. Without
         queries or items there are no rows; :meth:`Vectors.of` says what becomes of odd rows.
         """
         shard_size = self.entries.rows_per_shard()
@@ -211,7 +211,8 @@ def _by_shard(
     offsets = run_offsets(probes[order])
     shard, reader = np.divmod(probes[order[offsets[:-1]]], len(read))
     lists = pa.ListArray.from_arrays(offsets, np.repeat(cells, n_shards[cells])[order])
-    return queries.take(reader).append_column("shard", pa.array(shard)).append_column("cells", lists)
+    addressed = queries.take(reader).append_column("shard", pa.array(shard))
+    return addressed.append_column("cells", lists)
 
 
 def _rerank_cells(tile: Tile) -> None:
@@ -219,8 +220,9 @@ def _rerank_cells(tile: Tile) -> None:
     entry_cells = tile.item_rows["cell"].to_numpy()
     entry_order = np.argsort(entry_cells)
     wanted = pc.list_flatten(tile.query_rows["cells"]).to_numpy()
+    readers = pc.list_parent_indices(tile.query_rows["cells"]).to_numpy()
     order = np.argsort(wanted)
-    wanted, readers = wanted[order], pc.list_parent_indices(tile.query_rows["cells"]).to_numpy()[order]
+    wanted, readers = wanted[order], readers[order]
 
     for start, stop in pairwise(run_offsets(entry_cells[entry_order])):
         cell = entry_cells[entry_order[start]]
@@ -228,7 +230,9 @@ def _rerank_cells(tile: Tile) -> None:
         vectors = tile.queries[queries]
         for part in slices(start, stop, PAIRS_AT_ONCE // len(tile.queries)):
             entries = entry_order[part]
-            rows, columns = np.nonzero(vectors @ tile.items[entries].T >= tile.floor()[queries, None])
+            rows, columns = np.nonzero(
+                vectors @ tile.items[entries].T >= tile.floor()[queries, None]
+            )
             tile.offer(queries[rows], entries[columns])
 
 

@@ -1,7 +1,7 @@
 """Hashed keys that two lines share if few word edits turn one into the other.
 
-A line is an array of word hashes, and its own hash is a polynomial in them, so that the hashes of all
-its variants follow from one running sum.
+A line is an array of word hashes, and its own hash is a polynomial in them, so that the hashes of
+all its variants follow from one running sum.
 """
 
 from collections.abc import Iterator
@@ -17,10 +17,10 @@ _INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 def variant_keys(words: np.ndarray, n_edits: int, start: int = 0) -> Iterator[np.ndarray]:
     """The deletion neighbourhood of a line, in parts.
 
-    A variant has ``n_edits`` marked gaps, each left by a deleted word or standing between two words.
-    Lines share a variant exactly if they are within ``n_edits`` insertions, deletions and
-    substitutions: they can only differ in what fills the gaps. A line of ``n`` words has about
-    ``(2 * n) ** n_edits / n_edits!`` variants.
+    A variant has ``n_edits`` marked gaps, each left by a deleted word or standing between two
+    words. Lines share a variant exactly if they are within ``n_edits`` insertions, deletions and
+    substitutions: they can only differ in what fills the gaps. A line of ``n`` words has about ``(2
+    * n) ** n_edits / n_edits!`` variants.
     """
     if n_edits > 1:
         for place in range(start, len(words) + 1):
@@ -40,8 +40,8 @@ def segment_keys(
     """A row of a few keys for each line ``words[start:end]``, of which close lines share one.
 
     Of ``n_edits + 1`` separate segments of the shorter line, the edits leave one intact. The first
-    and the last then lie at the same end of the other line, and any other within ``n_edits`` words of
-    its place. Their length is rounded, so that most lines need keys for a single length.
+    and the last then lie at the same end of the other line, and any other within ``n_edits`` words
+    of its place. Their length is rounded, so that most lines need keys for a single length.
     """
     before = _running_sums(words * _powers(GOLDEN, len(words)))
     unshift = _powers(_INVERSE, len(words) + 1)
@@ -54,7 +54,9 @@ def segment_keys(
             for shift in range(-n_edits, n_edits + 1)
         ]
         for segment, first in places:
-            keys.append(scramble((before[first + length] - before[first]) * unshift[first] + segment))
+            keys.append(
+                scramble((before[first + length] - before[first]) * unshift[first] + segment)
+            )
     return np.stack(keys, axis=1)
 
 

@@ -84,9 +84,9 @@ def count_ngrams(
 ) -> list[Counted]:
     """Store the tables of the orders 1 to ``order``, under the hash of each n-gram's ids.
 
-    The count of an n-gram of the highest order, or of one that starts a text, is how often it occurs.
-    That of any other is the number of distinct tokens before it. Below the highest order an entry
-    also sums up the n-grams that extend it: their total, and how many have 1, 2, and more.
+    The count of an n-gram of the highest order, or of one that starts a text, is how often it
+    occurs. That of any other is the number of distinct tokens before it. Below the highest order an
+    entry also sums up the n-grams that extend it: their total, and how many have 1, 2, and more.
     """
     spark, texts = documents.sparkSession, documents.select(text_bytes())
     words_path = share_with_workers(spark, words_folder)
@@ -99,7 +99,9 @@ def count_ngrams(
         for batch in batches:
             for _, some in text_slices(batch["text"], SLICE_BYTES):
                 hashes, offsets = tokens_of(some)
-                yield longest.deal(_padded_ngrams(words.table.find(files, hashes)[1], offsets, order))
+                yield longest.deal(
+                    _padded_ngrams(words.table.find(files, hashes)[1], offsets, order)
+                )
 
     stages[0].receive(map_batches(texts, emit, BLOCK_SCHEMA))
     counted = [stage.run(folder, lower) for stage, lower in zip(stages, [*stages[1:], None])]
@@ -178,11 +180,13 @@ def _store_shard(
     contexts[: n - 1], contexts[n] = real[: n - 1], counts
     contexts[n + 1 :] = counts == 1, counts == 2, counts > 2
     blocks = lower.deal(shorter)
-    return pa.record_batch(dict(zip(blocks.schema.names, blocks.columns)) | _tally(counts, len(blocks)))
+    return pa.record_batch(
+        dict(zip(blocks.schema.names, blocks.columns)) | _tally(counts, len(blocks))
+    )
 
 
 def _padded_ngrams(ids: np.ndarray, offsets: np.ndarray, n: int) -> np.ndarray:
-    """A record for each token: the ids before it, filled up with starts, its own, and the count 1."""
+    """For each token: the ids before it, filled up with starts, its own, and the count 1."""
     padded = np.insert(ids, np.repeat(offsets[:-1], n - 1), START_ID)
     ends = np.flatnonzero(padded != START_ID)
     return np.stack([*(padded[ends - back] for back in reversed(range(n))), np.ones_like(ids)])

@@ -22,7 +22,7 @@ from postflow.llm.spans import ENCODING_SLICE_BYTES, SpanMemo
 from postflow.llm.storage import store
 from postflow.llm.tasks import Batches, map_batches, ship_package, text_bytes, text_slices
 
-# A lane of this many pieces takes a few megabytes, and wastes only a few sequences' worth of places.
+# A lane of this many pieces takes a few megabytes, and wastes only a few sequences.
 PIECES_PER_LANE = 32_768
 # Bounds the broadcast; public tokenizers take up to about 35 MB.
 MAX_TOKENIZER_BYTES = 64 << 20

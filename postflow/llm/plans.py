@@ -71,7 +71,7 @@ def exact_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 
 
 def approximate_neighbours(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """For every 20th vector that is not zero, the ``k`` greatest inner products that the index finds."""
+    """For every 20th vector, the ``k`` greatest inner products found. Zero vectors take no part."""
     vectors = _read(spark, data_dir, "embeddings")
     items = Vectors.of(vectors.where(F.exists("embedding", lambda value: value != 0)))
     queries = items.where(F.col("vec_id") % 20 == 0)
@@ -87,7 +87,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = 24) -> DataFrame:
-    """Reshard the documents' files into shards of near equal bytes, and list what those then hold."""
+    """Reshard the documents' files into shards of near equal bytes, and list their rows."""
     old = Shards.of_files(spark, f"{data_dir}/documents.parquet")
     new = old.reshard(old.equal_capacities(n_shards), work_folder(spark, "shards"))
     return new.read().select(

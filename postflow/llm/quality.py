@@ -56,8 +56,8 @@ class QualityModel:
 
         The examples are a repeatable sample, bounded by ``max_examples`` and ``max_indicators``.
         Null ids, other labels, and ids whose labels contradict each other are ignored. An id that
-        has several texts is one example, with the least of them. Without examples every score is 0.5.
-        The scores are calibrated on margins from models that have not seen the example.
+        has several texts is one example, with the least of them. Without examples every score is
+        0.5. The scores are calibrated on margins from models that have not seen the example.
         """
 
         def fit(sample: pa.Table) -> pa.Table:
@@ -84,7 +84,7 @@ class QualityModel:
         return sigmoid(self.slope * self.machine.margins(features_of(texts)) + self.offset)
 
     def score(self, documents: DataFrame, output: str = "score") -> DataFrame:
-        """Add the score of each whole ``text`` as the column ``output``, replacing one of that name.
+        """Add the score of each whole ``text`` as ``output``, replacing a column of that name.
 
         Nothing but the text enters a score. Null, empty and blank texts all get the same one. Every
         row stays, repeated or not, with all its other columns, and nothing is shuffled.
@@ -112,7 +112,7 @@ def features_of(texts: Sequence[bytes]) -> list[np.ndarray]:
 
 
 def _shapes(words: Words, continues: np.ndarray) -> np.ndarray:
-    """The kinds of each word's first two and last two bytes, and whether it repeats the word before.
+    """The kinds of each word's first and last two bytes, and whether it repeats the one before.
 
     They let shouting, symbols and stuttering be learned from few examples, in any language.
     """

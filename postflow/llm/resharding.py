@@ -1,8 +1,8 @@
 """Changing the number or the sizes of a corpus's shards while moving as few bytes as possible.
 
 A shard is a list of Parquet files. A minimum-cost flow decides how many bytes each old shard hands
-to each new one. Each such transfer becomes a block of consecutive rows, and only the files that lose
-a block are written anew. No text is shuffled, and no old file is changed or removed.
+to each new one. Each such transfer becomes a block of consecutive rows, and only the files that
+lose a block are written anew. No text is shuffled, and no old file is changed or removed.
 """
 
 import re
@@ -32,7 +32,7 @@ ROWS_PER_RUN = 1024
 
 
 class ShardFile(NamedTuple):
-    """A file, by its URI, with the shard that it belongs to and the rows and bytes that it holds."""
+    """A file, by its URI, with its shard and the rows and bytes that it holds."""
 
     uri: str
     shard: int
@@ -47,7 +47,7 @@ def row_size() -> Column:
 
 @dataclass(frozen=True)
 class Shards:
-    """A sharded table with a column ``text``. A shard's rows are those of its files, in this order."""
+    """A sharded table with a column ``text``. A shard's rows are those of its files, in order."""
 
     spark: SparkSession
     schema: StructType
@@ -87,7 +87,7 @@ class Shards:
         return [each + (shard < rest) for shard in range(n_shards)]
 
     def read(self) -> DataFrame:
-        """All rows with their ``shard`` and their ``slot`` in it, replacing columns of those names."""
+        """All rows with their ``shard`` and ``slot`` in it, replacing columns of those names."""
         places, next_slot = [], Counter()
         for file in self.files:
             places.append((file.uri, file.shard, next_slot[file.shard]))
@@ -100,8 +100,8 @@ class Shards:
     def reshard(self, capacities: Sequence[int], folder: str) -> "Shards":
         """The same rows in one shard per capacity (in bytes). New files go to the new ``folder``.
 
-        Rows are never divided: each goes with the transfer that holds its middle byte, so a shard can
-        miss its capacity by half a row at each end of a block. Every row is kept with all its
+        Rows are never divided: each goes with the transfer that holds its middle byte, so a shard
+        can miss its capacity by half a row at each end of a block. Every row is kept with all its
         columns, whatever it holds and however often it occurs. A shard may stay empty, and an empty
         table stays empty.
         """

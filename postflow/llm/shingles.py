@@ -88,11 +88,11 @@ def links_in_tile(
 ) -> Iterator[tuple[int, int, int]]:
     """The linked pairs of a tile, as two places in ``sets`` and their overlap.
 
-    The first ``n_left`` sets are compared with the others, or with each other if there are no others.
-    Each bit in which two bitmaps differ stands for a shingle that only one of the sets has, so a bit
-    count bounds their overlap from above (Sandes et al., "Bitmap Filter", 2017). Only pairs that this
-    bound lets through are intersected. With ``skip_connected``, so are only pairs that the links
-    found so far do not connect.
+    The first ``n_left`` sets are compared with the others, or with each other if there are no
+    others. Each bit in which two bitmaps differ stands for a shingle that only one of the sets has,
+    so a bit count bounds their overlap from above (Sandes et al., "Bitmap Filter", 2017). Only
+    pairs that this bound lets through are intersected. With ``skip_connected``, so are only pairs
+    that the links found so far do not connect.
     """
     sizes, groups = np.array([len(shingles) for shingles in sets]), np.arange(len(sets))
     bitmaps = parity_bitmaps(sets, max(64, 8 << similarity.slack(int(sizes.max())).bit_length()))
@@ -101,7 +101,8 @@ def links_in_tile(
         others = others[groups[others] != groups[left]]
         summed_sizes = sizes[left] + sizes[others]
         n_differing = np.bitwise_count(bitmaps[others] ^ bitmaps[left]).sum(axis=1, dtype=np.int64)
-        most_shared = (summed_sizes - np.maximum(n_differing, abs(sizes[left] - sizes[others]))) // 2
+        size_gaps = abs(sizes[left] - sizes[others])
+        most_shared = (summed_sizes - np.maximum(n_differing, size_gaps)) // 2
         for right in others[similarity.is_reached(most_shared, summed_sizes)].tolist():
             if groups[right] == groups[left]:
                 continue

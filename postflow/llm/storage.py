@@ -59,13 +59,13 @@ def with_keys_of(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 def components_of(edges: Step) -> DataFrame:
-    """Each ``node`` that the stored edges link with another, its ``component`` and that one's ``size``."""
+    """Each ``node`` that is linked with another, its ``component`` and that one's ``size``."""
     with _sharing_evenly(edges.rows.sparkSession, edges.count):
         return linked_components(edges.rows)
 
 
 def least_reachable(edges: Step) -> DataFrame:
-    """Each ``node`` from which the stored edges reach a smaller one, with the least as ``lesser``."""
+    """Each ``node`` from which a smaller one is reachable, with the least as ``lesser``."""
     with _sharing_evenly(edges.rows.sparkSession, edges.count):
         return component_stars(edges.rows).rows
 

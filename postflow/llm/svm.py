@@ -1,8 +1,8 @@
 """A linear support vector machine on indicators scaled by naive Bayes log-count ratios.
 
 The model is that of Wang and Manning, "Baselines and Bigrams" (2012), and the solver that of Hsieh
-et al., "A Dual Coordinate Descent Method for Large-scale Linear SVM" (2008). An example is the array
-of the features that it has.
+et al., "A Dual Coordinate Descent Method for Large-scale Linear SVM" (2008). An example is the
+array of the features that it has.
 """
 
 import math
@@ -29,7 +29,7 @@ class NbSvm:
     def fit(
         cls, examples: Sequence[np.ndarray], labels: np.ndarray, n_features: int, penalty: float
     ) -> "NbSvm":
-        """Fit on boolean ``labels``. ``penalty`` weighs the hinge loss against the weights' norm."""
+        """Fit on boolean ``labels``. ``penalty`` weighs the hinge loss against the norm."""
         ratios = log_count_ratios(examples, labels, n_features)
         rows = [(features, _unit(ratios[features]).astype(np.float32)) for features in examples]
         weights, intercept = dual_coordinate_descent(rows, labels, n_features, penalty)
@@ -48,7 +48,7 @@ class NbSvm:
 def log_count_ratios(
     examples: Sequence[np.ndarray], labels: np.ndarray, n_features: int
 ) -> np.ndarray:
-    """The log of each feature's smoothed share of the positives' counts over that of the negatives'.
+    """The log of each feature's smoothed share among the positives over that among the negatives.
 
     A feature that no example has tells nothing, and gets 0.
     """
@@ -73,7 +73,8 @@ def dual_coordinate_descent(
     """The weights and the intercept that minimise the hinge loss of rows of features and values.
 
     It solves for one example's multiplier at a time, and skips those at rest on a bound until the
-    others have settled. It ends when, over all examples, no projected gradient exceeds ``tolerance``.
+    others have settled. It ends when, over all examples, no projected gradient exceeds
+    ``tolerance``.
     """
     weights, intercept = np.zeros(n_features), 0.0
     signs = np.where(labels, 1.0, -1.0).tolist()
@@ -111,7 +112,8 @@ def fit_sigmoid(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
     def loss(line: np.ndarray) -> float:
         odds = inputs @ line
-        return (np.logaddexp(0, odds) - targets * odds).sum() + pull * ((line - prior) ** 2).sum() / 2
+        misfit = (np.logaddexp(0, odds) - targets * odds).sum()
+        return misfit + pull * ((line - prior) ** 2).sum() / 2
 
     line, gain = prior, math.inf
     while gain > 1e-9:

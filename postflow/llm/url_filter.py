@@ -36,7 +36,7 @@ def rule_table(spark: SparkSession, rules: Iterable[Rule]) -> DataFrame:
 
 
 def declared_links(pages: DataFrame) -> DataFrame:
-    """The canonical links and meta refreshes in the ``html`` of pages, as ``url`` and ``target``."""
+    """The canonical links and meta refreshes in each ``html``, as ``url`` and ``target``."""
     return pages.select("url", F.explode(urls.declared_aliases(F.col("html"))).alias("target"))
 
 
@@ -48,15 +48,15 @@ def judge_urls(
 ) -> DataFrame:
     """A verdict for the ``url`` of each page.
 
-    ``rules`` has the columns of :class:`Rule`, with the verdict ``allow`` or ``block``. Of the rules
-    that fit a URL the longest wins, and ``allow`` among equally long ones. ``links`` has a ``url``
-    and the ``target``, absolute or relative, that it redirects to or names as canonical. URLs that
-    are connected by links, in either direction, are aliases of each other.
+    ``rules`` has the columns of :class:`Rule`, with the verdict ``allow`` or ``block``. Of the
+    rules that fit a URL the longest wins, and ``allow`` among equally long ones. ``links`` has a
+    ``url`` and the ``target``, absolute or relative, that it redirects to or names as canonical.
+    URLs that are connected by links, in either direction, are aliases of each other.
 
     A URL that a rule fits has that rule's verdict, so an explicit ``allow`` takes precedence over
-    any blocked alias. Every other URL is blocked if a rule blocks one of its aliases, and is allowed
-    otherwise. An ``allow`` is not passed on: a site cannot clear its mirrors by linking to a page
-    that is allowed.
+    any blocked alias. Every other URL is blocked if a rule blocks one of its aliases, and is
+    allowed otherwise. An ``allow`` is not passed on: a site cannot clear its mirrors by linking to
+    a page that is allowed.
 
     Returns ``page_id``, ``url``, ``host``, ``path``, the ``rule`` (host and path, or null), the
     ``verdict``, ``n_aliases``, and ``blocked_alias``: the least one, where it decided the verdict.
@@ -101,8 +101,9 @@ def judge_urls(
 def _winning_rules(nodes: Step, rules: DataFrame, max_broadcast_bytes: int) -> DataFrame:
     """The ``rule`` and ``ruling`` of each address that a rule fits.
 
-    An address looks up each suffix of its host, and then one prefix of its path for each length that
-    the rules of that suffix have. So its work does not grow with the number of rules for its host.
+    An address looks up each suffix of its host, and then one prefix of its path for each length
+    that the rules of that suffix have. So its work does not grow with the number of rules for its
+    host.
     """
     verdict = F.col("verdict")
     known = verdict.isin("allow", "block")

@@ -41,7 +41,9 @@ class Vectors:
         infinite component. Of the rows that share an id, the one with the least vector counts.
         Vectors shorter than others are read as if they ended in zeros.
         """
-        typed = rows.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
+        typed = rows.select(
+            F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>")
+        )
         usable = typed.where(F.col("vec_id").isNotNull() & is_finite(F.col("embedding")))
         distinct = top_k(usable, ["vec_id"], ["embedding"], 1).drop("rank")
         stored = store(distinct, "vectors", dimension=F.max(F.size("embedding")))
@@ -74,7 +76,7 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray
 def paired_products(
     left: np.ndarray, right: np.ndarray, left_rows: np.ndarray, right_rows: np.ndarray
 ) -> np.ndarray:
-    """The inner products of pairs of rows. Equal pairs give equal sums, unlike in a matrix product."""
+    """The inner products of pairs of rows. Unlike in a matrix product, equal pairs tie."""
     products = np.empty(len(left_rows))
     for part in slices(0, len(products), (1 << 16) // left.shape[1]):
         products[part] = (left[left_rows[part]] * right[right_rows[part]]).sum(axis=1)

@@ -32,7 +32,9 @@ def made_up_words(draws: random.Random, n_words: int, vocabulary: int = 2000) ->
 def edited(draws: random.Random, words: list[str], n_edits: int) -> list[str]:
     words = list(words)
     for _ in range(n_edits):
-        place, (n_dropped, n_added) = draws.randrange(len(words)), draws.choice([(1, 1), (1, 0), (0, 1)])
+        place, (n_dropped, n_added) = draws.randrange(len(words)), draws.choice(
+            [(1, 1), (1, 0), (0, 1)]
+        )
         words[place : place + n_dropped] = [f"e{draws.randrange(10**6)}"] * n_added
     return words
 

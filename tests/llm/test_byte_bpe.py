@@ -64,14 +64,18 @@ def test_the_transducer_follows_any_order_of_merges_with_any_memory(tokens, text
 
 
 def test_the_lookahead_does_not_grow_with_a_piece(ranks):
-    transducer, letters = MergeTransducer(ranks), "".join(random.Random(0).choices("theor", k=20_000))
+    transducer, letters = MergeTransducer(ranks), "".join(
+        random.Random(0).choices("theor", k=20_000)
+    )
     for piece in (letters, "a" * 20_001, "-" * 3001):
         assert transducer.encode(piece.encode()) == library_encoder(ranks).encode(piece)
     assert transducer.longest_lookahead() <= 256
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x90\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf4")).map(bytes)))
+@given(
+    st.lists(st.lists(st.sampled_from(b"a\x80\x90\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf4")).map(bytes))
+)
 def test_a_stream_of_any_bytes_decodes_like_the_whole(parts):
     stream = Utf8Stream()
     text = "".join(map(stream.feed, parts)) + stream.finish()

@@ -46,7 +46,9 @@ def made_up_texts():
     draws, texts = random.Random(5), []
     for _ in range(40):
         original = made_up_words(draws, draws.choice([6, 12, 30, 70, 150, 400]))
-        texts += [edited(draws, original, draws.randrange(len(original) // 40 + 2)) for _ in range(4)]
+        texts += [
+            edited(draws, original, draws.randrange(len(original) // 40 + 2)) for _ in range(4)
+        ]
     for _ in range(30):
         texts.append(texts[-1] + made_up_words(draws, len(texts[-1]) // 12 + 1))
     hot, passage = made_up_words(draws, 150), made_up_words(draws, 80)
@@ -69,7 +71,9 @@ def test_links_and_groups_equal_those_of_all_pairs(crowded_spark, similarity):
     assert_same_rows(rows_of(join.components()), ((n, len(sets[n]), groups[n]) for n in texts))
     copies = {n: first[text] for n, text in texts.items() if sets[n] and first[text] != n}
     assert_same_rows(rows_of(join.copies()), copies.items())
-    assert_same_rows(rows_of(join.pairs()), (link for link in links if not copies.keys() & link[:2]))
+    assert_same_rows(
+        rows_of(join.pairs()), (link for link in links if not copies.keys() & link[:2])
+    )
 
 
 @settings(max_examples=300, deadline=None)
@@ -92,7 +96,9 @@ def test_sets_right_at_the_threshold_keep_enough_parts_in_common(n_shared, perce
 def test_bitmaps_and_known_links_spare_most_intersections(monkeypatch):
     draws, similarity, calls = random.Random(1), Similarity(), []
     hot = made_up_words(draws, 300)
-    texts = [edited(draws, hot, 1) for _ in range(100)] + [made_up_words(draws, 300) for _ in range(100)]
+    texts = [edited(draws, hot, 1) for _ in range(100)] + [
+        made_up_words(draws, 300) for _ in range(100)
+    ]
     sets = list(similarity.sets_of([" ".join(words).encode() for words in texts]))
     exact = shingles.overlap
     monkeypatch.setattr(shingles, "overlap", lambda a, b: calls.append(1) or exact(a, b))

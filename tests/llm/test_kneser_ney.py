@@ -136,6 +136,6 @@ def test_the_plan_learns_from_six_sevenths_and_beats_unigrams_on_the_rest(spark,
     assert {row.train_tokens for row in rows} == {words.total()}
     assert_same_rows(
         [(row.doc_id, row.held_out, row.n_tokens, row.n_known, row.base_score) for row in rows],
-        [(doc_id, doc_id in held_out, *add_one_scores(words, text)) for doc_id, text in texts.items()],
+        [(n, n in held_out, *add_one_scores(words, text)) for n, text in texts.items()],
     )
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0

@@ -25,7 +25,9 @@ def made_up_text(number):
 def test_the_ratios_compare_smoothed_shares_of_the_classes():
     examples = [np.array([0, 1]), np.array([0]), np.array([1, 2])]
     ratios = svm.log_count_ratios(examples, np.array([True, True, False]), 4)
-    assert ratios == pytest.approx([math.log(3 / 6 * 5), math.log(2 / 6 * 5 / 2), math.log(5 / 12), 0])
+    assert ratios == pytest.approx(
+        [math.log(3 / 6 * 5), math.log(2 / 6 * 5 / 2), math.log(5 / 12), 0]
+    )
 
 
 def test_coordinate_descent_reaches_the_least_hinge_loss():
@@ -38,7 +40,9 @@ def test_coordinate_descent_reaches_the_least_hinge_loss():
     labels = points[:, 0] + draws.normal(size=80) > 0.5
     rows = [(np.arange(4), point) for point in points]
     found = np.append(*svm.dual_coordinate_descent(rows, labels, 4, 0.5, tolerance=1e-7))
-    assert all(loss(found) <= loss(found + step) + 1e-5 for step in draws.normal(0, 0.003, (500, 5)))
+    assert all(
+        loss(found) <= loss(found + step) + 1e-5 for step in draws.normal(0, 0.003, (500, 5))
+    )
 
 
 def test_the_sigmoid_recovers_the_odds_behind_the_labels():

@@ -26,7 +26,9 @@ def loads_of(places):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.integers(0, 50), max_size=9), st.lists(st.integers(0, 90), min_size=1, max_size=9))
+@given(
+    st.lists(st.integers(0, 50), max_size=9), st.lists(st.integers(0, 90), min_size=1, max_size=9)
+)
 def test_transfers_fit_the_capacities_and_move_the_fewest_bytes(sizes, capacities):
     if sum(sizes) > sum(capacities):
         with pytest.raises(ValueError, match="must hold"):
@@ -37,7 +39,9 @@ def test_transfers_fit_the_capacities_and_move_the_fewest_bytes(sizes, capacitie
         sent[source] += n_bytes
         received[target] += n_bytes
         n_staying += n_bytes * (source == target)
-    assert sent == Counter(dict(enumerate(sizes))) and received <= Counter(dict(enumerate(capacities)))
+    assert sent == Counter(dict(enumerate(sizes))) and received <= Counter(
+        dict(enumerate(capacities))
+    )
     assert n_staying == sum(map(min, sizes, capacities))
 
 
@@ -94,7 +98,9 @@ def test_every_row_is_kept_with_all_its_columns(spark, tmp_path, texts):
 
 
 def test_the_plan_fills_24_shards_about_equally(spark, sample_dir):
-    documents = [(n, text.encode()) for n, text in table_rows(sample_dir, "documents", "doc_id", "text")]
+    documents = [
+        (n, text.encode()) for n, text in table_rows(sample_dir, "documents", "doc_id", "text")
+    ]
     rows = rows_of(plans.balanced_shards(spark, sample_dir))
     expected = [(n, len(text) + 8, crc32(text), "bytes", None) for n, text in documents]
     assert_same_rows([(*row[:4], row[6]) for row in rows], expected)

@@ -52,14 +52,20 @@ def test_a_block_reaches_every_alias_but_those_allowed_by_a_rule(crowded_spark):
     links += [(url, "https://hop.org/3") for url in [*mirrors, "http://example.net/en/"]]
     links += [("http://free.org/a", "b"), ("http://free.org/b", "http://free.org/a")]
     expected = [(url, "block", 159, "bad.net/x") for url in chain + mirrors + mirrors[:1] * 99]
-    expected += [("http://example.net/en/", "allow", 159, None), ("http://free.org/a", "allow", 1, None)]
+    expected += [
+        ("http://example.net/en/", "allow", 159, None), ("http://free.org/a", "allow", 1, None)
+    ]
     expected += [("http://hop.org/3?page=2", "allow", 0, None)]
     result = judged(crowded_spark, [row[0] for row in expected], links=links)
-    assert_same_rows(rows_of(result.select("url", "verdict", "n_aliases", "blocked_alias")), expected)
+    assert_same_rows(
+        rows_of(result.select("url", "verdict", "n_aliases", "blocked_alias")), expected
+    )
 
 
 def test_references_are_resolved_as_by_the_standard_library(spark):
-    references = ["g", "./g/", "/g?x", "//g/h", "?y", "../../../g#s", "..", "g/./h/../i", "ftp://z/"]
+    references = [
+        "g", "./g/", "/g?x", "//g/h", "?y", "../../../g#s", "..", "g/./h/../i", "ftp://z/"
+    ]
     pairs = [(base, link) for base in ("http://a/b/c/d?q", "http://a") for link in references]
     expected = [(*pair, re.sub(r"^\w+", "", urldefrag(urljoin(*pair)).url)) for pair in pairs]
     expected += [("http://a/", link, None) for link in ("", "#top", "mailto:x", None)]

@@ -120,7 +120,11 @@ def test_clustered_vectors_need_only_a_small_part_of_the_index(spark):
 @pytest.mark.parametrize(
     ("plan", "rows", "matches"),
     [
-        (plans.exact_neighbours, ODD_VECTORS, [(1, 3 << 16), (2, 3 << 16), (3, 0), (4, 0), (5, -1 << 16)]),
+        (
+            plans.exact_neighbours,
+            ODD_VECTORS,
+            [(1, 3 << 16), (2, 3 << 16), (3, 0), (4, 0), (5, -1 << 16)],
+        ),
         (plans.approximate_neighbours, ODD_VECTORS, [(1, 3.0), (2, 3.0), (5, -1.0)]),
         (plans.approximate_neighbours, [(0, [1.0])], []),
         (plans.exact_neighbours, [], []),
@@ -144,5 +148,7 @@ def test_the_approximate_plan_finds_nine_in_ten_with_exact_scores(spark, large_s
     expected = list(brute_force(matrix, range(0, len(matrix), 20), 20))
     found = rows_of(plans.approximate_neighbours(spark, large_sample_dir))
     assert [row[:2] for row in found] == [row[:2] for row in expected]
-    assert [row[3] for row in found] == pytest.approx([matrix[q] @ matrix[n] for q, _, n, _ in found])
+    assert [row[3] for row in found] == pytest.approx(
+        [matrix[q] @ matrix[n] for q, _, n, _ in found]
+    )
     assert recall(found, expected) >= 0.9
