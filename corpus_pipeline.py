@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, with the operators of ``postflow.llm``.
 
-Each stage takes ``(spark, docs, sf_dir)``: a session, all that the stage before it kept, and the data
-folder. All stages but the last return the columns that they were given, and no rows for no rows.
+Each stage takes ``(spark, docs, sf_dir)``: a session, all that the stage before it kept, and the
+data folder. All stages but the last return the columns that they were given, and no rows for no
+rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,7 +61,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read back."""
+    """Apply the stages to ``documents``. Each result is stored as Parquet and read back."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name).rows
