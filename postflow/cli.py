@@ -144,7 +144,9 @@ def _parser() -> argparse.ArgumentParser:
     add_job(Deployment.daily)
     add_job(Deployment.daily_documents)
     warehouse = add_job(Deployment.load_warehouse)
-    warehouse.add_argument("--load-id", type=int, required=True, help="marks the facts of this load")
+    warehouse.add_argument(
+        "--load-id", type=int, required=True, help="marks the facts of this load"
+    )
     warehouse.add_argument("--source", choices=("topic", "archive"), default="topic")
     backfill = add_job(Deployment.backfill)
     backfill.add_argument("first", type=_month, help="the first month, as YYYY-MM")

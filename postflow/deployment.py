@@ -89,7 +89,7 @@ class Deployment:
         republish.resend_undelivered(recent, self.topic(), outbox)
 
     def replay(self) -> None:
-        """Publish the event archive, keyed by post, to the empty topic of the section ``replay``."""
+        """Publish the archive, keyed by post, to the empty topic of the section ``replay``."""
         republish.replay_keyed(self.event_archive().read(), self.topic("replay"))
 
     def publish_source(self, draws: int | None = None, seed: int = 100) -> None:
@@ -128,8 +128,11 @@ class Deployment:
 
     def load_warehouse(self, load_id: int, source: str = "topic") -> None:
         """Add the events of the topic or of the archive to the fact and dimension tables."""
-        raw = usable_events(self.topic().read()) if source == "topic" else self.event_archive().read()
-        self.warehouse().load(clean(raw, self._follower_rule), load_id)
+        if source == "topic":
+            events = usable_events(self.topic().read())
+        else:
+            events = self.event_archive().read()
+        self.warehouse().load(clean(events, self._follower_rule), load_id)
 
     def backfill(self, first: date, last: date, run_id: int) -> None:
         """Write a range of months of the cleaned history anew from the event archive."""
@@ -166,7 +169,9 @@ class Deployment:
         writes = (path for pattern in patterns for path in filesystem.glob(self._spark, pattern))
         tables = sorted({path.rpartition("/")[0] for path in writes})
         old = [path for table in tables for path in hidden_versions(self._spark, table)]
-        return old + (self.cleaned_history().hidden_paths() if self._get("folders.history", "") else [])
+        if self._get("folders.history", ""):
+            old += self.cleaned_history().hidden_paths()
+        return old
 
     def topic(self, section: str = "topic") -> Topic:
         """The topic of a section."""
@@ -192,7 +197,7 @@ class Deployment:
         return read_documents(self._spark, self._get("folders.documents"), layout)
 
     def document_store(self) -> archive.DocumentStore:
-        """The store in ``folders.document_store``, laid over the JSON documents if there are any."""
+        """The store in ``folders.document_store``, laid over any JSON documents."""
         initial = self.documents() if self._get("folders.documents", "") else None
         return archive.DocumentStore(self._spark, self._get("folders.document_store"), initial)
 

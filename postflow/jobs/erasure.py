@@ -25,17 +25,18 @@ def erase_profiles(
 ) -> list[str]:
     """Carry out requests (``poster_name``, ``requested_at``) in all the given stores.
 
-    A request claims the events and documents of its profile up to its own time; an empty name or the
-    placeholder claims nothing. A post with a claim anywhere, the topic included, loses all its rows,
-    whoever sent them and when. A document also goes if it is claimed or has such a post's key.
+    A request claims the events and documents of its profile up to its own time; an empty name or
+    the placeholder claims nothing. A post with a claim anywhere, the topic included, loses all its
+    rows, whoever sent them and when. A document also goes if it is claimed or has such a post's
+    key.
 
     The serving tables do not name the poster, and the claims vanish with the archive's rows. So the
     posts are first noted in the table at ``ledger``, as digests, and a run after a stop can finish.
     Each store is replaced in one step, and only if it holds something to remove.
 
-    Earlier versions that these table objects wrote are then deleted. A job never deletes what another
-    run made, so the paths of any other versions are returned: the erasure is only complete once the
-    caller has removed them.
+    Earlier versions that these table objects wrote are then deleted. A job never deletes what
+    another run made, so the paths of any other versions are returned: the erasure is only complete
+    once the caller has removed them.
     """
     spark = requests.sparkSession
     erased = ParquetTable(spark, ledger, "post string")

@@ -30,8 +30,9 @@ def resend_undelivered(
     """Publish the valid requests whose post did not appear on the topic within ``patience``.
 
     They are stored in ``outbox`` first, and each run publishes those of them whose own message the
-    topic lacks. So a run after a stop sends just the rest. Returns each such ``request_id`` with the
-    envelope and ``payload`` of its message as read back, and its ``n_matches`` on the topic now.
+    topic lacks. So a run after a stop sends just the rest. Returns each such ``request_id`` with
+    the envelope and ``payload`` of its message as read back, and its ``n_matches`` on the topic
+    now.
     """
     table = undelivered_requests(requests.sparkSession, outbox)
     missing = _matches(requests, topic, patience).where("NOT delivered").select("request_id")
@@ -54,8 +55,8 @@ def recover_rejected(spark: SparkSession, quarantine: str, topic: Topic) -> Data
     """Mend the quarantined requests, publish those that are then valid, and keep only the others.
 
     Returns each request with its ``outcome`` (``published``, ``rejected`` or ``malformed``), its
-    ``mended_fields`` and ``failing_fields``, and the ``payload`` that was published. A run that stops
-    between the publish and the quarantine's update publishes them again, as re-sends.
+    ``mended_fields`` and ``failing_fields``, and the ``payload`` that was published. A run that
+    stops between the publish and the quarantine's update publishes them again, as re-sends.
     """
     table = rejected_requests(spark, quarantine)
     waiting = table.read()
@@ -84,7 +85,9 @@ def replay_keyed(raw_events: DataFrame, topic: Topic) -> None:
     The events of a post share one of the topic's partitions, where they are in event order.
     """
     if not topic.read().isEmpty():
-        raise ValueError("a replay needs an empty topic, or the events of a post would not be in order")
+        raise ValueError(
+            "a replay needs an empty topic, or the events of a post would not be in order"
+        )
     once = latest_per_key(raw_events, RECORD_KEY, ["ingested_at"])
     encoded = once.select(*ENVELOPE, "unique_id", ascii_json(EVENT_FIELDS).alias("payload"))
     with work_scope(raw_events.sparkSession):
@@ -102,8 +105,8 @@ def replay_keyed(raw_events: DataFrame, topic: Topic) -> None:
 def with_records(sent: DataFrame, records: DataFrame) -> DataFrame:
     """Each sent ``request_id`` with the envelope and ``payload`` of its record, or nulls.
 
-    A message carries no request id, so requests of one time and payload are paired with the records of
-    that time and payload in the order of ids and offsets.
+    A message carries no request id, so requests of one time and payload are paired with the records
+    of that time and payload in the order of ids and offsets.
     """
 
     def numbered(rows: DataFrame, time: str, *order: str) -> DataFrame:
@@ -114,7 +117,9 @@ def with_records(sent: DataFrame, records: DataFrame) -> DataFrame:
 
     asked = numbered(sent, "received_at", "request_id").select("request_id", "content", "number")
     found = numbered(records, "ingested_at", *RECORD_KEY)
-    return asked.join(found, ["content", "number"], "left").select("request_id", *ENVELOPE, "payload")
+    return asked.join(found, ["content", "number"], "left").select(
+        "request_id", *ENVELOPE, "payload"
+    )
 
 
 def _matches(requests: DataFrame, topic: Topic, patience: timedelta) -> DataFrame:

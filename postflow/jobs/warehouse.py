@@ -41,7 +41,7 @@ class Dimension(ParquetTable):
 
 
 class Warehouse:
-    """A fact for each event, a row for each of its tags, and three dimensions, all in ``folder``."""
+    """A fact for each event, a row for each of its tags, and three dimensions, in ``folder``."""
 
     TABLES = ("event_facts", "event_tags", "profiles", "categories", "tags")
 
@@ -56,8 +56,8 @@ class Warehouse:
     def load(self, events: DataFrame, load_id: int) -> None:
         """Add those of the cleaned events whose place on the topic is not loaded yet, each once.
 
-        Dimensions are written first and the facts last, each table in one step. So a load that stops
-        leaves no key without its dimension row, and running it again completes it.
+        Dimensions are written first and the facts last, each table in one step. So a load that
+        stops leaves no key without its dimension row, and running it again completes it.
         """
         wanted = (*ENVELOPE, "unique_id", "follower_count", "poster_name", "category", "tag_list")
         with work_scope(events.sparkSession):

@@ -39,7 +39,8 @@ class CategoryClassifier:
     ) -> "CategoryClassifier | None":
         """Learn from the posts that have a category; None if there is none.
 
-        Tokens are hashed to ``n_features``. A model that needs more than ``max_weights`` is refused.
+        Tokens are hashed to ``n_features``. A model that needs more than ``max_weights`` is
+        refused.
         """
         most_categories = max_weights // n_features
         categories = commonest_categories(posts, most_categories + 1)

@@ -53,7 +53,7 @@ def page_rank(
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``component``, named by the least node in it, and that one's ``size``."""
+    """Each ``node`` with its ``component``, named by its least node, and that one's ``size``."""
     return nodes.join(linked_components(links), "node", "left").selectExpr(
         "node", "coalesce(component, node) AS component", "coalesce(size, 1) AS size"
     )

@@ -18,9 +18,10 @@ OTHER_NAMES = {"index": "index_id", "is_image_or_video": "image_or_video"}
 def mend(messages: DataFrame, column: str, output: str) -> DataFrame:
     """Add the mended message as JSON in ``output``, and the ``mended_fields`` that gained a value.
 
-    A field that is absent takes the value under its other name, or else under the only key that equals
-    its name but for the case of A to Z. If it is then still absent, or null, it takes its placeholder.
-    A value of the wrong type is not guessed at. A malformed message cannot be mended, and gives null.
+    A field that is absent takes the value under its other name, or else under the only key that
+    equals its name but for the case of A to Z. If it is then still absent, or null, it takes its
+    placeholder. A value of the wrong type is not guessed at. A malformed message cannot be mended,
+    and gives null.
     """
     lowered = f"translate(key, '{ascii_uppercase}', '{ascii_lowercase}')"
     views = {"_members": object_members(column)}

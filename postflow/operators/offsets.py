@@ -49,7 +49,7 @@ def offset_of_partition(offsets: Mapping[int, int]) -> Column:
 
 
 def from_offsets(firsts: Mapping[int, int]) -> Column:
-    """Whether a record is not before its partition's entry. A partition without one passes whole."""
+    """Whether a record is not before its partition's entry. Other partitions pass whole."""
     partition, offset, known = F.col("src_partition"), F.col("src_offset"), sorted(firsts)
     if not known:
         return F.lit(True)
@@ -72,13 +72,15 @@ def not_yet_stored(records: DataFrame, stored: DataFrame) -> DataFrame:
     if not ranges:
         return records
     firsts = {partition: first for partition, (first, _) in ranges.items()}
-    nearby = stored.where(_scan_bounds(ranges) & (F.col("src_offset") >= offset_of_partition(firsts)))
+    nearby = stored.where(
+        _scan_bounds(ranges) & (F.col("src_offset") >= offset_of_partition(firsts))
+    )
     taken = nearby.select(*RECORD_KEY).distinct()
     return records.join(taken, list(RECORD_KEY), "left_anti").select(*records.columns)
 
 
 def _scan_bounds(ranges: Mapping[int, tuple[int, int]]) -> Column:
-    """Plain comparisons, which reach a scan, that hold for every record in its partition's range."""
+    """Comparisons that reach a scan, and hold for every record in its partition's range."""
     bounds = []
     for group in _close_together([(*limits, partition) for partition, limits in ranges.items()]):
         firsts, lasts, partitions = zip(*group)
@@ -88,7 +90,7 @@ def _scan_bounds(ranges: Mapping[int, tuple[int, int]]) -> Column:
 
 
 def _close_together(entries: list[tuple[int, ...]]) -> list[list[tuple[int, ...]]]:
-    """The entries in up to ``MAX_SCAN_BOUNDS`` groups, cut where their first numbers differ most."""
+    """Up to ``MAX_SCAN_BOUNDS`` groups of entries, cut where the first numbers differ most."""
     entries = sorted(entries)
     cuts = sorted(range(1, len(entries)), key=lambda n: entries[n - 1][0] - entries[n][0])
     ends = [0, *sorted(cuts[: MAX_SCAN_BOUNDS - 1]), len(entries)]

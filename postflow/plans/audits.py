@@ -151,7 +151,7 @@ def source_posts_undelivered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far the source's posts of each category have got: to the store, the topic or neither.
+    """Show how far each category's source posts have got: to the store, the topic or neither.
 
     A post counts once per category, however often it is stored or listed. ``n_topic_events`` counts
     re-sends too.

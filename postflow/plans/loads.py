@@ -111,8 +111,8 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_keyed_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive onto a new topic keyed by post, and read its messages back.
 
-    The topic has as many partitions as the archive knows. ``position`` numbers a post's messages from
-    1 in the order in which a consumer gets them.
+    The topic has as many partitions as the archive knows. ``position`` numbers a post's messages
+    from 1 in the order in which a consumer gets them.
     """
     raw_events = Inputs(spark, data_dir).raw_events()
     partitions = max(len(end_offsets(raw_events)), 1)
@@ -129,7 +129,8 @@ def document_table_load(
 ) -> DataFrame:
     """The batch load: replace the serving table with the stored documents, cleaned.
 
-    Each usable document gives a row, also if it shares its post with another. The others are set aside.
+    Each usable document gives a row, also if it shares its post with another. The others are set
+    aside.
     """
     documents, folder = Inputs(spark, data_dir).documents(), work_folder(spark, "batch-load")
     serving = ParquetTable(spark, f"{folder}/serving", SERVING_SCHEMA)
@@ -191,8 +192,8 @@ def daily_drain_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_document_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the topic into the document store, then rebuild the serving table from that store.
 
-    The result is the serving table, with one row per usable document. A post's latest record replaces
-    the document under its key, and a second run changes nothing.
+    The result is the serving table, with one row per usable document. A post's latest record
+    replaces the document under its key, and a second run changes nothing.
     """
     inputs, folder = Inputs(spark, data_dir), work_folder(spark, "daily-documents")
     store = archive.DocumentStore(spark, f"{folder}/store", inputs.documents())

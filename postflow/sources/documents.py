@@ -1,8 +1,9 @@
 """Folders of JSON documents, with one document in a file or many in a bundle.
 
 In a bundle, each document follows an ASCII record separator and a line that gives its key and time.
-Spark lists all files of a folder in memory and opens each one, so a store with more than some millions
-of documents should be kept in bundles, which are few and are split among tasks like any text file.
+Spark lists all files of a folder in memory and opens each one, so a store with more than some
+millions of documents should be kept in bundles, which are few and are split among tasks like any
+text file.
 """
 
 from typing import Literal
@@ -25,8 +26,9 @@ _SUCCESS_MARKER = "/_SUCCESS"
 def read_documents(spark: SparkSession, folder: str, layout: Layout = "files") -> DataFrame:
     """Every document below ``folder`` as a row of ``DOCUMENT_SCHEMA``, with its exact text.
 
-    In the layout ``files``, each file is one document, whatever its name and even if it is empty, and
-    its ``object_key`` is its path within the folder. Only a writer's ``_SUCCESS`` marker is none.
+    In the layout ``files``, each file is one document, whatever its name and even if it is empty,
+    and its ``object_key`` is its path within the folder. Only a writer's ``_SUCCESS`` marker is
+    none.
     """
     if layout not in ("files", "bundles"):
         raise ValueError(f"the layout must be 'files' or 'bundles', not {layout!r}")
@@ -86,7 +88,9 @@ def _read_files(spark: SparkSession, folder: str) -> DataFrame:
         # Spark does read a few hidden names, such as those with '=' in them.
         others = scanned.where(~F.col("object_key").rlike("(^|/)[_.]"))
         scanned = others.union(spark.createDataFrame(passed_over, scanned.schema))
-    return scanned.select("object_key", "modified_at", F.col("content").cast("string").alias("body"))
+    return scanned.select(
+        "object_key", "modified_at", F.col("content").cast("string").alias("body")
+    )
 
 
 def _path_within(folder: str, url: str) -> Column:

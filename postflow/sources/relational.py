@@ -35,10 +35,10 @@ class Database:
 class RelationalTable:
     """A table that is read and written over several connections at once.
 
-    Each connection reads a range of the integer column ``split_by``, which an index on it can serve.
-    The ranges follow the column's quantiles, so outliers do not upset them. Where nulls or one value
-    hold more than a connection's share, the remainders of the integer ``spread_by`` divide those rows.
-    Both are written in the database's own SQL.
+    Each connection reads a range of the integer column ``split_by``, which an index on it can
+    serve. The ranges follow the column's quantiles, so outliers do not upset them. Where nulls or
+    one value hold more than a connection's share, the remainders of the integer ``spread_by``
+    divide those rows. Both are written in the database's own SQL.
     """
 
     def __init__(

@@ -113,7 +113,7 @@ class ParquetTable:
         return hidden_versions(self.spark, self.path)
 
     def release_hidden(self) -> None:
-        """Remove the hidden folders that this object wrote, as the next load or compaction would."""
+        """Remove the hidden folders that this object wrote, as its next load would."""
         for path in self.hidden_paths():
             self._own_folders.release(path)
 

@@ -47,7 +47,9 @@ class LatestPosts(IncrementalView):
         own = batch.groupBy("unique_id").agg(F.count("*").alias("n"), F.max("newest").alias("own"))
         with cached(batch), cached(own):
             resolved = look_up(own, stored, "unique_id").selectExpr(
-                "unique_id", "n + zeroifnull(n_stored) AS n_events", "greatest(own, stored) AS newest"
+                "unique_id",
+                "n + zeroifnull(n_stored) AS n_events",
+                "greatest(own, stored) AS newest",
             )
             tallies = self._tallies.append(resolved, label)
             latest = latest_per_key(batch, ["unique_id"])

@@ -22,9 +22,9 @@ class PostingSessions(IncrementalView):
     which no session can end, and only slots and stored sessions are put in order. Their number per
     profile is bounded by the calendar, however much the profile posts.
 
-    Counts are kept running. A session's posts are stored under ``opened_at``, the start that it first
-    had, and a batch adds only the posts that are not there yet. When sessions merge, the one with the
-    most posts keeps its entries and takes in those of the others.
+    Counts are kept running. A session's posts are stored under ``opened_at``, the start that it
+    first had, and a batch adds only the posts that are not there yet. When sessions merge, the one
+    with the most posts keeps its entries and takes in those of the others.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
@@ -47,7 +47,8 @@ class PostingSessions(IncrementalView):
 
     def store(self, batch: DataFrame, label: str) -> None:
         with cached(batch), cached(self._changed_spans(batch)) as spans:
-            added = self._add_members(batch, spans, label).groupBy("poster_name", "opened_at").count()
+            new_members = self._add_members(batch, spans, label)
+            added = new_members.groupBy("poster_name", "opened_at").count()
             merged = spans.groupBy("poster_name", F.col("kept_as").alias("opened_at")).agg(
                 F.min("session_start").alias("session_start"),
                 F.max("session_end").alias("session_end"),
@@ -71,7 +72,8 @@ class PostingSessions(IncrementalView):
     def _changed_spans(self, batch: DataFrame) -> DataFrame:
         """The batch's slots and the sessions that they reach.
 
-        Each has the ``merged_start`` of what it merges into, and the ``opened_at`` it is ``kept_as``.
+        Each has the ``merged_start`` of what it merges into, and the ``opened_at`` it is
+        ``kept_as``.
         """
         slots = batch.groupBy("poster_name", "slot").agg(
             F.min("ingested_at").alias("session_start"),

@@ -43,7 +43,9 @@ def test_a_stopped_erasure_is_finished_in_every_store_and_leaves_no_copy(spark,
     }
     records = [record(n, unique_id=post) for n, post in enumerate(["a", "in-store", "other"])]
     topic = ParquetTopic(spark, f"{tmp_path}/topic")
-    write_rows(topic.path, [*records, record(3, unique_id="on-topic", poster_name="ann")], RECORD_SCHEMA)
+    write_rows(
+        topic.path, [*records, record(3, unique_id="on-topic", poster_name="ann")], RECORD_SCHEMA
+    )
     archive = table_of(frame(spark, events * 2, RAW_EVENT_SCHEMA), tmp_path / "a", RAW_EVENT_SCHEMA)
     files = frame(spark, [(key, minute(0), text) for key, text in stored.items()], DOCUMENT_SCHEMA)
     documents = table_of(files, tmp_path / "d", DOCUMENT_SCHEMA)
@@ -52,7 +54,9 @@ def test_a_stopped_erasure_is_finished_in_every_store_and_leaves_no_copy(spark,
 
     def erase():
         requests = frame(spark, REQUESTS, ERASURE_SCHEMA)
-        return erase_profiles(requests, topic, archive, documents, [batch, live], f"{tmp_path}/ledger")
+        return erase_profiles(
+            requests, topic, archive, documents, [batch, live], f"{tmp_path}/ledger"
+        )
 
     documents.replace = lambda rows: ParquetTable.replace(documents, failing(rows))
     with pytest.raises(Exception, match=MESSAGE):

@@ -150,7 +150,9 @@ def test_the_batch_load_replaces_the_table_with_a_folders_documents(
 
 
 @pytest.mark.parametrize("layout", ["files", "bundles"])
-def test_every_document_is_loaded_or_set_aside_as_it_was(spark, tmp_path, table, quarantine, layout):
+def test_every_document_is_loaded_or_set_aside_as_it_was(
+    spark, tmp_path, table, quarantine, layout
+):
     sound = {"a.json": "a", "_copy.json": "b", ".old/c.json": "c", "_d=1.json": "d"}
     broken = {
         "deep/er/empty {1}.json": b"",
@@ -158,7 +160,9 @@ def test_every_document_is_loaded_or_set_aside_as_it_was(spark, tmp_path, table,
         "two.json": b'{"unique_id":"x"}\x1e{"unique_id":"y"}' * 5,
         "line\nbreak.json": b"{\r\n\xff\xe6\n",
     }
-    texts = {key: json.dumps(post(unique_id=name), indent=4).encode() for key, name in sound.items()}
+    texts = {
+        key: json.dumps(post(unique_id=name), indent=4).encode() for key, name in sound.items()
+    }
     folder = tmp_path / "files"
     for key, text in (texts | broken | {"_SUCCESS": b""}).items():
         (folder / key).parent.mkdir(parents=True, exist_ok=True)
@@ -182,7 +186,9 @@ def test_the_document_refresh_loads_what_it_has_drained_and_can_be_repeated(
         return rows_of(store.read())
 
     stored = {"events/event-a.json": "{cut", "copy": body(unique_id="a", title="old"), "empty": ""}
-    initial = frame(spark, [(key, minute(9), text) for key, text in stored.items()], DOCUMENT_SCHEMA)
+    initial = frame(
+        spark, [(key, minute(9), text) for key, text in stored.items()], DOCUMENT_SCHEMA
+    )
     arrive(topic, record(0, unique_id="a", title="new"), record(1, unique_id=None))
     with pytest.raises(Exception, match=MESSAGE):
         refresh(failing(initial))

@@ -63,7 +63,9 @@ def test_a_record_is_new_unless_its_very_place_is_stored(spark_in_both_modes):
 
 def test_a_tiled_join_gives_the_rows_of_a_plain_one(strained_spark):
     left, right = (
-        strained_spark.range(90).selectExpr("nullif(id % 3 * id % 7, 5) AS key", f"id % 50 AS {name}")
+        strained_spark.range(90).selectExpr(
+            "nullif(id % 3 * id % 7, 5) AS key", f"id % 50 AS {name}"
+        )
         for name in "ab"
     )
     tiled = tiled_join(left, right, "key", ("a", "b"), side=4)

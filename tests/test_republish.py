@@ -21,7 +21,9 @@ class HalfWorkingTopic(ParquetTopic):
 
 
 def without(*absent, **changes):
-    return json.dumps({name: value for name, value in post(**changes).items() if name not in absent})
+    return json.dumps(
+        {name: value for name, value in post(**changes).items() if name not in absent}
+    )
 
 
 def test_a_stopped_resend_sends_just_the_rest(spark, tmp_path):
@@ -31,7 +33,9 @@ def test_a_stopped_resend_sends_just_the_rest(spark, tmp_path):
     rows = [(number, minute(at), body(unique_id=name)) for number, (name, at) in enumerate(asked)]
     requests = frame(spark, rows, REQUEST_SCHEMA)
     with pytest.raises(RuntimeError, match=MESSAGE):
-        republish.resend_undelivered(requests, HalfWorkingTopic(spark, topic.path, "posts", 1), outbox)
+        republish.resend_undelivered(
+            requests, HalfWorkingTopic(spark, topic.path, "posts", 1), outbox
+        )
     assert rows_of(republish.undelivered_requests(spark, outbox).read()) == rows[1:5]
     for _ in range(2):
         resent = republish.resend_undelivered(requests, topic, outbox)
@@ -65,7 +69,8 @@ def test_requests_are_mended_once_and_the_others_stay_as_they_came(spark, tmp_pa
 def test_a_replay_keeps_each_posts_events_together_and_in_order(strained_spark, odd_dir):
     rows = rows_of(loads.archive_keyed_replay(strained_spark, odd_dir))
     expected = f"""
-        SELECT unique_id, row_number() OVER own, ingested_at, {", ".join(EVENT_FIELDS)} FROM raw_events
+        SELECT unique_id, row_number() OVER own, ingested_at, {", ".join(EVENT_FIELDS)}
+        FROM raw_events
         WINDOW own AS (PARTITION BY unique_id ORDER BY ingested_at, src_partition, src_offset)"""
     assert_same_rows([(*row[:3], *row[5:]) for row in rows], query(odd_dir, expected))
     offsets, homes = defaultdict(list), {}

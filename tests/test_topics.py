@@ -76,6 +76,8 @@ def test_one_task_sends_the_messages_of_a_route_to_kafka_in_order(spark):
     batch = frame(spark, [(str(n), minute(0), n % 2, -n) for n in range(40)], MESSAGE_SCHEMA)
     keyed = batch.repartition(5).withColumn("msg_key", F.col("route").cast("string"))
     sent = KafkaTopic(spark, "kafka.example.com:9092").to_connector(keyed)
-    rows = [row for row in sent.withColumn("task", F.spark_partition_id()).collect() if row.key == b"1"]
+    rows = [
+        row for row in sent.withColumn("task", F.spark_partition_id()).collect() if row.key == b"1"
+    ]
     assert [int(row.value) for row in rows] == list(range(39, 0, -2))
     assert len({row.task for row in rows}) == 1

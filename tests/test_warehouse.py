@@ -35,7 +35,9 @@ def test_each_event_is_one_fact_and_each_name_has_one_key(strained_spark, odd_di
 
 
 def test_a_stopped_load_is_completed_and_keys_never_change(spark, tmp_path):
-    rows = [raw_event(0, poster_name="m", tag_list="x,m"), raw_event(1, poster_name="a", tag_list="a,X")]
+    rows = [
+        raw_event(0, poster_name="m", tag_list="x,m"), raw_event(1, poster_name="a", tag_list="a,X")
+    ]
     events = clean(frame(spark, rows, RAW_EVENT_SCHEMA))
     warehouse, doomed = Warehouse(spark, str(tmp_path)), Warehouse(spark, str(tmp_path))
     warehouse.load(events.where("src_offset = 0"), 1)
