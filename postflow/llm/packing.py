@@ -29,6 +29,10 @@ MAX_TOKENIZER_BYTES = 64 << 20
 
 _PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 _PIECE_KEY = ("doc_id", "piece", "start", "length", "ids_crc32")
+# Byte-level vocabularies spell the bytes that Latin-1 cannot print as the characters from 256 on.
+_UNPRINTABLE_BYTES = {
+    byte: 256 + number for number, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])
+}
 
 
 class DocumentTokenizer:
@@ -79,14 +83,16 @@ class DocumentTokenizer:
         )
         return SpanMemo(self._encode_spans) if is_plain else None
 
-    def _encode_spans(self, spans: list[str], spans_per_call: int = 64) -> pa.ListArray:
-        ids, lengths = [], []
-        for start in range(0, len(spans), spans_per_call):
-            some = spans[start : start + spans_per_call]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            lengths.append(np.bincount(encoding.word_ids, minlength=len(some)))
-        offsets = offsets_of(np.concatenate(lengths))
+    def _encode_spans(self, spans: list[str]) -> pa.ListArray:
+        merge, ids, offsets = self._tokenizer.model.tokenize, [], [0]
+        for span in spans:
+            if span.removeprefix(" ").isalpha():
+                # A plain word needs no splitting, which takes most of the tokenizer's time.
+                spelled = span.encode().decode("latin-1").translate(_UNPRINTABLE_BYTES)
+                ids += [token.id for token in merge(spelled)]
+            else:
+                ids += self._tokenizer.encode(span, add_special_tokens=False).ids
+            offsets.append(len(ids))
         return pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
 
 

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Sequence
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,18 @@ _ASCII_WHITE_SPACE = list(b"\t\n\v\f\r ")
 # The first bytes in UTF-8 of all other white space.
 _WHITE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
-_IS_SPACE = np.isin(np.arange(256), _ASCII_WHITE_SPACE)
-_STARTS_WORD = ~np.isin(np.arange(256), _ASCII_WHITE_SPACE + _WHITE_SPACE_LEADS)
+# A pair of bytes is of the kind whose bit its first and its second byte have in these tables.
+_SPACE_THEN_WORD, _LETTER_THEN_PUNCTUATION = 1, 2
+_AS_FIRST = bytes(
+    _SPACE_THEN_WORD * (byte in _ASCII_WHITE_SPACE)
+    + _LETTER_THEN_PUNCTUATION * (chr(byte) in ascii_letters)
+    for byte in range(256)
+)
+_AS_SECOND = bytes(
+    _SPACE_THEN_WORD * (byte not in _ASCII_WHITE_SPACE + _WHITE_SPACE_LEADS)
+    + _LETTER_THEN_PUNCTUATION * (chr(byte) in punctuation)
+    for byte in range(256)
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -32,9 +43,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class SpanMemo:
     """Remembers the token ids of spans, up to ``max_bytes``, and then starts afresh.
 
-    A span begins at the last white space before a word. The split pattern of byte-level BPE always
-    starts a match there, and matches the text before it the same whether or not the word follows.
-    So the ids of a text are those of its spans, one after the other.
+    A span begins at the last white space before a word, or at punctuation after a letter. The split
+    pattern of byte-level BPE always starts a match there, and matches the text before it the same
+    whether or not more follows. So the ids of a text are those of its spans, one after the other.
     """
 
     def __init__(
@@ -72,10 +83,12 @@ class SpanMemo:
 def _cut_into_spans(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
     """All spans, and the number of each text's first one."""
     joined = b"".join(texts)
-    data = np.frombuffer(joined, np.uint8)
+    first, second = (np.frombuffer(joined.translate(t), "u1") for t in (_AS_FIRST, _AS_SECOND))
+    kinds = first[:-1] & second[1:]
     text_starts = offsets_of([len(text) for text in texts])
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = _IS_SPACE[data[:-1]] & _STARTS_WORD[data[1:]]
+    is_cut = np.zeros(len(joined) + 1, bool)
+    is_cut[:-2] = kinds == _SPACE_THEN_WORD
+    is_cut[1:-1] |= kinds == _LETTER_THEN_PUNCTUATION
     is_cut[text_starts] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
