@@ -121,5 +121,5 @@ def undelivered_posts(
 
 
 def _messages_per_post(messages: DataFrame, column: str, name: str) -> DataFrame:
-    usable = decode(messages, column).where(is_usable())
+    usable = decode(messages, column, fields=["unique_id"]).where(is_usable())
     return usable.groupBy("unique_id").agg(F.count("*").alias(name))

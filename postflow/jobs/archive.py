@@ -42,7 +42,7 @@ def archived_records(spark: SparkSession, archive: str) -> DataFrame:
 
 def record_inventory(records: DataFrame) -> DataFrame:
     """The size, checksum and status of each archived record."""
-    return decode(records, "payload").select(
+    return decode(records, "payload", fields=["unique_id"]).select(
         *ENVELOPE,
         "ingest_date",
         F.octet_length("payload").alias("payload_bytes"),

@@ -42,12 +42,14 @@ def erase_profiles(
     erased = ParquetTable(spark, ledger, "post string")
     with work_scope(spark):
         deadlines = materialize(_deadlines(requests), "erasure-deadlines")
-        about = decode(documents.read(), "body").select(
-            "object_key", "unique_id", "poster_name", F.col("modified_at").alias("ingested_at")
+        owner = ("unique_id", "poster_name")
+        about = decode(documents.read(), "body", fields=owner).select(
+            "object_key", *owner, F.col("modified_at").alias("ingested_at")
         )
         about = materialize(about, "document-owners")
-        sighting = ("unique_id", "poster_name", "ingested_at")
-        live = materialize(decode(topic.read(), "payload").select(*sighting), "record-owners")
+        sighting = (*owner, "ingested_at")
+        live = decode(topic.read(), "payload", fields=owner).select(*sighting)
+        live = materialize(live, "record-owners")
         everywhere = archive.read().select(*sighting).union(about.select(*sighting)).union(live)
         posts = _claimed(everywhere, deadlines).select(_digest_of_post().alias("post")).dropna()
         erased.append(posts.distinct().join(erased.read(), "post", "left_anti"))

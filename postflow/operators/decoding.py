@@ -1,6 +1,6 @@
 """JSON messages to event columns. Every function works on batch and streaming frames alike."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,19 +10,25 @@ from postflow.functions.json_values import plain_object
 from postflow.schema import ENVELOPE, EVENT_FIELDS, EVENT_TYPES
 
 
-def decode(messages: DataFrame, column: str, types: Mapping[str, str] = EVENT_TYPES) -> DataFrame:
+def decode(
+    messages: DataFrame,
+    column: str,
+    types: Mapping[str, str] = EVENT_TYPES,
+    fields: Sequence[str] | None = None,
+) -> DataFrame:
     """Add the fields of the JSON in a string or binary column, and the flag ``malformed``.
 
     Malformed is anything but exactly one JSON object in UTF-8 in which no object repeats a key.
     No row is dropped. A field that is missing or of the wrong type is null and leaves the others
-    intact; unknown keys are ignored.
+    intact; unknown keys are ignored. ``fields`` names those to extract, if not all of ``types``.
     """
     plain = messages.withColumn("_plain", plain_object(column, types))
+    names = fields or list(types)
     # json_tuple is a generator, so the optimizer does not copy it into later filters on a field.
-    texts = plain.select("*", F.json_tuple("_plain", *types).alias(*(f"_{name}" for name in types)))
+    texts = plain.select("*", F.json_tuple("_plain", *names).alias(*(f"_{name}" for name in names)))
     kept = (f"`{name}`" for name in messages.columns)
-    fields = (f"try_cast(`_{name}` AS {kind}) AS `{name}`" for name, kind in types.items())
-    return texts.selectExpr(*kept, *fields, "_plain IS NULL AS malformed")
+    typed = (f"try_cast(`_{name}` AS {types[name]}) AS `{name}`" for name in names)
+    return texts.selectExpr(*kept, *typed, "_plain IS NULL AS malformed")
 
 
 def is_usable() -> Column:
