@@ -101,6 +101,7 @@ class Tile:
         self._query_ids, self._item_ids = queries["vec_id"].to_numpy(), items["vec_id"].to_numpy()
         self._k, self._skip_own_id = k, skip_own_id
         self._kth_score = np.full(len(self.queries), -np.inf)
+        self._kth_id = np.zeros(len(self.queries), np.int64)
         longest = np.linalg.norm(self.items, axis=1).max(initial=0)
         self._rounding = 1e-12 * longest * np.linalg.norm(self.queries, axis=1)
         self._matches = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
@@ -115,9 +116,11 @@ class Tile:
         if self._skip_own_id:
             other = self._query_ids[queries] != self._item_ids[items]
             queries, items = queries[other], items[other]
+        ids, kth_scores = self._item_ids[items], self._kth_score[queries]
         scores = paired_products(self.queries, self.items, queries, items)
-        self._matches.append((queries, self._item_ids[items], scores))
-        self._n_unranked += len(scores)
+        better = (scores > kth_scores) | (scores == kth_scores) & (ids < self._kth_id[queries])
+        self._matches.append((queries[better], ids[better], scores[better]))
+        self._n_unranked += np.count_nonzero(better)
         if self._n_unranked >= self._k * len(self.queries) // 2:
             self._keep_best()
 
@@ -132,7 +135,7 @@ class Tile:
         order = np.lexsort((ids, -scores, queries))
         place = ranges(0, np.bincount(queries))
         kth, kept = order[place == self._k - 1], order[place < self._k]
-        self._kth_score[queries[kth]] = scores[kth]
+        self._kth_score[queries[kth]], self._kth_id[queries[kth]] = scores[kth], ids[kth]
         self._matches, self._n_unranked = [(queries[kept], ids[kept], scores[kept])], 0
 
 
