@@ -114,7 +114,8 @@ def _winning_rules(nodes: Step, rules: DataFrame, max_broadcast_bytes: int) -> D
         checked.alias("ruling"),
     )
     size = F.sum(F.octet_length("suffix") + F.octet_length("prefix") + _BYTES_PER_ROW)
-    table = store(usable, "url-rules", size=F.zeroifnull(size))
+    depth = F.max(F.size(F.split("suffix", r"\.")))
+    table = store(usable, "url-rules", size=F.zeroifnull(size), depth=F.coalesce(depth, F.lit(1)))
 
     def look_up(rows: DataFrame, lookup: DataFrame, on: list[str]) -> DataFrame:
         if table.measures["size"] <= max_broadcast_bytes:
@@ -122,7 +123,8 @@ def _winning_rules(nodes: Step, rules: DataFrame, max_broadcast_bytes: int) -> D
         return spread_join(rows, lookup, on, ["node"], nodes.count)
 
     lengths = table.rows.select("suffix", F.length("prefix").alias("length")).distinct()
-    suffixes = nodes.rows.withColumn("suffix", F.explode(_suffixes(urls.host_of(F.col("node")))))
+    parents = _suffixes(urls.host_of(F.col("node")), table.measures["depth"])
+    suffixes = nodes.rows.withColumn("suffix", F.explode(parents))
     prefix = F.left(urls.path_of(F.col("node")), F.col("length")).alias("prefix")
     probes = look_up(suffixes, lengths, ["suffix"]).select("node", "suffix", prefix)
     fits = look_up(probes, table.rows, ["suffix", "prefix"]).select(
@@ -131,7 +133,7 @@ def _winning_rules(nodes: Step, rules: DataFrame, max_broadcast_bytes: int) -> D
     return top_k(fits, ["node"], [F.length("rule").desc(), "ruling", "rule"], 1).drop("rank")
 
 
-def _suffixes(host: Column) -> Column:
-    """``a.b.c`` gives ``c``, ``b.c`` and ``a.b.c``."""
-    n_labels = F.sequence(F.lit(1), F.regexp_count(host, F.lit(r"\.")) + 1)
-    return F.transform(n_labels, lambda n: F.call_function("substring_index", host, F.lit("."), -n))
+def _suffixes(host: Column, most_labels: int) -> Column:
+    """``a.b.c`` gives ``c``, ``b.c`` and ``a.b.c``, as far as any rule has that many labels."""
+    suffixes = (F.substring_index(host, ".", -n) for n in range(1, most_labels + 1))
+    return F.array_distinct(F.array(*suffixes))

@@ -82,5 +82,6 @@ def _without_dot_segments(url: Column) -> Column:
         return F.when(segment == ".", path).when(segment == "..", parent).otherwise(child)
 
     segments = F.split(F.regexp_replace(path_of(url), r"(/\.\.?)\z", "$1/"), "/")
-    path = F.aggregate(F.slice(segments, 2, F.size(segments)), F.lit(""), step)
+    walked = F.aggregate(F.slice(segments, 2, F.size(segments)), F.lit(""), step)
+    path = F.when(path_of(url).contains("/."), walked).otherwise(path_of(url))
     return F.when(url.isNotNull(), F.concat(F.lit("://"), host_of(url), path, _part(url, 3)))

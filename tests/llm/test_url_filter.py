@@ -25,7 +25,7 @@ def judged(spark, addresses, rules=plans.URL_RULES, links=(), **options):
 def test_the_longest_rule_of_a_host_or_its_parents_wins(spark, max_broadcast_bytes):
     rules = [*plans.URL_RULES, Rule("block", "TIE.org"), Rule("allow", "tie.org")]
     rules += [Rule("block", "any.org", None), Rule("block", None), Rule(None, "com"), rules[0]]
-    long_path = "/de/" + "x/" * 100_000
+    long_host, long_path = "a." * 100_000 + "net", "/de/" + "x/" * 100_000
     expected = [
         ("HTTP://A.Example.NET/en/x?q=/#f", "a.example.net", "/en/x", "example.net/en/", "allow"),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
@@ -35,6 +35,7 @@ def test_the_longest_rule_of_a_host_or_its_parents_wins(spark, max_broadcast_byt
         ("http://a.net:80/", "a.net:80", "/", None, "allow"),
         ("x?u=http://org/fr/://net/", "org", "/fr/://net/", "org/fr/", "allow"),
         (f"http://example.com{long_path}", "example.com", long_path, "example.com/de/", "block"),
+        (f"http://{long_host}/", long_host, "/", "net/", "block"),
         ("http://tie.org/", "tie.org", "/", "tie.org/", "allow"),
         ("http://any.org", "any.org", "", "any.org", "block"),
         ("http://any.org", "any.org", "", "any.org", "block"),
