@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from postflow.llm.arrays import chain, offsets_of, run_heads, scramble, sorted_distinct
 from postflow.llm.storage import repeatable_sample, store
 from postflow.llm.svm import NbSvm, fit_sigmoid, sigmoid
-from postflow.llm.tasks import per_text
+from postflow.llm.tasks import Batches, map_batches, per_text
 from postflow.llm.words import Words, split_words
 from postflow.operators.ranking import top_k
 
@@ -60,13 +60,14 @@ class QualityModel:
         0.5. The scores are calibrated on margins from models that have not seen the example.
         """
 
-        def fit(sample: pa.Table) -> pa.Table:
-            return _fit_without_fold(sample, penalty)
+        def fit(batches: Batches) -> Batches:
+            if sample := list(batches):
+                yield _fit_without_fold(pa.Table.from_batches(sample), penalty)
 
         examples = sample_examples(documents, labels, max_examples, max_indicators)
         folds = F.explode(F.sequence(F.lit(0), F.lit(CALIBRATION_FOLDS)))
-        fits = examples.withColumn("fold", folds).groupBy("fold").applyInArrow(fit, _FIT_SCHEMA)
-        fits = fits.toArrow().sort_by("fold")
+        by_fold = examples.withColumn("fold", folds).repartitionById(CALIBRATION_FOLDS + 1, "fold")
+        fits = map_batches(by_fold, fit, _FIT_SCHEMA).toArrow().sort_by("fold")
         if not len(fits):
             return cls(NbSvm.fit([], np.zeros(0, bool), 1 << FEATURE_BITS, penalty), 1.0, 0.0)
         margins, is_good, ratios, weights = (
@@ -155,14 +156,14 @@ def sample_examples(
     return sample.drop("size")
 
 
-def _fit_without_fold(sample: pa.Table, penalty: float) -> pa.Table:
+def _fit_without_fold(sample: pa.Table, penalty: float) -> pa.RecordBatch:
     """The margins of the fold that was left out. The last fold is empty, and gives the machine."""
     fold, order = sample["fold"][0].as_py(), np.argsort(sample["draw"].to_numpy())
     examples, is_good = (sample[name].to_numpy()[order] for name in ("features", "is_good"))
     left_out = np.argsort(np.argsort(is_good, kind="stable")) % CALIBRATION_FOLDS == fold
     machine = NbSvm.fit(examples[~left_out], is_good[~left_out], 1 << FEATURE_BITS, penalty)
     returned = slice(None if fold == CALIBRATION_FOLDS else 0)
-    return pa.table(
+    return pa.record_batch(
         {
             "fold": np.int32([fold]),
             "margins": [machine.margins(examples[left_out])],
