@@ -42,7 +42,8 @@ def possible_duplicates(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return by_text.deal(_shared_parts(records))
 
     by_text = Buckets.sized(texts.sparkSession, n_parts / 4, _hash_of_id, partial(add_up, n_keys=2))
-    parts = map_batches(texts, emit, BLOCK_SCHEMA)
+    # Where a repeat is sent depends on its slice, so every attempt must cut the same slices.
+    parts = map_batches(texts.sortWithinPartitions("doc_id", "text"), emit, BLOCK_SCHEMA)
     shared = buckets.gather(parts, count_shared, BLOCK_SCHEMA, n_fields=3)
     return by_text.gather(shared, _with_enough_parts, "doc_id bigint", n_fields=3)
 

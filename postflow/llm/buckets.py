@@ -13,7 +13,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.llm.arrays import hash_columns, offsets_of, run_offsets
@@ -90,13 +90,17 @@ class Buckets:
         cores = spark.sparkContext.defaultParallelism
         n_tasks = max(min(len(numbers), 3 * cores), len(numbers) // _BUCKETS_PER_TASK)
 
-        def by_bucket(rows: DataFrame, *lane: Column) -> DataFrame:
-            return rows.repartition(n_tasks, "bucket", *lane).sortWithinPartitions("bucket")
+        # Neither a block's lane nor its order depends on when it arrived, so a task that is run
+        # again sends every record where its first attempt did.
+        def by_bucket(rows: DataFrame, *lane: str) -> DataFrame:
+            dealt = rows.repartition(n_tasks, "bucket", *lane).drop(*lane)
+            return dealt.sortWithinPartitions("bucket", "block")
 
         for known in range(self.first_bits, self.bits, self.fan_out_bits):
-            lane = F.pmod(F.xxhash64("block"), F.lit(1 << self.bits - known))
+            lane = F.pmod(F.spark_partition_id(), F.lit(1 << self.bits - known))
             relay = self._relay(min(known + self.fan_out_bits, self.bits))
-            blocks = map_batches(by_bucket(blocks, lane), relay, BLOCK_SCHEMA)
+            in_lanes = by_bucket(blocks.withColumn("lane", lane), "lane")
+            blocks = map_batches(in_lanes, relay, BLOCK_SCHEMA)
 
         def reduce_each(batches: Batches) -> Batches:
             return (reduce(bucket, records) for bucket, records in _unpack_runs(batches, math.inf))
