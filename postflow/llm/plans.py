@@ -34,20 +34,26 @@ SEQUENCE_LENGTH = 1024
 END_OF_DOCUMENT_ID = 2
 
 
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table of the data folder, in enough tasks for every core."""
+    path = f"{data_dir}/{table}.parquet"
+    return on_all_cores(spark.read.parquet(path), path)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the lines that repeat an earlier one, exactly or within one word."""
-    return deduplicate_lines(_read(spark, data_dir, "documents").select("doc_id", "text"))
+    return deduplicate_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, by links between texts that share 90% of their three-word shingles."""
     similarity = Similarity(n_words=3, percent=90)
-    return JaccardJoin(_read(spark, data_dir, "documents"), similarity).components()
+    return JaccardJoin(read_table(spark, data_dir, "documents"), similarity).components()
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's score under a trigram model of six sevenths of the documents."""
-    documents, is_held_out = _read(spark, data_dir, "documents"), _is_in_fold(2, n_folds=7)
+    documents, is_held_out = read_table(spark, data_dir, "documents"), _is_in_fold(2, n_folds=7)
     model = LanguageModel.train(documents.where(~is_held_out), work_folder(spark, "language-model"))
     return model.score(documents).select(
         "doc_id",
@@ -63,7 +69,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """For every 50th vector, the ``k`` greatest inner products, in steps of 1/256 per component."""
-    finite = _read(spark, data_dir, "embeddings").where(is_finite(F.col("embedding")))
+    finite = read_table(spark, data_dir, "embeddings").where(is_finite(F.col("embedding")))
     steps = F.transform("embedding", lambda value: F.floor(256 * value.cast("double")))
     items = Vectors.of(finite.withColumn("embedding", steps))
     found = exact_top_k(items.where(F.col("vec_id") % 50 == 0), items, k)
@@ -72,7 +78,7 @@ def exact_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 
 def approximate_neighbours(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """For every 20th vector, the ``k`` greatest inner products found. Zero vectors take no part."""
-    vectors = _read(spark, data_dir, "embeddings")
+    vectors = read_table(spark, data_dir, "embeddings")
     items = Vectors.of(vectors.where(F.exists("embedding", lambda value: value != 0)))
     queries = items.where(F.col("vec_id") % 20 == 0)
     index = MultiIndex.build(items)
@@ -105,7 +111,7 @@ def packed_documents(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """The place of every piece of every document in the training sequences."""
-    return pack_for_training(_read(spark, data_dir, "documents"), tokenizer_dir)
+    return pack_for_training(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
 def pack_for_training(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -122,7 +128,7 @@ def token_round_trip(
     path = tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)
     vocabulary = byte_bpe.ByteBpe.from_rank_file(path)
     spelled_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return byte_bpe.encode_and_decode(_read(spark, data_dir, "documents"), vocabulary).select(
+    return byte_bpe.encode_and_decode(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(spelled_ids, 256).alias("ids_sha256"),
@@ -132,7 +138,7 @@ def token_round_trip(
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was held out."""
-    scored = quality_model(spark, data_dir).score(_read(spark, data_dir, "documents"))
+    scored = quality_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
     return scored.select(
         "doc_id",
         _has_held_out_label().alias("held_out"),
@@ -143,7 +149,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """The classifier for ``labels.quality``. A fifth of the labels is held out, to test it on."""
-    labels = _read(spark, data_dir, "labels").where(~_has_held_out_label())
+    labels = read_table(spark, data_dir, "labels").where(~_has_held_out_label())
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     return QualityModel.train(documents, labels.select("doc_id", F.col("quality").alias("label")))
 
@@ -155,8 +161,3 @@ def _has_held_out_label() -> Column:
 def _is_in_fold(fold: int, n_folds: int) -> Column:
     """Folds go by the CRC-32 of the id as text. A row without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
-
-
-def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    path = f"{data_dir}/{table}.parquet"
-    return on_all_cores(spark.read.parquet(path), path)

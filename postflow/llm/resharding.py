@@ -25,8 +25,8 @@ from postflow.llm.tasks import unused_name
 
 # A row counts as its text and this many bytes for its id.
 BYTES_PER_ID = 8
-# Lists with an entry per file or block are broadcast up to this length, which is some 50 MB.
-MAX_BROADCAST_ENTRIES = 200_000
+# Lists with an entry per file are broadcast up to this length, which is some 100 MB.
+MAX_BROADCAST_ENTRIES = 1_000_000
 # Byte offsets are summed within runs of this many rows, so no task sees a whole file or shard.
 ROWS_PER_RUN = 1024
 
@@ -184,7 +184,7 @@ def _first_rows(rows: DataFrame, shares: dict[str, list[tuple[int, int]]]) -> Da
     return (
         sized.join(starts, ["uri", "run"])
         .withColumn("middle", middle)
-        .join(cuts, "uri")
+        .join(cuts, F.xxhash64("uri") == F.col("file"))
         .groupBy("uri", share.shard)
         .agg(F.min("row"))
     )
@@ -199,12 +199,14 @@ def _with_entry(rows: DataFrame, entries: list[tuple], entry_type: str) -> tuple
     """Each row with the entry of its file as a struct, and the name of that column."""
     name = unused_name(rows, "entry")
     lookup = _lookup(rows.sparkSession, entries, entry_type).select(F.struct("*").alias(name))
-    return rows.join(lookup, _uri(rows) == F.col(name).uri), name
+    return rows.join(lookup, F.xxhash64(_uri(rows)) == F.col(name).file), name
 
 
 def _lookup(spark: SparkSession, entries: list[tuple], entry_type: str) -> DataFrame:
+    """The entries as a table, in which a hash, ``file``, stands for the long ``uri``."""
     schema = to_arrow_schema(StructType.fromDDL(entry_type))
     table = spark.createDataFrame(pa.Table.from_struct_array(pa.array(entries, pa.struct(schema))))
+    table = table.withColumn("file", F.xxhash64("uri")).drop("uri")
     return F.broadcast(table) if len(entries) <= MAX_BROADCAST_ENTRIES else table
 
 
