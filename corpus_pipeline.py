@@ -62,7 +62,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is stored as Parquet and read back."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs = plans.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name).rows
     return docs
