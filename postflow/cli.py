@@ -74,6 +74,13 @@ def list_old_versions(config: str) -> None:
             print(path)
 
 
+def erase(config: str) -> None:
+    """Erase the posts of profiles that ask for it, and print the old versions left to remove."""
+    with _session("erase") as spark:
+        for path in Deployment.from_file(spark, config).erase():
+            print(path)
+
+
 def _run_job(job: Callable[..., None], config: str, **options: Any) -> None:
     with _session(job.__name__) as spark:
         job(Deployment.from_file(spark, config), **options)
@@ -154,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--run-id", type=int, required=True, help="marks the rows of this run")
     add_job(Deployment.follow, streamed).add_argument("view", choices=LIVE_VIEWS)
     add("sql", run_statement, installed, queried).add_argument("text", help="one statement")
+    add("erase", erase, installed)
     add("old-versions", list_old_versions, installed)
     add("list", list_plans)
     add("describe", describe_plan, planned)

@@ -17,12 +17,20 @@ from postflow.functions.periods import midnight
 from postflow.jobs import archive, ingest, republish, serving
 from postflow.jobs.backfill import CleanedHistory
 from postflow.jobs.daily import EventArchive, drain_and_refresh, drain_and_refresh_documents
+from postflow.jobs.erasure import erase_profiles
 from postflow.jobs.warehouse import Warehouse
 from postflow.operators import positions
 from postflow.operators.cleaning import clean
 from postflow.operators.decoding import usable_events
 from postflow.operators.events import current_posts, live_events
-from postflow.schema import EVENT_SCHEMA, REQUEST_SCHEMA, SERVING_SCHEMA, SOURCE_ORDER
+from postflow.schema import (
+    ERASURE_SCHEMA,
+    EVENT_SCHEMA,
+    RAW_EVENT_SCHEMA,
+    REQUEST_SCHEMA,
+    SERVING_SCHEMA,
+    SOURCE_ORDER,
+)
 from postflow.sources.cassandra import CassandraTable
 from postflow.sources.documents import read_documents
 from postflow.sources.messages import read_messages, stream_messages
@@ -138,6 +146,19 @@ class Deployment:
         """Write a range of months of the cleaned history anew from the event archive."""
         self.cleaned_history().backfill(self.event_archive().read(), first, last, run_id)
 
+    def erase(self) -> list[str]:
+        """Carry out the erasure requests, and return the old versions that remain."""
+        tables = self.serving_table(), self.live_table()
+        if not all(isinstance(table, ParquetTable) for table in tables):
+            raise SettingsError("erasure needs serving and live tables that are kept as Parquet")
+        if self._get("folders.documents", "") and not self.documents().isEmpty():
+            raise SettingsError("erasure cannot change the files in folders.documents")
+        requests = self._spark.read.schema(ERASURE_SCHEMA).parquet(self._get("folders.erasures"))
+        events = ParquetTable(self._spark, self._get("folders.events"), RAW_EVENT_SCHEMA)
+        stores = events, self.document_store().puts, tables
+        ledger = f"{self._get('folders.state')}/erase/ledger"
+        return erase_profiles(requests, self.topic(), *stores, ledger)
+
     def follow(self, view: str, interval: str | None = None) -> None:
         """Bring a live result up to date with the topic."""
         result = self.live_view(view)

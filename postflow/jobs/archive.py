@@ -73,13 +73,13 @@ class DocumentStore:
     """One JSON document per post, packed into Parquet; a repeat replaces the earlier document.
 
     ``initial`` holds the documents that the store starts with. They stay where they are, and those
-    from the topic are laid over them.
+    from the topic, in the table ``puts``, are laid over them.
     """
 
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
         self._initial = empty_frame(spark, DOCUMENT_SCHEMA) if initial is None else initial
-        schema = f"object_key string, body string, {ENVELOPE_SCHEMA}"
-        self._puts = SummaryTable(spark, path, schema, partial(latest_per_key, keys=["object_key"]))
+        schema = f"{DOCUMENT_SCHEMA}, {ENVELOPE_SCHEMA}"
+        self.puts = SummaryTable(spark, path, schema, partial(latest_per_key, keys=["object_key"]))
 
     def upsert_from(
         self, topic: Topic, progress: str, quarantine: str, interval: str | None = None
@@ -87,16 +87,20 @@ class DocumentStore:
         """Put each pending usable record under its post's key; the latest in event order wins."""
 
         def put(events: DataFrame, label: str) -> None:
-            key, body = document_key("unique_id"), F.col("payload").cast("string")
-            self._puts.add(events.withColumns({"object_key": key, "body": body}), label)
-            self._puts.compact()
+            document = {
+                "object_key": document_key("unique_id"),
+                "modified_at": F.col("ingested_at"),
+                "body": F.col("payload").cast("string"),
+            }
+            self.puts.add(events.withColumns(document), label)
+            self.puts.compact()
 
         records = topic.subscribe("earliest", progress)
         deliver_usable(records, put, quarantine, progress, interval, ("unique_id", "payload"))
 
     def read(self) -> DataFrame:
         """Every document, with the ``action`` that made it: inserted, replaced or kept."""
-        puts = self._puts.read().selectExpr("object_key", "ingested_at AS modified_at", "body")
+        puts = self.puts.read().drop(*ENVELOPE)
         kept = self._initial.join(puts, "object_key", "left_anti")
         former = self._initial.select("object_key", F.lit("replaced").alias("action"))
         changed = puts.join(former, "object_key", "left").fillna({"action": "inserted"})

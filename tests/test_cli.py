@@ -10,7 +10,7 @@ from postflow.cli import main
 from postflow.deployment import Deployment, SettingsError
 from postflow.plans.catalog import all_plans
 from postflow.plans.database import work_database
-from postflow.schema import EVENT_SCHEMA, REQUEST_SCHEMA
+from postflow.schema import ERASURE_SCHEMA, EVENT_SCHEMA, REQUEST_SCHEMA
 from postflow.sources.relational import RelationalTable
 from tests.comparison import query, rows_of
 from tests.samples import body, frame, minute, post, write_rows
@@ -61,6 +61,13 @@ def test_the_repair_and_export_jobs_of_an_installation(spark, tmp_path, monkeypa
     run("old-versions")
     assert capsys.readouterr().out.split() == [f"file:{min((tmp_path / 'serving').iterdir())}"]
 
+    write_rows(tmp_path / "erasures", [(1, "user_1", minute(0))], ERASURE_SCHEMA)
+    run("erase")
+    assert len(capsys.readouterr().out.split()) == 4
+    left = "SELECT 1 FROM serving UNION SELECT 2 FROM archive UNION SELECT 3 FROM document_store"
+    run("sql", left, "--output", f"{tmp_path}/left")
+    assert spark.read.parquet(f"{tmp_path}/left").count() == 0
+
 
 def test_only_the_relations_of_a_statement_are_opened(spark, tmp_path):
     deployment = Deployment(spark, {"serving": {"store": "parquet", "path": f"{tmp_path}/serving"}})
