@@ -29,6 +29,8 @@ def exact_top_k(queries: Vectors, items: Vectors, k: int, skip_own_id: bool = Tr
     ``vec_id``. With ``skip_own_id``, a query does not find the item that has its id. Without
     queries or items there are no rows; :meth:`Vectors.of` says what becomes of odd rows.
 
+    Integer vectors get exact integer scores, which stop at the ends of the 64-bit range.
+
     Items are dealt to shards by id, so copies of one vector do not gather in one task.
     """
     n_shards = max(1, math.ceil(items.count / items.rows_per_shard()))

@@ -108,7 +108,7 @@ class MultiIndex:
                 yield batch.append_column("cell", pa.array(cells, pa.int32()))
 
         schema = "vec_id bigint, embedding array<double>, cell int"
-        entries = store(map_batches(items.rows, assign, schema), "multi-index").rows
+        entries = store(map_batches(_as_doubles(items), assign, schema), "multi-index").rows
         filled = entries.groupBy("cell").count().toArrow()
         sizes = np.zeros(len(codebooks.first) * len(codebooks.second), np.int64)
         sizes[filled["cell"].to_numpy()] = filled["count"].to_numpy()
@@ -185,7 +185,11 @@ class MultiIndex:
                     yield _by_shard(batch[part], read, first_shard, n_shards)
 
         schema = "vec_id bigint, embedding array<double>, shard bigint, cells array<int>"
-        return map_batches(queries.rows.select("vec_id", "embedding"), traverse, schema)
+        return map_batches(_as_doubles(queries), traverse, schema)
+
+
+def _as_doubles(vectors: Vectors) -> DataFrame:
+    return vectors.rows.select("vec_id", F.col("embedding").cast("array<double>"))
 
 
 def _until(cells: Iterator[int], sizes: list[int], depth: int) -> np.ndarray:

@@ -72,8 +72,7 @@ def exact_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
     finite = read_table(spark, data_dir, "embeddings").where(is_finite(F.col("embedding")))
     steps = F.transform("embedding", lambda value: F.floor(256 * value.cast("double")))
     items = Vectors.of(finite.withColumn("embedding", steps))
-    found = exact_top_k(items.where(F.col("vec_id") % 50 == 0), items, k)
-    return found.withColumn("score", F.col("score").try_cast("bigint"))
+    return exact_top_k(items.where(F.col("vec_id") % 50 == 0), items, k)
 
 
 def approximate_neighbours(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from postflow.llm.arrays import ranges
 from postflow.llm.storage import store
@@ -22,7 +23,7 @@ QUERY_VALUES_PER_TILE = 1 << 20
 PAIRS_AT_ONCE = 1 << 21
 
 _TILE = ("shard", "query_block")
-_MATCH_SCHEMA = "query_id bigint, vec_id bigint, score double"
+_LONG = np.iinfo(np.int64)
 
 
 @dataclass(frozen=True)
@@ -39,11 +40,12 @@ class Vectors:
 
         Rows without an id take no part, nor do vectors that are null or hold a null, NaN or
         infinite component. Of the rows that share an id, the one with the least vector counts.
-        Vectors shorter than others are read as if they ended in zeros.
+        Vectors shorter than others are read as if they ended in zeros. Whole numbers become 64-bit
+        integers, and all others doubles.
         """
-        typed = rows.select(
-            F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>")
-        )
+        is_whole = isinstance(rows.select("embedding").schema[0].dataType.elementType, IntegralType)
+        vector = F.col("embedding").cast("array<bigint>" if is_whole else "array<double>")
+        typed = rows.select(F.col("vec_id").cast("bigint"), vector)
         usable = typed.where(F.col("vec_id").isNotNull() & is_finite(F.col("embedding")))
         distinct = top_k(usable, ["vec_id"], ["embedding"], 1).drop("rank")
         stored = store(distinct, "vectors", dimension=F.max(F.size("embedding")))
@@ -65,10 +67,10 @@ def is_finite(vector: Column) -> Column:
     return F.forall(vector, lambda value: F.abs(value) < math.inf).eqNullSafe(True)
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int, kind=float) -> np.ndarray:
     """One row per vector, padded with zeros or cut to ``dimension`` columns."""
     lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max(initial=dimension)))
+    matrix = np.zeros((len(lengths), lengths.max(initial=dimension)), kind)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
     return np.ascontiguousarray(matrix[:, :dimension])
 
@@ -77,7 +79,7 @@ def paired_products(
     left: np.ndarray, right: np.ndarray, left_rows: np.ndarray, right_rows: np.ndarray
 ) -> np.ndarray:
     """The inner products of pairs of rows. Unlike in a matrix product, equal pairs tie."""
-    products = np.empty(len(left_rows))
+    products = np.empty(len(left_rows), left.dtype)
     for part in slices(0, len(products), (1 << 16) // left.shape[1]):
         products[part] = (left[left_rows[part]] * right[right_rows[part]]).sum(axis=1)
     return products
@@ -90,7 +92,10 @@ def slices(start: int, stop: int, length: int) -> Iterator[slice]:
 
 
 class Tile:
-    """Some queries and some items, and for each query the ``k`` best items that were offered."""
+    """Some queries and some items, and for each query the ``k`` best items that were offered.
+
+    ``queries`` and ``items`` are doubles. If both sides hold integers, the scores are integers too.
+    """
 
     def __init__(
         self, queries: pa.Table, items: pa.Table, dimension: int, k: int, skip_own_id: bool
@@ -100,16 +105,22 @@ class Tile:
         self.items = as_matrix(items["embedding"], dimension)
         self._query_ids, self._item_ids = queries["vec_id"].to_numpy(), items["vec_id"].to_numpy()
         self._k, self._skip_own_id = k, skip_own_id
-        self._kth_score = np.full(len(self.queries), -np.inf)
-        self._kth_id = np.zeros(len(self.queries), np.int64)
+        self._operands, lowest = (self.queries, self.items), -np.inf
+        vectors = [rows["embedding"] for rows in (queries, items)]
+        if all(pa.types.is_integer(side.type.value_type) for side in vectors):
+            self._operands = [as_matrix(side, dimension, np.int64) for side in vectors]
+            lowest = _LONG.min
+        self._kth_score = np.full(len(self.queries), lowest)
+        self._kth_id = np.full(len(self.queries), _LONG.max)
+        self._lowest = lowest
         longest = np.linalg.norm(self.items, axis=1).max(initial=0)
         self._rounding = 1e-12 * longest * np.linalg.norm(self.queries, axis=1)
-        self._matches = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        self._matches = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.full(0, lowest))]
         self._n_unranked = 0
 
     def floor(self) -> np.ndarray:
         """For each query, a score below which no item can be among its best, despite rounding."""
-        return self._kth_score - self._rounding
+        return np.where(self._kth_score > self._lowest, self._kth_score - self._rounding, -np.inf)
 
     def offer(self, queries: np.ndarray, items: np.ndarray) -> None:
         """Score pairs of a query's and an item's row exactly."""
@@ -117,7 +128,7 @@ class Tile:
             other = self._query_ids[queries] != self._item_ids[items]
             queries, items = queries[other], items[other]
         ids, kth_scores = self._item_ids[items], self._kth_score[queries]
-        scores = paired_products(self.queries, self.items, queries, items)
+        scores = self._scores(queries, items)
         better = (scores > kth_scores) | (scores == kth_scores) & (ids < self._kth_id[queries])
         self._matches.append((queries[better], ids[better], scores[better]))
         self._n_unranked += np.count_nonzero(better)
@@ -130,6 +141,13 @@ class Tile:
         queries, ids, scores = self._matches[0]
         return pa.table({"query_id": self._query_ids[queries], "vec_id": ids, "score": scores})
 
+    def _scores(self, queries: np.ndarray, items: np.ndarray) -> np.ndarray:
+        scores = paired_products(*self._operands, queries, items)
+        if scores.dtype == np.int64:
+            rough = paired_products(self.queries, self.items, queries, items)
+            scores[rough >= _LONG.max], scores[rough <= _LONG.min] = _LONG.max, _LONG.min
+        return scores
+
     def _keep_best(self) -> None:
         queries, ids, scores = map(np.concatenate, zip(*self._matches))
         order = np.lexsort((ids, -scores, queries))
@@ -166,12 +184,14 @@ def search_shards(
             search(tile)
         return tile.best()
 
+    are_whole = all(dict(side.dtypes)["embedding"] == "array<bigint>" for side in (queries, items))
+    schema = f"query_id bigint, vec_id bigint, score {'bigint' if are_whole else 'double'}"
     ship_package(items.sparkSession)
     matches = (
         queries.withColumn("query_block", own_block)
         .groupBy(*_TILE)
         .cogroup(items.withColumn("query_block", every_block).groupBy(*_TILE))
-        .applyInArrow(best_of_tile, _MATCH_SCHEMA)
+        .applyInArrow(best_of_tile, schema)
     )
     ranked = top_k(matches, ["query_id"], [F.desc("score"), "vec_id"], k)
     return ranked.select("query_id", "rank", "vec_id", "score")

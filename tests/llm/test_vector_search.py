@@ -137,6 +137,14 @@ def test_odd_and_few_vectors_have_defined_results(spark, tmp_path, plan, rows, m
     assert rows_of(plan(spark, str(tmp_path))) == expected
 
 
+def test_integer_scores_are_exact_beyond_what_a_double_holds(spark):
+    rows = [(0, [2**30, 1]), (1, [2**30, 1]), (2, [2**30, 2]), (3, [2**40, 0]), (4, [-(2**62), 0])]
+    items = Vectors.of(spark.createDataFrame(rows, "vec_id bigint, embedding array<bigint>"))
+    found = rows_of(exact_top_k(items.where(F.col("vec_id") == 0), items, 4))
+    expected = [(3, 2**63 - 1), (2, 2**60 + 2), (1, 2**60 + 1), (4, -(2**63))]
+    assert [row[2:] for row in found] == expected
+
+
 def test_the_exact_plan_matches_its_sql(spark, sample_dir):
     result = plans.exact_neighbours(spark, sample_dir)
     assert_matches_statement(result, sample_dir, definition("exact_neighbours"))
