@@ -59,7 +59,8 @@ def test_the_repair_and_export_jobs_of_an_installation(spark, tmp_path, monkeypa
     assert rows_of(spark.read.parquet(f"{tmp_path}/joined")) == [("lost", 1), ("post-7", 1)]
     assert spark.read.parquet(f"{tmp_path}/keyed-topic").count() == 2
     run("old-versions")
-    assert capsys.readouterr().out.split() == [f"file:{min((tmp_path / 'serving').iterdir())}"]
+    replaced = [min((tmp_path / name).iterdir()) for name in ("serving", "state/ingest/quarantine")]
+    assert capsys.readouterr().out.split() == [f"file:{path}" for path in replaced]
 
     write_rows(tmp_path / "erasures", [(1, "user_1", minute(0))], ERASURE_SCHEMA)
     run("erase")

@@ -133,6 +133,12 @@ def test_rare_categories_tell_segments_apart_however_many_there_are(spark):
     assert Counter(row[2:] for row in rows) == {(segment, 0.0): 5 for segment in range(8)}
 
 
+def test_the_follower_fit_goes_on_until_its_loss_has_settled(spark, sample_dir):
+    estimator = FollowerEstimator.train(measure_description(Inputs(spark, sample_dir).posts()))
+    *_, before, last = estimator.model.stages[-1].summary.objectiveHistory
+    assert before - last < 1e-5 * last
+
+
 def test_many_categories_keep_their_features_or_are_refused(spark):
     posts = posts_of(spark, *({"category": f"c{n}", "title": f"w{n}"} for n in range(200)))
     classifier = CategoryClassifier.train(posts, n_features=512, max_weights=200 * 512)
