@@ -18,7 +18,11 @@ from postflow.llm.storage import spread_join
 from postflow.llm.tasks import Batches, map_batches, text_slices
 
 _SLICE_BYTES = 8 << 20
+# Estimates that only size the buckets. A text has about two parts per shingle of slack, and is
+# taken to have at least two per so many bytes.
 _BYTES_PER_WORD = 6
+_MOST_BYTES_PER_SLACK = 64
+_SHARED_PARTS = 1 / 4
 # The last bit of a signature in a record says that it is already known to occur twice.
 _REPEATED = np.uint64(1)
 
@@ -29,22 +33,24 @@ def possible_duplicates(texts: DataFrame, similarity: Similarity) -> DataFrame:
     A text with more parts of its own than its slack allows is linked with nothing. That holds for
     most, even where they share long passages, and their shingles are then never stored or shuffled.
     """
-    (n_bytes,) = texts.agg(F.zeroifnull(F.sum(F.length("text") + 64))).first()
-    n_parts = 2 * max(similarity.slack(n_bytes // _BYTES_PER_WORD), n_bytes // 64)
-    buckets = Buckets.sized(texts.sparkSession, n_parts, itemgetter(0), _scatter_repeats)
+    spark = texts.sparkSession
+    (n_bytes,) = texts.agg(F.zeroifnull(F.sum(F.length("text") + _MOST_BYTES_PER_SLACK))).first()
+    slack = max(similarity.slack(n_bytes // _BYTES_PER_WORD), n_bytes // _MOST_BYTES_PER_SLACK)
+    by_part = Buckets.sized(spark, 2 * slack, itemgetter(0), _scatter_repeats)
+    n_shared = 2 * slack * _SHARED_PARTS
+    by_text = Buckets.sized(spark, n_shared, _hash_of_id, partial(add_up, n_keys=2))
 
     def emit(batches: Batches) -> Batches:
         for batch in batches:
             for rows, some in text_slices(batch["text"], _SLICE_BYTES):
-                yield buckets.deal(_part_records(batch["doc_id"][rows], some, similarity))
+                yield by_part.deal(_part_records(batch["doc_id"][rows], some, similarity))
 
     def count_shared(_: int, records: np.ndarray) -> pa.RecordBatch:
         return by_text.deal(_shared_parts(records))
 
-    by_text = Buckets.sized(texts.sparkSession, n_parts / 4, _hash_of_id, partial(add_up, n_keys=2))
     # Where a repeat is sent depends on its slice, so every attempt must cut the same slices.
     parts = map_batches(texts.sortWithinPartitions("doc_id", "text"), emit, BLOCK_SCHEMA)
-    shared = buckets.gather(parts, count_shared, BLOCK_SCHEMA, n_fields=3)
+    shared = by_part.gather(parts, count_shared, BLOCK_SCHEMA, n_fields=3)
     return by_text.gather(shared, _with_enough_parts, "doc_id bigint", n_fields=3)
 
 

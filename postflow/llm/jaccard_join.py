@@ -68,9 +68,10 @@ class JaccardJoin:
 
     def components(self) -> DataFrame:
         """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the least id reachable."""
+        similarity = self._similarity
 
-        def count(texts: list[bytes], sets_of=self._similarity.sets_of) -> pa.Array:
-            return pa.array(map(len, sets_of(texts)), pa.int64())
+        def count(texts: list[bytes]) -> pa.Array:
+            return pa.array(map(len, similarity.sets_of(texts)), pa.int64())
 
         sizes = per_text(self._documents.sparkSession, count, "bigint").alias("n_shingles")
         return (

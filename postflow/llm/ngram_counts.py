@@ -29,6 +29,10 @@ START_ID = 1
 SLICE_BYTES = 4 << 20
 
 _END_HASH = GOLDEN
+# Estimates that only size the buckets: of the text behind each word record that a slice sends, and
+# of the records that reach a word from the order above.
+_BYTES_PER_WORD_RECORD = 16
+_RECORDS_PER_UNIGRAM = 8
 # An order is worked off in up to 2 ** this many waves, each of which frees its input and shuffle.
 # The scratch space then stays below the size of the model.
 _MAX_WAVE_BITS = 3
@@ -58,7 +62,8 @@ def count_words(documents: DataFrame, folder: str) -> Counted:
     """Store each token's count and id. Frequent tokens get small ids, which compress well."""
     spark, texts = documents.sparkSession, documents.select(text_bytes())
     (n_bytes,) = texts.agg(F.zeroifnull(F.sum(F.length("text") + 1))).first()
-    buckets = Buckets.sized(spark, n_bytes / 16, itemgetter(0), partial(add_up, n_keys=1))
+    n_records = n_bytes / _BYTES_PER_WORD_RECORD
+    buckets = Buckets.sized(spark, n_records, itemgetter(0), partial(add_up, n_keys=1))
     table = HashArrays("words", buckets.bits, width=2)
 
     def emit(batches: Batches) -> Batches:
@@ -124,7 +129,9 @@ class _Stage:
     def of(
         cls, spark: SparkSession, n: int, order: int, words: Counted, scratch: filesystem.OwnFolders
     ) -> "_Stage":
-        n_records = words.total if n > 1 else min(words.total, 8 * words.distinct)
+        n_records = words.total
+        if n == 1:
+            n_records = min(n_records, _RECORDS_PER_UNIGRAM * words.distinct)
         hash_of, combine = partial(_hash_of_ids, n=n), partial(add_up, n_keys=n)
         buckets = Buckets.sized(spark, n_records, hash_of, combine)
         table = HashArrays(f"{n}-grams", buckets.bits, width=1 if n == order else 5)
@@ -136,12 +143,14 @@ class _Stage:
         return min(spare_bits, _MAX_WAVE_BITS, self.buckets.first_bits)
 
     def receive(self, blocks: DataFrame) -> None:
+        """Add blocks of this order's records to the inbox."""
         wave = F.shiftright("bucket", self.buckets.first_bits - self.wave_bits)
         writer = blocks.select("bucket", "block", wave.alias("wave")).write.partitionBy("wave")
         with freeing_shuffles(blocks.sparkSession):
             writer.parquet(self.inbox, mode="append", compression="none")
 
     def run(self, folder: str, lower: "_Stage | None") -> Counted:
+        """Empty the inbox into this order's table, and into the inbox of the order below."""
         reduce = partial(_store_shard, self.n, self.table, folder, lower and lower.buckets)
         schema = f"{BLOCK_SCHEMA}, {_TALLY_SCHEMA}" if lower else _TALLY_SCHEMA
         per_wave, tallies = 1 << self.buckets.bits - self.wave_bits, []
