@@ -17,7 +17,7 @@ from postflow.llm.shingles import Similarity
 from postflow.llm.storage import spread_join
 from postflow.llm.tasks import Batches, map_batches, text_slices
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 # Estimates that only size the buckets. A text has about two parts per shingle of slack, and is
 # taken to have at least two per so many bytes.
 _BYTES_PER_WORD = 6

@@ -10,11 +10,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from postflow.llm.arrays import offsets_of, ranges
 from postflow.llm.spans import ENCODING_SLICE_BYTES, SpanMemo
-from postflow.llm.tasks import per_text, ship_package, with_fields
+from postflow.llm.tasks import arrow_function, per_text, with_fields
 from postflow.llm.transducer import MergeTransducer, Utf8Stream
 
 # Merges stay within the matches of this pattern, which the public rank files were made with.
@@ -125,8 +124,8 @@ def decode_documents(encoded: DataFrame, vocabulary: ByteBpe, output: str = "tex
             for start in range(0, len(ids), _ROWS_PER_SLICE):
                 yield shared.value.decode(ids[start : start + _ROWS_PER_SLICE])
 
-    ship_package(encoded.sparkSession)
-    return encoded.withColumn(output, F.arrow_udf(decode, "string")("token_ids"))
+    text = arrow_function(encoded.sparkSession, decode, "string")("token_ids")
+    return encoded.withColumn(output, text)
 
 
 def encode_and_decode(documents: DataFrame, vocabulary: ByteBpe) -> DataFrame:

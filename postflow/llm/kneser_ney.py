@@ -12,7 +12,6 @@ from dataclasses import asdict, dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postflow import filesystem
 from postflow.llm.arrays import chain, hash_columns, segment_sums
@@ -25,7 +24,7 @@ from postflow.llm.ngram_counts import (
     count_words,
     tokens_of,
 )
-from postflow.llm.tasks import ship_package, text_bytes, text_slices, with_fields
+from postflow.llm.tasks import arrow_function, text_bytes, text_slices, with_fields
 
 # For an order with too few n-grams to estimate its discounts from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -95,8 +94,7 @@ class LanguageModel:
                 for _, texts in text_slices(column, SLICE_BYTES):
                     yield self._scores(texts, word_files, ngram_files)
 
-        ship_package(spark)
-        return with_fields(documents, F.arrow_udf(score_texts, _SCORE_TYPE)(text_bytes()))
+        return with_fields(documents, arrow_function(spark, score_texts, _SCORE_TYPE)(text_bytes()))
 
     def _scores(
         self, texts: Sequence[bytes], word_files: MappedFolder, ngram_files: MappedFolder

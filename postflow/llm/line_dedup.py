@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from postflow.llm.arrays import offsets_of
 from postflow.llm.neighbourhoods import segment_keys, variant_keys, within_edits
 from postflow.llm.storage import freeing_shuffles, spread_join, store
-from postflow.llm.tasks import Batches, map_batches, text_bytes, text_slices, unused_name
+from postflow.llm.tasks import (
+    Batches,
+    arrow_function,
+    map_batches,
+    text_bytes,
+    text_slices,
+    unused_name,
+)
 from postflow.llm.words import split_words
 from postflow.operators.positions import NumberedRows, number_rows
 from postflow.operators.ranking import top_k
@@ -210,7 +217,7 @@ def _rewrite(
     )
     result_type = "text binary, n_lines int, removed_lines array<int>"
     # Spark would run a deterministic function a second time for a filter on its result.
-    rewrite = F.arrow_udf(keep_lines, result_type).asNondeterministic()
+    rewrite = arrow_function(documents.sparkSession, keep_lines, result_type).asNondeterministic()
     results = {
         "text": F.when(F.col("text").isNotNull(), decision.text.cast("string")),
         count_column: decision.n_lines,

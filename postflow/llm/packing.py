@@ -7,7 +7,7 @@ the lengths of the pieces are shuffled; their ids stay where the text was read.
 import json
 import math
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 from zlib import crc32
 
@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from postflow.llm.arrays import offsets_of, ranges
 from postflow.llm.spans import ENCODING_SLICE_BYTES, SpanMemo
 from postflow.llm.storage import store
-from postflow.llm.tasks import Batches, map_batches, ship_package, text_bytes, text_slices
+from postflow.llm.tasks import Batches, map_batches, prepare_workers, text_bytes, text_slices
 
 # A lane of this many pieces takes a few megabytes, and wastes only a few sequences.
 PIECES_PER_LANE = 32_768
@@ -81,19 +81,20 @@ class DocumentTokenizer:
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
         )
-        return SpanMemo(self._encode_spans) if is_plain else None
+        return SpanMemo(partial(_encode_spans, self._tokenizer)) if is_plain else None
 
-    def _encode_spans(self, spans: list[str]) -> pa.ListArray:
-        merge, ids, offsets = self._tokenizer.model.tokenize, [], [0]
-        for span in spans:
-            if span.removeprefix(" ").isalpha():
-                # A plain word needs no splitting, which takes most of the tokenizer's time.
-                spelled = span.encode().decode("latin-1").translate(_UNPRINTABLE_BYTES)
-                ids += [token.id for token in merge(spelled)]
-            else:
-                ids += self._tokenizer.encode(span, add_special_tokens=False).ids
-            offsets.append(len(ids))
-        return pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
+
+def _encode_spans(tokenizer: Tokenizer, spans: list[str]) -> pa.ListArray:
+    merge, ids, offsets = tokenizer.model.tokenize, [], [0]
+    for span in spans:
+        if span.removeprefix(" ").isalpha():
+            # A plain word needs no splitting, which takes most of the tokenizer's time.
+            spelled = span.encode().decode("latin-1").translate(_UNPRINTABLE_BYTES)
+            ids += [token.id for token in merge(spelled)]
+        else:
+            ids += tokenizer.encode(span, add_special_tokens=False).ids
+        offsets.append(len(ids))
+    return pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
 
 
 def cut_documents(
@@ -144,7 +145,7 @@ def pack_pieces(
         numbered = lane.append_column("sequence_id", pa.array(bins * n_lanes + key[0].as_py()))
         return numbered.append_column("offset", pa.array(offsets))
 
-    ship_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     return (
         stored.rows.withColumn("lane", F.pmod(F.xxhash64(*_PIECE_KEY), F.lit(n_lanes)))
         .groupBy("lane")

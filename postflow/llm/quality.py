@@ -159,7 +159,9 @@ def sample_examples(
 def _fit_without_fold(sample: pa.Table, penalty: float) -> pa.RecordBatch:
     """The margins of the fold that was left out. The last fold is empty, and gives the machine."""
     fold, order = sample["fold"][0].as_py(), np.argsort(sample["draw"].to_numpy())
-    examples, is_good = (sample[name].to_numpy()[order] for name in ("features", "is_good"))
+    # Chunk by chunk, the lists are views of the sample's own memory.
+    examples = np.concatenate([chunk.to_numpy(False) for chunk in sample["features"].chunks])[order]
+    is_good = sample["is_good"].to_numpy()[order]
     left_out = np.argsort(np.argsort(is_good, kind="stable")) % CALIBRATION_FOLDS == fold
     machine = NbSvm.fit(examples[~left_out], is_good[~left_out], 1 << FEATURE_BITS, penalty)
     returned = slice(None if fold == CALIBRATION_FOLDS else 0)

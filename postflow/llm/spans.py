@@ -9,9 +9,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from postflow.llm.arrays import offsets_of
+from postflow.llm.words import hash_words
 
-# Looking spans up costs a pass over the memo, which pays off for slices of this size.
-ENCODING_SLICE_BYTES = 6 << 20
+# Adding spans copies the memo, which pays off for slices of this size.
+ENCODING_SLICE_BYTES = 4 << 20
 MAX_MEMO_BYTES = 32 << 20
 
 _ASCII_WHITE_SPACE = list(b"\t\n\v\f\r ")
@@ -65,19 +66,32 @@ class SpanMemo:
     def _look_up(self, spans: pa.Array) -> pa.ListArray:
         if self._spans.nbytes + self._ids.nbytes > self._max_bytes:
             self._forget()
-        slots = np.array(pc.index_in(spans, self._spans).fill_null(-1))
-        new = np.flatnonzero(slots < 0)
-        if len(new):
+        hashes = _hash_spans(spans)
+        order = np.argsort(hashes)
+        places, slots = self._hashes.searchsorted(hashes[order]), np.empty(len(spans), np.int32)
+        slots[order] = self._slots.take(places, mode="clip")
+        is_new = pc.not_equal(self._spans.take(slots), spans).to_numpy(False)[order]
+        if is_new.any():
+            new = order[is_new]
             slots[new] = len(self._spans) + np.arange(len(new))
             added = spans.take(new)
             ids = self._encode_spans([span.decode(errors="replace") for span in added.to_pylist()])
             self._spans = pa.concat_arrays([self._spans, added])
             self._ids = pa.concat_arrays([self._ids, ids])
+            self._hashes = np.insert(self._hashes, places[is_new], hashes[new])
+            self._slots = np.insert(self._slots, places[is_new], slots[new])
         return self._ids.take(slots)
 
     def _forget(self) -> None:
-        self._spans = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        """Keep only the empty span. ``_slots`` lead from the ascending ``_hashes`` to the spans."""
+        self._spans = pa.array([b""], pa.large_binary())
+        self._ids = pa.array([[]], pa.list_(pa.int32()))
+        self._hashes, self._slots = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+
+
+def _hash_spans(spans: pa.Array) -> np.ndarray:
+    lengths = pc.binary_length(spans).to_numpy()
+    return hash_words(bytes(spans.buffers()[2]) + bytes(8), offsets_of(lengths)[:-1], lengths)
 
 
 def _cut_into_spans(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:

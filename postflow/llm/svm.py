@@ -11,15 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from postflow.llm.arrays import offsets_of, segment_sums
-
-# The last weight belongs to a feature of this value that every example has.
-_INTERCEPT_VALUE = 1.0
-
 
 @dataclass(frozen=True)
 class NbSvm:
-    """The ``weights`` apply to the indicators times their ``ratios``, scaled to unit length."""
+    """A linear function of the indicators times their ``ratios``, scaled to unit length.
+
+    The ``weights`` already include the ratios, so that they only have to be added up.
+    """
 
     ratios: np.ndarray
     weights: np.ndarray
@@ -31,18 +29,13 @@ class NbSvm:
     ) -> "NbSvm":
         """Fit on boolean ``labels``. ``penalty`` weighs the hinge loss against the norm."""
         ratios = log_count_ratios(examples, labels, n_features)
-        rows = [(features, _unit(ratios[features]).astype(np.float32)) for features in examples]
-        weights, intercept = dual_coordinate_descent(rows, labels, n_features, penalty)
+        weights, intercept = dual_coordinate_descent(examples, labels, ratios, penalty)
         return cls(ratios.astype(np.float32), weights.astype(np.float32), intercept)
 
     def margins(self, examples: Sequence[np.ndarray]) -> np.ndarray:
         """The decision value of each example, which is the intercept for one without features."""
-        features = np.concatenate([np.zeros(0, np.int32), *examples])
-        offsets = offsets_of([len(example) for example in examples])
-        values = self.ratios[features].astype(np.float64)
-        norms = np.sqrt(segment_sums(values**2, offsets))
-        products = segment_sums(values * self.weights[features], offsets)
-        return products / np.where(norms > 0, norms, 1) + self.intercept
+        sums = np.array([self.weights.take(features).sum(dtype=float) for features in examples])
+        return sums * _unit_scales(examples, self.ratios) + self.intercept
 
 
 def log_count_ratios(
@@ -64,38 +57,37 @@ def log_count_ratios(
 
 
 def dual_coordinate_descent(
-    rows: Sequence[tuple[np.ndarray, np.ndarray]],
+    examples: Sequence[np.ndarray],
     labels: np.ndarray,
-    n_features: int,
+    ratios: np.ndarray,
     penalty: float,
     tolerance: float = 0.1,
 ) -> tuple[np.ndarray, float]:
-    """The weights and the intercept that minimise the hinge loss of rows of features and values.
+    """The weights and the intercept of :class:`NbSvm` that minimise the hinge loss.
 
     It solves for one example's multiplier at a time, and skips those at rest on a bound until the
     others have settled. It ends when, over all examples, no projected gradient exceeds
-    ``tolerance``.
+    ``tolerance``. The intercept is the weight of one more feature, which is always 1.
     """
-    weights, intercept = np.zeros(n_features), 0.0
-    signs = np.where(labels, 1.0, -1.0).tolist()
-    curvatures = [float(values @ values) + _INTERCEPT_VALUE**2 for _, values in rows]
-    multipliers = [0.0] * len(rows)
-    shuffler, everyone = np.random.default_rng(0), list(range(len(rows)))
+    weights, intercept, squares = np.zeros(len(ratios)), 0.0, ratios**2
+    signs, scales = np.where(labels, 1.0, -1.0).tolist(), _unit_scales(examples, ratios).tolist()
+    multipliers = [0.0] * len(examples)
+    shuffler, everyone = np.random.default_rng(0), list(range(len(examples)))
     active = everyone
     while True:
         steepest, restless = 0.0, []
         for row in shuffler.permutation(active).tolist():
-            (features, values), former = rows[row], multipliers[row]
-            gradient = signs[row] * (float(weights[features] @ values) + intercept) - 1
+            features, scale, former = examples[row], scales[row], multipliers[row]
+            gradient = signs[row] * (scale * float(weights.take(features).sum()) + intercept) - 1
             if former == 0 and gradient > 0 or former == penalty and gradient < 0:
                 continue
             restless.append(row)
-            steepest = max(steepest, abs(gradient))
-            multipliers[row] = min(max(former - gradient / curvatures[row], 0.0), penalty)
+            steepest, squared_length = max(steepest, abs(gradient)), 2 if scale else 1
+            multipliers[row] = min(max(former - gradient / squared_length, 0.0), penalty)
             change = (multipliers[row] - former) * signs[row]
-            weights[features] += change * values
-            intercept += change * _INTERCEPT_VALUE**2
-        if steepest <= tolerance and len(active) == len(rows):
+            weights[features] += change * scale * squares.take(features)
+            intercept += change
+        if steepest <= tolerance and len(active) == len(examples):
             return weights, intercept
         active = restless if steepest > tolerance else everyone
 
@@ -132,5 +124,7 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _unit(values: np.ndarray) -> np.ndarray:
-    return values / (np.linalg.norm(values) or 1)
+def _unit_scales(examples: Sequence[np.ndarray], ratios: np.ndarray) -> np.ndarray:
+    """What brings each example's ratios to unit length; 0 if they are all 0."""
+    norms = np.array([np.linalg.norm(ratios.take(features)) for features in examples], float)
+    return np.divide(1, norms, out=np.zeros(len(norms)), where=norms > 0)

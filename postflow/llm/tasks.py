@@ -1,10 +1,14 @@
 """Running NumPy and Arrow steps inside Spark tasks, on slices of bounded size."""
 
+import ctypes
 import io
 import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import suppress
+from functools import wraps
+from itertools import pairwise
 from pathlib import Path
 from weakref import WeakSet
 
@@ -15,10 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow import filesystem
+from postflow.session import unless_chosen
 from postflow.workspace import shared_folder
 
 # The arrays that a step derives from this much text take some tens of megabytes.
 SLICE_BYTES = 2 << 20
+# With Spark's own 64 MB, each task keeps several buffers of that size outside the heap.
+ARROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -26,7 +33,14 @@ _supplied_contexts = WeakSet()
 _supply_lock = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the executors this package, and small Arrow batches unless the session has chosen."""
+    for key, value in unless_chosen(spark, ARROW_SETTINGS).items():
+        spark.conf.set(key, value)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that they need not have it."""
     with _supply_lock:
         if spark.sparkContext in _supplied_contexts:
@@ -43,8 +57,27 @@ def ship_package(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a step that uses this package."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(step, schema)
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(_returning_memory(step), schema)
+
+
+def arrow_function(spark: SparkSession, step: Callable, result_type: str) -> Callable[..., Column]:
+    """``arrow_udf`` for a step from iterator to iterator that uses this package."""
+    prepare_workers(spark)
+    return F.arrow_udf(_returning_memory(step), result_type)
+
+
+def _returning_memory(step: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Workers are reused, and would hold on to the most memory that any earlier step has needed."""
+
+    @wraps(step)
+    def run(inputs: Iterator) -> Iterator:
+        yield from step(inputs)
+        pa.default_memory_pool().release_unused()
+        with suppress(AttributeError):
+            ctypes.CDLL(None).malloc_trim(0)
+
+    return run
 
 
 def text_bytes(column: str = "text") -> Column:
@@ -57,12 +90,10 @@ def text_slices(
 ) -> Iterator[tuple[slice, list[bytes]]]:
     """Runs of whole texts of about ``max_bytes``, each with its place in ``texts``."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    start = 0
-    while start < len(texts):
-        limit = max_bytes + (ends[start - 1] if start else 0)
-        stop = max(start + 1, int(np.searchsorted(ends, limit, "right")))
+    n_bytes = ends.max(initial=0)
+    even_cuts = np.linspace(0, n_bytes, max(round(n_bytes / max_bytes), 1), endpoint=False)
+    for start, stop in pairwise(sorted({*ends.searchsorted(even_cuts).tolist(), len(texts)})):
         yield slice(start, stop), texts[start:stop].to_pylist()
-        start = stop
 
 
 def per_text(
@@ -78,8 +109,7 @@ def per_text(
             for _, texts in text_slices(column, max_bytes):
                 yield compute(texts)
 
-    ship_package(spark)
-    return F.arrow_udf(evaluate, result_type)(text_bytes())
+    return arrow_function(spark, evaluate, result_type)(text_bytes())
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegralType
 
 from postflow.llm.arrays import ranges
 from postflow.llm.storage import store
-from postflow.llm.tasks import ship_package
+from postflow.llm.tasks import prepare_workers
 from postflow.operators.ranking import top_k
 
 # A tile holds about this many components of items and of queries: 32 MB and 8 MB.
@@ -186,7 +186,7 @@ def search_shards(
 
     are_whole = all(dict(side.dtypes)["embedding"] == "array<bigint>" for side in (queries, items))
     schema = f"query_id bigint, vec_id bigint, score {'bigint' if are_whole else 'double'}"
-    ship_package(items.sparkSession)
+    prepare_workers(items.sparkSession)
     matches = (
         queries.withColumn("query_block", own_block)
         .groupBy(*_TILE)

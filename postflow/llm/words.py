@@ -42,11 +42,11 @@ def split_words(texts: Sequence[bytes], fold_case: bool = False) -> Words:
     starts = np.flatnonzero(in_word[1:] > in_word[:-1]) + 1
     ends = np.flatnonzero(in_word[1:] < in_word[:-1]) + 1
     offsets = np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts]))
-    return Words(data, starts, ends, _hash_words(joined, starts, ends - starts), offsets)
+    return Words(data, starts, ends, hash_words(joined, starts, ends - starts), offsets)
 
 
-def _hash_words(joined: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Mix each word's length with its bytes, eight at a time."""
+def hash_words(joined: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Mix each word's length with its bytes, eight at a time. Eight more must follow the last."""
     eight_from = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
     first = eight_from[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
     hashes = scramble(first + lengths.view(np.uint64) * GOLDEN)

@@ -36,10 +36,12 @@ def test_coordinate_descent_reaches_the_least_hinge_loss():
         return solution @ solution / 2 + 0.5 * np.maximum(1 - margins, 0).sum()
 
     draws = np.random.default_rng(0)
-    points = draws.normal(size=(80, 4))
-    labels = points[:, 0] + draws.normal(size=80) > 0.5
-    rows = [(np.arange(4), point) for point in points]
-    found = np.append(*svm.dual_coordinate_descent(rows, labels, 4, 0.5, tolerance=1e-7))
+    present, ratios = draws.random((80, 4)) < 0.5, draws.normal(size=4)
+    labels = present[:, 0] ^ (draws.random(80) < 0.2)
+    points = present * ratios / np.maximum(np.linalg.norm(present * ratios, axis=1), 1e-9)[:, None]
+    examples = [np.flatnonzero(row) for row in present]
+    weights, intercept = svm.dual_coordinate_descent(examples, labels, ratios, 0.5, tolerance=1e-7)
+    found = np.append(weights / ratios, intercept)
     assert all(
         loss(found) <= loss(found + step) + 1e-5 for step in draws.normal(0, 0.003, (500, 5))
     )
