@@ -11,6 +11,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -87,7 +88,7 @@ def share_with_workers(spark: SparkSession, folder: str, copy: bool = False) ->
     """
     if folder.startswith(_MOUNTED) and not copy:
         return lambda: folder.removeprefix(_MOUNTED)
-    spark.sparkContext.addFile(folder, recursive=True)
+    spark.sparkContext.addFile(quote(folder, safe=":/@"), recursive=True)
     return lambda: SparkFiles.get(os.path.basename(folder))
 
 

@@ -10,6 +10,7 @@ from contextlib import suppress
 from functools import wraps
 from itertools import pairwise
 from pathlib import Path
+from urllib.parse import quote
 from weakref import WeakSet
 
 import numpy as np
@@ -51,7 +52,7 @@ def _ship_package(spark: SparkSession) -> None:
                 archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
         path = f"{shared_folder(spark)}/postflow/code-{uuid.uuid4().hex}.zip"
         filesystem.write_bytes(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(filesystem.qualified(spark, path))
+        spark.sparkContext.addPyFile(quote(filesystem.qualified(spark, path), safe=":/@"))
         _supplied_contexts.add(spark.sparkContext)
 
 

@@ -66,7 +66,7 @@ def add_one_scores(words, text):
 
 def made_up_texts(seed, n_texts):
     draws = random.Random(seed)
-    return [" ".join(made_up_words(draws, draws.randrange(40), 150)) for _ in range(n_texts)]
+    return [" ".join(made_up_words(draws, draws.randrange(40), 500)) for _ in range(n_texts)]
 
 
 def scores_of(model, documents, **options):
