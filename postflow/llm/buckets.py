@@ -7,7 +7,7 @@ per word of a corpus. Records are the columns of a matrix of unsigned 64-bit fie
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, starmap
 from operator import itemgetter
 
 import numpy as np
@@ -81,10 +81,12 @@ class Buckets:
         schema: str,
         n_fields: int,
         numbers: range | None = None,
+        finish: Callable[[Batches], Batches] = iter,
     ) -> DataFrame:
         """Call ``reduce`` with the number and all records of each bucket, even if it has none.
 
-        ``numbers`` are the buckets that ``blocks`` are for, if those are not all.
+        ``numbers`` are the buckets that ``blocks`` are for, if those are not all. ``finish`` is
+        given all results of a task, and makes rows of ``schema`` from them.
         """
         spark, numbers = blocks.sparkSession, numbers or range(1 << self.bits)
         cores = spark.sparkContext.defaultParallelism
@@ -103,7 +105,7 @@ class Buckets:
             blocks = map_batches(in_lanes, relay, BLOCK_SCHEMA)
 
         def reduce_each(batches: Batches) -> Batches:
-            return (reduce(bucket, records) for bucket, records in _unpack_runs(batches, math.inf))
+            return finish(starmap(reduce, _unpack_runs(batches, math.inf)))
 
         (no_records,) = _pack(np.zeros((n_fields, 0), np.uint64), np.zeros(2, int))
         every_bucket = spark.range(numbers.start, numbers.stop, numPartitions=-(-n_tasks // 1024))

@@ -6,7 +6,6 @@ way to the number of its row. That leaves a chance of about 1e-9 that an absent
 """
 
 import os
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
@@ -15,17 +14,15 @@ from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from postflow.llm.arrays import hash_columns, number_distinct, run_offsets, sorted_distinct
+from postflow.llm.task_files import MOUNTED, whole_file
 
 # Stays well below the number of mappings that Linux allows a process.
 MAX_MAPPED_FILES = 16_384
 
-_MOUNTED = "file:"
-
 
 @dataclass(frozen=True)
 class HashArrays:
@@ -47,7 +44,8 @@ class HashArrays:
         rows[numbers] = counts.T
         entries = hashes << self.bits & ~_number_mask(len(rows)) | numbers.astype(np.uint64)
         content = np.concatenate([np.uint64([len(entries)]), np.sort(entries), rows.ravel()])
-        _write_file(f"{folder}/{self.name}-{shard}", content.astype("<u8", copy=False))
+        with whole_file(f"{folder}/{self.name}-{shard}") as file:
+            file.write(content.astype("<u8", copy=False).data)
 
     def find(self, files: "MappedFolder", hashes: np.ndarray) -> np.ndarray:
         """A column of counts for each hash, all 0 for one that is not in the table."""
@@ -86,23 +84,11 @@ def share_with_workers(spark: SparkSession, folder: str, copy: bool = False) ->
     A mounted file system is mapped in place. From any other store, or with ``copy``, Spark first
     copies the folder to each machine, which needs the disk space for it.
     """
-    if folder.startswith(_MOUNTED) and not copy:
-        return lambda: folder.removeprefix(_MOUNTED)
+    if folder.startswith(MOUNTED) and not copy:
+        return lambda: folder.removeprefix(MOUNTED)
     spark.sparkContext.addFile(quote(folder, safe=":/@"), recursive=True)
     return lambda: SparkFiles.get(os.path.basename(folder))
 
 
 def _number_mask(n_rows: int) -> np.uint64:
     return np.uint64((1 << n_rows.bit_length()) - 1)
-
-
-def _write_file(uri: str, content: np.ndarray) -> None:
-    if uri.startswith(_MOUNTED):
-        store, path = fs.LocalFileSystem(), uri.removeprefix(_MOUNTED)
-    else:
-        store, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    store.create_dir(os.path.dirname(path))
-    draft = f"{path}.{uuid.uuid4().hex}"
-    with store.open_output_stream(draft, compression=None) as file:
-        file.write(content.data)
-    store.move(draft, path)

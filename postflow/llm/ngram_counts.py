@@ -5,21 +5,25 @@ next lower one: a continuation for their suffix, and their count for their conte
 sums that are added up before the shuffle, so no frequent word or context gathers in one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+import pyarrow.parquet as pq
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow import filesystem
 from postflow.llm.arrays import GOLDEN, hash_columns, offsets_of
 from postflow.llm.buckets import BLOCK_SCHEMA, Buckets, add_up
 from postflow.llm.hash_arrays import HashArrays, MappedFolder, share_with_workers
-from postflow.llm.storage import freeing_shuffles
+from postflow.llm.storage import measure
+from postflow.llm.task_files import whole_file
 from postflow.llm.tasks import Batches, map_batches, text_bytes, text_slices
 from postflow.llm.words import split_words
 from postflow.workspace import work_folder
@@ -39,6 +43,9 @@ _MAX_WAVE_BITS = 3
 _MIN_BITS_PER_WAVE = 5
 _TALLIES = ("distinct", "total", "once", "twice", "three_times", "four_times")
 _TALLY_SCHEMA = ", ".join(f"`{name}` bigint" for name in _TALLIES)
+_STORED_BLOCKS = pa.schema({"bucket": pa.int32(), "block": pa.binary()})
+# Blocks are compressed already, and no two are alike.
+_PLAIN_PARQUET = {"compression": "none", "use_dictionary": False, "write_statistics": False}
 
 
 @dataclass(frozen=True)
@@ -80,7 +87,7 @@ def count_words(documents: DataFrame, folder: str) -> Counted:
         return pa.record_batch(_tally(counts, n_rows=1))
 
     blocks = map_batches(texts, emit, BLOCK_SCHEMA)
-    distinct, total, *small = buckets.gather(blocks, number, _TALLY_SCHEMA, 2).agg(*_sums()).first()
+    distinct, total, *small = _add_tallies(buckets.gather(blocks, number, _TALLY_SCHEMA, 2))
     return Counted(table, distinct, total, tuple(small))
 
 
@@ -97,7 +104,7 @@ def count_ngrams(
     words_path = share_with_workers(spark, words_folder)
     scratch = filesystem.OwnFolders(spark, work_folder(spark, "n-grams"))
     stages = [_Stage.of(spark, n, order, words, scratch) for n in range(order, 0, -1)]
-    longest = stages[0].buckets
+    longest, send = stages[0].buckets, stages[0].sender("texts")
 
     def emit(batches: Batches) -> Batches:
         files = MappedFolder(words_path())
@@ -108,7 +115,7 @@ def count_ngrams(
                     _padded_ngrams(words.table.find(files, hashes)[1], offsets, order)
                 )
 
-    stages[0].receive(map_batches(texts, emit, BLOCK_SCHEMA))
+    measure(map_batches(texts, lambda batches: send(emit(batches)), "bucket int"), n=F.count("*"))
     counted = [stage.run(folder, lower) for stage, lower in zip(stages, [*stages[1:], None])]
     scratch.release_all()
     return counted[::-1]
@@ -142,34 +149,48 @@ class _Stage:
         spare_bits = max(self.buckets.bits - _MIN_BITS_PER_WAVE, 0)
         return min(spare_bits, _MAX_WAVE_BITS, self.buckets.first_bits)
 
-    def receive(self, blocks: DataFrame) -> None:
-        """Add blocks of this order's records to the inbox."""
-        wave = F.shiftright("bucket", self.buckets.first_bits - self.wave_bits)
-        writer = blocks.select("bucket", "block", wave.alias("wave")).write.partitionBy("wave")
-        with freeing_shuffles(blocks.sparkSession):
-            writer.parquet(self.inbox, mode="append", compression="none")
+    def sender(self, name: str) -> Callable[[Batches], Batches]:
+        """The step by which the tasks of one job, which ``name`` stands for, fill the inbox."""
+        inbox = filesystem.qualified(self.spark, self.inbox)
+        stems = [f"{inbox}/wave={wave}/{name}" for wave in range(1 << self.wave_bits)]
+        return partial(_send_blocks, stems, self.buckets.first_bits - self.wave_bits)
 
     def run(self, folder: str, lower: "_Stage | None") -> Counted:
         """Empty the inbox into this order's table, and into the inbox of the order below."""
         reduce = partial(_store_shard, self.n, self.table, folder, lower and lower.buckets)
-        schema = f"{BLOCK_SCHEMA}, {_TALLY_SCHEMA}" if lower else _TALLY_SCHEMA
+        schema = f"bucket int, {_TALLY_SCHEMA}" if lower else _TALLY_SCHEMA
+        n_fields = self.n + self.table.width
         per_wave, tallies = 1 << self.buckets.bits - self.wave_bits, []
         for wave in range(1 << self.wave_bits):
-            waiting = self.spark.read.schema(f"{BLOCK_SCHEMA}, wave int").parquet(self.inbox)
-            blocks = waiting.where(F.col("wave") == wave).drop("wave")
+            blocks = self.spark.read.schema(BLOCK_SCHEMA).parquet(f"{self.inbox}/wave={wave}")
             own = range(wave * per_wave, (wave + 1) * per_wave)
-            reduced = self.buckets.gather(blocks, reduce, schema, self.n + self.table.width, own)
-            if lower:
-                sums = Observation()
-                lower.receive(reduced.observe(sums, *_sums()))
-                tallies.append([sums.get[name] for name in _TALLIES])
-            else:
-                tallies.append(reduced.agg(*_sums()).first())
+            send = lower.sender(f"wave-{wave}") if lower else iter
+            reduced = self.buckets.gather(blocks, reduce, schema, n_fields, own, send)
+            tallies.append(_add_tallies(reduced))
             self.scratch.release_part(self.inbox, f"wave={wave}")
         distinct, total, *small = map(sum, zip(*tallies))
         return Counted(self.table, distinct, total, tuple(small))
 
 
+def _send_blocks(stems: list[str], bits_per_wave: int, batches: Batches) -> Batches:
+    """Write a task's blocks to a Parquet file for each wave, and pass on the other columns.
+
+    The files are named after the task's partition, so a second attempt replaces those of the first.
+    """
+    partition = TaskContext.get().partitionId()
+    with ExitStack() as stack:
+        files = [stack.enter_context(whole_file(f"{stem}-{partition}.parquet")) for stem in stems]
+        writers = [
+            stack.enter_context(pq.ParquetWriter(file, _STORED_BLOCKS, **_PLAIN_PARQUET))
+            for file in files
+        ]
+        for batch in batches:
+            waves = batch["bucket"].to_numpy() >> bits_per_wave
+            for wave in np.unique(waves):
+                writers[wave].write_batch(batch.select(_STORED_BLOCKS.names).filter(waves == wave))
+            yield batch.drop_columns("block")
+
+
 def _store_shard(
     n: int, table: HashArrays, folder: str, lower: Buckets | None, shard: int, records: np.ndarray
 ) -> pa.RecordBatch:
@@ -213,5 +234,6 @@ def _tally(counts: np.ndarray, n_rows: int) -> dict[str, np.ndarray]:
     return dict(zip(_TALLIES, columns))
 
 
-def _sums() -> list[Column]:
-    return [F.zeroifnull(F.sum(name)).alias(name) for name in _TALLIES]
+def _add_tallies(rows: DataFrame) -> list[int]:
+    sums = measure(rows, **{name: F.zeroifnull(F.sum(name)) for name in _TALLIES})
+    return [sums[name] for name in _TALLIES]

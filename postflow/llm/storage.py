@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.operators.graphs import component_stars, linked_components
@@ -33,6 +33,15 @@ def store(rows: DataFrame, purpose: str, **measures: Column) -> Step:
         return materialize_counted(rows, purpose, **measures)
 
 
+def measure(rows: DataFrame, **measures: Column) -> dict:
+    """Like :func:`store`, for tasks that write their own files: only the aggregates are kept."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in measures.items()]
+    with freeing_shuffles(rows.sparkSession):
+        rows.observe(observation, *named).write.format("noop").mode("append").save()
+    return observation.get
+
+
 def spread_join(
     facts: DataFrame,
     lookup: DataFrame,
