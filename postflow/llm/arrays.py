@@ -75,10 +75,28 @@ def hash_columns(fields: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def number_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values, ascending, and each value's place among them."""
-    order = np.argsort(values)
-    ascending = values.take(order)
-    heads, numbers = run_heads(ascending), np.empty(len(values), np.intp)
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 64-bit values in ascending order, and the place that each came from.
+
+    Sorting is several times faster than ``argsort``, so the places ride in the values' last bits.
+    The few hashes that differ only in those bits are put right afterwards.
+    """
+    place_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    keys = hashes & ~place_bits
+    keys |= np.arange(len(hashes), dtype=np.uint64)
+    keys.sort()
+    keys &= place_bits
+    order = keys.view(np.int64)
+    ascending = hashes.take(order)
+    if (ascending[1:] < ascending[:-1]).any():
+        mended = np.argsort(ascending, kind="stable")
+        return ascending.take(mended), order.take(mended)
+    return ascending, order
+
+
+def number_distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes, ascending, and each hash's place among them."""
+    ascending, order = sort_hashes(hashes)
+    heads, numbers = run_heads(ascending), np.empty(len(hashes), np.intp)
     numbers[order] = np.cumsum(heads) - 1
-    return ascending[heads], numbers
+    return ascending.compress(heads), numbers

@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.llm.arrays import hash_columns, offsets_of, run_offsets
+from postflow.llm.arrays import hash_columns, offsets_of, run_offsets, sort_hashes
 from postflow.llm.tasks import Batches, map_batches
 
 BLOCK_SCHEMA = "bucket int, block binary"
@@ -122,9 +122,8 @@ class Buckets:
 
 def add_up(records: np.ndarray, n_keys: int) -> np.ndarray:
     """One record for each distinct value of the first ``n_keys`` fields, with the others summed."""
-    hashes = hash_columns(records[:n_keys])
-    order = np.argsort(hashes)
-    starts = run_offsets(hashes.take(order))[:-1]
+    hashes, order = sort_hashes(hash_columns(records[:n_keys]))
+    starts = run_offsets(hashes)[:-1]
     sums = np.empty((len(records), len(starts)), np.uint64)
     records[:n_keys].take(order.take(starts), axis=1, out=sums[:n_keys], mode="clip")
     for values, summed in zip(records[n_keys:], sums[n_keys:]):
