@@ -1,6 +1,6 @@
 """NumPy routines on runs, ranges and 64-bit hashes."""
 
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 
@@ -9,6 +9,9 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 _VALUES_IN_CACHE = 1 << 13
+# Each interpolation leaves about the root of the error before it: a few places among millions.
+_INTERPOLATIONS = 3
+_HALVING_STEPS = (8, 4, 2, 1)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -94,6 +97,25 @@ def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ascending, order
 
 
+def search_hashes(ascending: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """``ascending.searchsorted(wanted)`` for an array that is not empty, reading far less of it.
+
+    Hashes are spread evenly, so a value tells about where it lies. The few that are not near that
+    place are found by an ordinary binary search.
+    """
+    at, density = partial(ascending.take, mode="clip"), len(ascending) / 2**64
+    below = (wanted * density).astype(np.intp)
+    for _ in range(_INTERPOLATIONS):
+        below += ((wanted - at(below)).view(np.int64) * density).astype(np.intp)
+    below -= _HALVING_STEPS[0]
+    for step in _HALVING_STEPS:
+        below += step * (at(below + step) < wanted)
+    places = below + 1
+    missed = np.flatnonzero((at(below) >= wanted) | (at(places) < wanted))
+    places[missed] = ascending.searchsorted(wanted[missed])
+    return places
+
+
 def number_distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashes, ascending, and each hash's place among them."""
     ascending, order = sort_hashes(hashes)

@@ -17,7 +17,13 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from postflow.llm.arrays import hash_columns, number_distinct, run_offsets, sorted_distinct
+from postflow.llm.arrays import (
+    hash_columns,
+    number_distinct,
+    run_offsets,
+    search_hashes,
+    sorted_distinct,
+)
 from postflow.llm.task_files import MOUNTED, whole_file
 
 # Stays well below the number of mappings that Linux allows a process.
@@ -60,7 +66,7 @@ class HashArrays:
             entries, rows = content[1 : 1 + n_entries], content[1 + n_entries :]
             mask = _number_mask(len(rows) // self.width)
             wanted = rests[start:stop] & ~mask
-            nearest = entries.take(entries.searchsorted(wanted), mode="clip") ^ wanted
+            nearest = entries.take(search_hashes(entries, wanted), mode="clip") ^ wanted
             hits = np.flatnonzero(nearest <= mask)
             found[start + hits] = rows.reshape(-1, self.width).take(nearest[hits], axis=0)
         return np.ascontiguousarray(found.T).take(numbers, axis=1)

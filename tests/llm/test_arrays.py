@@ -4,7 +4,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from postflow.llm.arrays import number_distinct, sort_hashes
+from postflow.llm.arrays import number_distinct, search_hashes, sort_hashes
 
 LAST = (1 << 64) - 1
 VALUES = st.lists(st.integers(0, 20) | st.integers(0, LAST) | st.integers(LAST - 20, LAST)).map(
@@ -18,3 +18,15 @@ def test_values_are_sorted_even_if_only_their_last_bits_differ(values):
     assert np.array_equal(order, np.argsort(values, kind="stable"))
     assert np.array_equal(ascending, np.sort(values))
     assert all(map(np.array_equal, number_distinct(values), np.unique(values, return_inverse=True)))
+
+
+@given(VALUES.filter(len), VALUES)
+def test_crowded_repeated_and_extreme_values_are_found(values, absent):
+    ascending, wanted = np.sort(values), np.append(values, absent)
+    assert np.array_equal(search_hashes(ascending, wanted), ascending.searchsorted(wanted))
+
+
+def test_evenly_spread_hashes_are_found():
+    hashes = np.random.default_rng(0).integers(0, LAST, 400_000, np.uint64)
+    ascending = np.sort(hashes[::2])
+    assert np.array_equal(search_hashes(ascending, hashes), ascending.searchsorted(hashes))
