@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -16,3 +18,8 @@ def crowded_spark(spark) -> SparkSession:
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     return session
+
+
+@pytest.fixture(scope="session")
+def small_sample_dir(sample_dir) -> str:
+    return os.path.join(os.path.dirname(sample_dir), "sf0.001")
