@@ -1,6 +1,8 @@
 """Live results about profiles. Each follows a stream of cleaned events."""
 
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from postflow.streaming.view import IncrementalView, LiveView
 from postflow.workspace import cached
 
 HOUR = timedelta(hours=1)
+# The times in a batch are covered by at most this many ranges, which go into the scans' filters.
+MAX_TIME_RANGES = 32
 
 _WINDOW_SCHEMA = "window_start timestamp, window_end timestamp"
 _SCORE_SCHEMA = "poster_name string, n_events bigint, max_followers bigint"
@@ -93,6 +97,7 @@ class TopProfiles(IncrementalView):
 
     Scores only ever rise, so a window's new list is found among its stored list and the profiles in
     the batch. Events are counted once per step of the slide, and the steps are added up to windows.
+    A late event reopens its own windows, and not those between it and the rest of its batch.
     """
 
     def __init__(
@@ -117,16 +122,13 @@ class TopProfiles(IncrementalView):
 
     def store(self, batch: DataFrame, label: str) -> None:
         new = self._steps.append(windowed_popularity(batch, self._slide), label)
-        first, last = new.agg(
-            F.unix_seconds(F.min("window_start")), F.unix_seconds(F.max("window_start"))
-        ).first()
-        if first is None:
+        ranges = _time_ranges(new, gap=self._length)
+        if not ranges:
             return
         overlap = self._length - self._slide
-        since, until = F.timestamp_seconds(F.lit(first)) - overlap, F.timestamp_seconds(F.lit(last))
-        affected = F.col("window_start").between(since, until)
+        affected = _starts_within(ranges, before=overlap, after=timedelta(0))
 
-        steps = self._steps.read().where(F.col("window_start").between(since, until + overlap))
+        steps = self._steps.read().where(_starts_within(ranges, before=overlap, after=overlap))
         contenders = _add_up(
             steps.join(new.select("poster_name"), "poster_name", "left_semi")
             .withColumn("window", _window("window_start", self._length, self._slide))
@@ -209,6 +211,32 @@ def _add_up(partials: DataFrame) -> DataFrame:
     )
 
 
+def _time_ranges(windows: DataFrame, gap: timedelta) -> list[tuple[int, int]]:
+    """A few ranges of epoch seconds, more than ``gap`` apart, that hold every ``window_start``."""
+    start, gap_seconds = F.unix_seconds("window_start"), gap.total_seconds()
+    bounds = F.min(start), F.max(start)
+    first, last = windows.agg(*bounds).first()
+    if first is None:
+        return []
+    if last - first <= gap_seconds:
+        return [(first, last)]
+    part = F.floor((start - first) * MAX_TIME_RANGES / (last - first + 1))
+    ranges = []
+    for _, since, until in sorted(windows.groupBy(part).agg(*bounds).collect()):
+        if ranges and since - ranges[-1][1] <= gap_seconds:
+            since, _ = ranges.pop()
+        ranges.append((since, until))
+    return ranges
+
+
+def _starts_within(ranges: list[tuple[int, int]], before: timedelta, after: timedelta) -> Column:
+    def near(since: int, until: int) -> Column:
+        first, last = F.timestamp_seconds(F.lit(since)), F.timestamp_seconds(F.lit(until))
+        return F.col("window_start").between(first - before, last + after)
+
+    return reduce(or_, (near(since, until) for since, until in ranges))
+
+
 def _window(column: str, length: timedelta, slide: timedelta) -> Column:
     return F.window(column, _seconds(length), _seconds(slide))
 

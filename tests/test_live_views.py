@@ -110,6 +110,18 @@ def test_a_session_that_never_pauses_is_not_counted_afresh(spark, tmp_path):
     assert rows_of(view.read()) == [("user_1", minute(0), minute(60), 4, 3)]
 
 
+def test_a_late_event_reopens_only_its_own_windows(spark, tmp_path):
+    view = TopProfiles(spark, str(tmp_path))
+    for batch, times in enumerate([(0, 3000, 6000), (20, 6000)]):
+        arriving = [record(10 * batch + number, minute(at)) for number, at in enumerate(times)]
+        view.store(view.select(live_events(frame(spark, arriving, RECORD_SCHEMA))), f"b{batch}")
+    late, current = {-30: 2, -15: 2, 0: 2, 15: 1}, dict.fromkeys(range(5955, 6001, 15), 2)
+    (written,) = tmp_path.glob("lists/*-b1-*")
+    rewritten = spark.read.parquet(str(written)).select("window_start", "n_events")
+    assert rows_of(rewritten) == [(minute(start), n) for start, n in (late | current).items()]
+    assert sum(values_of(view.read(), "n_events")) == 5 * 4
+
+
 def test_a_view_with_an_interval_goes_on_until_it_is_stopped(spark, tmp_path):
     session = spark.newSession()
     view = ProfilePopularity(session, f"{tmp_path}/view")
