@@ -1,4 +1,4 @@
-"""Results stay the same when every Python task is lost once, after it has done all its work."""
+"""Results stay the same when each step over batches is lost once, after doing all its work."""
 
 from functools import wraps
 
