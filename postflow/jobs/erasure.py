@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postflow.functions.fields import document_key
 from postflow.operators.cleaning import PLACEHOLDERS
 from postflow.operators.decoding import decode
-from postflow.operators.joins import salted_join
+from postflow.operators.joins import KeySieve, salted_join
 from postflow.schema import EVENT_FIELDS
 from postflow.sources.tables import ParquetTable
 from postflow.sources.topics import Topic
@@ -54,23 +54,25 @@ def erase_profiles(
         posts = _claimed(everywhere, deadlines).select(_digest_of_post().alias("post")).dropna()
         erased.append(posts.distinct().join(erased.read(), "post", "left_anti"))
         erased.compact()
+        sieve = KeySieve(erased.read())
 
-        def matching(rows: DataFrame, post: Column, how: str) -> DataFrame:
+        def split(rows: DataFrame, post: Column) -> list[DataFrame]:
             spread_by = [name for name in rows.columns if name not in EVENT_FIELDS]
-            keyed = rows.withColumn("post", post)
-            return salted_join(keyed, erased.read(), ["post"], spread_by, how).drop("post")
+            parts = sieve.split(rows.withColumn("post", post), spread_by)
+            return [part.drop("post") for part in parts]
 
         for table in (*serving, archive):
-            if not matching(table.read(), _digest_of_post(), "left_semi").isEmpty():
-                table.replace(matching(table.read(), _digest_of_post(), "left_anti"))
-
-        doomed = (
-            _claimed(about, deadlines)
-            .unionByName(matching(about, _digest_of_post(), "left_semi"))
-            .unionByName(matching(about, F.sha2("object_key", 256), "left_semi"))
-        )
+            removed, kept = split(table.read(), _digest_of_post())
+            if not removed.isEmpty():
+                table.replace(kept)
+
+        by_post, _ = split(about, _digest_of_post())
+        by_key, _ = split(about, F.sha2("object_key", 256))
+        doomed = _claimed(about, deadlines).unionByName(by_post).unionByName(by_key)
+        doomed = materialize(doomed.select("object_key"), "erased-documents")
         if not doomed.isEmpty():
-            documents.replace(documents.read().join(doomed, "object_key", "left_anti"))
+            _, kept = KeySieve(doomed).split(documents.read(), ["modified_at"])
+            documents.replace(kept)
 
     stores = (*serving, archive, documents)
     for table in stores:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.literals import constant
 from postflow.session import hot_key_rows, shuffle_partitions
-from postflow.workspace import materialize
+from postflow.workspace import materialize, materialize_counted
 
 # Bounds what is collected and broadcast. Any other key holds under 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 10_000
@@ -19,6 +19,11 @@ SALTS_PER_PARTITION = 4
 MAX_BROADCAST_KEYS = 1_000_000
 # Two blocks of this many rows make some 16,000 pairs.
 TILE_SIDE = 128
+# A Bloom filter of 64-bit words that is filled like this passes about one other key in 2,000.
+KEYS_PER_WORD = 2
+BITS_PER_KEY = 6
+# This many whole keys, such as digests, make a broadcast of some tens of megabytes.
+MAX_BROADCAST_FALSE_MATCHES = 200_000
 
 _SALT = "_salt"
 
@@ -126,6 +131,49 @@ def look_up(changes: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
     return changes.join(stored, list(keys), "left")
 
 
+class KeySieve:
+    """Divides wide tables by a list of keys too long to broadcast, without shuffling their rows.
+
+    ``keys`` has one column and is read several times. A Bloom filter of it, of bounded size, is
+    broadcast. Only the distinct keys that pass the filter are joined with the list, which tells the
+    false matches, so the result is exact. If even those are too many to broadcast, the rows that
+    pass the filter are shuffled, and still no others.
+    """
+
+    def __init__(self, keys: DataFrame):
+        (self._key,) = keys.columns
+        self._keys = keys
+        n_words = min(keys.count() // KEYS_PER_WORD + 1, MAX_BROADCAST_KEYS)
+        self._word = F.pmod(F.shiftright("_hash", 6 * BITS_PER_KEY), F.lit(n_words))
+        places = (f"int(shiftright(_hash, {6 * n}) & 63)" for n in range(BITS_PER_KEY))
+        self._bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+        by_word = keys.withColumn("_hash", F.xxhash64(self._key)).groupBy(self._word.alias("_word"))
+        self._filter = materialize(by_word.agg(F.bit_or(self._bits).alias("_bits")), "key-filter")
+
+    def split(self, rows: DataFrame, spread_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows of a semi join with the keys, and those of an anti join.
+
+        The keys of ``rows`` are read beforehand, so it must give the same rows every time.
+        """
+        key, columns = self._key, rows.columns
+        hashed = rows.withColumn("_hash", F.xxhash64(key))
+        marked = hashed.join(F.broadcast(self._filter), self._word == F.col("_word"), "left")
+        passes = F.isnotnull(key) & F.col("_bits").bitwiseAND(self._bits).eqNullSafe(self._bits)
+        passing = marked.where(passes).select(*columns)
+        unlisted = passing.select(key).distinct().join(self._keys, key, "left_anti")
+        false_matches = materialize_counted(unlisted, "false-matches")
+
+        if false_matches.count <= MAX_BROADCAST_FALSE_MATCHES:
+            flagged = F.broadcast(false_matches.rows.withColumn("_false", F.lit(True)))
+            checked, listed = marked.join(flagged, key, "left"), passes & F.isnull("_false")
+            return checked.where(listed).select(*columns), checked.where(~listed).select(*columns)
+
+        salting = Salting(passing, [key], spread_by)
+        matched = salting.join(passing, false_matches.rows, "left_anti").select(*columns)
+        spared = salting.join(passing, false_matches.rows, "left_semi")
+        return matched, marked.where(~passes).select(*columns).unionByName(spared)
+
+
 def has_hot_key(rows: DataFrame, on: Sequence[str]) -> Column:
     """A condition that picks out the rows of hot keys, for steps that treat them separately."""
     hashes = [entry["_hot_key"] for entry in _find_hot_keys(rows, on)]

@@ -14,7 +14,7 @@ from postflow.schema import (
 from postflow.sources.tables import ParquetTable
 from postflow.sources.topics import ParquetTopic
 from postflow.streaming.live_load import LIVE_SCHEMA
-from tests.comparison import values_of
+from tests.comparison import physical_plan, values_of
 from tests.failures import MESSAGE, failing
 from tests.samples import body, frame, minute, raw_event, record, write_rows
 
@@ -81,3 +81,32 @@ def test_versions_that_another_run_wrote_are_named_and_not_deleted(spark, tmp_pa
     requests, topic = frame(spark, REQUESTS, ERASURE_SCHEMA), ParquetTopic(spark, f"{tmp_path}/t")
     left = erase_profiles(requests, topic, archive, documents, [], f"{tmp_path}/ledger")
     assert (left, earlier.exists(), archive.read().count()) == ([str(earlier)], True, 0)
+
+
+def test_no_store_is_shuffled_when_the_ledger_is_too_large_to_broadcast(strained_spark, tmp_path):
+    spark, plans = strained_spark, []
+
+    class WatchedTable(ParquetTable):
+        def replace(self, rows):
+            plans.append(physical_plan(rows))
+            super().replace(rows)
+
+    posts = [{"unique_id": name, "poster_name": name} for name in ("ann", "bob")]
+    events = frame(spark, [raw_event(n, **post) for n, post in enumerate(posts)], RAW_EVENT_SCHEMA)
+    records = frame(spark, [record(n, **post) for n, post in enumerate(posts)], RECORD_SCHEMA)
+    files = [(post["unique_id"], minute(0), body(**post)) for post in posts]
+    stores = []
+    for rows, schema in (
+        (events, RAW_EVENT_SCHEMA),
+        (frame(spark, files, DOCUMENT_SCHEMA), DOCUMENT_SCHEMA),
+        (current_posts(events), SERVING_SCHEMA),
+        (live_events(records), LIVE_SCHEMA),
+    ):
+        written = table_of(rows, tmp_path / str(len(stores)), schema)
+        stores.append(WatchedTable(spark, written.path, schema))
+    archive, documents, *serving = stores
+    requests, topic = frame(spark, REQUESTS, ERASURE_SCHEMA), ParquetTopic(spark, f"{tmp_path}/t")
+    erase_profiles(requests, topic, archive, documents, serving, f"{tmp_path}/ledger")
+    assert ["Exchange hashpartitioning" in plan for plan in plans] == [False] * 4
+    assert [values_of(table.read(), "unique_id") for table in (archive, *serving)] == [["bob"]] * 3
+    assert values_of(documents.read(), "object_key") == ["bob"]

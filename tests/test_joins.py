@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postflow.operators import joins
-from postflow.operators.joins import look_up, salted_join, tiled_join
+from postflow.operators.joins import KeySieve, look_up, salted_join, tiled_join
 from postflow.operators.offsets import (
     end_offsets,
     from_offsets,
@@ -53,6 +53,25 @@ def test_only_few_keys_are_broadcast(strained_spark, monkeypatch, limit, is_broa
     assert ("Broadcast" in physical_plan(result)) == is_broadcast
 
 
+@pytest.mark.parametrize("n_false_matches", [0, 1000], ids=["shuffled", "broadcast"])
+@pytest.mark.parametrize("n_words", [1, 20, 1000], ids=["full", "crowded", "roomy"])
+def test_a_sieve_gives_the_rows_of_plain_joins(
+    facts, lookup, monkeypatch, n_words, n_false_matches
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", n_words)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_FALSE_MATCHES", n_false_matches)
+    twice = facts.union(facts)
+    listed, others = KeySieve(lookup.select("key")).split(twice, ["id"])
+    assert rows_of(listed) == rows_of(twice.join(lookup, "key", "left_semi"))
+    assert rows_of(others) == rows_of(twice.join(lookup, "key", "left_anti"))
+
+
+@pytest.mark.parametrize("keys", [[], [(None,)]], ids=["empty", "null"])
+def test_a_sieve_without_a_key_lists_no_row(facts, keys):
+    listed, others = KeySieve(frame(facts.sparkSession, keys, "key bigint")).split(facts, ["id"])
+    assert (rows_of(listed), rows_of(others)) == ([], rows_of(facts))
+
+
 def test_a_record_is_new_unless_its_very_place_is_stored(spark_in_both_modes):
     spark = spark_in_both_modes
     stored = frame(spark, [(0, 1), (0, 3), (0, 3), (1, 2), (2, 9)], RECORD_KEY_SCHEMA)
