@@ -2,9 +2,11 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark import SparkFiles
 from pyspark.errors import StreamingQueryException
 
 from postflow.operators.events import live_events
@@ -163,6 +165,15 @@ def test_a_window_is_published_once_and_later_events_are_dropped(spark, tmp_path
         assert rows_of(windows.select("window_start", "poster_name", "n_events")) == published
 
 
+def test_the_state_of_closed_windows_reserves_no_disk_space(spark, tmp_path):
+    write_rows(tmp_path / "post_log.parquet", [record(0)], RECORD_SCHEMA)
+    stream = Inputs(spark, str(tmp_path)).event_stream()
+    ClosedProfileWindows(spark, f"{tmp_path}/view").follow(stream)
+    local_folder = Path(SparkFiles.getRootDirectory()).parent
+    for manifest in local_folder.glob("StateStoreId*/workingDir*/MANIFEST-*"):
+        assert manifest.stat().st_blocks * 512 < 1 << 20
+
+
 def test_a_request_is_kept_for_resending_until_its_record_arrives(spark, tmp_path):
     stream = stream_for(RequestDelivery, Inputs(spark, str(tmp_path)))
     view = RequestDelivery(spark, f"{tmp_path}/view")
