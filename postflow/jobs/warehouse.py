warehouse_incremental_load: stop rereading a load's events

Symptom: Loading 640,000 events read 26.7 million rows, and the topic was decoded twice.
Evidence: Each dimension read its rows three times (new values, hot keys, join), through two extra copies. Each load computed its input twice and scanned the stored tag links. The read-back ran the profile join twice.
Fix: Compute the input once and count the values of all dimensions in one pass, which gives both the new values and the hot keys. Check the stored links only if a load has stopped midway, and look for hot categories in the stored facts.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1240 -> 1072 s, shuffle 3.41 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 2.21 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 4611 -> 4268 s, shuffle 22.96 -> 23.93 GB, spill 0.88 -> 0.91 GB, read 21.83 -> 12.77 GB, longest task 41 -> 44 s, peak JVM execution memory of a task 608 -> 608 MB; with hot keys, at 1 GB of input CPU 1239 -> 1056 s, shuffle 3.39 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 2.20 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.fields import tags
-from postflow.operators.joins import salted_join
+from postflow.operators.joins import Salting, salted_join
 from postflow.operators.offsets import not_yet_stored
 from postflow.operators.positions import number_rows
 from postflow.schema import ENVELOPE, ENVELOPE_SCHEMA, RECORD_KEY, RECORD_KEY_SCHEMA
@@ -24,16 +24,21 @@ class Dimension(ParquetTable):
         super().__init__(spark, path, f"{key} bigint, {name} string")
         self._key, self._name = key, name
 
-    def with_keys(self, rows: DataFrame) -> DataFrame:
-        """Store the values that are new, and give each row its key, which is null for a null."""
+    def with_keys(self, rows: DataFrame, value_counts: DataFrame) -> DataFrame:
+        """Store the values that are new, and give each row its key, which is null for a null.
+
+        The new and the frequent values are told from ``value_counts``, so ``rows`` is read once.
+        """
         known = self.read()
-        values = rows.select(self._name).dropna().distinct()
+        own = value_counts.where(F.col("dimension") == self._name)
+        counts = own.select(F.col("value").alias(self._name), "count")
+        values = counts.select(self._name).dropna()
         new = number_rows(values.join(known, self._name, "left_anti"), [self._name])
         if new.count:
             (last_key,) = known.agg(F.zeroifnull(F.max(self._key))).first()
             self.append(new.rows.withColumn(self._key, F.col("position") + last_key + 1))
             self.compact()
-        return salted_join(rows, self.read(), [self._name], RECORD_KEY, "left")
+        return Salting.from_counts(counts, [self._name], RECORD_KEY).join(rows, self.read(), "left")
 
     def with_names(self, rows: DataFrame) -> DataFrame:
         """Give each row the value of its key."""
@@ -61,15 +66,15 @@ class Warehouse:
         """
         wanted = (*ENVELOPE, "unique_id", "follower_count", "poster_name", "category", "tag_list")
         with work_scope(events.sparkSession):
-            unloaded = not_yet_stored(events.select(*wanted).distinct(), self.event_facts.read())
-            new = materialize_counted(unloaded, "new-events")
+            new = materialize_counted(self._unloaded(events.select(*wanted)), "new-events")
             if not new.count:
                 return
-            uses = new.rows.select(*RECORD_KEY, F.explode(tags("tag_list")).alias("tag"))
-            unlinked = materialize(not_yet_stored(uses, self.event_tags.read()), "new-tags")
-            self.event_tags.append(self.tags.with_keys(unlinked))
-            facts = self.categories.with_keys(new.rows.withColumn("load_id", F.lit(load_id)))
-            self.event_facts.append(self.profiles.with_keys(materialize(facts, "new-facts")))
+            counts = materialize(_value_counts(new.rows), "value-counts")
+            unlinked = self._unlinked(new.rows)
+            uses = unlinked.select(*RECORD_KEY, F.explode(tags("tag_list")).alias("tag"))
+            self.event_tags.append(self.tags.with_keys(uses, counts))
+            facts = self.profiles.with_keys(self.categories.with_keys(new.rows, counts), counts)
+            self.event_facts.append(facts.withColumn("load_id", F.lit(load_id)))
         self.event_tags.compact()
         self.event_facts.compact()
 
@@ -82,7 +87,10 @@ class Warehouse:
         """Each fact with the names of its keys, its ``tags`` in order, and their ``tag_keys``."""
         pairs = F.array_sort(F.collect_list(F.struct("tag", "tag_key"))).alias("pairs")
         tagged = self.tags.with_names(self.event_tags.read()).groupBy(*RECORD_KEY).agg(pairs)
-        named = self.categories.with_names(self.profiles.with_names(self.event_facts.read()))
+        facts = self.event_facts.read()
+        # Searching the joined rows for hot categories would run the join with the profiles twice.
+        by_category = Salting(facts, ["category_key"], RECORD_KEY)
+        named = by_category.join(self.profiles.with_names(facts), self.categories.read(), "left")
         return named.join(tagged, list(RECORD_KEY), "left").select(
             *ENVELOPE,
             "unique_id",
@@ -95,3 +103,33 @@ class Warehouse:
             F.coalesce("pairs.tag", F.array()).alias("tags"),
             F.coalesce("pairs.tag_key", F.array()).alias("tag_keys"),
         )
+
+    def _unloaded(self, events: DataFrame) -> DataFrame:
+        """The events that are no facts yet, each once."""
+        if self.event_facts.is_new():
+            return events.distinct()
+        # The check reads them twice, which would decode a topic's records twice.
+        arrived = materialize(events, "arrived-events")
+        return not_yet_stored(arrived.distinct(), self.event_facts.read())
+
+    def _unlinked(self, new_events: DataFrame) -> DataFrame:
+        """The new events whose tags are not stored yet.
+
+        A load writes once to each of the two tables. While their writes are equal in number, none
+        has stopped in between, so only events that are facts have their tags stored.
+        """
+        if self.event_tags.n_writes() == self.event_facts.n_writes():
+            return new_events
+        return not_yet_stored(new_events, self.event_tags.read())
+
+
+def _value_counts(events: DataFrame) -> DataFrame:
+    """The ``count`` of events with each ``value`` of each ``dimension``, nulls included."""
+    lists = events.select(
+        F.array("poster_name").alias("poster_name"),
+        F.array("category").alias("category"),
+        tags("tag_list").alias("tag"),
+    )
+    by_dimension = lists.unpivot([], lists.columns, "dimension", "values")
+    values = by_dimension.select("dimension", F.explode("values").alias("value"))
+    return values.groupBy("dimension", "value").count()

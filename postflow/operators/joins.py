@@ -51,6 +51,21 @@ class Salting:
             self._n_tasks = min(self._n_tasks, n_facts // hot_key_rows(facts.sparkSession) + 1)
         self._hot_keys = _find_hot_keys(facts, on) if self._n_tasks > 1 else []
 
+    @classmethod
+    def from_counts(
+        cls, counts: DataFrame, on: Sequence[str], spread_by: Sequence[str]
+    ) -> "Salting":
+        """Take the hot keys from each key's ``count`` of facts, which spares reading the facts."""
+        salting = cls(counts, on, spread_by, n_facts=0)
+        salting._n_tasks = shuffle_partitions(counts.sparkSession)
+        rows_per_salt = hot_key_rows(counts.sparkSession)
+        most_salts = F.lit(SALTS_PER_PARTITION * salting._n_tasks)
+        n_salts = F.least(F.ceil(F.col("count") / rows_per_salt), most_salts)
+        hottest = counts.where(F.col("count") > rows_per_salt).orderBy(F.desc("count"))
+        by_hash = dict(hottest.select(F.xxhash64(*on), n_salts).head(MAX_HOT_KEYS))
+        salting._hot_keys = [{"_hot_key": key, "_n_salts": n} for key, n in by_hash.items()]
+        return salting
+
     def partitioned(self, facts: DataFrame) -> DataFrame:
         """The facts as :meth:`join` needs them. Cached, they are not shuffled or sorted again."""
         keys = [*self._on, _SALT] if self._hot_keys else self._on

@@ -77,6 +77,10 @@ class ParquetTable:
         """Whether nothing has been written yet."""
         return not self._committed()
 
+    def n_writes(self) -> int:
+        """The number of appends and replacements that have succeeded."""
+        return _next_number(self._committed())
+
     def holds(self, label: str) -> bool:
         """Whether the write with this label has succeeded."""
         return any(folder.label == label for folder in self._committed())

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postflow.operators import joins
-from postflow.operators.joins import KeySieve, look_up, salted_join, tiled_join
+from postflow.operators.joins import KeySieve, Salting, look_up, salted_join, tiled_join
 from postflow.operators.offsets import (
     end_offsets,
     from_offsets,
@@ -39,6 +39,15 @@ def test_a_hot_key_is_joined_in_all_tasks(facts, lookup):
     assert set(values_of(joined.where("key = 0"), "task")) == {0, 1, 2}
 
 
+def test_hot_keys_can_be_taken_from_counts(facts, lookup):
+    salting = Salting.from_counts(facts.groupBy("key").count(), ["key"], ["id"])
+    joined = salting.join(facts, lookup, "left")
+    assert rows_of(joined) == rows_of(facts.join(lookup, "key", "left"))
+    placed = joined.withColumn("task", F.spark_partition_id())
+    for hot in ("key = 0", "key IS NULL"):
+        assert set(values_of(placed.where(hot), "task")) == {0, 1, 2}
+
+
 def test_a_join_that_salting_would_change_is_refused(facts, lookup):
     with pytest.raises(ValueError, match="full"):
         salted_join(facts, lookup, ["key"], ["id"], "full")

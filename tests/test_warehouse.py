@@ -34,6 +34,45 @@ def test_each_event_is_one_fact_and_each_name_has_one_key(strained_spark, odd_di
         assert [len(set(side)) for side in zip(*pairs)] == [len(pairs)] * 2
 
 
+def test_a_load_computes_its_events_once_and_reads_no_earlier_tags(spark, tmp_path):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_computed.add(batch.num_rows)
+            yield batch
+
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.event_tags.read = lambda: pytest.fail("the tags of earlier events were read")
+    for load_id, offsets in ((1, (0, 2)), (2, (1, 2, 3))):
+        events = clean(frame(spark, map(raw_event, offsets), RAW_EVENT_SCHEMA))
+        n_computed.value = 0
+        warehouse.load(events.mapInArrow(counting, events.schema), load_id)
+        assert n_computed.value == len(offsets)
+    del warehouse.event_tags.read
+    assert rows_of(warehouse.events().select("src_offset", "load_id", "tags")) == [
+        (offset, load_id, ["city", "food"]) for offset, load_id in enumerate((1, 2, 1, 2))
+    ]
+
+
+def test_nulls_have_no_key_and_a_text_has_its_own_key_in_each_dimension(spark, tmp_path):
+    rows = [
+        raw_event(0, poster_name=None, category=None, tag_list=None),
+        raw_event(1, poster_name="", category="x", tag_list=" ,,"),
+        raw_event(2, poster_name="x", category=None, tag_list="x, X,b,a"),
+    ]
+    events = clean(frame(spark, rows * 2, RAW_EVENT_SCHEMA))
+    warehouse = Warehouse(spark, str(tmp_path))
+    for load_id, below in enumerate((0, 1, 3)):
+        warehouse.load(events.where(f"src_offset < {below}"), load_id)
+    keys = ("load_id", "profile_key", "poster_name", "category_key", "category", "tags", "tag_keys")
+    assert rows_of(warehouse.events().select("src_offset", *keys)) == [
+        (0, 1, None, None, None, None, [], []),
+        (1, 2, 1, "", 1, "x", [], []),
+        (2, 2, 2, "x", None, None, ["a", "b", "x"], [1, 2, 3]),
+    ]
+
+
 def test_a_stopped_load_is_completed_and_keys_never_change(spark, tmp_path):
     rows = [
         raw_event(0, poster_name="m", tag_list="x,m"), raw_event(1, poster_name="a", tag_list="a,X")
