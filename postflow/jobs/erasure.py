@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from postflow.functions.fields import document_key
 from postflow.operators.cleaning import PLACEHOLDERS
 from postflow.operators.decoding import decode
-from postflow.operators.joins import KeySieve, salted_join
+from postflow.operators.joins import KeySieve, Matches, salted_join
 from postflow.schema import EVENT_FIELDS
 from postflow.sources.tables import ParquetTable
 from postflow.sources.topics import Topic
-from postflow.workspace import materialize, work_scope
+from postflow.workspace import materialize, materialize_counted, work_scope
 
 
 def erase_profiles(
@@ -41,7 +41,6 @@ def erase_profiles(
     spark = requests.sparkSession
     erased = ParquetTable(spark, ledger, "post string")
     with work_scope(spark):
-        deadlines = materialize(_deadlines(requests), "erasure-deadlines")
         owner = ("unique_id", "poster_name")
         about = decode(documents.read(), "body", fields=owner).select(
             "object_key", *owner, F.col("modified_at").alias("ingested_at")
@@ -49,29 +48,34 @@ def erase_profiles(
         about = materialize(about, "document-owners")
         sighting = (*owner, "ingested_at")
         live = decode(topic.read(), "payload", fields=owner).select(*sighting)
-        live = materialize(live, "record-owners")
-        everywhere = archive.read().select(*sighting).union(about.select(*sighting)).union(live)
-        posts = _claimed(everywhere, deadlines).select(_digest_of_post().alias("post")).dropna()
+        events = archive.read().select(*sighting).union(live)
+        everywhere = about.unionByName(events, allowMissingColumns=True)
+        claims = _claimed(everywhere, _deadlines(requests)).select("unique_id", "object_key")
+        claims = materialize(claims, "claims")
+        posts = claims.select(_digest_of_post().alias("post")).dropna()
         erased.append(posts.distinct().join(erased.read(), "post", "left_anti"))
         erased.compact()
         sieve = KeySieve(erased.read())
 
-        def split(rows: DataFrame, post: Column) -> list[DataFrame]:
-            spread_by = [name for name in rows.columns if name not in EVENT_FIELDS]
-            parts = sieve.split(rows.withColumn("post", post), spread_by)
-            return [part.drop("post") for part in parts]
-
-        for table in (*serving, archive):
-            removed, kept = split(table.read(), _digest_of_post())
-            if not removed.isEmpty():
+        def split(rows: DataFrame, matches: Matches) -> list[DataFrame]:
+            spread_by = [name for name in rows.columns if name not in (*EVENT_FIELDS, "post")]
+            return [part.drop("post") for part in sieve.split(rows, spread_by, matches)]
+
+        tables = (*serving, archive)
+        held = [table.read().withColumn("post", _digest_of_post()) for table in tables]
+        post_and_key = F.array_distinct(F.array(_digest_of_post(), F.sha2("object_key", 256)))
+        filed = about.withColumn("post", F.explode(post_and_key))
+        *in_tables, in_documents = sieve.match(*held, filed)
+        for table, rows, matches in zip(tables, held, in_tables):
+            if matches.any_listed:
+                _, kept = split(rows, matches)
                 table.replace(kept)
 
-        by_post, _ = split(about, _digest_of_post())
-        by_key, _ = split(about, F.sha2("object_key", 256))
-        doomed = _claimed(about, deadlines).unionByName(by_post).unionByName(by_key)
-        doomed = materialize(doomed.select("object_key"), "erased-documents")
-        if not doomed.isEmpty():
-            _, kept = KeySieve(doomed).split(documents.read(), ["modified_at"])
+        listed, _ = split(filed, in_documents)
+        doomed = claims.select("object_key").union(listed.select("object_key"))
+        doomed = materialize_counted(doomed.where(F.isnotnull("object_key")), "erased-documents")
+        if doomed.count:
+            _, kept = KeySieve(doomed.rows, doomed.count).split(documents.read(), ["modified_at"])
             documents.replace(kept)
 
     stores = (*serving, archive, documents)
@@ -86,7 +90,12 @@ def _deadlines(requests: DataFrame) -> DataFrame:
 
 
 def _claimed(rows: DataFrame, deadlines: DataFrame) -> DataFrame:
-    asked = salted_join(rows, deadlines, ["poster_name"], ["unique_id", "ingested_at"])
+    """``rows`` is read once, and only those whose poster may have asked are stored and joined."""
+    askers = materialize_counted(deadlines, "erasure-deadlines")
+    names = KeySieve(askers.rows.select("poster_name"), askers.count)
+    likely = materialize_counted(names.passing(rows), "likely-claims")
+    spread_by = ["unique_id", "ingested_at"]
+    asked = salted_join(likely.rows, askers.rows, ["poster_name"], spread_by, n_facts=likely.count)
     return asked.where(F.col("ingested_at") <= F.col("deadline")).drop("deadline")
 
 

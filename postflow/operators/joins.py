@@ -1,8 +1,10 @@
 """Joins that spread the rows of hot keys over many tasks, or spare a large table its shuffle."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from postflow.functions.literals import constant
@@ -146,48 +148,89 @@ def look_up(changes: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
     return changes.join(stored, list(keys), "left")
 
 
+@dataclass(frozen=True)
+class Matches:
+    """Whether a table has a key that a :class:`KeySieve` lists, and which others it lets pass."""
+
+    any_listed: bool
+    false_keys: DataFrame
+    n_false: int
+
+
 class KeySieve:
     """Divides wide tables by a list of keys too long to broadcast, without shuffling their rows.
 
     ``keys`` has one column and is read several times. A Bloom filter of it, of bounded size, is
     broadcast. Only the distinct keys that pass the filter are joined with the list, which tells the
     false matches, so the result is exact. If even those are too many to broadcast, the rows that
-    pass the filter are shuffled, and still no others.
+    pass the filter are shuffled, and still no others. ``n_keys``, where known, spares a count.
     """
 
-    def __init__(self, keys: DataFrame):
+    def __init__(self, keys: DataFrame, n_keys: int | None = None):
         (self._key,) = keys.columns
         self._keys = keys
-        n_words = min(keys.count() // KEYS_PER_WORD + 1, MAX_BROADCAST_KEYS)
+        n_keys = keys.count() if n_keys is None else n_keys
+        n_words = min(n_keys // KEYS_PER_WORD + 1, MAX_BROADCAST_KEYS)
         self._word = F.pmod(F.shiftright("_hash", 6 * BITS_PER_KEY), F.lit(n_words))
         places = (f"int(shiftright(_hash, {6 * n}) & 63)" for n in range(BITS_PER_KEY))
         self._bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
         by_word = keys.withColumn("_hash", F.xxhash64(self._key)).groupBy(self._word.alias("_word"))
         self._filter = materialize(by_word.agg(F.bit_or(self._bits).alias("_bits")), "key-filter")
 
-    def split(self, rows: DataFrame, spread_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    def passing(self, rows: DataFrame) -> DataFrame:
+        """The rows with a listed key, and the few others that pass the filter."""
+        return self._marked(rows).where(self._passes()).select(*rows.columns)
+
+    def match(self, *tables: DataFrame) -> list[Matches]:
+        """The matches of each table, from one pass over their keys and one join with the list."""
+        key, flags = self._key, [f"_in_{n}" for n in range(len(tables))]
+        keys = (rows.select(key, F.lit(n).alias("_table")) for n, rows in enumerate(tables))
+        listed = Observation()
+        unlisted = (
+            self.passing(reduce(lambda some, more: some.union(more), keys))
+            .groupBy(key)
+            .agg(*(F.bool_or(F.col("_table") == n).alias(flag) for n, flag in enumerate(flags)))
+            .join(self._keys.withColumn("_listed", F.lit(True)), key, "left")
+            .observe(listed, *(F.count_if(F.col(f) & F.col("_listed")).alias(f) for f in flags))
+            .where(F.isnull("_listed"))
+        )
+        false = materialize_counted(unlisted, "false-matches", **{f: F.count_if(f) for f in flags})
+        n_listed = listed.get
+        return [
+            Matches(n_listed[flag] > 0, false.rows.where(flag).select(key), false.measures[flag])
+            for flag in flags
+        ]
+
+    def split(
+        self, rows: DataFrame, spread_by: Sequence[str], matches: Matches | None = None
+    ) -> tuple[DataFrame, DataFrame]:
         """The rows of a semi join with the keys, and those of an anti join.
 
-        The keys of ``rows`` are read beforehand, so it must give the same rows every time.
+        The keys of ``rows`` are read beforehand, so it must give the same rows every time. If
+        :meth:`match` has read them already, pass their ``matches``.
         """
         key, columns = self._key, rows.columns
-        hashed = rows.withColumn("_hash", F.xxhash64(key))
-        marked = hashed.join(F.broadcast(self._filter), self._word == F.col("_word"), "left")
-        passes = F.isnotnull(key) & F.col("_bits").bitwiseAND(self._bits).eqNullSafe(self._bits)
-        passing = marked.where(passes).select(*columns)
-        unlisted = passing.select(key).distinct().join(self._keys, key, "left_anti")
-        false_matches = materialize_counted(unlisted, "false-matches")
-
-        if false_matches.count <= MAX_BROADCAST_FALSE_MATCHES:
-            flagged = F.broadcast(false_matches.rows.withColumn("_false", F.lit(True)))
+        matches = matches or self.match(rows)[0]
+        marked, passes = self._marked(rows), self._passes()
+
+        if matches.n_false <= MAX_BROADCAST_FALSE_MATCHES:
+            flagged = F.broadcast(matches.false_keys.withColumn("_false", F.lit(True)))
             checked, listed = marked.join(flagged, key, "left"), passes & F.isnull("_false")
             return checked.where(listed).select(*columns), checked.where(~listed).select(*columns)
 
+        passing = self.passing(rows)
         salting = Salting(passing, [key], spread_by)
-        matched = salting.join(passing, false_matches.rows, "left_anti").select(*columns)
-        spared = salting.join(passing, false_matches.rows, "left_semi")
+        matched = salting.join(passing, matches.false_keys, "left_anti").select(*columns)
+        spared = salting.join(passing, matches.false_keys, "left_semi")
         return matched, marked.where(~passes).select(*columns).unionByName(spared)
 
+    def _marked(self, rows: DataFrame) -> DataFrame:
+        hashed = rows.withColumn("_hash", F.xxhash64(self._key))
+        return hashed.join(F.broadcast(self._filter), self._word == F.col("_word"), "left")
+
+    def _passes(self) -> Column:
+        return F.isnotnull(self._key) & F.col("_bits").bitwiseAND(self._bits).eqNullSafe(self._bits)
+
 
 def has_hot_key(rows: DataFrame, on: Sequence[str]) -> Column:
     """A condition that picks out the rows of hot keys, for steps that treat them separately."""

@@ -72,6 +72,41 @@ def test_a_stopped_erasure_is_finished_in_every_store_and_leaves_no_copy(spark,
     assert values_of(documents.read(), "object_key") == ["broken"]
 
 
+def counting_reads(table):
+    """Make the table count the rows that are read from it."""
+    n_read, read = table.spark.sparkContext.accumulator(0), table.read
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    table.read = lambda: read().mapInArrow(count, table.schema)
+    return n_read
+
+
+def test_stores_with_nulls_and_copies_are_read_once_for_each_step(spark, tmp_path):
+    sent = [("a", "ann"), ("a", None), (None, "ann"), ("b", None), ("c", "")]
+    rows = [raw_event(n, unique_id=post, poster_name=name) for n, (post, name) in enumerate(sent)]
+    events = frame(spark, rows * 2, RAW_EVENT_SCHEMA)
+    files = [
+        ("twice", minute(0), body(unique_id="a")),
+        ("twice", minute(0), body(unique_id="b")),
+        ("timeless", None, body(unique_id="c", poster_name="ann")),
+        (None, minute(0), body(unique_id="a", poster_name="ann")),
+    ]
+    archive = table_of(events, tmp_path / "a", RAW_EVENT_SCHEMA)
+    documents = table_of(frame(spark, files, DOCUMENT_SCHEMA), tmp_path / "d", DOCUMENT_SCHEMA)
+    batch = table_of(current_posts(events.where("unique_id = 'b'")), tmp_path / "b", SERVING_SCHEMA)
+    from_archive, from_batch = counting_reads(archive), counting_reads(batch)
+    requests, topic = frame(spark, REQUESTS, ERASURE_SCHEMA), ParquetTopic(spark, f"{tmp_path}/t")
+    erase_profiles(requests, topic, archive, documents, [batch], f"{tmp_path}/ledger")
+    # The archive gives its claims, its keys and its kept rows; the untouched table only its keys.
+    assert (from_archive.value, from_batch.value) == (3 * events.count(), 1)
+    assert values_of(archive.read(), "unique_id") == ["b", "b", "c", "c", None, None]
+    assert values_of(documents.read(), "object_key") == ["timeless", None]
+
+
 def test_versions_that_another_run_wrote_are_named_and_not_deleted(spark, tmp_path):
     events = frame(spark, [raw_event(0, poster_name="ann")], RAW_EVENT_SCHEMA)
     table_of(events, tmp_path / "archive", RAW_EVENT_SCHEMA)

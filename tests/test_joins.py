@@ -75,6 +75,18 @@ def test_a_sieve_gives_the_rows_of_plain_joins(
     assert rows_of(others) == rows_of(twice.join(lookup, "key", "left_anti"))
 
 
+def test_a_sieve_tells_each_tables_own_matches(facts, lookup, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 1)
+    wanted = ("key IN (0, -1)", "key IN (-1, 400)", "key IS NULL", "false")
+    matches = KeySieve(lookup.select("key")).match(*map(facts.where, wanted))
+    assert [(m.any_listed, m.n_false, values_of(m.false_keys, "key")) for m in matches] == [
+        (True, 1, [-1]),
+        (False, 2, [-1, 400]),
+        (False, 0, []),
+        (False, 0, []),
+    ]
+
+
 @pytest.mark.parametrize("keys", [[], [(None,)]], ids=["empty", "null"])
 def test_a_sieve_without_a_key_lists_no_row(facts, keys):
     listed, others = KeySieve(frame(facts.sparkSession, keys, "key bigint")).split(facts, ["id"])
