@@ -85,7 +85,7 @@ class ClosedProfileWindows(LiveView):
     def follow(self, stream: DataFrame, interval: str | None = None) -> None:
         events = _profile_events(stream).withWatermark("ingested_at", _seconds(self._allowance))
         windows = windowed_popularity(events, self._length)
-        settings = large_state(self.spark)
+        settings = large_state(self.spark, short_runs=not interval)
         deliver_to_files(windows, self._path, self.progress, interval, settings=settings)
 
     def read(self) -> DataFrame:

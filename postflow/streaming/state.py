@@ -7,11 +7,11 @@ from postflow.session import runs_on_one_machine, shuffle_partitions, unless_cho
 SMALL_STATE_PARTITIONS = 4
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A store would reserve 4 MB, and those of a finished run stay open beside the next run's.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
@@ -23,9 +23,14 @@ def small_state(spark: SparkSession) -> dict[str, str]:
     return {_PARTITIONS: str(min(shuffle_partitions(spark), SMALL_STATE_PARTITIONS))}
 
 
-def large_state(spark: SparkSession) -> dict[str, str]:
-    """For state that grows with the traffic: RocksDB keeps it off the heap."""
-    settings = unless_chosen(spark, _ROCKSDB)
+def large_state(spark: SparkSession, short_runs: bool = False) -> dict[str, str]:
+    """For state that grows with the traffic: RocksDB keeps it off the heap.
+
+    A batch saves a log of its changes, and snapshots follow in the background. ``short_runs`` end
+    before that, and each would replay the logs of those before it, rows long cleared included. So
+    their batches save snapshots instead.
+    """
+    settings = unless_chosen(spark, _ROCKSDB | {_CHANGELOG: "false" if short_runs else "true"})
     if runs_on_one_machine(spark):
         cores = spark.sparkContext.defaultParallelism
         settings[_PARTITIONS] = str(min(shuffle_partitions(spark), cores))

@@ -174,6 +174,22 @@ def test_the_state_of_closed_windows_reserves_no_disk_space(spark, tmp_path):
         assert manifest.stat().st_blocks * 512 < 1 << 20
 
 
+def test_a_short_run_saves_a_snapshot_even_of_state_that_was_logged(spark, tmp_path):
+    logging = spark.newSession()
+    logging.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", True)
+    sent = [{}, {}, {"poster_name": "", "follower_count": None}, {"poster_name": None}]
+    for run, (session, at) in enumerate([(logging, 0), (spark, 30), (spark, 70)]):
+        records = [record(10 * run + n, minute(at), **fields) for n, fields in enumerate(sent)]
+        write_rows(tmp_path / "post_log.parquet", records, RECORD_SCHEMA)
+        view = ClosedProfileWindows(session, f"{tmp_path}/view")
+        view.follow(Inputs(session, str(tmp_path)).event_stream())
+        saved = Path(view.progress, "checkpoint/state/0/0").iterdir()
+        forms = {int(file.stem): file.suffix for file in saved if file.stem.isdigit()}
+        assert forms[max(forms)] == (".changelog" if session is logging else ".zip")
+    hour = (minute(0), minute(60))
+    assert rows_of(view.read()) == [(*hour, "", 2, None), (*hour, "user_1", 4, 25000)]
+
+
 def test_a_request_is_kept_for_resending_until_its_record_arrives(spark, tmp_path):
     stream = stream_for(RequestDelivery, Inputs(spark, str(tmp_path)))
     view = RequestDelivery(spark, f"{tmp_path}/view")
